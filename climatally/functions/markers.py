@@ -46,6 +46,11 @@ def has_objective(marker: str) -> Column:
     return F.col(marker).isin(SECONDARY_OBJECTIVE, MAIN_OBJECTIVE) & F.isnotnull(marker)
 
 
+def is_screened(marker: str) -> Column:
+    """Whether the marker holds a valid decision, for or against. Never null."""
+    return F.col(marker).between(NO_OBJECTIVE, MAIN_OBJECTIVE) & F.isnotnull(marker)
+
+
 def marker_level(marker: str) -> Column:
     """The marker, with missing and unknown values read as no objective."""
     return F.when(has_objective(marker), F.col(marker)).otherwise(NO_OBJECTIVE)

@@ -14,26 +14,26 @@ MISSING = "NA"
 
 # Possessive quantifiers never backtrack, so a field of any length takes linear time and no stack.
 _QUOTED = '"[^"]*+(?:""[^"]*+)*+"'
+# A double can hold every number with this many digits before the decimal mark.
+_DOUBLE_DIGITS = 308
 
 
 def split_record(line: Column, separator: Column) -> Column:
-    """The line's fields with their quotes still on; null if the quoting breaks RFC 4180.
+    """The line's fields without quotes and surrounding spaces; null if it breaks RFC 4180.
 
     Any separator but a semicolon is taken for a comma.
     """
     return F.when(separator == SEMICOLON, _split(line, SEMICOLON)).otherwise(_split(line, COMMA))
 
 
-def unquote(field: Column) -> Column:
-    """The text that a well-formed field stands for."""
-    inside = field.substr(F.lit(2), F.length(field) - 2)
-    unescaped = F.replace(inside, F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), unescaped).otherwise(field)
+def is_missing(text: Column) -> Column:
+    """Whether a field is empty or holds the mark for a missing value."""
+    return (text == "") | (text == MISSING)
 
 
 def text_or_null(text: Column) -> Column:
-    """The text, or null if it is empty or the mark for a missing value."""
-    return F.when(~text.isin("", MISSING), text)
+    """The text, or null if it stands for a missing value."""
+    return F.when(~is_missing(text), text)
 
 
 def parse_whole(text: Column, data_type: DataType) -> Column:
@@ -46,16 +46,9 @@ def parse_amount(text: Column, separator: Column) -> Column:
 
     The decimal mark is a comma in semicolon-separated records and a point in all others.
     """
-    number = (
-        F.when(
-            separator == SEMICOLON,
-            F.when(text.rlike(_amount_pattern(",")), F.replace(text, F.lit(","), F.lit("."))),
-        )
-        .when(text.rlike(_amount_pattern(".")), text)
-        .cast("double")
-    )
-    # Infinity times 0 is NaN. Every finite number comes through unchanged.
-    return F.nanvl(number + number * 0, F.lit(None))
+    with_comma, with_point = (text.rlike(_amount_pattern(mark)) for mark in ",.")
+    valid = F.when(separator == SEMICOLON, with_comma).otherwise(with_point)
+    return F.when(valid, F.replace(text, F.lit(","), F.lit(".")).cast("double"))
 
 
 def separator_of(heading: Column) -> Column:
@@ -66,13 +59,26 @@ def separator_of(heading: Column) -> Column:
 
 
 def _split(line: Column, separator: str) -> Column:
+    """Most lines have neither quotes nor padding, and skip the patterns, which cost far more."""
     field = f'(?>{_QUOTED}|[^"{separator}]*+)'
     well_formed = line.rlike(rf"\A{field}(?:{separator}{field})*+\z")
-    terminated = F.concat(line, F.lit(separator))
-    return F.when(~line.contains('"'), F.split(line, separator)).when(
-        well_formed, F.regexp_extract_all(terminated, F.lit(f"({field}){separator}"))
+    fields = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(f"({field}){separator}"))
+    padded = (
+        line.startswith(" ")
+        | line.endswith(" ")
+        | line.contains(f"{separator} ")
+        | line.contains(f" {separator}")
+    )
+    return F.when(~line.contains('"') & ~padded, F.split(line, separator)).when(
+        well_formed, F.transform(fields, lambda raw: F.trim(_unquote(raw)))
     )
 
 
+def _unquote(field: Column) -> Column:
+    inside = field.substr(F.lit(2), F.length(field) - 2)
+    unescaped = F.replace(inside, F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), unescaped).otherwise(field)
+
+
 def _amount_pattern(decimal_mark: str) -> str:
-    return rf"\A-?[0-9]++(?:[{decimal_mark}][0-9]++)?\z"
+    return rf"\A-?0*[0-9]{{1,{_DOUBLE_DIGITS}}}+(?:[{decimal_mark}][0-9]++)?\z"

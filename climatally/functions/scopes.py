@@ -1,10 +1,15 @@
-"""Predicates that say which ledger rows a measure covers.
+"""Which ledger rows each measure covers.
 
-Text is compared exactly. A row that lacks a value which the predicate tests is out of scope, and
-the predicate is then null rather than false, which matters to a caller that negates it.
+A *trait* is one test on a row, and a *scope* is the rows that have several traits at once. Calling
+either with a policy gives its predicate.
+
+Text is compared exactly. A row that lacks a tested value does not have the trait, and the predicate
+is then null rather than false, which matters to a caller that negates it.
 """
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,85 +23,90 @@ from climatally.policy import (
     Policy,
 )
 
-Scope = Callable[[Policy], Column]
+Trait = Callable[[Policy], Column]
+
+
+class Scope:
+    """The rows that have all of `traits`."""
+
+    def __init__(self, *traits: Trait) -> None:
+        self.traits = traits
+
+    def __call__(self, policy: Policy) -> Column:
+        return reduce(and_, (trait(policy) for trait in self.traits))
+
+    def narrowed(self, *traits: Trait) -> "Scope":
+        """The rows of this scope that have `traits` as well."""
+        return Scope(*self.traits, *traits)
 
 
 def in_period(policy: Policy) -> Column:
-    """Rows of the first reported year or later."""
+    """The row belongs to the first reported year or a later one."""
     return F.col("year") >= policy.first_year
 
 
 def not_framework(policy: Policy) -> Column:
-    """Rows whose agreement is known to be an ordinary one."""
+    """The row's agreement is known to be an ordinary one."""
     return F.col("type_of_agreement") != policy.framework_type
 
 
 def not_climate_capital(policy: Policy) -> Column:
-    """Rows whose agreement is known not to pay capital into the fund's climate portfolio."""
+    """The row's agreement is known not to pay capital into the fund's climate portfolio."""
     number = F.col("agreement_number")
     return number.isNotNull() & ~number.isin(*policy.climate_capital_agreements)
 
 
-def oda_flow() -> Column:
-    """Official development assistance, whoever pays it."""
+def oda_flow(_: Policy) -> Column:
+    """The row is official development assistance, whoever pays it."""
     return F.col("type_of_flow") == ODA
 
 
 def fund_flow(policy: Policy) -> Column:
-    """Money that the fund pays out, which is booked as other official flows."""
+    """The row is money that the fund pays out, which is booked under other official flows."""
     return (F.col("type_of_flow") == OOF) & (F.col("extending_agency") == policy.fund)
 
 
-def paid_to_fund(policy: Policy) -> Column:
-    """Official aid whose recipient is the fund."""
-    return oda_flow() & (F.col("agreement_partner") == policy.fund)
-
-
-def aid(policy: Policy) -> Column:
-    """The rows behind climate aid."""
-    return in_period(policy) & not_framework(policy) & oda_flow()
-
-
-def earmarked_aid(policy: Policy) -> Column:
-    """Aid for a named purpose, as opposed to core support and administration."""
-    return aid(policy) & F.col("type_of_assistance").isin(*EARMARKED_ASSISTANCE)
-
-
-def core_payment(policy: Policy) -> Column:
-    """Core contributions to multilateral bodies, of any year."""
-    return not_framework(policy) & oda_flow() & (F.col("type_of_assistance") == CORE_ASSISTANCE)
-
+def oda_or_fund_flow(policy: Policy) -> Column:
+    """The row is one of the two flows that climate finance is made of."""
+    return oda_flow(policy) | fund_flow(policy)
 
-def core_aid(policy: Policy) -> Column:
-    """Core contributions of the reported years."""
-    return in_period(policy) & core_payment(policy)
 
+def fund_is_partner(policy: Policy) -> Column:
+    """The row is paid to the fund."""
+    return F.col("agreement_partner") == policy.fund
 
-def aid_and_fund_flows(policy: Policy) -> Column:
-    """Aid together with what the fund pays out."""
-    return in_period(policy) & not_framework(policy) & (oda_flow() | fund_flow(policy))
 
+def earmarked_assistance(_: Policy) -> Column:
+    """The row is for a named purpose, as opposed to core support and administration."""
+    return F.col("type_of_assistance").isin(*EARMARKED_ASSISTANCE)
 
-def finance(policy: Policy) -> Column:
-    """The rows behind climate finance by type."""
-    return aid_and_fund_flows(policy) & not_climate_capital(policy)
 
+def core_assistance(_: Policy) -> Column:
+    """The row is a core contribution to a multilateral body."""
+    return F.col("type_of_assistance") == CORE_ASSISTANCE
 
-def aid_finance(policy: Policy) -> Column:
-    """The rows behind the earmarked channel of climate finance."""
-    return aid(policy) & not_climate_capital(policy)
 
+def not_administration(_: Policy) -> Column:
+    """The row is known not to pay for administration."""
+    return F.col("type_of_assistance") != ADMINISTRATION
 
-def fund_investment(policy: Policy) -> Column:
-    """The fund's investments, those under framework agreements included."""
-    return in_period(policy) & fund_flow(policy) & (F.col("type_of_assistance") != ADMINISTRATION)
 
+# Official aid of any year.
+official_aid = Scope(not_framework, oda_flow)
+core_payment = official_aid.narrowed(core_assistance)
+paid_to_fund = Scope(oda_flow, fund_is_partner)
 
-def fund_finance(policy: Policy) -> Column:
-    """The rows behind the fund's channel of climate finance."""
-    return fund_investment(policy) & not_framework(policy)
+# The rows behind climate aid. The list of capital agreements says which fund capital is ordinary.
+aid = official_aid.narrowed(in_period)
+earmarked_aid = aid.narrowed(earmarked_assistance)
+core_aid = aid.narrowed(core_assistance)
+fund_capital = aid.narrowed(fund_is_partner)
 
+# The rows behind the fund's mitigation share. Here alone, framework agreements stay in.
+fund_investment = Scope(in_period, fund_flow, not_administration)
 
-def fund_capital(policy: Policy) -> Column:
-    """Aid paid into the fund. The list of capital agreements says which of it is ordinary."""
-    return in_period(policy) & not_framework(policy) & paid_to_fund(policy)
+# The rows behind climate finance: by type, and in its earmarked and its fund channel.
+aid_and_fund_flows = Scope(in_period, not_framework, oda_or_fund_flow)
+finance = aid_and_fund_flows.narrowed(not_climate_capital)
+aid_finance = aid.narrowed(not_climate_capital)
+fund_finance = fund_investment.narrowed(not_framework)

@@ -31,6 +31,11 @@ def add_tallies(*tallies: Column) -> Column:
     return reduce(lambda left, right: F.coalesce(left + right, left, right), tallies)
 
 
+def divide_tally(value: Column, divisor: Column | str) -> Column:
+    """A tally divided by another. It turns blank if the divisor is blank, 0 or without rows."""
+    return F.when(value.isNotNull(), as_tally(F.try_divide(value, divisor)))
+
+
 def settle(value: Column | str) -> Column:
     """Turn a tally into a figure, which is null both when blank and when there were no rows."""
     return F.nanvl(value, F.lit(None))

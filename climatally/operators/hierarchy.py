@@ -2,13 +2,13 @@
 
 The links may be of any depth, end at an unknown parent or run in cycles. Both operators use
 pointer doubling: every pass looks twice as far as the one before, so a chain of n links takes
-about log2(n) passes, and no pass holds more than one row per node. Each pass is checkpointed.
+about log2(n) passes. Most nodes are leaves and need only their parent's answer, so the passes run
+over the inner nodes alone. A pass holds one row per inner node and is checkpointed.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from climatally.operators.joins import footprint, lookup
@@ -25,87 +25,99 @@ def trace_roots(links: DataFrame) -> DataFrame:
     The status is complete if the root has no parent, and broken if its parent is not a node.
     A node that lies on a cycle or leads into one has the status cycle, and no root or depth.
     """
-    # `root` is the highest ancestor found so far, and `parent` is the parent of that ancestor.
-    paths = links.select(
-        "node",
-        F.col("node").alias("root"),
-        F.lit(0).cast("long").alias("depth"),
-        "parent",
-        F.when(F.isnull("parent"), COMPLETE).alias("status"),
-    )
-    is_open = F.isnull("status")
-    settled, settled_bytes, open_before = [], 0, None
+    paths, open_before = _own_paths(_inner_links(links)), None
     while True:
-        open_count, all_bytes, newly_settled_bytes = paths.select(
-            F.count_if(is_open), footprint(paths), footprint(paths, where=~is_open)
-        ).first()
+        open_count, size = paths.select(F.count_if(_is_open()), footprint(paths)).first()
         # A pass settles the highest open node of every chain, so without progress only cycles
         # and the chains that lead into them are left.
         if open_count in (0, open_before):
             break
-        known = reduce(DataFrame.union, settled, paths)
-        longer = _extend(paths.where(is_open), known, settled_bytes + all_bytes)
-        settled.append(paths.where(~is_open))
-        settled_bytes += newly_settled_bytes
-        paths, open_before = materialise(longer), open_count
+        paths, open_before = materialise(_extend(paths, paths, size)), open_count
 
-    return reduce(DataFrame.union, settled, paths).select(
+    return _extend(_own_paths(links), paths, size).select(
         "node",
-        F.when(~is_open, F.col("root")).alias("root"),
-        F.when(~is_open, F.col("depth")).alias("depth"),
+        F.when(~_is_open(), F.col("root")).alias("root"),
+        F.when(~_is_open(), F.col("depth")).alias("depth"),
         F.coalesce("status", F.lit(CYCLE)).alias("status"),
     )
 
 
-def sum_descendants(links: DataFrame, values: DataFrame) -> DataFrame:
-    """For each node with descendants, the sums of their `values`.
+def sum_descendants(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """For each node with descendants, the sums of their `measures`.
 
-    `values` has the column `node` and one row per node. A descendant is any other node that
-    reaches this one; it counts once, even on a cycle. Sums are handed up the hierarchy, so the
-    pairs of ancestor and descendant, which grow with the square of the depth, are never listed.
+    `nodes` has the links and each node's own values, none of them null. A descendant is any other
+    node that reaches this one; it counts once, even on a cycle. Sums are handed up the hierarchy,
+    so the pairs of ancestor and descendant, which grow with the square of the depth, never exist.
     """
-    measures = [name for name in values.columns if name != "node"]
-    sums = [F.sum(name).alias(name) for name in measures]
-    parents = links.where(F.isnotnull("parent")).select("node", "parent")
-    jumps, into_cycles = _jump_tables(parents)
+    children = materialise(nodes.where(F.isnotnull("parent")))
+    inner = _inner_links(children)
+    jumps, into_cycles = _jump_tables(inner)
 
-    below = values.join(parents, "node").groupBy(F.col("parent").alias("node")).agg(*sums)
+    below = one_below = _sum_by(children, F.col("parent").alias("node"), measures)
     for jump in jumps:
         # The sums cover the 1 to n links below a node; handed n links up, they cover n + 1 to 2n.
         receiver = F.explode(F.array("node", "parent")).alias("node")
         handed_up = below.join(jump, "node", "left").select(receiver, *measures)
-        below = handed_up.where(F.isnotnull("node")).groupBy("node").agg(*sums)
+        below = _sum_by(handed_up.where(F.isnotnull("node")), "node", measures)
     if into_cycles is None:
         return below
 
-    cycles = _name_cycles(parents, into_cycles)
-    off_cycles = below.join(cycles, "node", "left_anti")
-    return off_cycles.unionByName(_sum_around_cycles(cycles, into_cycles, values, measures))
+    # A node on a cycle is reached by everything that leads into the cycle, except by itself.
+    cycles = _name_cycles(inner, into_cycles)
+    arriving = _sum_by(one_below.join(into_cycles, "node"), F.col("parent").alias("node"), measures)
+    totals = _sum_by(arriving.join(cycles, "node"), "cycle", measures)
+    totals = materialise(totals.toDF("cycle", *(f"cycle_{name}" for name in measures)))
+    on_cycles = lookup(cycles.join(children, "node"), totals, ["cycle"], "inner").select(
+        "node", *((F.col(f"cycle_{name}") - F.col(name)).alias(name) for name in measures)
+    )
+    return below.join(cycles, "node", "left_anti").unionByName(on_cycles)
+
 
+def _inner_links(links: DataFrame) -> DataFrame:
+    parents = links.select(F.col("parent").alias("node")).distinct()
+    return materialise(links.join(parents, "node", "left_semi").select("node", "parent"))
 
-def _extend(open_paths: DataFrame, known: DataFrame, known_bytes: int) -> DataFrame:
-    """Continue each open path with the known path of the parent at its end."""
-    onward = known.select(
-        F.col("node").alias("parent"),
-        *(F.col(name).alias(f"next_{name}") for name in ("root", "depth", "parent", "status")),
+
+def _own_paths(links: DataFrame) -> DataFrame:
+    """Paths of no length. `root` is the highest ancestor found so far, and `parent` its parent."""
+    return links.select(
+        "node",
+        F.col("node").alias("root"),
+        F.lit(0).cast("long").alias("depth"),
+        "parent",
+        F.when(F.isnull("parent"), COMPLETE).alias("status"),
     )
+
+
+def _is_open() -> Column:
+    return F.isnull("status")
+
+
+def _extend(paths: DataFrame, known: DataFrame, known_bytes: int) -> DataFrame:
+    """Continue each open path with the known path of the parent at its end."""
+    onward = known.toDF("parent", "next_root", "next_depth", "next_parent", "next_status")
     found = F.isnotnull("next_root")
-    return lookup(open_paths, onward, ["parent"], "left", known_bytes).select(
+    # A settled path has no parent to find. That null is one more hot key for the lookup to spread.
+    return lookup(paths, onward, ["parent"], "left", known_bytes).select(
         "node",
         F.coalesce("next_root", "root").alias("root"),
         (F.col("depth") + F.when(found, F.col("next_depth") + 1).otherwise(0)).alias("depth"),
         F.col("next_parent").alias("parent"),
-        F.when(found, F.col("next_status")).otherwise(BROKEN).alias("status"),
+        F.coalesce("status", F.when(found, F.col("next_status")).otherwise(BROKEN)).alias("status"),
     )
 
 
-def _jump_tables(parents: DataFrame) -> tuple[list[DataFrame], DataFrame | None]:
+def _sum_by(rows: DataFrame, key: Column | str, measures: Sequence[str]) -> DataFrame:
+    return rows.groupBy(key).agg(*(F.sum(name).alias(name) for name in measures))
+
+
+def _jump_tables(links: DataFrame) -> tuple[list[DataFrame], DataFrame | None]:
     """Each node's ancestor 1, 2, 4, ... links up, as far as any chain goes.
 
     Longer jumps land on ever fewer nodes, until only the nodes on cycles are left. The second
     result holds those last jumps, or is None if there are no cycles.
     """
-    jumps, jump, targets_before = [], parents, None
+    jumps, jump, targets_before = [], links, None
     while True:
         targets, size = jump.select(F.count_distinct("parent"), footprint(jump)).first()
         if targets == 0:
@@ -118,10 +130,10 @@ def _jump_tables(parents: DataFrame) -> tuple[list[DataFrame], DataFrame | None]
         targets_before = targets
 
 
-def _name_cycles(parents: DataFrame, into_cycles: DataFrame) -> DataFrame:
+def _name_cycles(links: DataFrame, into_cycles: DataFrame) -> DataFrame:
     """The nodes that lie on cycles, each with the smallest node of its cycle as `cycle`."""
     on_cycles = into_cycles.select(F.col("parent").alias("node")).distinct()
-    ring = parents.join(on_cycles, "node").withColumn("cycle", F.least("node", "parent"))
+    ring = links.join(on_cycles, "node").withColumn("cycle", F.least("node", "parent"))
     while True:
         ahead = ring.select("node", "parent", "cycle").toDF("parent", "next_parent", "next_cycle")
         ring = materialise(
@@ -132,21 +144,5 @@ def _name_cycles(parents: DataFrame, into_cycles: DataFrame) -> DataFrame:
                 (F.col("next_cycle") < F.col("cycle")).alias("renamed"),
             )
         )
-        if ring.where("renamed").isEmpty():
+        if not ring.select(F.bool_or("renamed")).first()[0]:
             return ring.select("node", "cycle")
-
-
-def _sum_around_cycles(
-    cycles: DataFrame, into_cycles: DataFrame, values: DataFrame, measures: Sequence[str]
-) -> DataFrame:
-    """A node on a cycle is reached by everything that leads into the cycle, except itself."""
-    sums = [F.sum(name).alias(name) for name in measures]
-    arriving = values.join(into_cycles, "node").groupBy(F.col("parent").alias("node")).agg(*sums)
-    per_cycle = materialise(
-        arriving.join(cycles, "node")
-        .groupBy("cycle")
-        .agg(*(F.sum(name).alias(f"cycle_{name}") for name in measures))
-    )
-    return lookup(cycles.join(values, "node"), per_cycle, ["cycle"], "inner").select(
-        "node", *((F.col(f"cycle_{name}") - F.col(name)).alias(name) for name in measures)
-    )

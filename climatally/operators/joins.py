@@ -32,13 +32,13 @@ def flag_members(rows: DataFrame, members: DataFrame, on: Sequence[str], flag: s
     return join_null_safe(rows, keys, on, "left").withColumn(flag, F.isnotnull(flag))
 
 
-def footprint(rows: DataFrame, where: Column | None = None) -> Column:
-    """Aggregate: about how many bytes of memory the flat `rows` that satisfy `where` take."""
+def footprint(rows: DataFrame) -> Column:
+    """Aggregate: about how many bytes of memory a table of flat columns takes."""
     size = F.lit(_BYTES_PER_FIELD * (len(rows.columns) + 1)).cast("long")
     for name, data_type in rows.dtypes:
         if data_type == "string":
             size += or_zero(F.octet_length(name))
-    return lenient_sum(size, where)
+    return lenient_sum(size)
 
 
 def lookup(

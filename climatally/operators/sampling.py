@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from climatally.workspace import materialise
+
 _KEY_BITS = 64
 _BLOCK_BITS = 16
 
@@ -24,7 +26,7 @@ def systematic_sample(
     """
     if draws < 1:
         raise ValueError(f"draws must be at least 1, not {draws}")
-    hit = _rows_hit(rows, by, key, size, draws, _KEY_BITS)
+    hit = _rows_hit(materialise(rows), by, key, size, draws, _KEY_BITS)
     draw_no = F.explode(F.sequence(F.col("_draws_before") + 1, "_draws_after"))
     return hit.select(*rows.columns, "group_total", draw_no.alias("draw_no"))
 
@@ -39,6 +41,8 @@ def _rows_hit(
     else:
         block = F.shiftright(key, _BLOCK_BITS)
         blocks = rows.groupBy(*by, block.alias(key)).agg(F.sum(size).alias(size))
+        if key_bits == _KEY_BITS:
+            blocks = materialise(blocks)
         blocks_hit = _rows_hit(blocks, by, key, size, draws, key_bits - _BLOCK_BITS).select(
             *by, F.col(key).alias("_block"), F.col("_before").alias("_start"), "group_total"
         )

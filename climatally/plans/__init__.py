@@ -10,10 +10,12 @@ from climatally.plans.analysis.agreements import (
     agreement_year_panel,
     top_climate_agreements,
 )
+from climatally.plans.analysis.changes import climate_aid_change_breakdown
 from climatally.plans.analysis.estimates import approx_agreement_counts, approx_payment_quantiles
 from climatally.plans.analysis.fund import fund_portfolio_split, fund_share_by_investee
 from climatally.plans.analysis.method import (
     aid_to_finance_bridge,
+    gross_imputed_climate_finance,
     marker_weight_sensitivity,
     sector_marker_overlap,
 )
@@ -21,6 +23,7 @@ from climatally.plans.analysis.multilateral import imputed_by_body, provisional_
 from climatally.plans.analysis.partners import partner_climate_share, partner_finance_by_channel
 from climatally.plans.analysis.recipients import (
     convention_climate_finance,
+    income_group_allocation,
     recipient_key_figures,
     recipient_trend_forecast,
     recipient_type_totals,
@@ -29,10 +32,15 @@ from climatally.plans.analysis.recipients import (
 from climatally.plans.audit.ledger_rows import (
     ledger_quality_report,
     missing_amount_trace,
+    repeated_entry_impact,
     scope_exclusion_waterfall,
 )
 from climatally.plans.audit.lists_and_shares import agreement_list_audit, share_coverage_gaps
-from climatally.plans.audit.markers import marker_audit_sample, marker_change_history
+from climatally.plans.audit.markers import (
+    marker_audit_sample,
+    marker_change_history,
+    register_marker_conflicts,
+)
 from climatally.plans.audit.reconciliation import (
     check_delivery,
     delivered_table_checks,
@@ -45,6 +53,7 @@ from climatally.plans.intake.exports import (
     ingest_ledger_export,
     quarantine_export_lines,
 )
+from climatally.plans.intake.shares import land_shares
 from climatally.plans.ledger.open_data import publish_rounded_extract
 from climatally.plans.ledger.summary import reusable_ledger_summary
 from climatally.plans.ledger.weighting import eligible_ledger_views, weighted_ledger
@@ -68,6 +77,7 @@ from climatally.plans.report.jobs import (
     report_type_pct_of_earmarked,
 )
 from climatally.plans.revisions.corrections import merge_ledger_corrections
+from climatally.plans.revisions.impact import pending_revision_impact
 from climatally.plans.revisions.share_releases import restate_imputed_aid, upsert_share_releases
 from climatally.plans.revisions.yearly_totals import climate_aid_vintages, refresh_changed_years
 from climatally.plans.tables.build import build_all_tables, resume_build
@@ -99,6 +109,7 @@ __all__ = [
     "build_report_data",
     "check_delivery",
     "clean_export_headings",
+    "climate_aid_change_breakdown",
     "climate_aid_vintages",
     "climate_finance",
     "climate_finance_type_2levs",
@@ -110,10 +121,13 @@ __all__ = [
     "fund_capitalisation_share",
     "fund_portfolio_split",
     "fund_share_by_investee",
+    "gross_imputed_climate_finance",
     "imputed_by_body",
     "imputed_multilateral_detail",
+    "income_group_allocation",
     "ingest_ledger_export",
     "land_agreement_lists",
+    "land_shares",
     "ledger_quality_report",
     "marker_audit_sample",
     "marker_change_history",
@@ -127,6 +141,7 @@ __all__ = [
     "oda_climate_type_3levs_pst",
     "partner_climate_share",
     "partner_finance_by_channel",
+    "pending_revision_impact",
     "predict_missing_markers",
     "provisional_imputed_aid",
     "publish_rounded_extract",
@@ -137,6 +152,8 @@ __all__ = [
     "reconcile_ledgers",
     "refresh_changed_years",
     "region_climate_rollup",
+    "register_marker_conflicts",
+    "repeated_entry_impact",
     "report_finance_series",
     "report_from_delivery",
     "report_key_figures",

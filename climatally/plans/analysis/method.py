@@ -9,7 +9,7 @@ from climatally.functions import scopes
 from climatally.functions.markers import Weights, climate_type, gross_mnok, is_marked, net_mnok
 from climatally.functions.sums import lenient_add, lenient_sum, settle, strict_sum
 from climatally.plans.tables import accounts
-from climatally.plans.tables.sheets import AID_CHANNELS
+from climatally.plans.tables.sheets import AID_CHANNELS, FINANCE_CHANNELS
 from climatally.policy import CROSS_CUTTING, STANDARD_POLICY, Policy
 from climatally.sources.tables import Source, read_table
 
@@ -38,6 +38,28 @@ def aid_to_finance_bridge(
     )
 
 
+def gross_imputed_climate_finance(
+    spark: SparkSession, source: Source, policy: Policy = STANDARD_POLICY
+) -> DataFrame:
+    """Show total climate finance by year as delivered, and as it would be if it were wholly gross.
+
+    The delivered total takes its imputed channel net, so repayments of core support lower it.
+    """
+    wanted = [*FINANCE_CHANNELS.terms, "imputed_finance"]
+    earmarked, fund, imputed_net, imputed_gross = map(settle, wanted)
+    return (
+        accounts.yearly_accounts(spark, source, wanted, policy)
+        .where(F.coalesce(*wanted).isNotNull())
+        .select(
+            "year",
+            imputed_net.alias("imputed_net_mnok"),
+            imputed_gross.alias("imputed_gross_mnok"),
+            lenient_add(earmarked, fund, imputed_net).alias("delivered_total_mnok"),
+            lenient_add(earmarked, fund, imputed_gross).alias("gross_total_mnok"),
+        )
+    )
+
+
 def marker_weight_sensitivity(
     spark: SparkSession,
     source: Source,

@@ -19,7 +19,7 @@ from climatally.functions.markers import (
 )
 from climatally.functions.names import folder_name
 from climatally.functions.numbers import percent
-from climatally.functions.sums import lenient_sum, strict_sum
+from climatally.functions.sums import lenient_sum, settle, strict_sum, tally
 from climatally.operators.reshape import with_total_rows
 from climatally.operators.series import latest_year
 from climatally.policy import CLIMATE_TYPES, STANDARD_POLICY, Policy
@@ -29,27 +29,11 @@ from climatally.workspace import materialise, output_folder
 _FEWEST_TREND_POINTS = 3
 
 
-def aid_by_country(spark: SparkSession, source: Source, policy: Policy) -> DataFrame:
-    """All aid and its climate, adaptation and mitigation parts, by country and year."""
-    net, weights = net_mnok(), Weights(policy.secondary_weight)
-    return (
-        read_table(spark, source, "aid_ledger")
-        .where(scopes.aid(policy))
-        .groupBy("recipient_country", "year")
-        .agg(
-            strict_sum(net).alias("total_mnok"),
-            strict_sum(net * weights.climate).alias("climate_mnok"),
-            strict_sum(net * weights.adaptation).alias("adaptation_mnok"),
-            strict_sum(net * weights.mitigation).alias("mitigation_mnok"),
-        )
-    )
-
-
 def recipient_key_figures(
     spark: SparkSession, source: Source, policy: Policy = STANDARD_POLICY
 ) -> DataFrame:
     """Key figures of climate aid for each country's latest year with aid."""
-    latest = latest_year(aid_by_country(spark, source, policy), ["recipient_country"])
+    latest = latest_year(_aid_by_country(spark, source, policy), ["recipient_country"])
     return latest.withColumns(
         {
             "climate_pct": percent("climate_mnok", "total_mnok"),
@@ -67,7 +51,7 @@ def recipient_trend_forecast(
     Years that a missing amount blanks are left out, and a country needs three years to be fitted.
     """
     lines = (
-        aid_by_country(spark, source, policy)
+        _aid_by_country(spark, source, policy)
         .where(F.isnotnull("climate_mnok"))
         .groupBy("recipient_country")
         .agg(
@@ -91,7 +75,7 @@ def region_climate_rollup(
 
     A missing amount blanks its country, which then counts as 0 in the region and the world.
     """
-    countries = aid_by_country(spark, source, policy).join(
+    countries = _aid_by_country(spark, source, policy).join(
         read_table(spark, source, "recipients"), "recipient_country", "left"
     )
     keys = ["year", "recipient_region", "recipient_country"]
@@ -112,25 +96,42 @@ def convention_climate_finance(
     spark: SparkSession, source: Source, policy: Policy = STANDARD_POLICY
 ) -> DataFrame:
     """Split climate finance by whether the climate convention's reporting covers its recipient."""
-    gross, weights = gross_mnok(), Weights(policy.secondary_weight)
-    amounts = {
-        "finance_mnok": gross * weights.climate,
-        "adaptation_mnok": gross * weights.adaptation,
-        "mitigation_mnok": gross * weights.mitigation,
-    }
     eligible = F.col("convention_eligible")
     eligibility = first_that_applies({"reported": eligible, "left_out": ~eligible})
+    amounts = ("finance_mnok", "adaptation_mnok", "mitigation_mnok")
     return (
-        read_table(spark, source, "aid_ledger")
-        .where(scopes.finance(policy) & is_marked())
-        .groupBy("recipient_country", "year")
-        .agg(*(strict_sum(amount).alias(name) for name, amount in amounts.items()))
-        .join(read_table(spark, source, "recipients"), "recipient_country", "left")
+        _finance_by_country(spark, source, policy)
         .groupBy("year", eligibility.otherwise("unknown").alias("eligibility"))
         .agg(*(strict_sum(name).alias(name) for name in amounts))
     )
 
 
+def income_group_allocation(
+    spark: SparkSession, source: Source, policy: Policy = STANDARD_POLICY
+) -> DataFrame:
+    """Show how each year's climate finance is spread over income groups, and how much adapts.
+
+    This follows the pledges to favour the poorest countries and to balance adaptation against
+    mitigation. `pct_of_year` is null for a whole year if a missing amount blanks one of its groups.
+    """
+    groups = (
+        _finance_by_country(spark, source, policy)
+        .groupBy("year", "income_group")
+        .agg(
+            F.count("recipient_country").alias("country_count"),
+            strict_sum("finance_mnok").alias("finance_mnok"),
+            strict_sum("adaptation_mnok").alias("adaptation_mnok"),
+        )
+    )
+    year_mnok = settle(tally("finance_mnok").over(Window.partitionBy("year")))
+    return groups.withColumns(
+        {
+            "adaptation_pct": percent("adaptation_mnok", "finance_mnok"),
+            "pct_of_year": percent("finance_mnok", year_mnok),
+        }
+    )
+
+
 def recipient_type_totals(
     spark: SparkSession,
     source: Source,
@@ -164,3 +165,35 @@ def recipient_type_totals(
         .parquet(f"{output_folder(spark, out_dir)}/recipient_type_totals")
     )
     return tables
+
+
+def _aid_by_country(spark: SparkSession, source: Source, policy: Policy) -> DataFrame:
+    """All aid and its climate, adaptation and mitigation parts, by country and year."""
+    net, weights = net_mnok(), Weights(policy.secondary_weight)
+    return (
+        read_table(spark, source, "aid_ledger")
+        .where(scopes.aid(policy))
+        .groupBy("recipient_country", "year")
+        .agg(
+            strict_sum(net).alias("total_mnok"),
+            strict_sum(net * weights.climate).alias("climate_mnok"),
+            strict_sum(net * weights.adaptation).alias("adaptation_mnok"),
+            strict_sum(net * weights.mitigation).alias("mitigation_mnok"),
+        )
+    )
+
+
+def _finance_by_country(spark: SparkSession, source: Source, policy: Policy) -> DataFrame:
+    """Marked finance by country and year, with what the list of recipients says of the country."""
+    gross, weights = gross_mnok(), Weights(policy.secondary_weight)
+    return (
+        read_table(spark, source, "aid_ledger")
+        .where(scopes.finance(policy) & is_marked())
+        .groupBy("recipient_country", "year")
+        .agg(
+            strict_sum(gross * weights.climate).alias("finance_mnok"),
+            strict_sum(gross * weights.adaptation).alias("adaptation_mnok"),
+            strict_sum(gross * weights.mitigation).alias("mitigation_mnok"),
+        )
+        .join(read_table(spark, source, "recipients"), "recipient_country", "left")
+    )

@@ -1,5 +1,8 @@
 """Which ledger rows are faulty, which are left out, and which blank a sum."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,11 +11,13 @@ from climatally.functions.labels import all_that_apply, first_that_applies
 from climatally.functions.markers import (
     MARKERS,
     NOK_PER_MNOK,
+    climate_aid_mnok,
     climate_type,
     gross_mnok,
     is_marked,
     net_mnok,
 )
+from climatally.functions.numbers import percent
 from climatally.functions.sums import lenient_sum, or_zero
 from climatally.operators.joins import lookup
 from climatally.policy import KNOWN_FLOWS, MAIN_OBJECTIVE, NO_OBJECTIVE, STANDARD_POLICY, Policy
@@ -44,9 +49,11 @@ def ledger_quality_report(
         flagged = lookup(flagged, keys.withColumn(rule, F.lit(True)), keys.columns, "left")
 
     rules = {**_single_row_rules(), **{rule: F.col(rule) for rule in searches}}
-    judged = flagged.select(*ledger.columns, all_that_apply(rules).alias("broken_rules"))
     failing = store_table(
-        judged.where(F.col("broken_rules") != ""), f"{output_folder(spark, out_dir)}/failing_rows"
+        flagged.where(reduce(or_, rules.values())).select(
+            *ledger.columns, all_that_apply(rules).alias("broken_rules")
+        ),
+        f"{output_folder(spark, out_dir)}/failing_rows",
     )
 
     failures = failing.select(
@@ -70,7 +77,7 @@ def scope_exclusion_waterfall(
     spark: SparkSession, source: Source, policy: Policy = STANDARD_POLICY
 ) -> DataFrame:
     """Account for every ledger row: it counts as climate finance, or has a first reason not to."""
-    counted_flow = F.coalesce(scopes.oda_flow() | scopes.fund_flow(policy), F.lit(False))
+    counted_flow = F.coalesce(scopes.oda_or_fund_flow(policy), F.lit(False))
     reason = first_that_applies(
         {
             "no_year": F.isnull("year"),
@@ -116,6 +123,31 @@ def missing_amount_trace(
     return entries.groupBy(*entries.columns).agg(F.count("*").alias("copies"))
 
 
+def repeated_entry_impact(
+    spark: SparkSession, source: Source, policy: Policy = STANDARD_POLICY
+) -> DataFrame:
+    """Measure how much of each year's earmarked climate aid comes from entries booked again.
+
+    The tables count every row, copies included. Only marked rows are looked at, and missing amounts
+    count as 0.
+    """
+    copies, aid = F.col("count"), F.col("aid_mnok")
+    return (
+        read_table(spark, source, "aid_ledger")
+        .where(scopes.aid(policy) & is_marked())
+        .groupBy("entry_id", "year", or_zero(climate_aid_mnok(policy)).alias("aid_mnok"))
+        .count()
+        .groupBy("year")
+        .agg(
+            F.sum(copies).alias("row_count"),
+            F.sum(copies - 1).alias("extra_rows"),
+            F.sum(aid * copies).alias("climate_mnok"),
+            F.sum(aid * (copies - 1)).alias("overcounted_mnok"),
+        )
+        .withColumn("overcounted_pct", percent("overcounted_mnok", "climate_mnok"))
+    )
+
+
 def _single_row_rules() -> dict[str, Column]:
     """The condition under which a row breaks each rule. Null means that it does not."""
     flow, nok = F.col("type_of_flow"), F.col("disbursed_nok")

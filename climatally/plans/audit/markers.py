@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climatally.functions import scopes
-from climatally.functions.markers import MARKERS, is_marked, marker_level, net_mnok
+from climatally.functions.markers import (
+    MARKERS,
+    Weights,
+    is_marked,
+    is_screened,
+    marker_level,
+    net_mnok,
+)
 from climatally.functions.sums import lenient_sum
 from climatally.operators.sampling import systematic_sample
 from climatally.operators.series import previous
@@ -52,7 +59,6 @@ def marker_audit_sample(
     entries = (
         read_table(spark, source, "aid_ledger")
         .where(scopes.aid(policy) & is_marked() & (F.col("disbursed_nok") >= 1))
-        .where(F.isnotnull("entry_id"))
         .select("year", "entry_id", "agreement_number", F.floor("disbursed_nok").alias("whole_nok"))
         .distinct()
     )
@@ -64,3 +70,40 @@ def marker_audit_sample(
         "whole_nok",
         F.col("group_total").alias("year_nok"),
     )
+
+
+def register_marker_conflicts(
+    spark: SparkSession, source: Source, policy: Policy = STANDARD_POLICY
+) -> DataFrame:
+    """Find the agreements whose payments carry other markers than were set at signing.
+
+    `register_mnok` is the climate aid that the register's markers would give instead of
+    `ledger_mnok`. Where the register has no valid marker, the payment's own stands. Missing amounts
+    count as 0.
+    """
+    paid = (
+        read_table(spark, source, "aid_ledger")
+        .where(scopes.aid(policy))
+        .groupBy("agreement_number", *(marker_level(m).alias(m) for m in MARKERS.values()))
+        .agg(F.count("*").alias("rows"), lenient_sum(net_mnok()).alias("mnok"))
+    )
+    signed = read_table(spark, source, "agreements").select(
+        "agreement_number",
+        *(F.when(is_screened(m), F.col(m)).alias(f"signed_{m}") for m in MARKERS.values()),
+    )
+    as_signed = {marker: F.coalesce(f"signed_{marker}", marker) for marker in MARKERS.values()}
+    conflicts = F.array(*as_signed) != F.array(*as_signed.values())
+    climate_mnok = F.col("mnok") * Weights(policy.secondary_weight).climate
+    return (
+        paid.join(signed, "agreement_number")
+        .withColumns({"conflicts": conflicts, "as_booked": climate_mnok, **as_signed})
+        .groupBy("agreement_number")
+        .agg(
+            F.sum("rows").alias("payment_count"),
+            lenient_sum("rows", F.col("conflicts")).alias("conflict_count"),
+            F.sum("as_booked").alias("ledger_mnok"),
+            F.sum(climate_mnok).alias("register_mnok"),
+        )
+        .where(F.col("conflict_count") > 0)
+        .withColumn("difference_mnok", F.col("ledger_mnok") - F.col("register_mnok"))
+    )

@@ -16,11 +16,11 @@ from pyspark.sql.types import DataType, DoubleType, StringType, StructType
 from climatally.functions.labels import first_that_applies
 from climatally.functions.names import column_names
 from climatally.functions.records import (
+    is_missing,
     parse_amount,
     parse_whole,
     split_record,
     text_or_null,
-    unquote,
 )
 from climatally.functions.sums import lenient_sum
 from climatally.operators.joins import lookup
@@ -67,12 +67,11 @@ def clean_export_headings(spark: SparkSession, source: Source) -> DataFrame:
     One row per heading line and field. A heading line with broken quoting gives no rows.
     """
     line = F.regexp_replace("line_text", rf"\A{_BYTE_ORDER_MARK}", "")
-    headings = F.transform(split_record(line, F.col("field_separator")), unquote)
     names = F.posexplode(column_names(F.col("headings"))).alias("index", "clean_name")
     return (
         read_table(spark, source, "ledger_export_lines")
         .where(_is_heading())
-        .withColumn("headings", headings)
+        .withColumn("headings", split_record(line, F.col("field_separator")))
         .select("line_id", "file_name", names)
         .select("line_id", "file_name", (F.col("index") + 1).alias("field_no"), "clean_name")
     )
@@ -121,57 +120,53 @@ class Landing:
 
 
 def sort_lines(lines: DataFrame) -> DataFrame:
-    """Decide the `kind` of each line. Entries get typed fields; other lines keep their text.
+    """Type each line's fields and decide its `kind`. Lines that are not entries keep their text.
 
     A line is judged on its own, so this needs no shuffle and works on a stream too.
     """
     separator = F.col("field_separator")
-    split = split_record(F.col("line_text"), separator)
-    # The generator keeps later filters from repeating the split for each field that they test.
-    fields = lines.withColumn("fields", F.explode(F.array(split)))
-    texts = fields.withColumns(
-        {
-            f"{name}_text": text_or_null(F.trim(unquote(F.get("fields", index))))
-            for index, name in enumerate(EXPORTED_FIELDS)
-        }
-    )
-    typed = texts.withColumns(
-        {
-            name: _typed(F.col(f"{name}_text"), data_type, separator)
-            for name, data_type in EXPORTED_FIELDS.items()
-        }
+    split = lines.withColumn("fields", _once(split_record(F.col("line_text"), separator)))
+    field = {name: F.get("fields", index) for index, name in enumerate(EXPORTED_FIELDS)}
+    typed = split.withColumns(
+        {name: _typed(field[name], kind, separator) for name, kind in EXPORTED_FIELDS.items()}
     )
 
     bad_column = first_that_applies(
-        {name: F.isnotnull(f"{name}_text") & F.isnull(name) for name in _NUMBER_FIELDS}
+        {name: F.isnull(name) & ~is_missing(field[name]) for name in _NUMBER_FIELDS}
     )
     fault = first_that_applies(
         {
             "blank": F.trim("line_text") == "",
             "bad_shape": ~F.size("fields").eqNullSafe(len(EXPORTED_FIELDS) + _REMARK_FIELDS),
-            "missing_id": F.isnull("entry_id_text"),
+            "missing_id": is_missing(field["entry_id"]),
             "bad_number": bad_column.isNotNull(),
         }
     )
     kind = first_that_applies({HEADINGS: _is_heading(), QUARANTINE: F.isnotnull("fault")})
     accepted = F.col("kind") == ENTRIES
     return (
-        typed.withColumn("fault", fault)
+        typed.withColumn("fault", _once(fault))
         .withColumn("kind", kind.otherwise(ENTRIES))
         .select(
             *_POSITION,
-            *(F.when(accepted, F.col(name)).alias(name) for name in EXPORTED_FIELDS),
+            *EXPORTED_FIELDS,
             F.when(~accepted, F.col("line_text")).alias("line_text"),
             F.when(F.col("kind") == QUARANTINE, F.col("fault")).alias("fault"),
             F.when(F.col("fault") == "bad_number", bad_column).alias("bad_column"),
             "kind",
         )
+        .withColumn("year", F.when(accepted, F.col("year")))
     )
 
 
+def _once(value: Column) -> Column:
+    """The same value, from a generator: Spark would copy a plain expression into later filters."""
+    return F.explode(F.array(value))
+
+
 def _typed(text: Column, data_type: DataType, separator: Column) -> Column:
     if data_type == StringType():
-        return text
+        return text_or_null(text)
     if data_type == DoubleType():
         return parse_amount(text, separator)
     return parse_whole(text, data_type)

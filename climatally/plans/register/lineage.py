@@ -9,7 +9,6 @@ from climatally.functions.sums import or_zero
 from climatally.operators.hierarchy import sum_descendants, trace_roots
 from climatally.policy import STANDARD_POLICY, Policy
 from climatally.sources.tables import Source, read_table
-from climatally.workspace import materialise
 
 
 def agreement_lineage(spark: SparkSession, source: Source) -> DataFrame:
@@ -34,7 +33,6 @@ def framework_climate_rollup(
     A payment counts for every framework above its agreement. Missing amounts count as 0.
     """
     agreements = read_table(spark, source, "agreements")
-    links = _links(agreements)
     paid = {
         "payment_count": F.count("*"),
         "net_mnok": F.sum(net_mnok()),
@@ -46,14 +44,13 @@ def framework_climate_rollup(
         .groupBy(F.col("agreement_number").alias("node"))
         .agg(*(total.alias(name) for name, total in paid.items()))
     )
-    own = links.join(payments, "node", "left").select(
-        "node", F.lit(1).alias("member_count"), *(or_zero(name).alias(name) for name in paid)
-    )
+    own = {"member_count": F.lit(1), **{name: or_zero(name) for name in paid}}
+    nodes = _links(agreements).join(payments, "node", "left").withColumns(own)
 
     frameworks = _links(agreements.where(F.col("type_of_agreement") == policy.framework_type))
-    return frameworks.join(sum_descendants(links, materialise(own)), "node", "left").select(
+    return frameworks.join(sum_descendants(nodes, list(own)), "node", "left").select(
         F.col("node").alias("framework_number"),
-        *(or_zero(name).alias(name) for name in ("member_count", *paid)),
+        *(or_zero(name).alias(name) for name in own),
     )
 
 

@@ -15,10 +15,17 @@ from pyspark.sql import functions as F
 
 from climatally.functions import scopes
 from climatally.functions.labels import all_that_apply, first_that_applies
-from climatally.functions.markers import MARKERS, Weights, has_objective, is_marked, net_mnok
+from climatally.functions.markers import (
+    MARKERS,
+    Weights,
+    has_objective,
+    is_marked,
+    is_screened,
+    net_mnok,
+)
 from climatally.functions.sums import lenient_sum, or_zero
 from climatally.operators.ranking import with_place
-from climatally.policy import NO_OBJECTIVE, STANDARD_POLICY, Policy
+from climatally.policy import STANDARD_POLICY, Policy
 from climatally.sources.tables import Source, read_table
 from climatally.workspace import concurrently, materialise, output_folder
 
@@ -42,7 +49,7 @@ def predict_missing_markers(
     The models are stored in `out_dir` for `score_agreements`.
     """
     folder = output_folder(spark, out_dir)
-    agreements = _with_features(read_table(spark, source, "agreements"))
+    agreements = materialise(_with_features(read_table(spark, source, "agreements")))
 
     def train(name: str) -> LogisticRegressionModel:
         model = _fit(agreements.where(_split(MARKERS[name], test_from_year) == "train"), name)
@@ -75,8 +82,8 @@ def suspect_marker_review(
     vouch for itself. `at_stake_mnok` is the part of the agreement's `climate_aid_mnok` that would
     no longer count without the doubted markers; missing amounts count as 0.
     """
-    agreements = _with_features(read_table(spark, source, "agreements"))
-    scored = _cross_validated_scores(agreements).where(is_marked())
+    agreements = materialise(_with_features(read_table(spark, source, "agreements")))
+    scored = materialise(_cross_validated_scores(agreements).where(is_marked()).drop("features"))
     doubts = {
         name: has_objective(marker) & (F.col(f"{name}_score") < doubt_below)
         for name, marker in MARKERS.items()
@@ -109,27 +116,23 @@ def suspect_marker_review(
 
 
 def _with_features(agreements: DataFrame) -> DataFrame:
-    """Add `features`: which words occur anywhere in the title or the description."""
+    """Replace the description by `features`: which words occur anywhere in it or in the title."""
     text = F.lower(F.upper(F.concat_ws(" ", "title", "description")))
     worded = agreements.withColumn("words", F.regexp_extract_all(text, F.lit(_WORD), 0))
     hashing = HashingTF(
         inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS, binary=True
     )
-    return hashing.transform(worded).drop("words")
+    return hashing.transform(worded).drop("words", "description")
 
 
 def _screened_as_marked(marker: str) -> Column:
     """True or false as the screener decided; null if there is no valid decision."""
-    return F.when(has_objective(marker), True).when(F.col(marker) == NO_OBJECTIVE, False)
+    return F.when(is_screened(marker), has_objective(marker))
 
 
 def _split(marker: str, test_from_year: int) -> Column:
-    return first_that_applies(
-        {
-            "unscreened": _screened_as_marked(marker).isNull(),
-            "test": F.year("signed_on") >= test_from_year,
-        }
-    ).otherwise("train")
+    held_out = {"unscreened": ~is_screened(marker), "test": F.year("signed_on") >= test_from_year}
+    return first_that_applies(held_out).otherwise("train")
 
 
 def _fit(agreements: DataFrame, name: str) -> LogisticRegressionModel:
@@ -155,7 +158,9 @@ def _with_scores(agreements: DataFrame, models: Mapping[str, LogisticRegressionM
     """Add each model's chance of a marker, in a column that has the model's name."""
     for name, model in models.items():
         chance = F.round(vector_to_array(F.col("probability"))[1], _SCORE_DECIMALS)
-        agreements = model.transform(agreements).select(*agreements.columns, chance.alias(name))
+        only_probability = model.setRawPredictionCol("").setPredictionCol("")
+        scored = only_probability.transform(agreements)
+        agreements = scored.withColumn(name, chance).drop("probability")
     return agreements
 
 

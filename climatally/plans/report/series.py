@@ -66,10 +66,8 @@ class Report:
 
     def share_of_all_aid(self, report_ledger: DataFrame) -> DataFrame:
         """Climate aid as a percentage of all official aid, which the second ledger gives."""
-        policy = self._policy
-        counted = self._in_report() & scopes.oda_flow() & scopes.not_framework(policy)
         all_aid = (
-            report_ledger.where(counted)
+            report_ledger.where(self._in_report() & scopes.official_aid(self._policy))
             .groupBy("year")
             .agg(strict_sum(net_mnok()).alias("total_oda_mnok"))
         )

@@ -11,13 +11,13 @@ _USES = "-- uses:"
 
 
 def statement(name: str, files: Mapping[str, Path] | None = None) -> str:
-    """A complete query for `name`, with everything that it builds on as common table expressions."""
-    texts = _in_order_of_use(name, files or statement_files(Path(__file__).parent), {})
+    """A complete query for `name`, with all that it builds on as common table expressions."""
+    texts = _in_order_of_use(name, files or statement_files(), {})
     expressions = ",\n".join(f"{part} AS (\n{text})" for part, text in texts.items())
     return f"WITH {expressions}\nSELECT * FROM {name}"
 
 
-def statement_files(folder: Path) -> dict[str, Path]:
+def statement_files(folder: Path = Path(__file__).parent) -> dict[str, Path]:
     """The SQL files below a folder, by name."""
     return {path.stem: path for path in folder.rglob("*.sql")}
 

@@ -1,6 +1,6 @@
 """The yearly accounts: every sum that the delivered tables need, from one pass over the ledger.
 
-The pass condenses the ledger to one row per year, marker pair and combination of scopes. It keeps
+The pass condenses the ledger to one row per year, marker pair and combination of traits. It keeps
 the agreement only on rows that a list decides about, and the partner only on core contributions.
 Lists, shares and weights are then applied to the condensed rows, so no ledger row is shuffled or
 joined, and an agreement that holds a third of the ledger costs no more than any other.
@@ -41,17 +41,18 @@ class Series:
 
     Attributes:
         scope: The ledger rows that it covers.
-        amount: The column of the condensed ledger that it adds up.
-        weight: The attribute of `Weights` that the amount is multiplied by, if any.
+        amount: The column of the condensed ledger that it adds up. A missing `net` or `gross`
+            amount blanks the year; a payment that cannot be imputed just drops out.
+        weight: Whose weight the amount is multiplied by: adaptation, mitigation or climate.
         climate_type: The one climate type that it is limited to, if any.
-        strict: Whether a missing amount blanks the year. If not, its row just drops out.
+        listed_as: The flag from the hand-kept lists that it is limited to, if any.
     """
 
     scope: scopes.Scope
     amount: str
     weight: str | None = None
     climate_type: str | None = None
-    strict: bool = True
+    listed_as: str | None = None
 
 
 SERIES = {
@@ -62,8 +63,8 @@ SERIES = {
     "mitigation_only_aid": Series(scopes.aid, "net", "climate", MITIGATION),
     "cross_cutting_aid": Series(scopes.aid, "net", "climate", CROSS_CUTTING),
     "all_earmarked_aid": Series(scopes.earmarked_aid, "net"),
-    "imputed_aid": Series(scopes.core_aid, "imputed_net", strict=False),
-    "imputed_finance": Series(scopes.core_aid, "imputed_gross", strict=False),
+    "imputed_aid": Series(scopes.core_aid, "imputed_net"),
+    "imputed_finance": Series(scopes.core_aid, "imputed_gross"),
     "earmarked_finance": Series(scopes.aid_finance, "gross", "climate"),
     "fund_climate_finance": Series(scopes.fund_finance, "gross", "climate"),
     "adaptation_finance": Series(scopes.finance, "gross", "adaptation"),
@@ -71,9 +72,11 @@ SERIES = {
     "adaptation_only_finance": Series(scopes.finance, "gross", "climate", ADAPTATION),
     "mitigation_only_finance": Series(scopes.finance, "gross", "climate", MITIGATION),
     "cross_cutting_finance": Series(scopes.finance, "gross", "climate", CROSS_CUTTING),
-    "fund_total": Series(scopes.fund_investment, "gross"),
-    "fund_mitigation": Series(scopes.fund_investment, "gross", "mitigation"),
-    "fund_capitalisation": Series(scopes.fund_capital, "net"),
+    "fund_total": Series(scopes.fund_investment, "gross", listed_as="ordinary_investment"),
+    "fund_mitigation": Series(
+        scopes.fund_investment, "gross", "mitigation", listed_as="ordinary_investment"
+    ),
+    "fund_capitalisation": Series(scopes.fund_capital, "net", listed_as="ordinary_capital"),
 }
 
 # These two are not sums but follow from the three fund series: see `with_climate_capital`.
@@ -82,7 +85,6 @@ CLIMATE_CAPITAL = "climate_capital"
 _FUND_SERIES = ("fund_total", "fund_mitigation", "fund_capitalisation")
 
 ALL_ACCOUNTS = (*SERIES, FUND_SHARE, CLIMATE_CAPITAL)
-UNUSED_LEDGER_COLUMNS = ("entry_id", "recipient_country", "sector", "booked_at")
 
 
 def yearly_accounts(
@@ -112,29 +114,29 @@ def condensed_ledger(
 ) -> DataFrame:
     """The ledger reduced to what `series` can tell apart, with lists and shares applied.
 
-    Each scope of the series becomes a boolean column of the same name.
+    Each trait in the scopes of the series is tested once per row and becomes a boolean column of
+    the same name. The scopes themselves are put together only after the rows have been summed.
     """
-    in_use = list(dict.fromkeys(SERIES[name].scope for name in series))
-    needs_lists = scopes.fund_investment in in_use or scopes.fund_capital in in_use
-    needs_shares = scopes.core_aid in in_use
+    chosen = [SERIES[name] for name in series]
+    traits = dict.fromkeys(trait for one in chosen for trait in one.scope.traits)
+    shared = scopes.Scope(*(t for t in traits if all(t in one.scope.traits for one in chosen)))
+    needs_lists = any(one.listed_as for one in chosen)
+    needs_shares = scopes.core_assistance in traits
+
+    keys = {trait.__name__: F.coalesce(trait(policy), F.lit(False)) for trait in traits}
+    keys |= {marker: marker_level(marker) for marker in MARKERS.values()}
     if needs_lists:
-        in_use = list(dict.fromkeys([*in_use, scopes.fund_investment, scopes.fund_capital]))
-    flags = {scope.__name__: scope(policy) for scope in in_use}
-
-    keys = ["year", *flags, *(marker_level(marker).alias(marker) for marker in MARKERS.values())]
-    if needs_lists:
-        may_be_listed = F.col("fund_capital") | F.col("fund_investment") & _portfolio_years(policy)
-        keys.append(F.when(may_be_listed, F.col("agreement_number")).alias("agreement_number"))
+        moved = scopes.fund_flow(policy) & _portfolio_years(policy)
+        may_be_listed = moved | scopes.fund_is_partner(policy)
+        keys["agreement_number"] = F.when(may_be_listed, F.col("agreement_number"))
     if needs_shares:
-        keys.append(
-            F.when(F.col("core_aid"), F.col("agreement_partner")).alias("agreement_partner")
-        )
+        is_core = scopes.core_assistance(policy)
+        keys["agreement_partner"] = F.when(is_core, F.col("agreement_partner"))
 
     condensed = (
         read_table(spark, source, "aid_ledger")
-        .where(reduce(or_, flags.values()))
-        .withColumns({name: F.coalesce(flag, F.lit(False)) for name, flag in flags.items()})
-        .groupBy(*keys)
+        .where(shared(policy))
+        .groupBy("year", *(key.alias(name) for name, key in keys.items()))
         .agg(
             tally(net_mnok()).alias("net"),
             tally(gross_mnok()).alias("gross"),
@@ -146,15 +148,23 @@ def condensed_ledger(
         condensed = _apply_lists(spark, source, condensed, policy)
     if needs_shares:
         condensed = _apply_shares(condensed, read_table(spark, source, "imputed_shares"))
-    return condensed.withColumn("climate_aid_type", climate_type())
+    return condensed
 
 
 def yearly_sums(
     condensed: DataFrame, series: Sequence[str], weights: Weights, by: Sequence[str] = ()
 ) -> DataFrame:
     """Weigh a condensed ledger and tally each of `series` by year, separately for each `by`."""
-    tallies = (_tally_of(SERIES[name], weights).alias(name) for name in series)
-    return condensed.groupBy(*by, "year").agg(*tallies)
+    weighted = condensed.withColumns(
+        {
+            "climate_aid_type": climate_type(),
+            "adaptation_weight": weights.adaptation,
+            "mitigation_weight": weights.mitigation,
+            "climate_weight": weights.climate,
+        }
+    )
+    sums = (_sum_of(SERIES[name]).alias(name) for name in series)
+    return weighted.groupBy(*by, "year").agg(*sums)
 
 
 def with_climate_capital(sums: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -187,19 +197,15 @@ def _portfolio_years(policy: Policy) -> Column:
 def _apply_lists(
     spark: SparkSession, source: Source, condensed: DataFrame, policy: Policy
 ) -> DataFrame:
-    """Narrow the fund's investments and its capital to the ordinary portfolio.
+    """Add the flags `ordinary_investment` and `ordinary_capital`.
 
-    Capital for the climate portfolio carries its own marker and is earmarked aid already.
+    The climate portfolio is left out on both sides, because its capital carries a marker of its
+    own and is earmarked climate aid already.
     """
-    climate_list = read_table(spark, source, "climate_fund_agreements")
+    split = with_portfolio(condensed, read_table(spark, source, "climate_fund_agreements"), policy)
+    split = split.withColumn("ordinary_investment", ~F.col("in_climate_portfolio"))
     capital_list = read_table(spark, source, "capital_agreements")
-    split = with_portfolio(condensed, climate_list, policy)
-    return flag_members(split, capital_list, ["agreement_number"], "ordinary_capital").withColumns(
-        {
-            "fund_investment": F.col("fund_investment") & ~F.col("in_climate_portfolio"),
-            "fund_capital": F.col("fund_capital") & F.col("ordinary_capital"),
-        }
-    )
+    return flag_members(split, capital_list, ["agreement_number"], "ordinary_capital")
 
 
 def _apply_shares(condensed: DataFrame, shares: DataFrame) -> DataFrame:
@@ -213,10 +219,12 @@ def _apply_shares(condensed: DataFrame, shares: DataFrame) -> DataFrame:
     )
 
 
-def _tally_of(series: Series, weights: Weights) -> Column:
-    amount, rows = F.col(series.amount), F.col(series.scope.__name__)
-    if series.weight:
-        amount *= getattr(weights, series.weight)
+def _sum_of(series: Series) -> Column:
+    """The aggregate for a series, over the columns of a weighted condensed ledger."""
+    tests = [trait.__name__ for trait in series.scope.traits]
+    if series.listed_as:
+        tests.append(series.listed_as)
     if series.climate_type:
-        rows &= F.col("climate_aid_type") == series.climate_type
-    return tally(amount, rows) if series.strict else F.sum(F.when(rows, amount))
+        tests.append(f"climate_aid_type = '{series.climate_type}'")
+    term = f"{series.amount} * {series.weight}_weight" if series.weight else series.amount
+    return F.expr(f"sum({term}) FILTER (WHERE {' AND '.join(tests)})")

@@ -12,7 +12,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climatally.plans.tables.sheets import SHEETS, Sheet, table_cells, wide_tables
+from climatally.plans.tables.sheets import SHEETS, Sheet, table_cells, wide_table
 from climatally.sources.versions import Journal
 from climatally.workspace import concurrently
 
@@ -64,14 +64,11 @@ class Delivery:
 
     def produce_tables(self, accounts: DataFrame, sheets: Sequence[Sheet]) -> None:
         """Write those of `sheets` that are not finished, from stored yearly accounts."""
-        tables = wide_tables(accounts, (s for s in sheets if s.name not in self.finished))
-        concurrently(
-            self.spark,
-            (
-                partial(self.produce, sheet.name, partial(self.write_table, sheet, wide))
-                for sheet, wide in tables.items()
-            ),
-        )
+
+        def produce_table(sheet: Sheet) -> None:
+            self.produce(sheet.name, lambda: self.write_table(sheet, wide_table(accounts, sheet)))
+
+        concurrently(self.spark, (partial(produce_table, sheet) for sheet in sheets))
 
     def write_table(self, sheet: Sheet, wide: DataFrame) -> None:
         """Write one table in place of whatever an earlier run left there."""

@@ -3,11 +3,11 @@
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from climatally.functions.labels import rank_of
-from climatally.functions.sums import add_tallies, lenient_add, settle
+from climatally.functions.sums import add_tallies, divide_tally, lenient_add, settle
 from climatally.operators.reshape import years_to_columns, years_to_rows
 from climatally.plans.tables.accounts import CLIMATE_CAPITAL
 from climatally.policy import ADAPTATION, CROSS_CUTTING, MITIGATION
@@ -104,46 +104,32 @@ def accounts_behind(sheets: Iterable[Sheet]) -> set[str]:
     return {name for sheet in sheets for name in (*sheet.terms, sheet.divisor) if name}
 
 
-def wide_tables(accounts: DataFrame, sheets: Iterable[Sheet]) -> dict[Sheet, DataFrame]:
-    """Lay stored yearly accounts out as tables, each with the labels and years that occur in it."""
-    sheets = list(sheets)
+def wide_table(accounts: DataFrame, sheet: Sheet) -> DataFrame:
+    """Lay stored yearly accounts out as a table, with the labels and years that occur in it."""
     # The accounts have one row per year. In one partition they are reshaped without any shuffle.
-    accounts = accounts.coalesce(1)
-    year_lists = accounts.select(*map(_years_of, sheets)).first() if sheets else ()
-    return {
-        sheet: years_to_columns(_cells(accounts, sheet), ["row_order", "label"], "value", years)
-        .orderBy("row_order")
-        .drop("row_order")
-        for sheet, years in zip(sheets, year_lists)
-    }
+    cells = filled_cells(accounts.coalesce(1), sheet)
+    years = sorted(cells.select(F.collect_set("year")).first()[0])
+    wide = years_to_columns(cells, ["row_order", "label"], "value", years)
+    return wide.orderBy("row_order").drop("row_order")
 
 
-def table_cells(wide: DataFrame, sheet: Sheet) -> DataFrame:
-    """A wide table as rows of label, row_order, year and value, whatever years it has."""
-    row_order = rank_of(F.col("label"), sheet.labels).alias("row_order")
-    return years_to_rows(wide, ["label"], "value").select("label", row_order, "year", "value")
-
-
-def _years_of(sheet: Sheet) -> Column:
-    occurs = F.coalesce(*sheet.terms).isNotNull()
-    return F.sort_array(F.collect_list(F.when(occurs, F.col("year"))))
-
-
-def _cells(accounts: DataFrame, sheet: Sheet) -> DataFrame:
-    """The cells that have rows behind them, blank ones included, and the totals."""
+def filled_cells(accounts: DataFrame, sheet: Sheet) -> DataFrame:
+    """The cells that have rows behind them, blank ones and totals included."""
     tallies = [add_tallies(*map(F.col, terms)) for terms in sheet.lines.values()]
-    occurs = [line.isNotNull() for line in tallies]
-    values = [settle(line) for line in tallies]
     if sheet.divisor:
-        values = [F.try_divide(value, settle(sheet.divisor)) for value in values]
+        tallies = [divide_tally(line, sheet.divisor) for line in tallies]
     if sheet.total:
-        occurs.append(F.coalesce(*tallies).isNotNull())
-        values.append(lenient_add(*values))
-    column = F.array(
-        *(
-            F.struct(F.lit(label).alias("label"), has_rows.alias("occurs"), value.alias("value"))
-            for label, has_rows, value in zip(sheet.labels, occurs, values)
-        )
+        tallies.append(F.when(F.coalesce(*tallies).isNotNull(), lenient_add(*map(settle, tallies))))
+    column = F.posexplode(F.map_from_arrays(F.lit(sheet.labels), F.array(tallies)))
+    return (
+        accounts.select("year", column.alias("index", "label", "tally"))
+        .where(F.isnotnull("tally"))
+        .select("label", F.col("index") + 1, "year", settle("tally"))
+        .toDF("label", "row_order", "year", "value")
     )
-    cells = accounts.select("year", F.posexplode(column).alias("row_order", "cell"))
-    return cells.where("cell.occurs").select("row_order", "cell.label", "year", "cell.value")
+
+
+def table_cells(wide: DataFrame, sheet: Sheet) -> DataFrame:
+    """A wide table as rows of label, row_order, year and value, whatever years it has."""
+    row_order = rank_of(F.col("label"), sheet.labels).alias("row_order")
+    return years_to_rows(wide, ["label"], "value").select("label", row_order, "year", "value")

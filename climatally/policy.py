@@ -1,5 +1,6 @@
 """The ledger's vocabulary, and the accounting rules that a donor may want to change."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 # Types of flow and of assistance, as they are written in the ledger.
@@ -49,7 +50,7 @@ class Policy:
 
     fund: str = "Fund"
     framework_type: str = "Rammeavtale"
-    climate_capital_agreements: tuple[str, ...] = ("CAP-22/00000099",)
+    climate_capital_agreements: Sequence[str] = ("CAP-22/00000099",)
     secondary_weight: float = 0.4
     first_year: int = 2014
     last_year: int = 2025
@@ -58,6 +59,8 @@ class Policy:
     def __post_init__(self) -> None:
         if not 0 <= self.secondary_weight <= 1:
             raise ValueError(f"secondary_weight must be from 0 to 1, not {self.secondary_weight}")
+        if isinstance(self.climate_capital_agreements, str):
+            raise ValueError("climate_capital_agreements must be a list of agreement numbers")
         if self.last_year <= self.first_year:
             raise ValueError("last_year must come after first_year")
 

@@ -86,4 +86,12 @@ SCHEMAS: dict[str, StructType] = {
 }
 
 LEDGER_COLUMNS = tuple(SCHEMAS["aid_ledger"].names)
+# The ledger columns that decide whether a row is official aid, and how much of it is climate aid.
+CLIMATE_AID_COLUMNS = (
+    "type_of_flow",
+    "type_of_agreement",
+    "adaptation_marker",
+    "mitigation_marker",
+    "disbursed_mill_nok",
+)
 SHARE_KEY = ("agreement_partner", "year")

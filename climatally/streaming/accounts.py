@@ -11,8 +11,9 @@ from climatally.functions import scopes
 from climatally.functions.markers import Weights, climate_aid_mnok, climate_type, net_mnok
 from climatally.functions.sums import strict_sum
 from climatally.plans.tables import accounts
-from climatally.plans.tables.sheets import AID_CHANNELS, table_cells, wide_tables
+from climatally.plans.tables.sheets import AID_CHANNELS, table_cells, wide_table
 from climatally.policy import STANDARD_POLICY, Policy
+from climatally.sources.schemas import CLIMATE_AID_COLUMNS
 from climatally.sources.tables import Source, with_tables
 from climatally.sources.versions import VersionedTable
 from climatally.streaming.job import StreamJob
@@ -22,6 +23,7 @@ class ClimateTotals(StreamJob):
     """Earmarked climate aid by year and climate type, with the rows and missing amounts counted."""
 
     table = "aid_ledger"
+    columns = ("year", *CLIMATE_AID_COLUMNS)
     # Tasks combine their rows before the shuffle, which leaves four groups a year to be stored.
     state_settings = {"spark.sql.shuffle.partitions": "2"}
 
@@ -58,6 +60,16 @@ class ClimateAidChannels(StreamJob):
     """
 
     table = "aid_ledger"
+    columns = (
+        "year",
+        *CLIMATE_AID_COLUMNS,
+        "type_of_assistance",
+        "extending_agency",
+        "agreement_partner",
+        "agreement_number",
+        "disbursed_nok",
+        "amounts_extended_1000_nok",
+    )
 
     def __init__(
         self, spark: SparkSession, out_dir: str, source: Source, policy: Policy = STANDARD_POLICY
@@ -72,15 +84,13 @@ class ClimateAidChannels(StreamJob):
         return table_cells(self._table.read(), AID_CHANNELS)
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
-        # Filters and projections inside a batch function do not reach the scan.
-        needed = rows.where(scopes.in_period(self._policy)).drop(*accounts.UNUSED_LEDGER_COLUMNS)
-        return needed.writeStream.foreachBatch(self._store)
+        return rows.where(scopes.in_period(self._policy)).writeStream.foreachBatch(self._store)
 
     def _store(self, entries: DataFrame, batch_id: int) -> None:
         if not self._sums.includes_batch(batch_id):
             self._sums.replace(self._sums_with(entries), batch_id=batch_id)
         yearly = accounts.with_climate_capital(self._sums.read().coalesce(1))
-        self._table.replace(wide_tables(yearly, [AID_CHANNELS])[AID_CHANNELS], batch_id=batch_id)
+        self._table.replace(wide_table(yearly, AID_CHANNELS), batch_id=batch_id)
 
     def _sums_with(self, entries: DataFrame) -> DataFrame:
         series = accounts.series_behind(AID_CHANNELS.terms)

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from climatally.functions import scopes
 from climatally.functions.markers import climate_aid_mnok, is_marked
 from climatally.policy import STANDARD_POLICY, Policy
+from climatally.sources.schemas import CLIMATE_AID_COLUMNS
 from climatally.sources.versions import VersionedTable
 from climatally.streaming.job import StreamJob
 
@@ -22,6 +23,7 @@ class MonthlyBookings(StreamJob):
     """
 
     table = "aid_ledger"
+    columns = ("entry_id", "booked_at", "extending_agency", *CLIMATE_AID_COLUMNS)
     state_settings = {
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -39,8 +41,8 @@ class MonthlyBookings(StreamJob):
         return self._months.read()
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
-        watched = scopes.oda_flow() & scopes.not_framework(self._policy) & is_marked()
-        entries = rows.where(watched & F.isnotnull("booked_at")).select(
+        watched = scopes.official_aid(self._policy) & is_marked() & F.isnotnull("booked_at")
+        entries = rows.where(watched).select(
             "entry_id",
             F.trunc("booked_at", "month").alias("booking_month"),
             "extending_agency",

@@ -18,8 +18,10 @@ class StreamJob(ABC):
     same folder again carries on where the last one stopped, and loses or doubles no row.
     """
 
-    # The input table whose rows arrive.
+    # The input table whose rows arrive, and the columns that the job uses. They are selected up
+    # front, because Spark cannot see which columns a batch function needs.
     table: ClassVar[str]
+    columns: ClassVar[tuple[str, ...]] = ("*",)
     # Session settings for the job's state. Spark fixes them in the checkpoint at the first start.
     state_settings: ClassVar[Mapping[str, str]] = {}
 
@@ -35,7 +37,7 @@ class StreamJob(ABC):
     def start(self, rows: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Process the stream `rows` every `interval`, or else only what has arrived so far."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self._writer(rows).trigger(**trigger)
+        writer = self._writer(rows.select(*self.columns)).trigger(**trigger)
         with _settings(self.spark, self.state_settings):
             return writer.start(checkpointLocation=f"{self.folder}/_checkpoint")
 
