@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from climatally.functions.sums import or_zero
 from climatally.operators.joins import footprint, lookup
 from climatally.workspace import materialise
 
@@ -43,13 +44,19 @@ def trace_roots(links: DataFrame) -> DataFrame:
 
 
 def sum_descendants(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """For each node with descendants, the sums of their `measures`.
+    """The same nodes, with each of their `measures` replaced by its sum over their descendants.
 
     `nodes` has the links and each node's own values, none of them null. A descendant is any other
     node that reaches this one; it counts once, even on a cycle. Sums are handed up the hierarchy,
     so the pairs of ancestor and descendant, which grow with the square of the depth, never exist.
     """
-    children = materialise(nodes.where(F.isnotnull("parent")))
+    nodes = materialise(nodes)
+    sums = _sums_below_parents(nodes.where(F.isnotnull("parent")), measures)
+    summed = nodes.drop(*measures).join(sums, "node", "left")
+    return summed.withColumns({name: or_zero(name) for name in measures})
+
+
+def _sums_below_parents(children: DataFrame, measures: Sequence[str]) -> DataFrame:
     inner = _inner_links(children)
     jumps, into_cycles = _jump_tables(inner)
 

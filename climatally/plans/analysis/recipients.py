@@ -23,7 +23,7 @@ from climatally.functions.sums import lenient_sum, settle, strict_sum, tally
 from climatally.operators.reshape import with_total_rows
 from climatally.operators.series import latest_year
 from climatally.policy import CLIMATE_TYPES, STANDARD_POLICY, Policy
-from climatally.sources.tables import Source, read_table
+from climatally.sources.tables import Source, read_table, write_table
 from climatally.workspace import materialise, output_folder
 
 _FEWEST_TREND_POINTS = 3
@@ -156,14 +156,12 @@ def recipient_type_totals(
             *by, "label", row_order, "finance_mnok"
         )
     )
-    (
+    filed = (
         tables.withColumn("recipient", folder_name(F.col("recipient_country")))
         .repartition(spark.sparkContext.defaultParallelism, "recipient")
         .sortWithinPartitions("recipient", "year", "row_order")
-        .write.mode("overwrite")
-        .partitionBy("recipient")
-        .parquet(f"{output_folder(spark, out_dir)}/recipient_type_totals")
     )
+    write_table(filed, f"{output_folder(spark, out_dir)}/recipient_type_totals", ["recipient"])
     return tables
 
 

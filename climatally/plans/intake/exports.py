@@ -25,7 +25,7 @@ from climatally.functions.records import (
 from climatally.functions.sums import lenient_sum
 from climatally.operators.joins import lookup
 from climatally.sources.schemas import EXPORTED_FIELDS, SCHEMAS
-from climatally.sources.tables import Source, read_table, store_table
+from climatally.sources.tables import Source, read_table, store_table, write_table
 from climatally.workspace import output_folder
 
 ENTRIES = "entries"
@@ -86,7 +86,7 @@ class Landing:
 
     def replace(self, lines: DataFrame) -> None:
         """Land `lines` in place of everything landed before."""
-        sort_lines(lines).write.mode("overwrite").partitionBy(*LANDING_FOLDERS).parquet(self.path)
+        write_table(sort_lines(lines), self.path, LANDING_FOLDERS)
 
     def entries(self) -> DataFrame:
         """The accepted records, typed, each with the line_id that it came from."""

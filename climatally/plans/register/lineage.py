@@ -17,7 +17,7 @@ def agreement_lineage(spark: SparkSession, source: Source) -> DataFrame:
     `status` exposes faults in the register: 'broken' if the chain ends at a parent that is not
     registered, and 'cycle' if it never ends.
     """
-    return trace_roots(_links(read_table(spark, source, "agreements"))).select(
+    return trace_roots(_links(spark, source)).select(
         F.col("node").alias("agreement_number"),
         F.col("root").alias("root_agreement"),
         F.col("depth").cast("int"),
@@ -32,7 +32,6 @@ def framework_climate_rollup(
 
     A payment counts for every framework above its agreement. Missing amounts count as 0.
     """
-    agreements = read_table(spark, source, "agreements")
     paid = {
         "payment_count": F.count("*"),
         "net_mnok": F.sum(net_mnok()),
@@ -45,14 +44,17 @@ def framework_climate_rollup(
         .agg(*(total.alias(name) for name, total in paid.items()))
     )
     own = {"member_count": F.lit(1), **{name: or_zero(name) for name in paid}}
-    nodes = _links(agreements).join(payments, "node", "left").withColumns(own)
-
-    frameworks = _links(agreements.where(F.col("type_of_agreement") == policy.framework_type))
-    return frameworks.join(sum_descendants(nodes, list(own)), "node", "left").select(
-        F.col("node").alias("framework_number"),
-        *(or_zero(name).alias(name) for name in own),
+    nodes = _links(spark, source).join(payments, "node", "left").withColumns(own)
+    return (
+        sum_descendants(nodes, list(own))
+        .where(F.col("type_of_agreement") == policy.framework_type)
+        .select(F.col("node").alias("framework_number"), *own)
     )
 
 
-def _links(agreements: DataFrame) -> DataFrame:
-    return agreements.select("agreement_number", "parent_agreement").toDF("node", "parent")
+def _links(spark: SparkSession, source: Source) -> DataFrame:
+    return read_table(spark, source, "agreements").select(
+        F.col("agreement_number").alias("node"),
+        F.col("parent_agreement").alias("parent"),
+        "type_of_agreement",
+    )

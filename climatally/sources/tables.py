@@ -24,9 +24,15 @@ def with_tables(source: Source, **tables: DataFrame | str) -> Source:
     return {**_locations(source), **tables}
 
 
-def store_table(rows: DataFrame, path: str, folders_by: Sequence[str] = ()) -> DataFrame:
+def write_table(rows: DataFrame, path: str, folders_by: Sequence[str] = ()) -> None:
+    """Write a Parquet table in place of the whole earlier one, whatever the session's default."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*folders_by).parquet(path)
+
+
+def store_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table in place of any earlier one, and return it as stored."""
-    rows.write.mode("overwrite").partitionBy(*folders_by).parquet(path)
+    write_table(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -2,10 +2,11 @@
 
 Overwriting Parquet in place leaves nothing to read if the job stops midway. Here each change is
 written to a new folder and counts only once a small journal record names it. Earlier folders are
-never changed or removed. A table has one writer at a time.
+never changed or removed. A table has one writer at a time; one that is overtaken fails.
 """
 
 import json
+import uuid
 from collections.abc import Collection
 from typing import Any
 
@@ -66,7 +67,7 @@ class VersionedTable:
 
     @property
     def folders(self) -> list[str]:
-        """The folders that make up the table now. All others hold earlier versions only."""
+        """The folders that make up the table now. The rest are earlier versions or attempts."""
         return self._journal.latest.get("folders", [])
 
     def includes_batch(self, batch_id: int) -> bool:
@@ -103,15 +104,14 @@ class VersionedTable:
         self._change(rows, [kept for kept in self.folders if not kept.endswith(replaced)], notes)
 
     def _change(self, rows: DataFrame, kept: list[str], notes: dict[str, Any]) -> None:
-        folder = f"version={self.version + 1}"
+        folder = f"version={self.version + 1}/attempt={uuid.uuid4()}"
         path = f"{self._path}/{folder}"
-        writer = rows.write.mode("overwrite")
         if self._by_year:
-            writer.partitionBy("year").parquet(path)
+            rows.write.partitionBy("year").parquet(path)
             names = Folder(self._spark, path).names()
             written = [f"{folder}/{name}" for name in names if name.startswith("year=")]
         else:
-            writer.parquet(path)
+            rows.write.parquet(path)
             written = [folder]
         self._journal.add(
             {

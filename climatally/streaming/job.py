@@ -1,13 +1,13 @@
 """What all streaming jobs share: an input table, a folder of their own, and a way to resume."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from climatally.session import temporary_settings
 from climatally.sources.schemas import SCHEMAS
 
 
@@ -38,7 +38,8 @@ class StreamJob(ABC):
         """Process the stream `rows` every `interval`, or else only what has arrived so far."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self._writer(rows.select(*self.columns)).trigger(**trigger)
-        with _settings(self.spark, self.state_settings):
+        # The query copies the session's settings as it starts, so they need only hold until then.
+        with temporary_settings(self.spark, self.state_settings):
             return writer.start(checkpointLocation=f"{self.folder}/_checkpoint")
 
     def catch_up(self, rows: DataFrame) -> None:
@@ -52,19 +53,3 @@ class StreamJob(ABC):
     @abstractmethod
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
         """The job's work on the stream, down to its sink."""
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they need only hold until then."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -1,13 +1,14 @@
 """The session and the data sets that the tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from climatally import get_session
+from climatally.session import get_session, temporary_settings
 from tests.awkward import write_awkward_tables
 
 
@@ -50,9 +51,14 @@ def out(tmp_path: Path) -> str:
 
 
 @pytest.fixture
-def nothing_fits(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+def setting(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
+    """A function that changes a session setting until the test ends."""
+    with ExitStack() as changes:
+        yield lambda key, value: changes.enter_context(temporary_settings(spark, {key: value}))
+
+
+@pytest.fixture
+def nothing_fits(setting: Callable[[str, str], None], monkeypatch: pytest.MonkeyPatch) -> None:
     """Behave as on data so large that no side of a join can be broadcast."""
     monkeypatch.setattr("climatally.operators.joins.BROADCAST_LIMIT_BYTES", -1)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
