@@ -7,18 +7,22 @@ over the inner nodes alone. A pass holds one row per inner node and is checkpoin
 """
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from climatally.functions.sums import or_zero
 from climatally.operators.joins import footprint, lookup
-from climatally.workspace import materialise
+from climatally.sources.tables import store_table
+from climatally.workspace import materialise, output_folder
 
 COMPLETE = "complete"
 BROKEN = "broken"
 CYCLE = "cycle"
 
+_PASSES_PER_TABLE = 8
+
 
 def trace_roots(links: DataFrame) -> DataFrame:
     """The `root` that each node leads to, its `depth` below it, and a `status`.
@@ -27,13 +31,13 @@ def trace_roots(links: DataFrame) -> DataFrame:
     A node that lies on a cycle or leads into one has the status cycle, and no root or depth.
     """
     paths, open_before = _own_paths(_inner_links(links)), None
-    while True:
+    for pass_no in count(1):
         open_count, size = paths.select(F.count_if(_is_open()), footprint(paths)).first()
         # A pass settles the highest open node of every chain, so without progress only cycles
         # and the chains that lead into them are left.
         if open_count in (0, open_before):
             break
-        paths, open_before = materialise(_extend(paths, paths, size)), open_count
+        paths, open_before = _end_pass(_extend(paths, paths, size), pass_no), open_count
 
     return _extend(_own_paths(links), paths, size).select(
         "node",
@@ -80,6 +84,17 @@ def _sums_below_parents(children: DataFrame, measures: Sequence[str]) -> DataFra
     return below.join(cycles, "node", "left_anti").unionByName(on_cycles)
 
 
+def _end_pass(rows: DataFrame, pass_no: int) -> DataFrame:
+    """Cut the lineage after a pass.
+
+    A checkpoint keeps Spark's size estimate, which every self-join squares, until the number itself
+    is too long to compute. A written table is measured afresh, so some passes end in one.
+    """
+    if pass_no % _PASSES_PER_TABLE:
+        return materialise(rows)
+    return store_table(rows, output_folder(rows.sparkSession, None))
+
+
 def _inner_links(links: DataFrame) -> DataFrame:
     parents = links.select(F.col("parent").alias("node")).distinct()
     return materialise(links.join(parents, "node", "left_semi").select("node", "parent"))
@@ -125,7 +140,7 @@ def _jump_tables(links: DataFrame) -> tuple[list[DataFrame], DataFrame | None]:
     result holds those last jumps, or is None if there are no cycles.
     """
     jumps, jump, targets_before = [], links, None
-    while True:
+    for pass_no in count(1):
         targets, size = jump.select(F.count_distinct("parent"), footprint(jump)).first()
         if targets == 0:
             return jumps, None
@@ -133,7 +148,7 @@ def _jump_tables(links: DataFrame) -> tuple[list[DataFrame], DataFrame | None]:
             return jumps[:-1], jump
         jumps.append(jump)
         twice = lookup(jump, jump.toDF("parent", "next_parent"), ["parent"], "inner", size)
-        jump = materialise(twice.select("node", F.col("next_parent").alias("parent")))
+        jump = _end_pass(twice.select("node", F.col("next_parent").alias("parent")), pass_no)
         targets_before = targets
 
 
@@ -141,15 +156,14 @@ def _name_cycles(links: DataFrame, into_cycles: DataFrame) -> DataFrame:
     """The nodes that lie on cycles, each with the smallest node of its cycle as `cycle`."""
     on_cycles = into_cycles.select(F.col("parent").alias("node")).distinct()
     ring = links.join(on_cycles, "node").withColumn("cycle", F.least("node", "parent"))
-    while True:
+    for pass_no in count(1):
         ahead = ring.select("node", "parent", "cycle").toDF("parent", "next_parent", "next_cycle")
-        ring = materialise(
-            ring.join(ahead, "parent").select(
-                "node",
-                F.col("next_parent").alias("parent"),
-                F.least("cycle", "next_cycle").alias("cycle"),
-                (F.col("next_cycle") < F.col("cycle")).alias("renamed"),
-            )
+        further = ring.join(ahead, "parent").select(
+            "node",
+            F.col("next_parent").alias("parent"),
+            F.least("cycle", "next_cycle").alias("cycle"),
+            (F.col("next_cycle") < F.col("cycle")).alias("renamed"),
         )
+        ring = _end_pass(further, pass_no)
         if not ring.select(F.bool_or("renamed")).first()[0]:
             return ring.select("node", "cycle")

@@ -1,6 +1,7 @@
 -- uses: climate_finance, imputed_multilateral_detail
 WITH delivered AS (
-    SELECT year, sum(value) FILTER (row_order < 3) AS direct, max(value) FILTER (row_order = 3) AS net
+    SELECT year, sum(value) FILTER (row_order < 3) AS direct,
+        max(value) FILTER (row_order = 3) AS net
     FROM climate_finance
     GROUP BY year
 ),

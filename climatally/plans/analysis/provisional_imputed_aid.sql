@@ -1,6 +1,8 @@
 -- uses: core_rows
 WITH paid AS (
-    SELECT agreement_partner, year, sum(disbursed_nok) / 1e6 AS core_mnok FROM core_rows GROUP BY ALL
+    SELECT agreement_partner, year, sum(disbursed_nok) / 1e6 AS core_mnok
+    FROM core_rows
+    GROUP BY ALL
 )
 SELECT p.*, s.share, s.year AS share_year,
     CASE WHEN s.year = p.year THEN 'published' WHEN s.year < p.year THEN 'provisional' ELSE 'none'

@@ -7,7 +7,8 @@ WITH payments AS (
         CASE a.mitigation_marker
             WHEN 2 THEN 1e0 WHEN 1 THEN 0.4e0 WHEN 0 THEN 0e0 ELSE mitigation_weight
         END AS signed_mitigation,
-        signed_adaptation <> adaptation_weight OR signed_mitigation <> mitigation_weight AS conflicts
+        signed_adaptation <> adaptation_weight OR signed_mitigation <> mitigation_weight
+            AS conflicts
     FROM aid_rows JOIN agreements a USING (agreement_number)
 )
 SELECT agreement_number, count(*) AS payment_count, count(*) FILTER (conflicts) AS conflict_count,

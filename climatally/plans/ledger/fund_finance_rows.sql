@@ -1,2 +1,3 @@
 -- uses: aid_and_fund_rows
-SELECT * FROM aid_and_fund_rows WHERE type_of_flow = 'OOF' AND type_of_assistance <> 'Administration'
+SELECT * FROM aid_and_fund_rows
+WHERE type_of_flow = 'OOF' AND type_of_assistance <> 'Administration'

@@ -10,5 +10,6 @@ SELECT *,
         ELSE 'None'
     END AS climate_aid_type,
     disbursed_mill_nok AS net,
-    CASE WHEN amounts_extended_1000_nok < 0 THEN 0 ELSE amounts_extended_1000_nok / 1000 END AS gross
+    CASE WHEN amounts_extended_1000_nok < 0 THEN 0 ELSE amounts_extended_1000_nok / 1000 END
+        AS gross
 FROM aid_ledger

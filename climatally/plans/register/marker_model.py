@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -117,12 +117,12 @@ def suspect_marker_review(
 
 def _with_features(agreements: DataFrame) -> DataFrame:
     """Replace the description by `features`: which words occur anywhere in it or in the title."""
-    text = F.lower(F.upper(F.concat_ws(" ", "title", "description")))
-    worded = agreements.withColumn("words", F.regexp_extract_all(text, F.lit(_WORD), 0))
+    texts = agreements.withColumn("text", F.concat_ws(" ", "title", "description"))
+    tokenizer = RegexTokenizer(inputCol="text", outputCol="words", pattern=_WORD, gaps=False)
     hashing = HashingTF(
         inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS, binary=True
     )
-    return hashing.transform(worded).drop("words", "description")
+    return hashing.transform(tokenizer.transform(texts)).drop("description", "text", "words")
 
 
 def _screened_as_marked(marker: str) -> Column:

@@ -19,7 +19,8 @@ figures AS (
     SELECT 'pct_of_all_aid', year, round_even(aid_pct, 0)
     FROM report_share_of_all_aid QUALIFY year = max(year) OVER ()
     UNION ALL
-    SELECT if(label = 'Tilpasning', 'adaptation', 'mitigation') || suffix, year, round_even(value, 0)
+    SELECT if(label = 'Tilpasning', 'adaptation', 'mitigation') || suffix, year,
+        round_even(value, 0)
     FROM by_objective QUALIFY year = max(year) OVER (PARTITION BY suffix)
 )
 SELECT *,

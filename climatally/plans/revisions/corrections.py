@@ -66,12 +66,13 @@ class StoredLedger:
     def record(self, corrections: DataFrame, batch_id: int | None = None) -> None:
         """Log the upserts and deletes, and quarantine all other corrections.
 
-        A stream passes its `batch_id`, so that a batch which is replayed is recorded only once.
+        Recording the same corrections again adds nothing. A stream passes its `batch_id`, which
+        shows a replay without the tables having to be searched.
         """
 
         def append(table: VersionedTable, rows: DataFrame) -> None:
             if batch_id is None:
-                table.append(rows)
+                table.append(_not_yet_in(table, rows))
             elif not table.includes_batch(batch_id):
                 table.append(rows, batch_id=batch_id)
 
@@ -118,14 +119,16 @@ class StoredLedger:
         return self.log.version > self.entries.notes.get("folded_log_version", 0)
 
     def _unfolded_winners(self) -> DataFrame:
-        winners = winning_corrections(self.log.read_with_versions())
+        # Of a correction's copies the first logged wins, so one that comes again is not refolded.
+        winners = winning_corrections(self.log.read_with_versions(), -F.col("version"))
         folded = self.entries.notes["folded_log_version"]
         return materialise(winners.where(F.col("version") > folded))
 
 
-def winning_corrections(corrections: DataFrame) -> DataFrame:
+def winning_corrections(corrections: DataFrame, *among_copies: Column) -> DataFrame:
     """The one upsert or delete that counts for each entry."""
-    return best_per_key(corrections.where(_is_usable()), _ENTRY, ["issued_at", "correction_id"])
+    rank = ["issued_at", "correction_id", *among_copies]
+    return best_per_key(corrections.where(_is_usable()), _ENTRY, rank)
 
 
 def uncorrected(ledger: DataFrame) -> DataFrame:
@@ -152,5 +155,12 @@ def year_among(years: Collection[int | None]) -> Column:
     return known | F.isnull("year") if None in years else known
 
 
+def _not_yet_in(table: VersionedTable, corrections: DataFrame) -> DataFrame:
+    if not table.version:
+        return corrections
+    known = materialise(table.read().select("correction_id").distinct())
+    return lookup(corrections, known, ["correction_id"], "left_anti")
+
+
 def _is_usable() -> Column:
     return F.isnotnull("change_type") & F.col("change_type").isin(UPSERT, DELETE)

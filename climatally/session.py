@@ -14,8 +14,6 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A table build generates more classes than the default cache of 100 can keep compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Writing by year then keeps a file open for each year, instead of sorting every task's rows.
-    "spark.sql.maxConcurrentOutputFileWriters": "20",
     # Recording the Python call site of every expression costs more than building the plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -24,8 +24,6 @@ class ClimateTotals(StreamJob):
 
     table = "aid_ledger"
     columns = ("year", *CLIMATE_AID_COLUMNS)
-    # Tasks combine their rows before the shuffle, which leaves four groups a year to be stored.
-    state_settings = {"spark.sql.shuffle.partitions": "2"}
 
     def __init__(self, spark: SparkSession, out_dir: str, policy: Policy = STANDARD_POLICY) -> None:
         super().__init__(spark, out_dir)
@@ -35,6 +33,10 @@ class ClimateTotals(StreamJob):
     def result(self) -> DataFrame:
         return self._totals.read()
 
+    def _state_settings(self) -> dict[str, str]:
+        # Tasks combine their rows before the shuffle, which leaves four groups a year to be stored.
+        return {"spark.sql.shuffle.partitions": "2"}
+
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
         totals = (
             rows.where(scopes.aid(self._policy))

@@ -13,33 +13,44 @@ from climatally.streaming.job import StreamJob
 
 _GROUP = ("booking_month", "extending_agency")
 _MEASURES = ("entry_count", "paid_mnok", "repaid_mnok")
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class MonthlyBookings(StreamJob):
     """Climate aid paid and repaid by agency and booking month, with every entry counted once.
 
     A copy may come at any time, so the job remembers every marked entry. That state grows with the
-    ledger and is kept on disk, in RocksDB; the work for a batch depends on the batch alone.
+    ledger and is kept on disk, in RocksDB; the work for a batch depends on the batch alone. The
+    state is cut into `state_partitions` parts for good, so choose them for the size to come.
     """
 
     table = "aid_ledger"
     columns = ("entry_id", "booked_at", "extending_agency", *CLIMATE_AID_COLUMNS)
-    state_settings = {
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    }
 
-    def __init__(self, spark: SparkSession, out_dir: str, policy: Policy = STANDARD_POLICY) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        out_dir: str,
+        policy: Policy = STANDARD_POLICY,
+        state_partitions: int = 200,
+    ) -> None:
         super().__init__(spark, out_dir)
         self._policy = policy
+        self._state_partitions = state_partitions
         self._months = VersionedTable(spark, f"{out_dir}/monthly_bookings")
 
     def result(self) -> DataFrame:
         return self._months.read()
 
+    def _state_settings(self) -> dict[str, str]:
+        return {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(self._state_partitions)}
+
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
         watched = scopes.official_aid(self._policy) & is_marked() & F.isnotnull("booked_at")
         entries = rows.where(watched).select(

@@ -1,7 +1,6 @@
 """What all streaming jobs share: an input table, a folder of their own, and a way to resume."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +21,6 @@ class StreamJob(ABC):
     # front, because Spark cannot see which columns a batch function needs.
     table: ClassVar[str]
     columns: ClassVar[tuple[str, ...]] = ("*",)
-    # Session settings for the job's state. Spark fixes them in the checkpoint at the first start.
-    state_settings: ClassVar[Mapping[str, str]] = {}
 
     def __init__(self, spark: SparkSession, out_dir: str) -> None:
         self.spark = spark
@@ -39,7 +36,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self._writer(rows.select(*self.columns)).trigger(**trigger)
         # The query copies the session's settings as it starts, so they need only hold until then.
-        with temporary_settings(self.spark, self.state_settings):
+        with temporary_settings(self.spark, self._state_settings()):
             return writer.start(checkpointLocation=f"{self.folder}/_checkpoint")
 
     def catch_up(self, rows: DataFrame) -> None:
@@ -50,6 +47,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's result as stored now."""
 
+    def _state_settings(self) -> dict[str, str]:
+        """Session settings for the job's state. Spark fixes them at the job's first start."""
+        return {}
+
     @abstractmethod
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
         """The job's work on the stream, down to its sink."""

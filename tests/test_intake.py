@@ -67,7 +67,7 @@ def test_lists_are_cleaned_and_replace_last_years(spark, tmp_path, out):
     old = write_lines(tmp_path / "old.csv", ["agreement_number", "OLD"])
     plans.land_agreement_lists(spark, old, old, out)
 
-    climate = ["agreement_number;remark", ' A-1\t;"moved; see', 'A-9"', "A-1;NA", "NA;later", "a-1;"]
+    climate = ["agreement_number;remark", ' A-1\t;"moved; see', 'A-9"', "A-1;NA", "NA;due", "a-1;"]
     capital = ["agreement_number", "CAP-1", '""', "  ", "#2"]
     landed = plans.land_agreement_lists(
         spark,

@@ -18,7 +18,7 @@ def agreement(number, title, markers, **changes):
 
 def clear_register():
     kinds = [("Flood barriers", (2, 0)), ("Solar parks", (0, 1)), ("School books", (0, 0))]
-    return [agreement(f"{title} {n}", title, markers) for title, markers in kinds for n in range(60)]
+    return [agreement(f"{title} {n}", title, pair) for title, pair in kinds for n in range(60)]
 
 
 def area_under_roc(scored):

@@ -81,7 +81,8 @@ def test_the_two_year_share_starts_at_zero_and_bridges_gaps(spark):
 
 
 def test_as_of_takes_the_same_or_an_earlier_year_but_never_a_later_one(spark):
-    asked = frame(spark, "key string, year int", [("a", 1), ("a", 2), ("a", 9), (None, 5), ("b", 5)])
+    questions = [("a", 1), ("a", 2), ("a", 9), (None, 5), ("b", 5)]
+    asked = frame(spark, "key string, year int", questions)
     known = [("a", 2, 20), ("a", 4, 40), ("a", None, 0), (None, 3, 30)]
     history = frame(spark, "key string, year int, value int", known)
     assert_same_rows(

@@ -1,6 +1,5 @@
 """What the jobs leave on disk, beyond the rows that they return."""
 
-import re
 from pathlib import Path
 
 import pyarrow.parquet as pq

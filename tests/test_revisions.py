@@ -27,7 +27,12 @@ def test_corrections_may_come_in_any_portions_and_again(spark, awkward, out):
             spark, with_tables(awkward, ledger_corrections=portion), out
         )
     assert_same_rows(merged, at_once)
+
+    before = StoredLedger(spark, out)
     assert_same_rows(plans.merge_ledger_corrections(spark, awkward, out), at_once)
+    after = StoredLedger(spark, out)
+    assert after.entries.folders == before.entries.folders
+    assert_same_rows(after.quarantine.read(), before.quarantine.read())
 
 
 def test_only_touched_years_are_rewritten_and_odd_corrections_are_quarantined(spark, out):
@@ -54,7 +59,8 @@ def test_the_ledger_is_readable_whenever_a_merge_stops(spark, out, monkeypatch):
 
     stored = StoredLedger(spark, out)
     stored.create_if_absent(table(spark, "aid_ledger", [entry(entry_id=1)]))
-    change = table(spark, "ledger_corrections", [correction(7, 1, "upsert", entry(2.0, entry_id=1))])
+    upsert = correction(7, 1, "upsert", entry(2.0, entry_id=1))
+    change = table(spark, "ledger_corrections", [upsert])
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Journal, "add", stop)

@@ -37,7 +37,7 @@ def test_csv_keeps_quotes_spaces_line_breaks_and_nulls(spark, out, separator):
 
 def test_official_headings_are_matched_by_name(spark, tmp_path):
     path = tmp_path / "ledger.csv"
-    lines = ["﻿Disbursed (mill NOK);Note;Type of Flow;YEAR", "1,5;x;ODA;2020", "NA;y;; 2021"]
+    lines = ["\ufeffDisbursed (mill NOK);Note;Type of Flow;YEAR", "1,5;x;ODA;2020", "NA;y;; 2021"]
     path.write_text("\n".join(lines), encoding="utf-8")
     ledger = read_csv_by_headings(spark, str(path), SCHEMAS["report_ledger"], ";")
     assert ledger.columns == ["year", "type_of_flow", "disbursed_mill_nok"]

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from climatally import plans, streaming
+from climatally import streaming
 from climatally.plans.statements import statement
 from climatally.sources.tables import read_table
 from climatally.sources.versions import Journal
@@ -73,7 +73,7 @@ def test_channels_end_as_the_headline_table(spark, awkward, out, stream_with_cra
 
 
 def test_bookings_count_every_entry_once(spark, awkward, out, stream_with_crash):
-    job = stream_with_crash(lambda: streaming.MonthlyBookings(spark, out))
+    job = stream_with_crash(lambda: streaming.MonthlyBookings(spark, out, state_partitions=4))
     watched = "type_of_flow = 'ODA' AND type_of_agreement <> 'Rammeavtale' AND climate_weight > 0"
     columns = f"{watched}, entry_id, booked_at, extending_agency, net * climate_weight"
     months = defaultdict(dict)
