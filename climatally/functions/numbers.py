@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_EXACT_BELOW = 1e15
+_NO_EXPONENT_BELOW = 1e7
+
 
 def to_whole(number: Column | str) -> Column:
     """The nearest whole number, halves to even. Adding 0.0 takes the sign off a zero."""
@@ -21,9 +24,12 @@ def percent(part: Column | str, whole: Column | str) -> Column:
 
 def decimal_comma(number: Column) -> Column:
     """Print a number that has at most one decimal in plain digits: '5', '-12,3'."""
-    # The cast is the quick way. Formatting takes over for numbers too large for a decimal.
-    digits = F.coalesce(
-        number.try_cast("decimal(38,1)").cast("string"),
-        F.when(number.isNotNull(), F.format_string("%.1f", number)),
+    # Casts are much faster than formatting, but hold only up to a size.
+    size = F.abs(number)
+    is_small_whole = (number == F.rint(number)) & (size < _EXACT_BELOW)
+    digits = (
+        F.when(is_small_whole, number.cast("long").cast("string"))
+        .when(size < _NO_EXPONENT_BELOW, number.cast("string"))
+        .when(number.isNotNull(), F.format_string("%.1f", number))
     )
     return F.replace(F.substring_index(digits, ".0", 1), F.lit("."), F.lit(","))

@@ -5,6 +5,7 @@ names to DataFrames. It returns a DataFrame. A job that stores something also ta
 without one writes to a new folder under `spark.checkpoint.dir`.
 """
 
+from climatally.plans.analysis.agencies import agency_finance_tables
 from climatally.plans.analysis.agreements import (
     agreement_year_matrix,
     agreement_year_panel,
@@ -97,6 +98,7 @@ from climatally.plans.tables.single_tables import (
 )
 
 __all__ = [
+    "agency_finance_tables",
     "agreement_lineage",
     "agreement_list_audit",
     "agreement_year_matrix",

@@ -1,6 +1,6 @@
 """What pending changes would do to the delivered tables, before anything is published."""
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from climatally.functions.labels import first_that_applies
 from climatally.plans.revisions.corrections import apply_corrections, winning_corrections
 from climatally.plans.revisions.share_releases import merge_releases
 from climatally.plans.tables.accounts import yearly_accounts
-from climatally.plans.tables.sheets import SHEETS, accounts_behind, filled_cells
+from climatally.plans.tables.sheets import SHEETS, accounts_behind, filled_cells, stack_tables
 from climatally.policy import STANDARD_POLICY, Policy
 from climatally.sources.tables import Source, read_table, with_tables
 from climatally.workspace import concurrently, materialise
@@ -57,8 +57,5 @@ def pending_revision_impact(
 
 def _figures(spark: SparkSession, source: Source, policy: Policy, value: str) -> DataFrame:
     accounts = materialise(yearly_accounts(spark, source, accounts_behind(SHEETS), policy))
-    tables = (
-        filled_cells(accounts, sheet).select(F.lit(sheet.name), F.lit(sheet.number), "*")
-        for sheet in SHEETS
-    )
-    return reduce(DataFrame.union, tables).toDF(*_CELL, value).where(F.isnotnull(value))
+    cells = stack_tables({sheet: filled_cells(accounts, sheet) for sheet in SHEETS})
+    return cells.where(F.isnotnull("value")).withColumnRenamed("value", value)

@@ -90,12 +90,17 @@ def yearly_accounts(
     source: Source,
     wanted: Collection[str] = ALL_ACCOUNTS,
     policy: Policy = STANDARD_POLICY,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """The `wanted` accounts by year. Only the tables and columns that they need are read."""
+    """The `wanted` accounts by year. Only the tables and columns that they need are read.
+
+    `by` names ledger columns, such as an agency or a donor. Each of their values then gets accounts
+    of its own, as if its rows were a whole ledger.
+    """
     series = series_behind(wanted)
-    condensed = condensed_ledger(spark, source, series, policy)
-    sums = yearly_sums(condensed, series, Weights(policy.secondary_weight))
-    return sums if SERIES.keys() >= set(wanted) else with_climate_capital(sums)
+    condensed = condensed_ledger(spark, source, series, policy, by)
+    sums = yearly_sums(condensed, series, Weights(policy.secondary_weight), by)
+    return sums if SERIES.keys() >= set(wanted) else with_climate_capital(sums, by)
 
 
 def series_behind(wanted: Collection[str]) -> list[str]:
@@ -108,7 +113,11 @@ def series_behind(wanted: Collection[str]) -> list[str]:
 
 
 def condensed_ledger(
-    spark: SparkSession, source: Source, series: Sequence[str], policy: Policy
+    spark: SparkSession,
+    source: Source,
+    series: Sequence[str],
+    policy: Policy,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """The ledger reduced to what `series` can tell apart, with lists and shares applied.
 
@@ -130,6 +139,7 @@ def condensed_ledger(
     if needs_shares:
         is_core = scopes.core_assistance(policy)
         keys["agreement_partner"] = F.when(is_core, F.col("agreement_partner"))
+    keys |= {name: F.col(name) for name in by}
 
     condensed = (
         read_table(spark, source, "aid_ledger")

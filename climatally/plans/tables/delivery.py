@@ -7,12 +7,11 @@
 
 import threading
 from collections.abc import Callable, Collection, Sequence
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from climatally.plans.tables.sheets import SHEETS, Sheet, table_cells, wide_table
+from climatally.plans.tables.sheets import SHEETS, Sheet, stack_tables, table_cells, wide_table
 from climatally.sources.versions import Journal
 from climatally.workspace import concurrently
 
@@ -86,13 +85,8 @@ class Delivery:
 
     def all_cells(self, sheets: Sequence[Sheet] = SHEETS) -> DataFrame:
         """The cells of several finished tables, told apart by table_name and sheet."""
-
-        def named_cells(sheet: Sheet) -> DataFrame:
-            name, number = F.lit(sheet.name), F.lit(sheet.number)
-            return self.cells(sheet).select(name.alias("table_name"), number.alias("sheet"), "*")
-
-        tables = concurrently(self.spark, (partial(named_cells, sheet) for sheet in sheets))
-        return reduce(DataFrame.union, tables)
+        tables = concurrently(self.spark, (partial(self.cells, sheet) for sheet in sheets))
+        return stack_tables(dict(zip(sheets, tables)))
 
     def _record(self, run: int, finished: dict[str, int]) -> None:
         complete = all(sheet.name in finished for sheet in SHEETS)

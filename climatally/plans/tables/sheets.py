@@ -1,7 +1,8 @@
 """What the eight delivered tables show, in terms of the yearly accounts."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -113,7 +114,7 @@ def wide_table(accounts: DataFrame, sheet: Sheet) -> DataFrame:
     return wide.orderBy("row_order").drop("row_order")
 
 
-def filled_cells(accounts: DataFrame, sheet: Sheet) -> DataFrame:
+def filled_cells(accounts: DataFrame, sheet: Sheet, by: Sequence[str] = ()) -> DataFrame:
     """The cells that have rows behind them, blank ones and totals included."""
     tallies = [add_tallies(*map(F.col, terms)) for terms in sheet.lines.values()]
     if sheet.divisor:
@@ -122,10 +123,10 @@ def filled_cells(accounts: DataFrame, sheet: Sheet) -> DataFrame:
         tallies.append(F.when(F.coalesce(*tallies).isNotNull(), lenient_add(*map(settle, tallies))))
     column = F.posexplode(F.map_from_arrays(F.lit(sheet.labels), F.array(tallies)))
     return (
-        accounts.select("year", column.alias("index", "label", "tally"))
+        accounts.select(*by, "year", column.alias("index", "label", "tally"))
         .where(F.isnotnull("tally"))
-        .select("label", F.col("index") + 1, "year", settle("tally"))
-        .toDF("label", "row_order", "year", "value")
+        .select(*by, "label", F.col("index") + 1, "year", settle("tally"))
+        .toDF(*by, "label", "row_order", "year", "value")
     )
 
 
@@ -133,3 +134,12 @@ def table_cells(wide: DataFrame, sheet: Sheet) -> DataFrame:
     """A wide table as rows of label, row_order, year and value, whatever years it has."""
     row_order = rank_of(F.col("label"), sheet.labels).alias("row_order")
     return years_to_rows(wide, ["label"], "value").select("label", row_order, "year", "value")
+
+
+def stack_tables(cells: Mapping[Sheet, DataFrame]) -> DataFrame:
+    """The cells of several tables in one, told apart by the columns table_name and sheet."""
+    named = (
+        rows.select(F.lit(sheet.name).alias("table_name"), F.lit(sheet.number).alias("sheet"), "*")
+        for sheet, rows in cells.items()
+    )
+    return reduce(DataFrame.union, named)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from climatally import Policy, plans
 from climatally.plans.tables import sheets
-from climatally.plans.tables.accounts import yearly_accounts
+from climatally.plans.tables.accounts import ALL_ACCOUNTS, yearly_accounts
 from climatally.plans.tables.delivery import Delivery, IncompleteOutput
 from climatally.sources.tables import read_table, with_tables
 from tests.building import capital, core, entry, frame, investment, source
@@ -223,3 +223,17 @@ def test_rules_that_make_no_sense_are_refused(rules):
 def test_unknown_accounts_are_refused(spark, worked):
     with pytest.raises(ValueError, match="nonsense"):
         yearly_accounts(spark, worked, ["climate_aid", "nonsense"])
+
+
+@pytest.mark.parametrize("entity", ["sector", "agreement_partner"])
+def test_accounts_by_entity_equal_those_of_separate_ledgers(spark, awkward, entity):
+    def figures(accounts):
+        blank_as_number = (F.nanvl(name, F.lit(-1e9)) for name in ALL_ACCOUNTS)
+        return accounts.select("year", *blank_as_number)
+
+    ledger = read_table(spark, awkward, "aid_ledger")
+    together = yearly_accounts(spark, awkward, by=[entity])
+    for value in (None, ""):
+        own_rows = F.col(entity).eqNullSafe(value)
+        alone = yearly_accounts(spark, with_tables(awkward, aid_ledger=ledger.where(own_rows)))
+        assert_same_rows(figures(together.where(own_rows)), figures(alone))
