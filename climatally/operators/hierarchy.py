@@ -119,7 +119,7 @@ def _extend(paths: DataFrame, known: DataFrame, known_bytes: int) -> DataFrame:
     """Continue each open path with the known path of the parent at its end."""
     onward = known.toDF("parent", "next_root", "next_depth", "next_parent", "next_status")
     found = F.isnotnull("next_root")
-    # A settled path has no parent to find. That null is one more hot key for the lookup to spread.
+    # A settled path has no parent to find. That null is a hot key, so it is not shuffled.
     return lookup(paths, onward, ["parent"], "left", known_bytes).select(
         "node",
         F.coalesce("next_root", "root").alias("root"),

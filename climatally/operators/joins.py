@@ -9,10 +9,9 @@ from climatally.functions.sums import lenient_sum, or_zero
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
-# A key is hot from this share of the rows, so there are at most a hundred of them. Milder skew
-# is left to adaptive execution.
-_HOT_KEY_SHARE = 0.01
-_SALTS = 1024
+# A key is hot if it holds a hundredth of the rows. Milder skew is left to adaptive execution.
+_MOST_HOT_KEYS = 100
+_SKETCH_SIZE = 2000
 _BYTES_PER_FIELD = 16
 
 
@@ -51,29 +50,33 @@ def lookup(
     """`join_null_safe` for raw rows against a dimension with one row per key.
 
     The dimension is measured, unless the caller already knows its `footprint`. A small one is
-    broadcast and the facts stay where they are. A large one is joined by `salted_join`.
+    broadcast and the facts stay where they are. A large one is joined by `split_join`.
     """
     if dimension_bytes is None:
         dimension_bytes = dimension.select(footprint(dimension)).first()[0]
     if dimension_bytes <= BROADCAST_LIMIT_BYTES:
         return join_null_safe(facts, F.broadcast(dimension), on, how)
-    return salted_join(facts, dimension, on, how)
+    return split_join(facts, dimension, on, how)
 
 
-def salted_join(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """A shuffled `join_null_safe` that spreads the rows of each hot key over many tasks.
+def split_join(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """A `join_null_safe` with a large dimension that never shuffles the rows of a hot key.
 
-    One pass over the keys finds the hot ones, and only their dimension rows are repeated. The salt
-    comes from the partition that a fact was read in: it splits even exact copies of one row, and a
-    retried task draws the same salts again. The keys must have the same types on both sides.
+    One pass over the facts' keys finds the hot ones. Their dimension rows, a hundred at most, are
+    broadcast, and only the other facts are shuffled. Unlike a salt, this works for exact copies of
+    one row too, and routes every row the same way when a task is retried.
     """
-    key_hash = F.xxhash64(*on)
-    frequent = facts.select(key_hash.alias("key")).freqItems(["key"], _HOT_KEY_SHARE)
-    is_hot = key_hash.isin(frequent.first()[0])
-    salted = facts.withColumn(
-        "_salt", F.when(is_hot, F.pmod(F.spark_partition_id(), F.lit(_SALTS))).otherwise(0)
-    )
-    repeated = dimension.withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0)))
-    )
-    return join_null_safe(salted, repeated, [*on, "_salt"], how).drop("_salt")
+    key_hash = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in on))
+    hot_hashes = _frequent_values(facts, key_hash)
+    if not hot_hashes:
+        return join_null_safe(facts, dimension, on, how)
+    is_hot = key_hash.isin(hot_hashes)
+    in_place = join_null_safe(facts.where(is_hot), F.broadcast(dimension.where(is_hot)), on, how)
+    return in_place.union(join_null_safe(facts.where(~is_hot), dimension, on, how))
+
+
+def _frequent_values(rows: DataFrame, value: Column) -> list[int]:
+    """The values that hold a hot key's share of the rows, from a sketch of bounded size."""
+    leaders = F.call_function("approx_top_k", value, F.lit(_MOST_HOT_KEYS), F.lit(_SKETCH_SIZE))
+    total, candidates = rows.select(F.count("*"), leaders).first()
+    return [item for item, count in candidates if count * _MOST_HOT_KEYS >= total]

@@ -33,8 +33,8 @@ def ledger_quality_report(
     """Test every ledger row against ten rules, store the rows that fail and count them by year.
 
     The stored rows name their rules in `broken_rules`. Three rules need other rows or tables. For
-    those, the offending keys are found first: they are few, so the ledger itself is not shuffled
-    unless a large part of it is at fault.
+    those, the offending keys are found first from the key columns alone, so whole ledger rows are
+    shuffled only once the offending keys outgrow a broadcast.
     """
     ledger = read_table(spark, source, "aid_ledger")
     agreements = read_table(spark, source, "agreements")

@@ -26,6 +26,8 @@ def test_job_matches_its_sql(spark, request, job, data):
 
 
 @pytest.mark.usefixtures("nothing_fits")
+@pytest.mark.parametrize("data", ["awkward", "empty"])
 @pytest.mark.parametrize("job", [*JOBS_WITH_LOOKUPS, "oda_climate"])
-def test_job_matches_its_sql_without_broadcasts(spark, awkward, job):
-    assert_matches_sql(getattr(plans, job)(spark, awkward), statement(job), awkward)
+def test_job_matches_its_sql_when_no_table_fits_a_broadcast(spark, request, job, data):
+    folder = request.getfixturevalue(data)
+    assert_matches_sql(getattr(plans, job)(spark, folder), statement(job), folder)

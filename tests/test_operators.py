@@ -12,7 +12,7 @@ from tests.building import frame
 from tests.comparing import assert_same_rows
 
 
-@pytest.mark.parametrize("join", [joins.join_null_safe, joins.lookup, joins.salted_join])
+@pytest.mark.parametrize("join", [joins.join_null_safe, joins.lookup, joins.split_join])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_joins_match_null_to_null_and_keep_every_copy(spark, join, how):
     keys = ["hot"] * 500 + [None] * 300 + [f"k{index}" for index in range(700)]
@@ -29,13 +29,24 @@ def test_joins_match_null_to_null_and_keep_every_copy(spark, join, how):
 
 
 @pytest.mark.usefixtures("nothing_fits")
-def test_a_lookup_that_cannot_broadcast_spreads_a_hot_key(spark, setting):
+def test_a_lookup_that_cannot_broadcast_leaves_a_hot_key_spread_out(spark, setting):
     setting("spark.sql.adaptive.enabled", "false")
-    facts = spark.range(0, 64_000, numPartitions=64).select((F.col("id") * 0).alias("id"))
-    joined = joins.lookup(facts, spark.range(100), ["id"], "inner")
-    per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(per_task) == 64_000
-    assert max(per_task) < 64_000 / 3
+    a_third_hot = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("id")
+    facts = spark.range(0, 60_000, numPartitions=20).select(a_third_hot)
+    joined = joins.lookup(facts, spark.range(60_000), ["id"], "inner")
+    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if(joined.id == 0))
+    _, rows, hot_rows = zip(*per_task.collect())
+    assert (sum(rows), sum(hot_rows), max(hot_rows)) == (60_000, 20_000, 1000)
+
+
+def test_a_split_join_without_hot_keys_is_a_plain_join(spark):
+    joined = joins.split_join(spark.range(50_000), spark.range(10, 20), ["id"], "left_anti")
+    assert joined.count() == 49_990
+
+
+def test_a_split_join_matches_keys_of_different_widths(spark):
+    joined = joins.split_join(spark.range(3), frame(spark, "id int", [(2,)]), ["id"], "inner")
+    assert_same_rows(joined, [(2,)])
 
 
 def test_membership_ignores_repeats_and_needs_null_to_be_listed(spark):
