@@ -27,7 +27,7 @@ def report_from_delivery(
 
     Of `source` only the second ledger is read. Returns every point of every chart.
     """
-    report = Report(Delivery(spark, out_dir), policy)
+    report = Report(Delivery(spark, out_dir).cells_by_sheet(REPORT_SHEETS), policy)
     points = report.chart_points(read_table(spark, source, "report_ledger"))
     stored = store_table(points.coalesce(1), f"{out_dir}/report/chart_series")
     store_table(key_figures(stored.coalesce(1)), f"{out_dir}/report/key_figures")
@@ -145,4 +145,5 @@ def report_key_figures(
 def _report(
     spark: SparkSession, source: Source, sheets: list[Sheet], out_dir: str | None, policy: Policy
 ) -> Report:
-    return Report(deliver_tables(spark, source, sheets, out_dir, policy), policy)
+    delivery = deliver_tables(spark, source, sheets, out_dir, policy)
+    return Report(delivery.cells_by_sheet(sheets), policy)

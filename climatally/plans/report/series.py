@@ -4,6 +4,7 @@ The report prints whole millions, and its percentages are taken from what it pri
 rounding and dividing below is therefore part of each definition.
 """
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,6 @@ from climatally.functions.sums import strict_sum
 from climatally.operators.reshape import years_to_columns
 from climatally.operators.series import latest_year
 from climatally.plans.tables import sheets
-from climatally.plans.tables.delivery import Delivery
 from climatally.policy import ADAPTATION, MITIGATION, PUBLISHED_LABELS, Policy
 
 KINDS = ("earmarked", "multilateral")
@@ -31,12 +31,15 @@ REPORT_SHEETS = (
 
 
 class Report:
-    """The series of the report over one delivery. Each stored table is opened when first needed."""
+    """The series of the report. `cells` needs only the tables behind the series that are used."""
 
-    def __init__(self, delivery: Delivery, policy: Policy) -> None:
-        self._delivery = delivery
+    def __init__(self, cells: Mapping[sheets.Sheet, DataFrame], policy: Policy) -> None:
         self._policy = policy
-        self._opened: dict[sheets.Sheet, DataFrame] = {}
+        self._in_report = F.col("year") >= policy.report_years.start
+        # A table has four cells a year at most. In one partition it is reshaped without a shuffle.
+        self._cells = {
+            sheet: rows.where(self._in_report).coalesce(1) for sheet, rows in cells.items()
+        }
 
     def aid_totals(self) -> DataFrame:
         """Earmarked, multilateral and total climate aid by year, in whole millions."""
@@ -67,12 +70,12 @@ class Report:
     def share_of_all_aid(self, report_ledger: DataFrame) -> DataFrame:
         """Climate aid as a percentage of all official aid, which the second ledger gives."""
         all_aid = (
-            report_ledger.where(self._in_report() & scopes.official_aid(self._policy))
+            report_ledger.where(self._in_report & scopes.official_aid(self._policy))
             .groupBy("year")
             .agg(strict_sum(net_mnok()).alias("total_oda_mnok"))
         )
         climate_aid = (
-            self._cells(sheets.AID_CHANNELS)
+            self._cells[sheets.AID_CHANNELS]
             .where(F.col("label") == sheets.AID_CHANNELS.total)
             .select("year", F.col("value").alias("climate_aid_mnok"))
         )
@@ -109,17 +112,9 @@ class Report:
         finance = _stack(climate_finance=_lengthen(self.finance_totals(), KINDS_AND_TOTAL))
         return self.aid_points(report_ledger).union(finance)
 
-    def _in_report(self) -> Column:
-        return F.col("year") >= self._policy.report_years.start
-
-    def _cells(self, sheet: sheets.Sheet) -> DataFrame:
-        if sheet not in self._opened:
-            self._opened[sheet] = self._delivery.cells(sheet).where(self._in_report())
-        return self._opened[sheet]
-
     def _totals(self, sheet: sheets.Sheet) -> DataFrame:
         """The report counts the fund's channel as earmarked, and prints the total as delivered."""
-        by_channel = self._cells(sheet).groupBy("year").pivot("label", sheet.labels).max("value")
+        by_channel = self._cells[sheet].groupBy("year").pivot("label", sheet.labels).max("value")
         channels = by_channel.toDF("year", "direct", "fund", "multilateral", "total")
         return channels.select(
             "year",
@@ -130,7 +125,7 @@ class Report:
 
     def _by_objective(self, sheet: sheets.Sheet, value: Column) -> DataFrame:
         label = relabel(F.col("label"), PUBLISHED_LABELS)
-        return self._cells(sheet).select(label.alias("label"), "year", value.alias("value"))
+        return self._cells[sheet].select(label.alias("label"), "year", value.alias("value"))
 
 
 def key_figures(points: DataFrame) -> DataFrame:

@@ -83,10 +83,14 @@ class Delivery:
         """A finished table as rows of label, row_order, year and value."""
         return table_cells(self.read_table(sheet), sheet)
 
-    def all_cells(self, sheets: Sequence[Sheet] = SHEETS) -> DataFrame:
-        """The cells of several finished tables, told apart by table_name and sheet."""
+    def cells_by_sheet(self, sheets: Sequence[Sheet]) -> dict[Sheet, DataFrame]:
+        """The cells of several finished tables."""
         tables = concurrently(self.spark, (partial(self.cells, sheet) for sheet in sheets))
-        return stack_tables(dict(zip(sheets, tables)))
+        return dict(zip(sheets, tables))
+
+    def all_cells(self, sheets: Sequence[Sheet] = SHEETS) -> DataFrame:
+        """The cells of several finished tables in one, told apart by table_name and sheet."""
+        return stack_tables(self.cells_by_sheet(sheets))
 
     def _record(self, run: int, finished: dict[str, int]) -> None:
         complete = all(sheet.name in finished for sheet in SHEETS)

@@ -1,5 +1,6 @@
 """What all streaming jobs share: an input table, a folder of their own, and a way to resume."""
 
+import threading
 from abc import ABC, abstractmethod
 from typing import ClassVar
 
@@ -9,6 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from climatally.session import temporary_settings
 from climatally.sources.schemas import SCHEMAS
 
+# Jobs that start from different threads must not pick up each other's settings.
+_STARTING = threading.Lock()
+
 
 class StreamJob(ABC):
     """A stream into stored tables.
@@ -36,7 +40,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self._writer(rows.select(*self.columns)).trigger(**trigger)
         # The query copies the session's settings as it starts, so they need only hold until then.
-        with temporary_settings(self.spark, self._state_settings()):
+        with _STARTING, temporary_settings(rows.sparkSession, self._state_settings()):
             return writer.start(checkpointLocation=f"{self.folder}/_checkpoint")
 
     def catch_up(self, rows: DataFrame) -> None:

@@ -1,14 +1,18 @@
 """Every job that SQL can restate gives what that SQL gives."""
 
+from functools import partial
+
 import pytest
 
 from climatally import plans
 from climatally.plans.statements import statement, statement_files
+from climatally.workspace import concurrently
 from tests.comparing import assert_matches_sql
 
 JOBS = sorted(set(plans.__all__) & set(statement_files()))
 JOBS_WITH_LOOKUPS = [
     "agreement_lineage",
+    "build_all_tables",
     "framework_climate_rollup",
     "imputed_multilateral_detail",
     "ledger_quality_report",
@@ -18,16 +22,24 @@ JOBS_WITH_LOOKUPS = [
 ]
 
 
-@pytest.mark.parametrize("data", ["sample", "awkward", "sparse", "empty"])
+def compare_on(spark, job, *folders):
+    """The data sets are small, so they are compared side by side."""
+
+    def compare(folder):
+        try:
+            assert_matches_sql(getattr(plans, job)(spark, folder), statement(job), folder)
+        except AssertionError as difference:
+            raise AssertionError(f"in {folder}: {difference}") from difference
+
+    concurrently(spark, (partial(compare, folder) for folder in folders))
+
+
 @pytest.mark.parametrize("job", JOBS)
-def test_job_matches_its_sql(spark, request, job, data):
-    folder = request.getfixturevalue(data)
-    assert_matches_sql(getattr(plans, job)(spark, folder), statement(job), folder)
+def test_job_matches_its_sql(spark, job, sample, awkward, sparse, empty):
+    compare_on(spark, job, sample, awkward, sparse, empty)
 
 
 @pytest.mark.usefixtures("nothing_fits")
-@pytest.mark.parametrize("data", ["awkward", "empty"])
-@pytest.mark.parametrize("job", [*JOBS_WITH_LOOKUPS, "oda_climate"])
-def test_job_matches_its_sql_when_no_table_fits_a_broadcast(spark, request, job, data):
-    folder = request.getfixturevalue(data)
-    assert_matches_sql(getattr(plans, job)(spark, folder), statement(job), folder)
+@pytest.mark.parametrize("job", JOBS_WITH_LOOKUPS)
+def test_job_matches_its_sql_when_no_table_fits_a_broadcast(spark, job, sample, awkward, empty):
+    compare_on(spark, job, sample, awkward, empty)
