@@ -7,7 +7,7 @@ import random
 from datetime import date, datetime
 from pathlib import Path
 
-from climatally.sources.schemas import EXPORTED_FIELDS
+from climatally.sources.schemas import EXPORTED_FIELDS, SCHEMAS
 from tests.building import write_table
 
 YEARS = [None, 1900, 2013, 2014, 2015, 2016, 2018, 2021, 2022, 2023, 2025, 2027]
@@ -24,6 +24,12 @@ PARTNERS = [
 ]
 NUMBERS = [None, "", "CAP-22/00000099", "CAP-1", "cap-1", "ø", "Z", "～", "😀", "A-1", "A-2", "A-3"]
 COUNTRIES = [None, "", "Rémar", "rémar", "a/b=c%", "Far" * 120, "Unlisted", "North", "South"]
+RECIPIENTS = [
+    ("", "Isles", "Low", True),
+    ("Rémar", "Isles", None, False),
+    ("a/b=c%", None, "Middle", True),
+    ("North", "Delta", "Low", None),
+]
 MARKERS = [0, 0, 1, 1, 2, 2, None, 9, -1]
 HEADINGS = [
     *["Year", "year", "Year_2", "year 2 2", "", " ", "2nd", "% of #", "Ærlig Ø", "deskNote"],
@@ -56,7 +62,7 @@ def write_awkward_tables(folder: Path, size: int, seed: int) -> str:
             for year in draw.sample(YEARS, 7)
         ],
         "share_releases": _with_copies(draw, [_release(draw, i) for i in range(size // 4)]),
-        "recipients": [_recipient(draw, name) for name in COUNTRIES[1:6] * some + ["North"] * some],
+        "recipients": [dict(zip(SCHEMAS["recipients"].names, row)) for row in RECIPIENTS * some],
     }
     for name, rows in tables.items():
         write_table(folder / f"{name}.parquet", name, rows)
@@ -207,12 +213,3 @@ def _release(draw: random.Random, release_id: int) -> dict:
         "status": draw.choice(["official", "provisional", "provisional", "draft", None]),
         "published_at": datetime(2024, 1, draw.randint(1, 2)),
     }
-
-
-def _recipient(draw: random.Random, country: str) -> dict:
-    return {
-        "recipient_country": country,
-        "recipient_region": draw.choice([None, "Isles", "Delta"]),
-        "income_group": draw.choice([None, "Low", "Middle"]),
-        "convention_eligible": draw.choice([None, True, False]),
-    }
