@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from climatally.workspace import materialise
 
-_KEY_BITS = 64
-_BLOCK_BITS = 16
+# The bits of a 64-bit key that each level of blocks takes off; 18 are left for the top. The finest
+# blocks are small, so that few rows share one with a drawn row.
+_LEVEL_BITS = (10, 18, 18)
 
 
 def systematic_sample(
@@ -22,28 +23,29 @@ def systematic_sample(
 
     No group is ever sorted as a whole. Keys are summed into nested blocks by their leading bits,
     and the search descends only into blocks on which a draw falls. However the keys are spread,
-    a window therefore holds at most 65,536 rows.
+    a window therefore holds at most 2^18 rows.
     """
     if draws < 1:
         raise ValueError(f"draws must be at least 1, not {draws}")
-    hit = _rows_hit(materialise(rows), by, key, size, draws, _KEY_BITS)
+    hit = _rows_hit(materialise(rows), by, key, size, draws, _LEVEL_BITS)
     draw_no = F.explode(F.sequence(F.col("_draws_before") + 1, "_draws_after"))
     return hit.select(*rows.columns, "group_total", draw_no.alias("draw_no"))
 
 
 def _rows_hit(
-    rows: DataFrame, by: Sequence[str], key: str, size: str, draws: int, key_bits: int
+    rows: DataFrame, by: Sequence[str], key: str, size: str, draws: int, levels: Sequence[int]
 ) -> DataFrame:
     """The rows on which a draw falls, each with the running total `_before` it."""
-    if key_bits <= _BLOCK_BITS:
+    if not levels:
         siblings = Window.partitionBy(*by)
         placed = rows.withColumns({"_start": F.lit(0), "group_total": F.sum(size).over(siblings)})
     else:
-        block = F.shiftright(key, _BLOCK_BITS)
+        block = F.shiftright(key, levels[0])
         blocks = rows.groupBy(*by, block.alias(key)).agg(F.sum(size).alias(size))
-        if key_bits == _KEY_BITS:
+        if levels == _LEVEL_BITS:
+            # All coarser levels are summed from the finest.
             blocks = materialise(blocks)
-        blocks_hit = _rows_hit(blocks, by, key, size, draws, key_bits - _BLOCK_BITS).select(
+        blocks_hit = _rows_hit(blocks, by, key, size, draws, levels[1:]).select(
             *by, F.col(key).alias("_block"), F.col("_before").alias("_start"), "group_total"
         )
         siblings = Window.partitionBy(*by, "_block")
