@@ -37,7 +37,7 @@ def build_all_tables(
     The delivery replaces any earlier one in `out_dir`. Returns every cell as read back.
     """
     delivery = Delivery(spark, output_folder(spark, out_dir))
-    delivery.start_run(redo=OUTPUTS)
+    delivery.start_run(policy, redo=OUTPUTS)
     fill_delivery(delivery, source, policy)
     return delivery.all_cells()
 
@@ -52,7 +52,7 @@ def resume_build(
     """
     delivery = Delivery(spark, out_dir)
     if not delivery.finished.keys() >= set(OUTPUTS):
-        delivery.start_run(redo=())
+        delivery.start_run(policy, redo=())
         fill_delivery(delivery, source, policy)
     written_in_run = relabel(F.col("table_name"), delivery.finished)
     return delivery.all_cells().withColumn("written_in_run", written_in_run)
@@ -100,6 +100,6 @@ def deliver_tables(
     """Deliver some of the tables without the workings, in one pass over the ledger."""
     accounts = materialise(yearly_accounts(spark, source, accounts_behind(sheets), policy))
     delivery = Delivery(spark, output_folder(spark, out_dir))
-    delivery.start_run(redo=[sheet.name for sheet in sheets])
+    delivery.start_run(policy, redo=[sheet.name for sheet in sheets])
     delivery.produce_tables(accounts, sheets)
     return delivery

@@ -2,16 +2,19 @@
 
     intermediate/<name>/    yearly accounts (Parquet), fund table and imputed detail (CSV)
     tables/<name>/          the delivered tables (Parquet)
-    _progress/              which run finished which output
+    _progress/              which run finished which output, and under which policy
 """
 
+import json
 import threading
 from collections.abc import Callable, Collection, Sequence
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from climatally.plans.tables.sheets import SHEETS, Sheet, stack_tables, table_cells, wide_table
+from climatally.policy import Policy
 from climatally.sources.versions import Journal
 from climatally.workspace import concurrently
 
@@ -39,10 +42,17 @@ class Delivery:
         """Whether all eight tables are finished."""
         return self._progress.latest.get("complete", False)
 
-    def start_run(self, redo: Collection[str]) -> None:
-        """Open the next run, withdrawing the outputs `redo` before anything overwrites them."""
+    def start_run(self, policy: Policy, redo: Collection[str]) -> None:
+        """Open the next run, withdrawing the outputs `redo` before anything overwrites them.
+
+        The outputs that stay must have been made under the same policy, or they would contradict
+        the new ones.
+        """
+        earlier, rules = self._progress.latest, json.dumps(asdict(policy))
         kept = {name: run for name, run in self.finished.items() if name not in redo}
-        self._record(self._progress.latest.get("run", 0) + 1, kept)
+        if kept and earlier["policy"] != rules:
+            raise ValueError(f"{self.folder} holds outputs of another policy: {earlier['policy']}")
+        self._record(kept, run=earlier.get("run", 0) + 1, policy=rules)
 
     def produce(self, name: str, write: Callable[[], None]) -> None:
         """Write an output and record it, unless it is finished already."""
@@ -50,8 +60,7 @@ class Delivery:
             return
         write()
         with self._recording:
-            run = self._progress.latest["run"]
-            self._record(run, {**self.finished, name: run})
+            self._record({**self.finished, name: self._progress.latest["run"]})
 
     def intermediate_path(self, name: str) -> str:
         """Where an intermediate output lies."""
@@ -92,6 +101,6 @@ class Delivery:
         """The cells of several finished tables in one, told apart by table_name and sheet."""
         return stack_tables(self.cells_by_sheet(sheets))
 
-    def _record(self, run: int, finished: dict[str, int]) -> None:
-        complete = all(sheet.name in finished for sheet in SHEETS)
-        self._progress.add({"run": run, "finished": finished, "complete": complete})
+    def _record(self, finished: dict[str, int], **changes: object) -> None:
+        state = {"finished": finished, "complete": all(sheet.name in finished for sheet in SHEETS)}
+        self._progress.add({**self._progress.latest, **state, **changes})

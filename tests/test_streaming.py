@@ -11,7 +11,7 @@ from climatally import streaming
 from climatally.plans.statements import statement
 from climatally.sources.tables import read_table
 from climatally.sources.versions import Journal
-from tests.building import correction, entry, source, write_table
+from tests.building import capital, correction, entry, investment, source, write_table
 from tests.comparing import assert_matches_sql, assert_same_rows, connect
 
 PARTS = 4
@@ -141,3 +141,26 @@ def test_export_lines_land_as_in_a_batch(spark, awkward, tmp_path, out, sink_com
         job.result().groupBy().sum("line_count", "accepted_count", "refused_count"),
         [(len(lines), entries.count(), refused.count())],
     )
+
+
+def test_a_running_stream_revises_its_table_after_every_arrival(spark, tmp_path, out):
+    arrivals = [
+        ([investment(10.0, (0, 2), year=2021), capital(100.0, year=2021)], 0.0),
+        ([investment(30.0, year=2019)], 25.0),
+        ([investment(None, year=2019)], None),
+    ]
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    lists = source(spark, capital_agreements=[{"agreement_number": "CAP-1"}])
+    job = streaming.ClimateAidChannels(spark, out, lists)
+    query = job.start(job.watch(str(inbox)), interval="100 milliseconds")
+    try:
+        for number, (rows, climate_capital) in enumerate(arrivals):
+            write_table(tmp_path / "next.parquet", "aid_ledger", rows)
+            (tmp_path / "next.parquet").rename(inbox / f"{number}.parquet")
+            while not Path(out, "_checkpoint", "commits", str(number)).exists():
+                query.processAllAvailable()
+            cell = job.result().where("row_order = 2 AND year = 2021").select("value")
+            assert_same_rows(cell, [(climate_capital,)])
+    finally:
+        query.stop()

@@ -138,6 +138,17 @@ def test_a_rerun_replaces_the_delivery(spark, worked, sparse, out):
     assert_same_rows(rerun, plans.build_all_tables(spark, worked))
 
 
+def test_a_delivery_never_mixes_policies(spark, worked, out):
+    other = Policy(secondary_weight=0.5)
+    plans.oda_climate(spark, worked, out)
+    with pytest.raises(ValueError, match="another policy"):
+        plans.resume_build(spark, worked, out, other)
+    assert list(Delivery(spark, out).finished) == ["oda_climate"]
+
+    plans.build_all_tables(spark, worked, out, other)
+    assert Delivery(spark, out).is_complete
+
+
 def test_row_order_and_early_years_change_no_cell(spark, sample):
     shuffled = read_table(spark, sample, "aid_ledger").where("year >= 2014").orderBy(F.rand(1))
     assert_same_rows(
