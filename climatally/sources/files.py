@@ -29,13 +29,21 @@ class Folder:
             stream.close()
 
     def add_text(self, name: str, text: str) -> None:
+        """`add_bytes` for UTF-8 text."""
+        self.add_bytes(name, text.encode())
+
+    def add_bytes(self, name: str, content: bytes) -> None:
         """Add a new file, which appears under its name only once it is whole."""
-        draft = self._path_class(self._path, f".{uuid.uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
+        draft = f".{uuid.uuid4().hex}.draft"
+        stream = self._system.create(self._path_class(self._path, draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
-        target = self._path_class(self._path, name)
-        if self._system.exists(target) or not self._system.rename(draft, target):
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file a name that is not in use."""
+        source, target = (self._path_class(self._path, each) for each in (name, new_name))
+        if self._system.exists(target) or not self._system.rename(source, target):
             raise FileExistsError(f"{target.toString()} was written by another job")
