@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from climatally.functions.sums import lenient_sum, or_zero
 
@@ -32,12 +33,8 @@ def flag_members(rows: DataFrame, members: DataFrame, on: Sequence[str], flag: s
 
 
 def footprint(rows: DataFrame) -> Column:
-    """Aggregate: about how many bytes of memory a table of flat columns takes."""
-    size = F.lit(_BYTES_PER_FIELD * (len(rows.columns) + 1)).cast("long")
-    for name, data_type in rows.dtypes:
-        if data_type == "string":
-            size += or_zero(F.octet_length(name))
-    return lenient_sum(size)
+    """Aggregate: about how many bytes of memory a table without arrays or maps takes."""
+    return lenient_sum(_bytes_of(F.struct(*rows.columns), rows.schema))
 
 
 def lookup(
@@ -75,6 +72,17 @@ def split_join(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: s
     return in_place.union(join_null_safe(facts.where(~is_hot), dimension, on, how))
 
 
+def _bytes_of(value: Column, data_type: DataType) -> Column:
+    size = F.lit(_BYTES_PER_FIELD).cast("long")
+    if isinstance(data_type, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in data_type), size)
+    if isinstance(data_type, ArrayType | MapType):
+        raise TypeError(f"the size of {data_type.simpleString()} is not measured")
+    if isinstance(data_type, StringType | BinaryType):
+        return size + or_zero(F.octet_length(value))
+    return size
+
+
 def _frequent_values(rows: DataFrame, value: Column) -> list[int]:
     """The values that hold a hot key's share of the rows, from a sketch of bounded size."""
     leaders = F.call_function("approx_top_k", value, F.lit(_MOST_HOT_KEYS), F.lit(_SKETCH_SIZE))
