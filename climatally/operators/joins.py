@@ -37,6 +37,13 @@ def footprint(rows: DataFrame) -> Column:
     return lenient_sum(_bytes_of(F.struct(*rows.columns), rows.schema))
 
 
+def fits_broadcast(dimension: DataFrame, dimension_bytes: int | None = None) -> bool:
+    """Whether a table is small enough to broadcast. It is measured unless its size is given."""
+    if dimension_bytes is None:
+        dimension_bytes = dimension.select(footprint(dimension)).first()[0]
+    return dimension_bytes <= BROADCAST_LIMIT_BYTES
+
+
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,
@@ -49,9 +56,7 @@ def lookup(
     The dimension is measured, unless the caller already knows its `footprint`. A small one is
     broadcast and the facts stay where they are. A large one is joined by `split_join`.
     """
-    if dimension_bytes is None:
-        dimension_bytes = dimension.select(footprint(dimension)).first()[0]
-    if dimension_bytes <= BROADCAST_LIMIT_BYTES:
+    if fits_broadcast(dimension, dimension_bytes):
         return join_null_safe(facts, F.broadcast(dimension), on, how)
     return split_join(facts, dimension, on, how)
 
@@ -63,8 +68,9 @@ def split_join(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: s
     broadcast, and only the other facts are shuffled. Unlike a salt, this works for exact copies of
     one row too, and routes every row the same way when a task is retried.
     """
-    key_hash = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in on))
-    hot_hashes = _frequent_values(facts, key_hash)
+    types = facts.schema.toNullable()
+    key_hash = F.xxhash64(*(F.col(key).cast(types[key].dataType) for key in on))
+    hot_hashes = frequent_values(facts, key_hash)
     if not hot_hashes:
         return join_null_safe(facts, dimension, on, how)
     is_hot = key_hash.isin(hot_hashes)
@@ -72,6 +78,13 @@ def split_join(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: s
     return in_place.union(join_null_safe(facts.where(~is_hot), dimension, on, how))
 
 
+def frequent_values(rows: DataFrame, value: Column) -> list[int]:
+    """The values that hold a hot key's share of the rows, from a sketch of bounded size."""
+    leaders = F.call_function("approx_top_k", value, F.lit(_MOST_HOT_KEYS), F.lit(_SKETCH_SIZE))
+    total, candidates = rows.select(F.count("*"), leaders).first()
+    return [item for item, count in candidates if count * _MOST_HOT_KEYS >= total]
+
+
 def _bytes_of(value: Column, data_type: DataType) -> Column:
     size = F.lit(_BYTES_PER_FIELD).cast("long")
     if isinstance(data_type, StructType):
@@ -81,10 +94,3 @@ def _bytes_of(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, StringType | BinaryType):
         return size + or_zero(F.octet_length(value))
     return size
-
-
-def _frequent_values(rows: DataFrame, value: Column) -> list[int]:
-    """The values that hold a hot key's share of the rows, from a sketch of bounded size."""
-    leaders = F.call_function("approx_top_k", value, F.lit(_MOST_HOT_KEYS), F.lit(_SKETCH_SIZE))
-    total, candidates = rows.select(F.count("*"), leaders).first()
-    return [item for item, count in candidates if count * _MOST_HOT_KEYS >= total]
