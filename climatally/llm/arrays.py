@@ -5,6 +5,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
+# For hashing: an odd multiplier with well-mixed bits, 2**64 divided by the golden ratio.
+MIXER = np.uint64(0x9E3779B97F4A7C15)
+
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where each row starts, followed by where the last one ends."""

@@ -42,5 +42,7 @@ def _small_star(edges: DataFrame, store: Store) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node with a parent is in that one edge only."""
     ends = edges.unpivot([], ["node", "parent"], "role", "end").groupBy("end")
-    roles = ends.agg(F.bool_or(F.col("role") == "node").alias("has_parent"), F.count("*").alias("n"))
+    roles = ends.agg(
+        F.bool_or(F.col("role") == "node").alias("has_parent"), F.count("*").alias("n")
+    )
     return roles.where("has_parent and n > 1").count() == 0

@@ -4,12 +4,9 @@
 2. A set with too many shingles of its own cannot reach the threshold with any other. Counting just
    a slice of the hash range proves that for most sets. The rest are contenders.
 3. The contenders' shingles are ordered rarest first, so that boilerplate stays out of the prefixes.
-4. Sets that share a prefix shingle gather in families. A large group of near copies is dealt into
-   several, so that every family has a bounded size.
-5. A family meets itself and each family that the prefix and position filters allow. Every meeting
-   is one small task, which `set_skipping` solves. It reports a spanning forest and counts of links,
-   not the pairs.
-6. The forests are joined into connected components.
+4. `set_meetings` cuts the join into bounded tasks, and `set_skipping` solves each by skipping
+   blocks of index lists and by deriving a set's answers from those of a similar set.
+5. The tasks' spanning forests are joined into connected components.
 
 No step samples or caps: every link is found, short of a collision of 64-bit shingle hashes.
 
@@ -19,21 +16,16 @@ the threshold links. A null id names a component only if it has no other. An emp
 rows. Other columns may have any name.
 """
 
-from dataclasses import dataclass
 from fractions import Fraction
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from climatally.llm.arrays import bounds_of
-from climatally.llm.components import connected_components
 from climatally.llm.corpus import id_of, text_key, text_of, unwrapped, wrapped
-from climatally.llm.set_skipping import Sets, partners
-from climatally.llm.shingles import shingle_sets
+from climatally.llm.set_meetings import SetJoin
+from climatally.llm.shingles import Similarity, shingle_sets
 from climatally.llm.tasks import Batches, map_batches, slices
 from climatally.operators.joins import lookup
 from climatally.sources.scratch import Store, scratch_tables, stored
@@ -43,35 +35,19 @@ _ROW_KEY = ["doc_id", "text_key"]
 _SLICE_MARGIN = Fraction(3, 2)
 
 
-@dataclass(frozen=True)
-class Similarity:
-    """Documents link if their sets of `width`-word shingles overlap by `percent` of their union.
-
-    `family_sets` and `family_shingles` bound the work of one task. They do not change the result.
-    """
-
-    width: int = 5
-    percent: int = 80
-    family_sets: int = 1000
-    family_shingles: int = 500_000
-
-    def __post_init__(self) -> None:
-        if self.width < 1 or not 0 < self.percent <= 100:
-            raise ValueError("width must be positive, and percent from 1 to 100")
-
-    def could_link(self, overlap: Column, size: Column) -> Column:
-        """Whether so large an overlap is enough for a set of this size, with some partner."""
-        return 100 * overlap.cast("long") >= self.percent * size
-
-
-def link_documents(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def link_documents(
+    docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = False
+) -> DataFrame:
     """One row per row of `docs (doc_id, text)`:
 
     doc_id, text_key   which row it is
     n_shingles         the size of its set
-    n_links            the number of other rows that it links with
     component_id       the smallest doc_id that links lead to, its own included
     is_first           whether it is that document
+    n_links            with `count_links`, the number of other rows that it links with
+
+    Counting compares near copies that are already known to be connected, which for a very large
+    group takes work in the square of its size.
     """
     texts = docs.select(id_of(), text_key(), text_of())
     with scratch_tables(docs.sparkSession) as store:
@@ -79,20 +55,23 @@ def link_documents(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
         rows = store(_shingled(texts, similarity.width, share))
         sets = store(_distinct_sets(rows))
         contenders = store(_contenders(rows, sets, similarity))
-        ordered = store(_rarest_first(_whole_sets(texts, contenders, similarity, store), similarity, store))
-        findings = store(_meet_families(ordered, similarity, store))
-        return stored(_describe_rows(rows, sets, findings, store))
+        whole_sets = _whole_sets(texts, contenders, similarity, store)
+        join = SetJoin(store(_rarest_first(whole_sets, similarity, store)), similarity, store)
+        findings = join.every_link() if count_links else join.connecting_links()
+        described = _describe_rows(rows, _linked_sets(sets, findings, join.roots(findings)), store)
+        return stored(described if count_links else described.drop("n_links"))
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows of `docs` that remain when each component keeps one row, with its smallest id."""
-    linked = link_documents(docs, similarity).where("n_links > 0")
+    linked = link_documents(docs, similarity).where("n_shingles > 0")
     counted = linked.groupBy(*_ROW_KEY, "is_first").count()
     surplus = stored(counted.where("not is_first or count > 1"))
     keyed = wrapped(docs, id_of(), text_key())
     remaining, repeated = lookup(keyed, surplus, _ROW_KEY, "anti"), surplus.where("is_first")
     if not repeated.isEmpty():
-        remaining = remaining.union(lookup(keyed, repeated, _ROW_KEY, "semi").dropDuplicates(_ROW_KEY))
+        repeats = lookup(keyed, repeated, _ROW_KEY, "semi")
+        remaining = remaining.union(repeats.dropDuplicates(_ROW_KEY))
     return unwrapped(remaining)
 
 
@@ -112,7 +91,9 @@ def _shingled(texts: DataFrame, width: int, share: Fraction) -> DataFrame:
             yield pa.record_batch({name: batch[name] for name in _ROW_KEY} | described)
 
     schema = "doc_id long, text_key long, size long, digest binary, shingles array<long>"
-    return map_batches(texts, describe, schema).withColumn("row_no", F.monotonically_increasing_id())
+    return map_batches(texts, describe, schema).withColumn(
+        "row_no", F.monotonically_increasing_id()
+    )
 
 
 def _distinct_sets(rows: DataFrame) -> DataFrame:
@@ -134,15 +115,19 @@ def _contenders(rows: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
     )
     own = holders.where("holders = 1").groupBy("set_id").agg(F.count("*").alias("own"))
     shareable = F.col("size") - F.coalesce("own", F.lit(0))
-    hopeful = sets.join(own, "set_id", "left").where(similarity.could_link(shareable, F.col("size")))
-    return hopeful.select("first.doc_id", "first.text_key", "set_id", "copies")
+    hopeful = similarity.could_link(shareable, F.col("size"))
+    contenders = sets.join(own, "set_id", "left").where(hopeful)
+    return contenders.select("first.doc_id", "first.text_key", "set_id", "copies")
 
 
-def _whole_sets(texts: DataFrame, contenders: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    """set_id, copies, size and all the shingles of each contender, from a second look at its text."""
+def _whole_sets(
+    texts: DataFrame, contenders: DataFrame, similarity: Similarity, store: Store
+) -> DataFrame:
+    """set_id, copies, size and all shingles of each contender, from a second look at its text."""
     chosen = lookup(texts, contenders, _ROW_KEY, "semi").dropDuplicates(_ROW_KEY)
-    whole = lookup(store(_shingled(chosen, similarity.width, Fraction(1))), contenders, _ROW_KEY, "inner")
-    return whole.select("set_id", "copies", "size", "shingles")
+    whole = store(_shingled(chosen, similarity.width, Fraction(1)))
+    numbered = lookup(whole, contenders, _ROW_KEY, "inner")
+    return numbered.select("set_id", "copies", "size", "shingles")
 
 
 def _rarest_first(sets: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
@@ -150,112 +135,37 @@ def _rarest_first(sets: DataFrame, similarity: Similarity, store: Store) -> Data
     entries = sets.select("set_id", F.explode("shingles").alias("shingle"))
     shared = store(entries.groupBy("shingle").count().where("count > 1"))
     in_order = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
-    ordered = lookup(entries, shared, ["shingle"], "inner").groupBy("set_id").agg(in_order.alias("shingles"))
-    ordered = ordered.join(sets.drop("shingles"), "set_id")
-    return ordered.where(similarity.could_link(F.size("shingles"), F.col("size")))
-
-
-def _meet_families(sets: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    """set_id, root, links: one row for each meeting in which a set links with another."""
-    prefixes = _prefixes(sets, similarity)
-    families = store(_families(prefixes, similarity, store))
-    meetings = _meetings(store(_family_index(prefixes, families)), families, similarity)
-    seats = meetings.withColumn("family", F.explode(F.array_distinct(F.array("host", "guest"))))
-    members = sets.join(families, "set_id").join(seats, "family")
-    members = members.withColumn("is_guest", F.col("family") != F.col("host")).drop("family")
-    threshold = Fraction(similarity.percent, 100)
-    return members.groupBy("host", "guest").applyInArrow(
-        lambda meeting: _solve_meeting(meeting, threshold), "set_id long, root long, links long"
-    )
-
-
-def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The shingles that can be the first one shared with a partner, and how many are `left` then."""
-    least_overlap = F.floor((similarity.percent * F.col("size") + 99) / 100).cast("int")
-    listed = F.size("shingles")
-    prefix = F.slice("shingles", 1, listed - least_overlap + 1)
-    entries = sets.select("set_id", "size", listed.alias("listed"), prefix.alias("prefix"))
-    entries = entries.select("set_id", "size", "listed", F.posexplode("prefix").alias("place", "shingle"))
-    return entries.select("shingle", "set_id", "size", (F.col("listed") - F.col("place")).alias("left"))
-
-
-def _families(prefixes: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    """set_id, family. A set joins the lowest set that it shares a prefix shingle with, if any."""
-    lists = prefixes.groupBy("shingle").agg(F.min("set_id").alias("head"), F.count("*").alias("n"))
-    heads = store(lists.where("n > 1").select("shingle", "head"))
-    headed = lookup(prefixes, heads, ["shingle"], "inner").groupBy("set_id", "size")
-    headed = store(headed.agg(F.min("head").alias("head")))
-    load = F.greatest(F.count("*") / similarity.family_sets, F.sum("size") / similarity.family_shingles)
-    crowded = headed.groupBy("head").agg(F.ceil(load).alias("parts")).where("parts > 1")
-    part = F.coalesce(F.pmod(F.xxhash64("set_id"), F.col("parts")), F.lit(0))
-    dealt = lookup(headed, store(crowded), ["head"], "left")
-    return dealt.select("set_id", F.xxhash64("head", part).alias("family"))
-
-
-def _family_index(prefixes: DataFrame, families: DataFrame) -> DataFrame:
-    """One entry per prefix shingle and family, with the best size and position of any member."""
-    entries = lookup(prefixes, families, ["set_id"], "inner").groupBy("shingle", "family")
-    return entries.agg(F.min("size").alias("size"), F.max("left").cast("long").alias("left"))
-
-
-def _meetings(index: DataFrame, families: DataFrame, similarity: Similarity) -> DataFrame:
-    """host, guest: each pair of families that may hold a link, once."""
-    overlap = F.least("host.left", "guest.left")
-    union = F.col("host.size") + F.col("guest.size") - overlap
-    visits = (
-        index.alias("host")
-        .join(index.alias("guest"), "shingle")
-        .where((F.col("host.family") < F.col("guest.family")) & similarity.could_link(overlap, union))
-        .select(F.col("host.family").alias("host"), F.col("guest.family").alias("guest"))
+    return (
+        lookup(entries, shared, ["shingle"], "inner")
+        .groupBy("set_id")
+        .agg(in_order.alias("shingles"))
+        .join(sets.drop("shingles"), "set_id")
+        .where(similarity.could_link(F.size("shingles"), F.col("size")))
     )
-    return visits.union(families.select("family", "family")).distinct()
-
 
-def _solve_meeting(meeting: pa.Table, threshold: Fraction) -> pa.Table:
-    members = meeting.sort_by([("is_guest", "ascending"), ("size", "ascending"), ("set_id", "ascending")])
-    set_ids, copies, sizes = (members[name].to_numpy() for name in ("set_id", "copies", "size"))
-    shingles = members["shingles"].combine_chunks()
-    tokens = shingles.flatten().dictionary_encode().indices.to_numpy()
-    bounds = bounds_of(shingles.value_lengths().to_numpy())
 
-    def family(start: int, end: int) -> Sets:
-        own = bounds[start : end + 1]
-        return Sets(tokens[own[0] : own[-1]], own - own[0], sizes[start:end])
-
-    n_hosts = len(members) - pc.sum(members["is_guest"]).as_py()
-    first_probe = n_hosts if n_hosts < len(members) else 0
-    roots, links = set_ids.copy(), np.zeros(len(members), np.int64)
-    for number, found in partners(family(first_probe, len(members)), family(0, n_hosts), threshold):
-        probe = first_probe + number
-        found = found[found < probe]
-        links[probe] += copies[found].sum()
-        links[found] += copies[probe]
-        joined = np.append(roots[found], roots[probe])
-        if joined.min() < joined.max():
-            roots[np.isin(roots, joined[joined > joined.min()])] = joined.min()
-    return pa.table({"set_id": set_ids, "root": roots, "links": links}).filter(links > 0)
-
-
-def _describe_rows(rows: DataFrame, sets: DataFrame, findings: DataFrame, store: Store) -> DataFrame:
-    """Carry the links and components of the sets back to the rows."""
-    forest = findings.where("set_id > root").selectExpr("set_id as node", "root as parent")
-    roots = connected_components(forest, store).withColumnRenamed("node", "set_id")
+def _linked_sets(sets: DataFrame, findings: DataFrame, roots: DataFrame) -> DataFrame:
+    """The sets that have a copy or a partner, with the `root` of their component."""
     links = findings.groupBy("set_id").agg(F.sum("links").alias("links"))
-    linked = store(
+    return (
         sets.join(links.join(roots, "set_id", "left"), "set_id", "left")
         .withColumn("n_links", F.col("copies") - 1 + F.coalesce("links", F.lit(0)))
         .where("n_links > 0")
-        .select("digest", "first", "n_links", F.coalesce("parent", "set_id").alias("root"))
+        .select("digest", "first", "n_links", F.coalesce("root", "set_id").alias("root"))
     )
+
+
+def _describe_rows(rows: DataFrame, linked: DataFrame, store: Store) -> DataFrame:
+    """Carry the links and components of the sets back to the rows."""
+    linked = store(linked)
     firsts = store(linked.groupBy("root").agg(F.min("first").alias("first")))
-    firsts = firsts.selectExpr("root", "first.doc_id as first_id", "first.text_key as first_key")
     verdicts = store(lookup(linked.drop("first"), firsts, ["root"], "inner"))
-    alone = F.isnull("root")
-    is_first = F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("text_key") == F.col("first_key"))
+    own, first = F.struct(*_ROW_KEY), F.struct("first.doc_id", "first.text_key")
+    first = F.when(F.isnull("root"), own).otherwise(first)
     return lookup(rows.drop("shingles"), verdicts, ["digest"], "left").select(
         *_ROW_KEY,
         F.col("size").alias("n_shingles"),
+        first["doc_id"].alias("component_id"),
+        first.eqNullSafe(own).alias("is_first"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        F.when(alone, F.col("doc_id")).otherwise(F.col("first_id")).alias("component_id"),
-        (alone | is_first).alias("is_first"),
     )

@@ -9,13 +9,19 @@ from pyspark.sql import functions as F
 
 from climatally.llm.corpus import held_out, id_of, read_corpus_table
 from climatally.llm.exact_dedup import Deduplicator
-from climatally.llm.jaccard_join import Similarity, link_documents
+from climatally.llm.jaccard_join import link_documents
 from climatally.llm.language_id import fit_language_model, identify_languages
 from climatally.llm.main_text import extract_main_text, fit_block_labeller
 from climatally.llm.mixing import Recipe, cycling_weights, plan_mix
 from climatally.llm.packing import cut_into_pieces, pack_pieces
-from climatally.llm.quality_classifier import KEEP_FROM, QualityModel, fit_quality_model, score_quality
+from climatally.llm.quality_classifier import (
+    KEEP_FROM,
+    QualityModel,
+    fit_quality_model,
+    score_quality,
+)
 from climatally.llm.quality_rules import judge_quality
+from climatally.llm.shingles import Similarity
 from climatally.llm.token_shards import write_token_shards
 from climatally.llm.tokenizer import Encoding
 from climatally.llm.warc import read_archives, write_archives
@@ -45,7 +51,7 @@ def near_copy_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group of near copies: those that share 85% of their four-word shingles."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     linked = link_documents(docs, Similarity(width=4, percent=85))
-    return linked.select("doc_id", "n_shingles", "component_id", "n_links")
+    return linked.select("doc_id", "n_shingles", "component_id")
 
 
 def exact_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -85,8 +91,12 @@ def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the pages as WARC archives, and describe each one's record as read back."""
-    records = read_archives(spark, write_archives(read_corpus_table(spark, sf_dir, "pages"), out_dir))
-    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "status")
+    records = read_archives(
+        spark, write_archives(read_corpus_table(spark, sf_dir, "pages"), out_dir)
+    )
+    return records.select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "status"
+    )
 
 
 def page_main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -97,7 +107,9 @@ def page_main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """Fit the classifier outside the held-out fifth. It trusts quality 1 and ignores other labels."""
+    """Fit the classifier outside the held-out fifth. It trusts quality 1, and no other label."""
     learning = docs.select(id_of(), "text").where(~held_out())
-    trusted_ids = stored(labels.where((F.col("quality") == 1) & ~held_out()).select(id_of()).distinct())
+    trusted_ids = stored(
+        labels.where((F.col("quality") == 1) & ~held_out()).select(id_of()).distinct()
+    )
     return fit_quality_model(lookup(learning, trusted_ids, ["doc_id"], "semi"), learning)

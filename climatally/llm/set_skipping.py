@@ -1,4 +1,4 @@
-"""The Jaccard join of two bounded families of sets, with two kinds of skipping.
+"""The Jaccard join of two bounded collections of sets, with two kinds of skipping.
 
 After Wang et al., "Leveraging Set Relations in Exact Set Similarity Join" (2017):
 
@@ -60,7 +60,7 @@ class BlockIndex:
         self._entries_of = bounds_of(np.bincount(tokens, minlength=n_tokens))
         self._blocks_of = bounds_of(np.bincount(tokens[self._block_starts], minlength=n_tokens))
         # Ascending over all entries, so that one binary search finds a position within a block.
-        self._stride = int(sets.sizes.max())
+        self._stride = int(sets.sizes.max(initial=1))
         self._places = (np.cumsum(opens_block) - 1) * self._stride + positions[order]
 
     def candidates(self, tokens: np.ndarray, size: int, threshold: float) -> np.ndarray:
@@ -89,7 +89,7 @@ class BlockIndex:
 
 
 def partners(probes: Sets, indexed: Sets, threshold: Fraction) -> Iterator[tuple[int, np.ndarray]]:
-    """For each probe in turn, the indexed sets with a Jaccard similarity of at least `threshold`."""
+    """For each probe in turn, the indexed sets whose similarity reaches `threshold`."""
     n_tokens = int(max(probes.tokens.max(initial=0), indexed.tokens.max(initial=0))) + 1
     index = BlockIndex(indexed, n_tokens)
     in_leader, in_follower = np.zeros((2, n_tokens), bool)

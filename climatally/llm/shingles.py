@@ -1,14 +1,35 @@
 """A text as the set of its word n-grams, each held as a 64-bit hash."""
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
 
-from climatally.llm.arrays import bounds_of, spans
+from climatally.llm.arrays import MIXER, bounds_of, spans
 from climatally.llm.words import Words
 
-# An odd multiplier with well-mixed bits: 2**64 divided by the golden ratio.
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
+
+@dataclass(frozen=True)
+class Similarity:
+    """Documents link if their sets of `width`-word shingles overlap by `percent` of their union.
+
+    `part_sets` and `part_shingles` bound the work of one task. They do not change the result.
+    """
+
+    width: int = 5
+    percent: int = 80
+    part_sets: int = 1000
+    part_shingles: int = 500_000
+
+    def __post_init__(self) -> None:
+        if self.width < 1 or not 0 < self.percent <= 100:
+            raise ValueError("width must be positive, and percent from 1 to 100")
+
+    def could_link(self, overlap: Column, size: Column) -> Column:
+        """Whether so large an overlap is enough for a set of this size, with some partner."""
+        return 100 * overlap.cast("long") >= self.percent * size
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -24,7 +45,7 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     hashes = np.zeros(padded_bounds[-1], np.uint64)
     for step in range(width):
         hashes += padded[step : step + len(hashes)]
-        hashes *= _MIXER
+        hashes *= MIXER
         hashes ^= hashes >> np.uint64(32)
     counts = np.minimum(words.counts, np.maximum(words.counts - width + 1, 1))
     signed = hashes.view(np.int64)
