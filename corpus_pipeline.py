@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from climatally.llm.corpus import read_corpus_table
 from climatally.llm.exact_dedup import drop_exact_copies
-from climatally.llm.jaccard_join import Similarity, drop_near_copies
+from climatally.llm.jaccard_join import drop_near_copies
 from climatally.llm.jobs import STANDARD_RECIPE, learn_quality
 from climatally.llm.mixing import mix_sources
 from climatally.llm.packing import cut_into_pieces, pack_pieces
 from climatally.llm.quality_classifier import filter_by_quality
+from climatally.llm.shingles import Similarity
 from climatally.llm.tokenizer import Encoding
 from climatally.sources.scratch import stored
 
