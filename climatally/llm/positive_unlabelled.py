@@ -7,11 +7,13 @@ import numpy as np
 
 from climatally.llm.learning import Adam, Weights, sigmoid
 
-_STEPS = 600
+_STEPS = 400
 _BATCH = 1024
 _RATE = 0.03
-_PENALTY = 1e-3
+_PENALTY = 3e-3
 _CONFIDENCE = 0.1
+# Deviations of up to so many spreads count for little, so a small sample has no noise to fit.
+_ORDINARY = 3.5
 
 # The slopes of a risk with respect to the scores of a batch of positives and one of unlabelled.
 Slopes = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -19,7 +21,7 @@ Slopes = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 @dataclass(frozen=True)
 class LinearScorer:
-    """Logistic regression on how far each feature lies above and below what positives show."""
+    """A linear model of how far each feature lies above and below what positives show."""
 
     centres: np.ndarray
     spreads: np.ndarray
@@ -27,7 +29,7 @@ class LinearScorer:
 
     def inputs(self, features: np.ndarray) -> np.ndarray:
         deviations = (features - self.centres) / self.spreads
-        return np.log1p(np.maximum(np.hstack([deviations, -deviations]) - 1, 0))
+        return np.log1p((np.maximum(np.hstack([deviations, -deviations]), 0) / _ORDINARY) ** 6) / 2
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
         scores = (self.inputs(features) * self.weights["slopes"]).sum(axis=1)
@@ -60,18 +62,19 @@ def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray, seed: int = 0)
 def fit_non_negative(
     positives: np.ndarray, unlabelled: np.ndarray, prior: float, seed: int = 0
 ) -> LinearScorer:
-    """Minimise the non-negative risk of Kiryo et al. (2017) with the logistic loss:
+    """Minimise the non-negative risk of Kiryo et al. (2017) with the sigmoid loss:
 
         prior * R+(positives) + max(0, R-(unlabelled) - prior * R-(positives))
 
     The second term estimates the risk on negatives without bias. A batch on which it falls below
-    zero is overfitted, and the step then raises that term instead.
+    zero is overfitted, and only the first term then counts.
     """
 
     def slopes(known: np.ndarray, unknown: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        if np.logaddexp(0, unknown).mean() < prior * np.logaddexp(0, known).mean():
-            return prior * sigmoid(known), -sigmoid(unknown)
-        return np.full(len(known), -prior), sigmoid(unknown)
+        known, unknown = sigmoid(known), sigmoid(unknown)
+        counts_negatives = unknown.mean() >= prior * known.mean()
+        known_slopes = -prior * (1 + counts_negatives) * known * (1 - known)
+        return known_slopes, counts_negatives * unknown * (1 - unknown)
 
     return _fit(positives, unlabelled, slopes, seed)
 

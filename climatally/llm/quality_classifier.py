@@ -83,7 +83,9 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return docs.select(id_of(), _score(docs, model).alias("score"))
 
 
-def filter_by_quality(docs: DataFrame, model: QualityModel, keep_from: float = KEEP_FROM) -> DataFrame:
+def filter_by_quality(
+    docs: DataFrame, model: QualityModel, keep_from: float = KEEP_FROM
+) -> DataFrame:
     """The rows of `docs` that score at least `keep_from`, unchanged. Nothing is shuffled."""
     return docs.where(_score(docs, model) >= keep_from)
 
@@ -126,12 +128,13 @@ def _score(docs: DataFrame, model: QualityModel) -> Column:
 
 
 def _sample_features(docs: DataFrame, size: int, seed: int) -> np.ndarray:
-    """The features of at most `size` texts with words, in an order that depends only on the seed."""
+    """The features of at most `size` texts with words, in an order fixed by the seed."""
 
     def describe(batches: Batches) -> Batches:
         for batch in slices(batches, "text"):
             features, has_words = text_features(batch["text"])
-            yield pa.record_batch({"draw": batch["draw"], "features": list(features)}).filter(has_words)
+            rows = pa.record_batch({"draw": batch["draw"], "features": list(features)})
+            yield rows.filter(has_words)
 
     drawn = docs.select(uniform_draw(seed, id_of()).alias("draw"), text_of())
     described = map_batches(thinned(drawn, size), describe, "draw double, features array<double>")
