@@ -38,7 +38,9 @@ class BiLSTM:
             "recurrent": (2, width, 4 * width),
             "output": (2, width, 1),
         }
-        weights = {name: random.normal(0, shape[-2] ** -0.5, shape) for name, shape in shapes.items()}
+        weights = {
+            name: random.normal(0, shape[-2] ** -0.5, shape) for name, shape in shapes.items()
+        }
         weights |= {"embed_bias": np.zeros(width), "output_bias": np.zeros(1)}
         # The gates are: input, forget, output, candidate. The cell starts out remembering.
         weights["gate_bias"] = np.tile(np.repeat([0, 1, 0, 0], width), (2, 1, 1))
@@ -97,7 +99,8 @@ class BiLSTM:
         for start, end in steps:
             now = gates[:, start:end]
             now += state[:, : end - start] @ weights["recurrent"]
-            now[..., :-width], now[..., -width:] = sigmoid(now[..., :-width]), np.tanh(now[..., -width:])
+            now[..., :-width] = sigmoid(now[..., :-width])
+            now[..., -width:] = np.tanh(now[..., -width:])
             admit, keep, show, candidate = (now[..., n * width : (n + 1) * width] for n in range(4))
             cells[:, start:end] = cell = keep * cell[:, : end - start] + admit * candidate
             states[:, start:end] = state = show * np.tanh(cell)

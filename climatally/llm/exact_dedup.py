@@ -95,7 +95,9 @@ class Deduplicator:
         rows = log.where(F.isnotnull("locator")).select("digest", "doc_id", "locator")
         # An entry only ever grows, so its maximum is its latest version.
         groups = _hit_entries(log).groupBy("digest")
-        groups = groups.agg(F.max("keeper").alias("keeper"), F.max("group_size").alias("group_size"))
+        groups = groups.agg(
+            F.max("keeper").alias("keeper"), F.max("group_size").alias("group_size")
+        )
         judged = lookup(rows, stored(groups), ["digest"], "left")
         if not collisions.isEmpty():
             judged = _separate_collisions(judged, collisions)
@@ -153,10 +155,14 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     others = [f"`{name.replace('`', '``')}`" for name in docs.columns if name != "text"]
     inbox = output_folder(spark, None)
     landed = store_table(docs.select(id_of(), "text", F.struct(*others).alias("others")), inbox)
-    dropped = stored(Deduplicator(spark, inbox).ingest().verdicts().where("not kept").select("locator"))
+    dropped = stored(
+        Deduplicator(spark, inbox).ingest().verdicts().where("not kept").select("locator")
+    )
     columns = (F.col(name) if name == "text" else F.col("others")[name] for name in docs.columns)
     row = F.struct(*(column.alias(name) for column, name in zip(columns, docs.columns)))
-    return unwrapped(lookup(landed.select(row.alias("row"), _locator()), dropped, ["locator"], "anti"))
+    return unwrapped(
+        lookup(landed.select(row.alias("row"), _locator()), dropped, ["locator"], "anti")
+    )
 
 
 def _separate_collisions(judged: DataFrame, collisions: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A page as the sequence of its visible text leaves, each with the path of tags that leads to it."""
+"""A page as the sequence of its visible text leaves, each with the path of tags down to it."""
 
 import re
 import zlib
@@ -9,7 +9,9 @@ from typing import NamedTuple
 
 # Element names of the HTML standard, by how they are laid out.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = set("audio canvas iframe noscript script select style svg template textarea title video".split())
+_UNSEEN = set(
+    "audio canvas iframe noscript script select style svg template textarea title video".split()
+)
 _BLOCKS = set(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset "
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p "

@@ -90,13 +90,19 @@ class LanguageModel:
         return np.where(has_letter, best, UNDETERMINED), np.where(has_letter, posterior, 0.0)
 
 
-def fit_language_model(docs: DataFrame, ngrams: Ngrams = Ngrams(), smoothing: float = 0.05) -> LanguageModel:
+def fit_language_model(
+    docs: DataFrame, ngrams: Ngrams = Ngrams(), smoothing: float = 0.05
+) -> LanguageModel:
     """Learn from all rows of `docs (lang, text)`. `smoothing` is added to every count."""
     labelled = docs.select(F.col("lang").cast("string").alias("lang"), text_of()).dropna()
     most = MODEL_LIMIT_BYTES // (4 * ngrams.buckets)
     if labelled.select("lang").distinct().count() > most:
-        raise ValueError(f"a model of {ngrams.bits} bits has room for {most} languages; use fewer bits")
-    partial_counts = map_batches(labelled, partial(_count, ngrams), "lang string, bucket long, n long")
+        raise ValueError(
+            f"a model of {ngrams.bits} bits has room for {most} languages; use fewer bits"
+        )
+    partial_counts = map_batches(
+        labelled, partial(_count, ngrams), "lang string, bucket long, n long"
+    )
     cells = partial_counts.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
     languages = sorted(cells["lang"].unique().to_pylist())
     counts = np.zeros((ngrams.buckets + 1, len(languages)))
@@ -108,7 +114,9 @@ def fit_language_model(docs: DataFrame, ngrams: Ngrams = Ngrams(), smoothing: fl
     smoothed = counts[seen] + smoothing
     log_probabilities = np.zeros(counts.shape, np.float32)
     log_probabilities[seen] = np.log(smoothed / smoothed.sum(axis=0))
-    return LanguageModel(ngrams, tuple(languages), np.log(documents / documents.sum()), log_probabilities)
+    return LanguageModel(
+        ngrams, tuple(languages), np.log(documents / documents.sum()), log_probabilities
+    )
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -118,9 +126,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def predict(batches: Batches) -> Batches:
         for batch in slices(batches, "text"):
             languages, scores = shared.value.predict(batch["text"])
-            yield pa.record_batch({"doc_id": batch["doc_id"], "lang_pred": languages, "score": scores})
+            yield pa.record_batch(
+                {"doc_id": batch["doc_id"], "lang_pred": languages, "score": scores}
+            )
 
-    return map_batches(docs.select(id_of(), text_of()), predict, "doc_id long, lang_pred string, score double")
+    return map_batches(
+        docs.select(id_of(), text_of()), predict, "doc_id long, lang_pred string, score double"
+    )
 
 
 def _has_letter(texts: pa.Array) -> pa.Array:
@@ -133,10 +145,13 @@ def _count(ngrams: Ngrams, batches: Batches) -> Batches:
     for batch in slices(batches, "text"):
         batch = batch.filter(_has_letter(batch["text"]))
         for language in batch["lang"].unique():
-            texts, total = batch["text"].filter(pc.equal(batch["lang"], language)), totals[language.as_py()]
+            texts = batch["text"].filter(pc.equal(batch["lang"], language))
+            total = totals[language.as_py()]
             total[-1] += len(texts)
             for buckets, _ in ngrams.of(texts):
                 total[:-1] += np.bincount(buckets, minlength=len(total))[:-1]
     for language, total in totals.items():
         used = np.flatnonzero(total)
-        yield pa.record_batch({"lang": pa.repeat(language, len(used)), "bucket": used, "n": total[used]})
+        yield pa.record_batch(
+            {"lang": pa.repeat(language, len(used)), "bucket": used, "n": total[used]}
+        )

@@ -68,14 +68,17 @@ class Training:
 
 def fit_block_labeller(pages: DataFrame, training: Training = Training()) -> BiLSTM:
     """Train on a bounded sample of `pages (page_id, html)`. The same pages give the same model."""
-    drawn = pages.select(uniform_draw(training.seed, id_of("page_id")).alias("draw"), text_of("html"))
-    sample = thinned(drawn, training.sample_pages).where(F.octet_length("html") <= training.sample_page_bytes)
+    drawn = pages.select(
+        uniform_draw(training.seed, id_of("page_id")).alias("draw"), text_of("html")
+    )
+    is_short = F.octet_length("html") <= training.sample_page_bytes
+    sample = thinned(drawn, training.sample_pages).where(is_short)
     rows = sample.orderBy("draw", "html").limit(training.sample_pages).collect()
     return train_labeller([row.html for row in rows], training)
 
 
 def extract_main_text(pages: DataFrame, labeller: BiLSTM) -> DataFrame:
-    """page_id, url and text: the article's blocks in page order, one per line. Nothing is shuffled."""
+    """page_id, url and text: the article's blocks in page order, one per line."""
 
     def extract(batches: Batches) -> Batches:
         for batch in slices(batches, "html"):

@@ -66,7 +66,8 @@ def cycling_weights(cycle: Sequence[float]) -> Weighting:
 
 def word_count(text: str = "text") -> Column:
     """The number of words in a text; 0 for null."""
-    return F.coalesce(F.regexp_count(F.col(text).cast("string"), F.lit(WORD)), F.lit(0)).cast("long")
+    count = F.regexp_count(F.col(text).cast("string"), F.lit(WORD))
+    return F.coalesce(count, F.lit(0)).cast("long")
 
 
 def source_rates(sizes: DataFrame, recipe: Recipe) -> DataFrame:

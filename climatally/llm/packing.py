@@ -30,7 +30,9 @@ SEQUENCE_TOKENS = 1024
 POOL_PIECES = 20_000
 
 
-def cut_into_pieces(docs: DataFrame, encoding: Encoding, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def cut_into_pieces(
+    docs: DataFrame, encoding: Encoding, capacity: int = SEQUENCE_TOKENS
+) -> DataFrame:
     """doc_id, piece, start, length, and the `ids` as little-endian unsigned 32-bit integers.
 
     Only a document longer than `capacity` is cut. Its first piece takes the remainder, so every
@@ -68,7 +70,9 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
         .agg(in_order)
         .select(
             "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias(
+                "ids"
+            ),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.offset").alias("offsets"),
         )

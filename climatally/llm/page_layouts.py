@@ -49,7 +49,7 @@ class PageComposer:
                 parts.append(self._inset())
             if self._chance(0.08):
                 parts.append(few(self._advert, self._sidebar, self._form, self._notice))
-        title = self._one_of(self._text(2, 12), "h1", "h1", "h1", "h2") if self._chance(0.85) else ""
+        title = self._one_of(self._text(2, 12), "h1", "h1", "h1", "h2") * self._chance(0.85)
         if is_marked and self._chance(0.15):
             title = self._one_of(title + self._one_of(self._text(2, 6), "p", "div"), "header")
         body = title + self._one_of("".join(parts), "", "", "div", "section")
@@ -57,7 +57,9 @@ class PageComposer:
             body += few(self._footer, self._comments, self._menu)
         if not is_marked:
             return body if self._chance(0.8) else self._prose()
-        return self._one_of(body, "article", "article", "article.post", "div.post", "main", "div.content")
+        return self._one_of(
+            body, "article", "article", "article.post", "div.post", "main", "div.content"
+        )
 
     def _inset(self) -> str:
         """A part of an article that is not a plain paragraph."""
@@ -89,7 +91,9 @@ class PageComposer:
         return self._one_of(inside, "footer", "div.footer")
 
     def _advert(self) -> str:
-        return self._one_of(self._one_of(self._remark(), "", "", "a"), "div.ad", "div.ad", "aside.ad")
+        return self._one_of(
+            self._one_of(self._remark(), "", "", "a"), "div.ad", "div.ad", "aside.ad"
+        )
 
     def _notice(self) -> str:
         if self._chance(0.2):
@@ -103,7 +107,9 @@ class PageComposer:
 
     def _sidebar(self) -> str:
         def teaser() -> str:
-            return self._one_of(f"<h3><a>{self._text(3, 9)}</a></h3>{self._remark()}", "div", "article")
+            return self._one_of(
+                f"<h3><a>{self._text(3, 9)}</a></h3>{self._remark()}", "div", "article"
+            )
 
         inside = self._several(self._random.choice([self._links, self._remark, teaser]), 2)
         return self._one_of(self._heading() + inside, "aside", "div.sidebar")
@@ -114,7 +120,9 @@ class PageComposer:
 
         def comment() -> str:
             author = self._one_of(self._text(1, 3), byline) if byline else ""
-            return self._one_of(author + self._one_of(self._text(4, 90), "p", "p", "div.content"), box)
+            return self._one_of(
+                author + self._one_of(self._text(4, 90), "p", "p", "div.content"), box
+            )
 
         return self._one_of(self._heading() + self._several(comment, 5), "section.comments")
 
@@ -125,9 +133,12 @@ class PageComposer:
         return self._one_of(self._text(*self._random.choice([(3, 15), (8, 60)])), "", "p", "div")
 
     def _links(self) -> str:
-        box, item = self._random.choice([("ul", "li"), ("ul", "li"), ("", ""), ("p", ""), ("", "div")])
+        box, item = self._random.choice(
+            [("ul", "li"), ("ul", "li"), ("", ""), ("p", ""), ("", "div")]
+        )
         between = "" if item else self._random.choice([" ", " | "])
-        links = [self._one_of(f"<a>{self._text(1, 4)}</a>", item) for _ in range(self._random.randint(2, 6))]
+        count = self._random.randint(2, 6)
+        links = [self._one_of(f"<a>{self._text(1, 4)}</a>", item) for _ in range(count)]
         return self._one_of(between.join(links), box)
 
     def _text(self, fewest: int, most: int) -> str:

@@ -31,7 +31,9 @@ SYMBOLS = r"[#*$%&|<>]"
 REPEAT_WINDOW = 3
 
 _GROUP = ["lang", "source"]
-_COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals"]
+_COUNTS = [
+    "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals"
+]
 
 
 @dataclass(frozen=True)
@@ -142,7 +144,9 @@ def filter_by_rules(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     return unwrapped(lookup(wrapped(docs, id_of(), text_key(), *groups), rejected, key, "anti"))
 
 
-def _fences(sketches: DataFrame, by: Sequence[str], rules: Rules, least: int, name: str) -> DataFrame:
+def _fences(
+    sketches: DataFrame, by: Sequence[str], rules: Rules, least: int, name: str
+) -> DataFrame:
     def setting(attribute: str) -> Column:
         values = [getattr(signal, attribute) for signal in rules.signals.values()]
         return F.map_from_arrays(F.lit(list(rules.signals)), F.lit(values))[F.col("signal")]

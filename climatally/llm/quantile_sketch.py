@@ -38,7 +38,8 @@ def quantiles(sketches: DataFrame, by: Sequence[str], wanted: Mapping[str, float
     middle = 2 * F.pow(F.lit(_RATIO), F.col("bucket")) / (_RATIO + 1)
     value = F.when(F.col("bucket") > _ZERO_BUCKET, middle).otherwise(0.0)
     found = (
-        F.min(F.when(F.col("reached") >= share, value)).alias(name) for name, share in wanted.items()
+        F.min(F.when(F.col("reached") >= share, value)).alias(name)
+        for name, share in wanted.items()
     )
     ranked = sketches.withColumn("reached", reached)
     return ranked.groupBy(*by).agg(F.sum("count").alias("count"), *found)

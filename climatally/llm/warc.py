@@ -117,14 +117,16 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
             F.sort_array(F.collect_list("segment")).alias("segments"),
         )
     )
-    records = parsed.where(F.isnotnull("status")).union(stored(map_batches(gathered, _reassemble, schema)))
-    return _resolve_revisits(records)
+    reassembled = stored(map_batches(gathered, _reassemble, schema))
+    return _resolve_revisits(parsed.where(F.isnotnull("status")).union(reassembled))
 
 
 def _captures(pages: DataFrame, layout: Layout, store: Store) -> DataFrame:
-    """Each distinct row with its `name`, its `repeats`, and the name of the `response` it shares."""
+    """Each distinct row with its `name`, its `repeats` and the name of its shared `response`."""
     rows = pages.select(
-        id_of("page_id"), F.col("url").cast("string"), text_of("html").cast("binary").alias("payload")
+        id_of("page_id"), F.col("url").cast("string"), text_of("html").cast("binary").alias(
+            "payload"
+        )
     )
     rows = rows.withColumn("content", F.sha2("payload", 256))
     rows = rows.withColumn("name", F.md5(F.to_json(F.struct("page_id", "url", "content"))))
@@ -133,7 +135,9 @@ def _captures(pages: DataFrame, layout: Layout, store: Store) -> DataFrame:
     shared = (
         census.where("can_revisit")
         .groupBy("content")
-        .agg(F.max(F.struct("page_id", "name"))["name"].alias("response"), F.sum("count").alias("n"))
+        .agg(
+            F.max(F.struct("page_id", "name"))["name"].alias("response"), F.sum("count").alias("n")
+        )
         .where("n > 1")
     )
     repeated = census.where("count > 1").select("name", F.col("count").alias("repeats"))
@@ -172,7 +176,9 @@ def _records_of(capture: dict, layout: Layout, date: str) -> Iterator[bytes]:
             "Page-ID": capture["page_id"],
             "Content-Type": "application/http;msgtype=response",
         }
-        block = warc_format.http_response(None if revisits else capture["payload"], layout.chunk_bytes)
+        block = warc_format.http_response(
+            None if revisits else capture["payload"], layout.chunk_bytes
+        )
         yield from warc_format.segments(headers, block, layout.segment_bytes)
 
 
@@ -260,7 +266,8 @@ def _resolve_revisits(records: DataFrame) -> DataFrame:
     named = stored(revisits.select("revisited_id").dropna().distinct())
     response = F.struct("page_id", *_PAYLOAD_COLUMNS).alias("response")
     responses = others.select(F.col("record_id").alias("revisited_id"), response)
-    responses = stored(lookup(responses, named, ["revisited_id"], "semi").dropDuplicates(["revisited_id"]))
+    responses = lookup(responses, named, ["revisited_id"], "semi")
+    responses = stored(responses.dropDuplicates(["revisited_id"]))
     shown = ["archive", "page_id", "url", "record_type"]
     resolved = lookup(revisits, responses, ["revisited_id"], "left").select(
         *shown,
