@@ -30,6 +30,8 @@ _DISK_BACKED_STATE = {
     f"{_STATE}.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # Left to itself, RocksDB reserves megabytes of disk for every partition, however small.
+    f"{_STATE}.rocksdb.allowFAllocate": "false",
     f"{_STATE}.rocksdb.boundedMemoryUsage": "true",
     f"{_STATE}.rocksdb.maxMemoryUsageMB": "256",
     f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
