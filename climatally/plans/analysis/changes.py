@@ -1,6 +1,6 @@
 """Why earmarked climate aid changed from one year to the next."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from climatally.functions import scopes
@@ -14,16 +14,17 @@ from climatally.sources.tables import Source, read_table
 def climate_aid_change_breakdown(
     spark: SparkSession, source: Source, policy: Policy = STANDARD_POLICY
 ) -> DataFrame:
-    """Split each report year's change in earmarked climate aid by what happened to the agreements.
+    """Split each year's change in earmarked climate aid by what happened to the agreements.
 
     An agreement that is marked in the year or the one before has 'started' or 'ended' if it has
     payments in only one of the two, was 're_marked' if its highest weight changed, and otherwise
     'continued'. The changes add up to the year's change, with missing amounts counted as 0.
+    Every year after the first of the tables is covered, up to the ledger's latest year with aid.
     """
     weight = Weights(policy.secondary_weight).climate
     yearly = (
         read_table(spark, source, "aid_ledger")
-        .where(scopes.aid(policy) & (F.col("year") <= policy.last_year))
+        .where(scopes.aid(policy))
         .groupBy("agreement_number", F.col("year").alias("paid_in"))
         .agg(F.max(weight).alias("weight"), lenient_sum(net_mnok() * weight).alias("mnok"))
     )
@@ -32,7 +33,7 @@ def climate_aid_change_breakdown(
     is_current = F.col("paid_in") == F.col("year")
     compared = (
         yearly.withColumn("year", F.explode(F.array("paid_in", F.col("paid_in") + 1)))
-        .where(F.col("year").between(policy.report_years.start, policy.last_year))
+        .where(F.col("year") > policy.first_year)
         .groupBy("agreement_number", "year")
         .agg(
             F.max(F.when(~is_current, F.col("weight"))).alias("weight_before"),
@@ -46,13 +47,17 @@ def climate_aid_change_breakdown(
     cause = first_that_applies(
         {"started": before.isNull(), "ended": now.isNull(), "re_marked": before != now}
     )
+    is_marked = (F.greatest(before, now) > 0).alias("is_marked")
+    causes = compared.groupBy("year", cause.otherwise("continued").alias("cause"), is_marked).agg(
+        F.count("*").alias("agreement_count"),
+        F.sum("previous_mnok").alias("previous_mnok"),
+        F.sum("current_mnok").alias("current_mnok"),
+    )
+    # At most eight rows a year are left, so one task can look through them all.
+    latest = F.max(F.when(F.col("cause") != "ended", F.col("year"))).over(Window.partitionBy())
     return (
-        compared.where(F.greatest(before, now) > 0)
-        .groupBy("year", cause.otherwise("continued").alias("cause"))
-        .agg(
-            F.count("*").alias("agreement_count"),
-            F.sum("previous_mnok").alias("previous_mnok"),
-            F.sum("current_mnok").alias("current_mnok"),
-        )
+        causes.withColumn("has_begun", F.col("year") <= latest)
+        .where("is_marked AND has_begun")
+        .drop("is_marked", "has_begun")
         .withColumn("change_mnok", F.col("current_mnok") - F.col("previous_mnok"))
     )

@@ -22,5 +22,5 @@ compared AS (
 SELECT year, cause, count(*) AS agreement_count, sum(earlier) AS previous_mnok,
     sum(later) AS current_mnok, sum(later) - sum(earlier) AS change_mnok
 FROM compared
-WHERE year BETWEEN 2015 AND 2025
+WHERE year BETWEEN 2015 AND (SELECT max(year) FROM aid_rows)
 GROUP BY year, cause
