@@ -5,21 +5,12 @@ from pyspark.sql import functions as F
 
 from climatally.functions.labels import all_that_apply, first_that_applies
 from climatally.plans.tables import sheets
-from climatally.plans.tables.build import deliver_tables
+from climatally.plans.tables.build import deliver_all
 from climatally.plans.tables.delivery import Delivery
 from climatally.policy import ODA, OOF, STANDARD_POLICY, Policy
 from climatally.sources.tables import Source, read_table
 
 _COMPARED = ("year", "type_of_flow", "type_of_agreement", "agreement_number", "disbursed_mill_nok")
-
-# The other three tables enter no check and have no year that these lack.
-_CHECKED_SHEETS = (
-    sheets.AID_CHANNELS,
-    sheets.AID_TYPES,
-    sheets.FINANCE_CHANNELS,
-    sheets.FINANCE_OBJECTIVES,
-    sheets.FINANCE_TYPES,
-)
 _TOLERANCE_MNOK = 0.001
 
 
@@ -65,15 +56,15 @@ def delivered_table_checks(
     out_dir: str | None = None,
     policy: Policy = STANDARD_POLICY,
 ) -> DataFrame:
-    """Deliver the tables that can be checked against each other, and check them."""
-    delivery = deliver_tables(spark, source, _CHECKED_SHEETS, out_dir, policy)
-    return check_delivery(spark, delivery.folder)
+    """Run the full table build, and check the delivered tables against each other."""
+    return check_delivery(spark, deliver_all(spark, source, out_dir, policy).folder)
 
 
 def check_delivery(spark: SparkSession, out_dir: str) -> DataFrame:
     """Cross-check the tables delivered to `out_dir`, year by year, before they are published.
 
-    A check passes, fails, or is unknown because one of its cells is blank. None stops the job.
+    Every year found in any table gets four checks. A check passes, fails, or is unknown because one
+    of its cells is blank or absent. None stops the job.
     """
 
     def cell(sheet: sheets.Sheet, row: int) -> Column:
@@ -96,7 +87,7 @@ def check_delivery(spark: SparkSession, out_dir: str) -> DataFrame:
             "finance_types_cover_channels", finance_by_type, first_two(sheets.FINANCE_CHANNELS)
         ),
     )
-    cells = Delivery(spark, out_dir).all_cells(_CHECKED_SHEETS)
+    cells = Delivery(spark, out_dir).all_cells()
     by_year = cells.groupBy("year").agg(checks.alias("checks")).select("year", F.inline("checks"))
     passed = F.col("passed")
     outcome = first_that_applies({"pass": passed, "fail": ~passed}).otherwise("unknown")

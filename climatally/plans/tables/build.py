@@ -34,12 +34,21 @@ def build_all_tables(
 ) -> DataFrame:
     """Deliver the eight tables of climate aid and climate finance, with their workings.
 
-    The delivery replaces any earlier one in `out_dir`. Returns every cell as read back.
+    The delivery replaces any earlier one in `out_dir`, but only once the inputs have been read and
+    summed: a rerun on a bad input leaves the earlier one intact. Returns every cell as read back.
     """
+    return deliver_all(spark, source, out_dir, policy).all_cells()
+
+
+def deliver_all(
+    spark: SparkSession, source: Source, out_dir: str | None, policy: Policy
+) -> Delivery:
+    """The work of `build_all_tables`, for jobs that go on from the delivery."""
+    accounts = materialise(yearly_accounts(spark, source, policy=policy))
     delivery = Delivery(spark, output_folder(spark, out_dir))
     delivery.start_run(policy, redo=OUTPUTS)
-    fill_delivery(delivery, source, policy)
-    return delivery.all_cells()
+    fill_delivery(delivery, source, policy, accounts)
+    return delivery
 
 
 def resume_build(
@@ -58,7 +67,9 @@ def resume_build(
     return delivery.all_cells().withColumn("written_in_run", written_in_run)
 
 
-def fill_delivery(delivery: Delivery, source: Source, policy: Policy) -> None:
+def fill_delivery(
+    delivery: Delivery, source: Source, policy: Policy, accounts: DataFrame | None = None
+) -> None:
     """Produce what an open delivery lacks: the intermediate outputs first, then the tables.
 
     Only the yearly accounts and the imputed detail read the ledger. Everything else is cut from
@@ -70,8 +81,8 @@ def fill_delivery(delivery: Delivery, source: Source, policy: Policy) -> None:
         return spark.read.schema(_ACCOUNTS_SCHEMA).parquet(path_of(ACCOUNTS))
 
     def write_accounts() -> None:
-        accounts = yearly_accounts(spark, source, policy=policy)
-        accounts.write.mode("overwrite").parquet(path_of(ACCOUNTS))
+        sums = yearly_accounts(spark, source, policy=policy) if accounts is None else accounts
+        sums.write.mode("overwrite").parquet(path_of(ACCOUNTS))
 
     def write_fund_table() -> None:
         write_csv(fund_table(stored_accounts()), path_of(FUND_TABLE))
