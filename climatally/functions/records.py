@@ -14,8 +14,6 @@ MISSING = "NA"
 
 # Possessive quantifiers never backtrack, so a field of any length takes linear time and no stack.
 _QUOTED = '"[^"]*+(?:""[^"]*+)*+"'
-# A double can hold every number with this many digits before the decimal mark.
-_DOUBLE_DIGITS = 308
 
 
 def split_record(line: Column, separator: Column) -> Column:
@@ -48,7 +46,8 @@ def parse_amount(text: Column, separator: Column) -> Column:
     """
     with_comma, with_point = (text.rlike(_amount_pattern(mark)) for mark in ",.")
     valid = F.when(separator == SEMICOLON, with_comma).otherwise(with_point)
-    return F.when(valid, F.replace(text, F.lit(","), F.lit(".")).cast("double"))
+    amount = F.when(valid, F.replace(text, F.lit(","), F.lit(".")).cast("double"))
+    return F.when(F.abs(amount) < float("inf"), amount)
 
 
 def separator_of(heading: Column) -> Column:
@@ -81,4 +80,4 @@ def _unquote(field: Column) -> Column:
 
 
 def _amount_pattern(decimal_mark: str) -> str:
-    return rf"\A-?0*[0-9]{{1,{_DOUBLE_DIGITS}}}+(?:[{decimal_mark}][0-9]++)?\z"
+    return rf"\A-?[0-9]++(?:[{decimal_mark}][0-9]++)?\z"

@@ -17,7 +17,10 @@ _DIALECT = {
 
 
 def write_csv(rows: DataFrame, path: str, separator: str = COMMA) -> None:
-    """Write a folder of CSV files, one per task, in place of any earlier one."""
+    """Write a folder of CSV files, one per task, in place of any earlier one.
+
+    A null is written as NA, so the text 'NA' reads back as null. Use Parquet if they must differ.
+    """
     rows.write.mode("overwrite").options(**_DIALECT, sep=separator).csv(path)
 
 
