@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from climatally.functions import scopes
 from climatally.functions.markers import NOK_PER_MNOK, Weights, climate_finance_mnok, net_mnok
-from climatally.functions.sums import lenient_add, settle, strict_sum, tally
+from climatally.functions.sums import divisor_sum, lenient_add, settle, strict_sum, tally
 from climatally.operators.joins import join_null_safe
 from climatally.policy import STANDARD_POLICY, Policy
 from climatally.sources.schemas import SHARE_KEY
@@ -51,7 +51,7 @@ def partner_climate_share(
         .agg(
             strict_sum(net * weights.adaptation).alias("adaptation_mnok"),
             strict_sum(net * weights.mitigation).alias("mitigation_mnok"),
-            strict_sum(net, scopes.earmarked_aid(policy)).alias("earmarked_mnok"),
+            divisor_sum(net, scopes.earmarked_aid(policy)).alias("earmarked_mnok"),
         )
         .withColumns(
             {

@@ -19,7 +19,7 @@ from climatally.functions.markers import (
 )
 from climatally.functions.names import folder_name
 from climatally.functions.numbers import percent
-from climatally.functions.sums import lenient_sum, settle, strict_sum, tally
+from climatally.functions.sums import divisor_sum, or_zero, settle, strict_sum, tally
 from climatally.operators.reshape import with_total_rows
 from climatally.operators.series import latest_year
 from climatally.policy import CLIMATE_TYPES, STANDARD_POLICY, Policy
@@ -83,7 +83,8 @@ def region_climate_rollup(
     level = first_that_applies(
         {"country": is_country, "region": F.grouping("recipient_region") == 0}
     ).otherwise("world")
-    amount = F.when(is_country, F.sum("climate_mnok")).otherwise(lenient_sum("climate_mnok"))
+    subtotal = divisor_sum(or_zero("climate_mnok"))
+    amount = F.when(is_country, F.sum("climate_mnok")).otherwise(subtotal)
     levels = countries.groupingSets([keys, keys[:2], keys[:1]], *keys).agg(
         level.alias("geo_level"), amount.alias("climate_mnok")
     )
@@ -173,8 +174,8 @@ def _aid_by_country(spark: SparkSession, source: Source, policy: Policy) -> Data
         .where(scopes.aid(policy))
         .groupBy("recipient_country", "year")
         .agg(
-            strict_sum(net).alias("total_mnok"),
-            strict_sum(net * weights.climate).alias("climate_mnok"),
+            divisor_sum(net).alias("total_mnok"),
+            divisor_sum(net * weights.climate).alias("climate_mnok"),
             strict_sum(net * weights.adaptation).alias("adaptation_mnok"),
             strict_sum(net * weights.mitigation).alias("mitigation_mnok"),
         )

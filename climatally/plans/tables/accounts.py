@@ -25,7 +25,7 @@ from climatally.functions.markers import (
     marker_level,
     net_mnok,
 )
-from climatally.functions.sums import as_tally, settle, tally
+from climatally.functions.sums import as_tally, rounding_error, settle, tally, without_residue
 from climatally.operators.joins import flag_members, join_null_safe
 from climatally.operators.series import two_year_share
 from climatally.policy import ADAPTATION, CROSS_CUTTING, MITIGATION, STANDARD_POLICY, Policy
@@ -44,6 +44,7 @@ class Series:
         weight: Whose weight the amount is multiplied by: adaptation, mitigation or climate.
         climate_type: The one climate type that it is limited to, if any.
         listed_as: The flag from the hand-kept lists that it is limited to, if any.
+        is_divisor: Whether net amounts that cancel must give exactly 0.
     """
 
     scope: scopes.Scope
@@ -51,6 +52,7 @@ class Series:
     weight: str | None = None
     climate_type: str | None = None
     listed_as: str | None = None
+    is_divisor: bool = False
 
 
 SERIES = {
@@ -60,7 +62,7 @@ SERIES = {
     "adaptation_only_aid": Series(scopes.aid, "net", "climate", ADAPTATION),
     "mitigation_only_aid": Series(scopes.aid, "net", "climate", MITIGATION),
     "cross_cutting_aid": Series(scopes.aid, "net", "climate", CROSS_CUTTING),
-    "all_earmarked_aid": Series(scopes.earmarked_aid, "net"),
+    "all_earmarked_aid": Series(scopes.earmarked_aid, "net", is_divisor=True),
     "imputed_aid": Series(scopes.core_aid, "imputed_net"),
     "imputed_finance": Series(scopes.core_aid, "imputed_gross"),
     "earmarked_finance": Series(scopes.aid_finance, "gross", "climate"),
@@ -147,6 +149,7 @@ def condensed_ledger(
         .groupBy("year", *(key.alias(name) for name, key in keys.items()))
         .agg(
             tally(net_mnok()).alias("net"),
+            rounding_error(net_mnok()).alias("net_error"),
             tally(gross_mnok()).alias("gross"),
             F.sum("disbursed_nok").alias("known_net_nok"),
             F.sum(gross_mnok()).alias("known_gross"),
@@ -235,4 +238,8 @@ def _sum_of(series: Series) -> Column:
     if series.climate_type:
         tests.append(f"climate_aid_type = '{series.climate_type}'")
     term = f"{series.amount} * {series.weight}_weight" if series.weight else series.amount
-    return F.expr(f"sum({term}) FILTER (WHERE {' AND '.join(tests)})")
+    in_scope = f"FILTER (WHERE {' AND '.join(tests)})"
+    total = F.expr(f"sum({term}) {in_scope}")
+    if series.is_divisor:
+        return without_residue(total, F.expr(f"sum(net_error) {in_scope}"))
+    return total
