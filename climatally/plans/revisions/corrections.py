@@ -4,14 +4,17 @@ A correction replaces, adds or deletes one entry. Corrections arrive late, twice
 so the one issued last wins whenever it arrives, and ties go to the highest correction_id.
 """
 
-from collections.abc import Collection
+import math
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climatally.functions.labels import first_that_applies
-from climatally.operators.joins import flag_members, lookup
+from climatally.operators.joins import frequent_values, lookup
 from climatally.operators.ranking import best_per_key
+from climatally.sources.buckets import Buckets
 from climatally.sources.schemas import LEDGER_COLUMNS
 from climatally.sources.tables import Source, read_table
 from climatally.sources.versions import VersionedTable
@@ -20,7 +23,12 @@ from climatally.workspace import concurrently, materialise, output_folder
 UPSERT = "upsert"
 DELETE = "delete"
 
+ROWS_PER_BUCKET = 500_000
+
 _ENTRY = ("entry_id",)
+_RANK = ("issued_at", "correction_id")
+# Spark's own limit.
+_MOST_BUCKETS = 100_000
 
 
 def merge_ledger_corrections(
@@ -44,91 +52,149 @@ def merge_ledger_corrections(
 
 
 class StoredLedger:
-    """A ledger laid out by year, with the log of its corrections and their quarantine.
-
-    Recording corrections only appends to the log, and readers see them at once. Folding them in
-    rewrites just the years that they touch, and can wait until enough have gathered. The log is
-    kept, so that an old correction which arrives late cannot undo a newer one. Whenever a job
-    stops, the ledger is readable as of the last step that finished.
+    """A ledger laid out by year and bucketed by entry, with the corrections that it has received.
+
+    Recording corrections only appends to a log, and readers see them at once. Folding them in
+    rewrites just the years that they touch, and can wait until enough have gathered. A fold reads
+    only the new part of the log, and moves the corrections to the buckets, never the stored rows.
+    Each entry's winner is kept, deletes included, so that an old correction which arrives late
+    cannot undo a newer one. Whenever a job stops, the ledger is readable as of the last step that
+    finished.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self.entries = VersionedTable(spark, f"{folder}/ledger", by_year=True)
         self.log = VersionedTable(spark, f"{folder}/correction_log")
+        self.winners = VersionedTable(spark, f"{folder}/winning_corrections")
         self.quarantine = VersionedTable(spark, f"{folder}/correction_quarantine")
 
     def create_if_absent(self, ledger: DataFrame) -> None:
-        """Start from a copy of `ledger`, unless one is stored already."""
-        if not self.entries.version:
-            self.entries.replace(uncorrected(ledger), folded_log_version=0)
+        """Start from a copy of `ledger`, unless one is stored already.
+
+        This is the one time that its rows are shuffled. An entry with very many copies is noted as
+        hot, and its rows are always handled where they lie rather than by their bucket's task.
+        """
+        if self.entries.version:
+            return
+        rows = uncorrected(ledger)
+        size, hot_ids = concurrently(
+            self._spark, [rows.count, lambda: frequent_values(rows, F.col("entry_id"))]
+        )
+        buckets = Buckets("entry_id", min(math.ceil(size / ROWS_PER_BUCKET) or 1, _MOST_BUCKETS))
+        is_hot = F.col("entry_id").isin(hot_ids)
+        dealt = buckets.deal(rows.where(~is_hot)).union(rows.where(is_hot))
+        self.entries.replace(dealt, buckets, hot_ids=hot_ids, log_version=0)
 
     def record(self, corrections: DataFrame, batch_id: int | None = None) -> None:
         """Log the upserts and deletes, and quarantine all other corrections.
 
-        Recording the same corrections again adds nothing. A stream passes its `batch_id`, which
-        shows a replay without the tables having to be searched.
+        Recording the same corrections again changes neither the ledger nor the quarantine. A stream
+        passes its `batch_id`, which shows a replay without the quarantine having to be searched.
         """
 
         def append(table: VersionedTable, rows: DataFrame) -> None:
             if batch_id is None:
-                table.append(_not_yet_in(table, rows))
+                table.append(_not_yet_in(table, rows) if table is self.quarantine else rows)
             elif not table.includes_batch(batch_id):
                 table.append(rows, batch_id=batch_id)
 
         concurrently(
             self._spark,
             [
-                lambda: append(self.log, corrections.where(_is_usable())),
-                lambda: append(self.quarantine, corrections.where(~_is_usable())),
+                lambda: append(self.log, corrections.where(is_usable())),
+                lambda: append(self.quarantine, corrections.where(~is_usable())),
             ],
         )
 
     def read(self) -> DataFrame:
         """The ledger with every recorded correction applied."""
-        if not self._has_unfolded():
+        if not self._lags(self.entries):
             return self.entries.read()
-        return apply_corrections(self.entries.read(), self._unfolded_winners())
+        pending = materialise(self._ranked().where(self._is_unfolded()))
+        return apply_corrections(self.entries.read(), pending)
 
     def fold(self) -> None:
         """Write the recorded corrections into the years that they touch."""
-        if not self._has_unfolded():
+        if not self._lags(self.entries):
             return
-        entries, winners = self.entries.read(), self._unfolded_winners()
-        years = years_touched(entries, winners)
-        merged = apply_corrections(entries.where(year_among(years)), winners)
-        self.entries.replace_years(merged, years, folded_log_version=self.log.version)
+        buckets = self.entries.buckets
+        with self._stored_rows() as (bucketed, hot):
+            if self._lags(self.winners):
+                located = _located(self._ranked(), buckets, bucketed, hot)
+                self.winners.replace(located, log_version=self.log.version)
+            winners = self.winners.read().where(self._is_unfolded())
+            upserts = winners.where(F.col("change_type") == UPSERT).select(*hot.columns)
+            left = winners.select(F.explode("stored_years"))
+            years = [year for (year,) in left.union(upserts.select("year")).distinct().collect()]
+
+            touched = year_among(years)
+            # A hundred ids at most are hot, which bounds the broadcast.
+            hot_ids = F.broadcast(winners.where(self._is_hot()).select(*_ENTRY))
+            merged = (
+                buckets.join(bucketed.where(touched), winners, "left_anti")
+                .union(buckets.deal(upserts))
+                .union(hot.where(touched).join(hot_ids, "entry_id", "left_anti"))
+            )
+            self.entries.replace_years(merged, years, log_version=self.log.version)
 
     def effects(self) -> DataFrame:
         """Each entry's winning correction, and its `effect` on the ledger as first stored."""
-        winners = materialise(winning_corrections(self.log.read()))
-        known = lookup(self.entries.read(version=1), winners.select(*_ENTRY), _ENTRY, "left_semi")
+        winners = self._ranked()
+        if self._lags(self.winners):
+            with self._stored_rows() as (bucketed, hot):
+                winners = materialise(_located(winners, self.entries.buckets, bucketed, hot))
         upsert, existed = F.col("change_type") == UPSERT, F.col("existed")
         effect = first_that_applies(
             {"updated": upsert & existed, "inserted": upsert, "deleted": existed}
         )
         shown = ("year", "adaptation_marker", "mitigation_marker", "disbursed_nok")
-        return flag_members(winners, known, _ENTRY, "existed").select(
+        return winners.select(
             "entry_id",
             "correction_id",
             effect.otherwise("absent").alias("effect"),
             *(F.when(upsert, F.col(name)).alias(name) for name in shown),
         )
 
-    def _has_unfolded(self) -> bool:
-        return self.log.version > self.entries.notes.get("folded_log_version", 0)
-
-    def _unfolded_winners(self) -> DataFrame:
+    def _lags(self, table: VersionedTable) -> bool:
+        return table.notes.get("log_version", 0) < self.log.version
+
+    def _is_unfolded(self) -> Column:
+        return F.col("log_version") > self.entries.notes["log_version"]
+
+    def _is_hot(self) -> Column:
+        return F.col("entry_id").isin(self.entries.notes["hot_ids"])
+
+    @contextmanager
+    def _stored_rows(self) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """The ordinary rows with a task per bucket, and the hot ones with a task per file split."""
+        with self.entries.read_by_bucket() as bucketed:
+            yield bucketed.where(~self._is_hot()), self.entries.read().where(self._is_hot())
+
+    def _ranked(self) -> DataFrame:
+        """Each entry's winner now: the stored one, unless a newly logged correction beats it."""
+        if not self._lags(self.winners):
+            return self.winners.read()
+        logged = self.log.read_with_versions(after=self.winners.notes.get("log_version", 0))
+        logged = logged.withColumnRenamed("version", "log_version")
+        rivals = logged.withColumn("existed", F.lit(None).cast("boolean"))
+        if self.winners.version:
+            rivals = rivals.union(self.winners.read().select(*rivals.columns))
         # Of a correction's copies the first logged wins, so one that comes again is not refolded.
-        winners = winning_corrections(self.log.read_with_versions(), -F.col("version"))
-        folded = self.entries.notes["folded_log_version"]
-        return materialise(winners.where(F.col("version") > folded))
+        rank = F.struct(*_RANK, -F.col("log_version"))
+        best = F.max_by(F.struct(*logged.drop(*_ENTRY).columns), rank).alias("best")
+        ranked = rivals.groupBy(*_ENTRY).agg(best, F.max("existed").alias("existed"))
+        return ranked.select(*_ENTRY, "best.*", "existed")
 
 
-def winning_corrections(corrections: DataFrame, *among_copies: Column) -> DataFrame:
+def is_usable() -> Column:
+    """Whether a correction is an upsert or a delete. Never null."""
+    return F.isnotnull("change_type") & F.col("change_type").isin(UPSERT, DELETE)
+
+
+def winning_corrections(corrections: DataFrame) -> DataFrame:
     """The one upsert or delete that counts for each entry."""
-    rank = ["issued_at", "correction_id", *among_copies]
-    return best_per_key(corrections.where(_is_usable()), _ENTRY, rank)
+    return best_per_key(corrections.where(is_usable()), _ENTRY, _RANK)
 
 
 def uncorrected(ledger: DataFrame) -> DataFrame:
@@ -162,5 +228,22 @@ def _not_yet_in(table: VersionedTable, corrections: DataFrame) -> DataFrame:
     return lookup(corrections, known, ["correction_id"], "left_anti")
 
 
-def _is_usable() -> Column:
-    return F.isnotnull("change_type") & F.col("change_type").isin(UPSERT, DELETE)
+def _located(
+    winners: DataFrame, buckets: Buckets, bucketed: DataFrame, hot: DataFrame
+) -> DataFrame:
+    """Add the years in which each corrected entry is stored; null if it is not.
+
+    At an entry's first correction, that also settles whether it `existed` in the original ledger.
+    """
+
+    def places(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(*_ENTRY).agg(F.collect_set(F.struct("year"))["year"].alias(name))
+
+    corrected = buckets.join(bucketed, winners, "left_semi")
+    return (
+        winners.join(places(corrected, "ordinary").hint("merge"), "entry_id", "left")
+        .join(F.broadcast(places(hot, "hot")), "entry_id", "left")
+        .withColumn("stored_years", F.coalesce("ordinary", "hot"))
+        .withColumn("existed", F.coalesce("existed", F.isnotnull("stored_years")))
+        .drop("ordinary", "hot")
+    )

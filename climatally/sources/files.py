@@ -13,6 +13,11 @@ class Folder:
         self._path = self._path_class(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def address(self) -> str:
+        """The absolute path, with its file system."""
+        return self._system.makeQualified(self._path).toString()
+
     def names(self) -> list[str]:
         """The sorted names of the files and folders directly inside."""
         if not self._system.exists(self._path):

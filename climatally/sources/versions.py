@@ -2,17 +2,21 @@
 
 Overwriting Parquet in place leaves nothing to read if the job stops midway. Here each change is
 written to a new folder and counts only once a small journal record names it. Earlier folders are
-never changed or removed. A table has one writer at a time; one that is overtaken fails.
+never changed or removed. They all lie under `_versions`, which a plain Parquet reader skips, so no
+reader can mix them by mistake. A table has one writer at a time; one that is overtaken fails.
 """
 
 import json
 import uuid
 from collections.abc import Collection
+from contextlib import AbstractContextManager
+from dataclasses import asdict
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StructType
 
+from climatally.sources.buckets import Buckets
 from climatally.sources.files import Folder
 
 # Spark's folder name for a null partition value.
@@ -51,7 +55,7 @@ class VersionedTable:
 
     def __init__(self, spark: SparkSession, path: str, by_year: bool = False) -> None:
         self._spark = spark
-        self._path = path
+        self._path = f"{path}/_versions"
         self._by_year = by_year
         self._journal = Journal(spark, f"{path}/_journal")
 
@@ -65,10 +69,25 @@ class VersionedTable:
         """The notes in force."""
         return self._journal.latest.get("notes", {})
 
+    @property
+    def buckets(self) -> Buckets | None:
+        """How the files of each year are bucketed, if they are."""
+        recorded = self._journal.latest.get("buckets")
+        return recorded and Buckets(**recorded)
+
     @property
     def folders(self) -> list[str]:
-        """The folders that make up the table now. The rest are earlier versions or attempts."""
-        return self._journal.latest.get("folders", [])
+        """The folders that make up the table now."""
+        return self._folders(self.version)
+
+    def superseded_folders(self) -> list[str]:
+        """The full paths of what earlier versions wrote and the table no longer uses.
+
+        Their owner may have the storage expire them, once no reader needs an earlier version.
+        """
+        records = map(self._journal.read, range(1, self.version))
+        once_used = {folder for record in records for folder in record["folders"]}
+        return [f"{self._path}/{folder}" for folder in sorted(once_used - set(self.folders))]
 
     def includes_batch(self, batch_id: int) -> bool:
         """Whether a change noted this `batch_id` or a later one: the batch is being replayed."""
@@ -78,45 +97,80 @@ class VersionedTable:
         """The table as it is now, or as it was after an earlier change."""
         return self.read_with_versions(version).drop("version")
 
-    def read_with_versions(self, version: int | None = None) -> DataFrame:
-        """Like `read`, with the column `version`: the change that wrote the row."""
+    def read_with_versions(self, version: int | None = None, after: int = 0) -> DataFrame:
+        """Like `read`, with the column `version`: the change that wrote the row.
+
+        Of a table that only grows, `after` leaves the appends up to that version unopened.
+        """
         if not self.version:
             raise FileNotFoundError(f"no table has been stored at {self._path}")
         record = self._journal.read(version) if version else self._journal.latest
         schema = StructType.fromJson(record["schema"]).add("version", IntegerType())
         reader = self._spark.read.schema(schema).option("basePath", self._path)
-        stored = reader.parquet(*(f"{self._path}/{folder}" for folder in record["folders"]))
-        return stored.select(*schema.names)
+        folders = self._folders(version or self.version, after)
+        return reader.parquet(*(f"{self._path}/{one}" for one in folders)).select(*schema.names)
+
+    def read_by_bucket(self) -> AbstractContextManager[DataFrame]:
+        """A bucketed table, for a `with` block that joins it on its key without a shuffle."""
+        years = {_year_of(folder): f"{self._path}/{folder}" for folder in self.folders}
+        schema = StructType.fromJson(self._journal.latest["schema"])
+        return self.buckets.read(self._spark, schema, self._path, years)
 
-    def replace(self, rows: DataFrame, **notes: Any) -> None:
-        """Make `rows` the whole table."""
-        self._change(rows, [], notes)
+    def replace(self, rows: DataFrame, buckets: Buckets | None = None, **notes: Any) -> None:
+        """Make `rows` the whole table. One that is laid out by year can be put in `buckets`."""
+        self._change(rows, [], buckets, notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
-        """Add `rows` to the table."""
-        self._change(rows, self.folders, notes)
+        """Add `rows` to the table. The record names only the new folder, however many there are."""
+        if self.buckets:
+            raise ValueError(f"the bucketed table at {self._path} changes a whole year at a time")
+        self._change(rows, [], None, notes, appends=True)
 
     def replace_years(self, rows: DataFrame, years: Collection[int | None], **notes: Any) -> None:
         """Make `rows` the whole content of `years`. A year that has no rows leaves the table."""
         if not self._by_year:
             raise ValueError(f"the table at {self._path} is not laid out by year")
-        replaced = tuple(f"/year={_NULL_FOLDER if year is None else year}" for year in years)
-        self._change(rows, [kept for kept in self.folders if not kept.endswith(replaced)], notes)
-
-    def _change(self, rows: DataFrame, kept: list[str], notes: dict[str, Any]) -> None:
+        kept = [folder for folder in self.folders if _year_of(folder) not in years]
+        self._change(rows, kept, self.buckets, notes)
+
+    def _folders(self, version: int, after: int = 0) -> list[str]:
+        folders = []
+        for number in range(version, after, -1):
+            record = self._journal.latest if number == self.version else self._journal.read(number)
+            folders += record["folders"]
+            if not record["appends"]:
+                break
+        return folders
+
+    def _change(
+        self,
+        rows: DataFrame,
+        kept: list[str],
+        buckets: Buckets | None,
+        notes: dict[str, Any],
+        appends: bool = False,
+    ) -> None:
         folder = f"version={self.version + 1}/attempt={uuid.uuid4()}"
         path = f"{self._path}/{folder}"
+        if buckets:
+            buckets.write(rows, path)
+        else:
+            rows.write.parquet(path, partitionBy="year" if self._by_year else None)
+        written = [folder]
         if self._by_year:
-            rows.write.partitionBy("year").parquet(path)
             names = Folder(self._spark, path).names()
             written = [f"{folder}/{name}" for name in names if name.startswith("year=")]
-        else:
-            rows.write.parquet(path)
-            written = [folder]
         self._journal.add(
             {
                 "folders": kept + written,
+                "appends": appends,
+                "buckets": buckets and asdict(buckets),
                 "notes": {**self.notes, **notes},
                 "schema": rows.schema.jsonValue(),
             }
         )
+
+
+def _year_of(folder: str) -> int | None:
+    year = folder.rpartition("/year=")[2]
+    return None if year == _NULL_FOLDER else int(year)
