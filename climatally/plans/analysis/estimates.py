@@ -24,17 +24,21 @@ def approx_agreement_counts(
 ) -> DataFrame:
     """Estimate how many agreements and partners carry climate aid, by country, year and overall.
 
-    The ledger is sketched once, by country and year, and the coarser grains merge those sketches.
-    A theta sketch depends only on the set of values, so repeats and order change no estimate.
+    A plain hash aggregate first merges the payments of each agreement, since Spark sorts the input
+    of a sketch that has many groups. What is left is sketched once, by country and year, and the
+    coarser grains merge those sketches. A theta sketch depends only on the set of values, so
+    repeats and order change no estimate.
     """
     keys = ["recipient_country", "year"]
     sketches = (
         read_table(spark, source, "aid_ledger")
         .where(scopes.aid(policy) & is_marked())
+        .groupBy(*keys, *(_hashed(column).alias(name) for name, column in _COUNTED.items()))
+        .count()
         .groupBy(*keys)
         .agg(
-            F.count("*").alias("row_count"),
-            *(_sketch(column).alias(name) for name, column in _COUNTED.items()),
+            F.sum("count").alias("row_count"),
+            *(F.theta_sketch_agg(name, _SKETCH_BITS).alias(name) for name in _COUNTED),
         )
     )
     estimates = sketches.cube(*keys).agg(
@@ -64,6 +68,6 @@ def approx_payment_quantiles(
     )
 
 
-def _sketch(column: str) -> Column:
+def _hashed(column: str) -> Column:
     """Sketches ignore empty text, so they are given its hash instead."""
-    return F.theta_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), _SKETCH_BITS)
+    return F.when(F.isnotnull(column), F.xxhash64(column))

@@ -6,7 +6,7 @@ from climatally.plans.intake.exports import ingest_ledger_export
 from climatally.plans.tables.build import build_all_tables
 from climatally.policy import STANDARD_POLICY, Policy
 from climatally.sources.tables import Source, with_tables
-from climatally.sources.text_files import read_export_files
+from climatally.sources.text_files import export_file_lines
 from climatally.workspace import output_folder
 
 
@@ -23,6 +23,6 @@ def build_from_exports(
     landing's quarantine, beside the delivery. Returns every delivered cell.
     """
     folder = output_folder(spark, out_dir)
-    lines = read_export_files(spark, export_dir, f"{folder}/raw_lines")
-    ledger = ingest_ledger_export(spark, {"ledger_export_lines": lines}, folder)
+    with export_file_lines(spark, export_dir) as lines:
+        ledger = ingest_ledger_export(spark, {"ledger_export_lines": lines}, folder)
     return build_all_tables(spark, with_tables(source, aid_ledger=ledger), folder, policy)

@@ -12,7 +12,7 @@ from climatally.policy import STANDARD_POLICY, Policy
 from climatally.sources.delimited import read_csv, write_csv
 from climatally.sources.schemas import SHARE_KEY
 from climatally.sources.tables import Source, read_table
-from climatally.workspace import materialise, output_folder
+from climatally.workspace import output_folder
 
 FUND_TABLE = "fund_capitalisation_share"
 IMPUTED_DETAIL = "imputed_multilateral_detail"
@@ -72,7 +72,8 @@ def imputed_detail(spark: SparkSession, source: Source, policy: Policy) -> DataF
     """Shares left-joined to core payments, with the net and the gross climate amounts.
 
     An outer join that keeps the small side would shuffle every payment to its body's task. So the
-    payments look their share up where they lie, and the unpaid shares are added afterwards.
+    payments look their share up where they lie, and a scan of the key columns alone finds the
+    unpaid shares.
     """
     shares = read_table(spark, source, "imputed_shares").select(*SHARE_KEY, "share")
     payments = read_table(spark, source, "aid_ledger").where(scopes.core_payment(policy))
@@ -86,6 +87,5 @@ def imputed_detail(spark: SparkSession, source: Source, policy: Policy) -> DataF
         (F.col("disbursed_nok") * F.col("share") / NOK_PER_MNOK).alias("climate_aid_mnok"),
         (gross_nok * F.col("share") / NOK_PER_MNOK).alias("climate_finance_mnok"),
     )
-    paid = materialise(paid)
-    unpaid = join_null_safe(shares, paid.select(*SHARE_KEY).distinct(), SHARE_KEY, "left_anti")
+    unpaid = join_null_safe(shares, payments.select(*SHARE_KEY).distinct(), SHARE_KEY, "left_anti")
     return paid.unionByName(unpaid, allowMissingColumns=True)

@@ -1,46 +1,65 @@
 """A folder of raw export files as a table of numbered lines."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from climatally.functions.records import separator_of
+from climatally.functions.records import COMMA, SEMICOLON, separator_of
 from climatally.operators.joins import lookup
-from climatally.sources.tables import store_table
+from climatally.session import temporary_settings
 from climatally.workspace import materialise
 
 _SPLIT = ("file_name", "split_start")
+_FEWEST_SPLITS = "spark.sql.files.minPartitionNum"
 
 
-def read_export_files(spark: SparkSession, export_dir: str, copy_path: str) -> DataFrame:
+@contextmanager
+def export_file_lines(spark: SparkSession, export_dir: str) -> Iterator[DataFrame]:
     """The lines of all UTF-8 files below `export_dir`, shaped like `ledger_export_lines`.
 
     A file is named by its address, and its separator is the one that its first line uses.
 
-    A large file is read by many tasks and never shuffled: lines are counted within each split,
-    and the splits' lengths are added up. The raw lines are first copied to `copy_path`, because
-    another scan might cut the files into other splits.
+    A large file is read by many tasks and is neither shuffled nor copied: a first scan counts the
+    lines of each split, and the splits' lengths are added up. Spark sizes splits by the cores that
+    it has at the moment, so that number is fixed until the block ends. Use the lines inside it.
     """
-    reader = spark.read.schema("value string")
-    raw = reader.text(export_dir, lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.rtrim("value", F.lit("\r")).alias("line_text"),
-    )
-    lines = store_table(raw.withColumn("line_id", F.monotonically_increasing_id()), copy_path)
+    splits = spark.conf.get(_FEWEST_SPLITS, None) or spark.sparkContext.defaultParallelism
+    with temporary_settings(spark, {_FEWEST_SPLITS: str(splits)}):
+        reader = spark.read.schema("value string")
+        lines = reader.text(export_dir, lineSep="\n", recursiveFileLookup=True).select(
+            F.monotonically_increasing_id().alias("line_id"),
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.rtrim("value", F.lit("\r")).alias("line_text"),
+        )
+        ordinal = F.col("line_id") - F.col("first_id")
+        line_no = F.when(ordinal.between(0, F.col("length") - 1), ordinal + F.col("first_no"))
+        line_no = line_no.otherwise(F.raise_error("the export files changed between two scans"))
+        yield lookup(lines, materialise(_splits(lines)), _SPLIT, "left").select(
+            "line_id",
+            "file_name",
+            line_no.cast("int").alias("line_no"),
+            "field_separator",
+            "line_text",
+        )
 
+
+def _splits(lines: DataFrame) -> DataFrame:
+    """Each split's length, its first line's id and number, and its file's separator."""
+    # One task reads a whole split in order, so `first` is its first line and looks at no other.
     splits = lines.groupBy(*_SPLIT).agg(
         F.count("*").alias("length"),
         F.min("line_id").alias("first_id"),
-        F.min_by("line_text", "line_id").alias("first_text"),
+        F.first(separator_of(F.col("line_text")) == SEMICOLON).alias("semicolons"),
     )
     so_far = Window.partitionBy("file_name").orderBy("split_start")
-    starts = splits.select(
-        *_SPLIT,
-        "first_id",
-        (F.sum("length").over(so_far) - F.col("length") + 1).alias("first_no"),
-        separator_of(F.first("first_text").over(so_far)).alias("field_separator"),
-    )
-    line_no = F.col("line_id") - F.col("first_id") + F.col("first_no")
-    return lookup(lines, materialise(starts), _SPLIT, "inner").select(
-        "line_id", "file_name", line_no.cast("int").alias("line_no"), "field_separator", "line_text"
+    return splits.withColumns(
+        {
+            "first_no": F.sum("length").over(so_far) - F.col("length") + 1,
+            "field_separator": F.when(F.first("semicolons").over(so_far), SEMICOLON).otherwise(
+                COMMA
+            ),
+        }
     )
