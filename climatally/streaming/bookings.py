@@ -59,32 +59,43 @@ class MonthlyBookings(StreamJob):
             "extending_agency",
             climate_aid_mnok(self._policy).alias("aid_mnok"),
         )
-        return first_sightings(entries).writeStream.outputMode("update").foreachBatch(self._store)
+        writer = with_sighting_counts(entries, "entry_id").writeStream
+        return writer.outputMode("update").foreachBatch(self._store)
 
     def _store(self, entries: DataFrame, batch_id: int) -> None:
         if self._months.includes_batch(batch_id):
             # The months have this batch, but its entries must still pass through the state.
             entries.write.format("noop").mode("overwrite").save()
             return
-        terms = entries.select(
+        terms = first_sightings(entries, "entry_id").select(
             *_GROUP, F.lit(1), F.greatest("aid_mnok", F.lit(0.0)), F.least("aid_mnok", F.lit(0.0))
-        ).toDF(*_GROUP, *_MEASURES)
+        )
+        terms = terms.toDF(*_GROUP, *_MEASURES)
         if self._months.version:
             terms = terms.unionByName(self._months.read())
         months = terms.groupBy(*_GROUP).agg(*(F.sum(name).alias(name) for name in _MEASURES))
         self._months.replace(months, batch_id=batch_id)
 
 
-def first_sightings(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, in the batch that first brings it. For update mode.
+def with_sighting_counts(rows: DataFrame, key: str) -> DataFrame:
+    """A stream's rows, and for each key among them a row with its `sightings` up to now.
+
+    For update mode. `dropDuplicates` would shuffle all copies of a row to one task, whereas an
+    aggregate merges them where they are read. The state holds one count per key.
+    """
+    counts = rows.groupBy(key).agg(F.count("*").alias("sightings"))
+    return rows.unionByName(counts, allowMissingColumns=True)
+
+
+def first_sightings(batch: DataFrame, key: str) -> DataFrame:
+    """One row for each key that is new in a batch of `with_sighting_counts`.
 
-    `dropDuplicates` would shuffle all copies of a row to one task. An aggregate merges them where
-    they are read. It notes the times of the first and the last batch that had the row, which are
-    equal only in the first; a replayed batch keeps its time.
+    A key is new if this batch holds all its sightings. Rows with the same key must be copies.
     """
-    sightings = (
-        rows.withColumn("_seen", F.current_timestamp())
-        .groupBy(*rows.columns)
-        .agg((F.min("_seen") == F.max("_seen")).alias("_is_first"))
+    arrived = F.isnull("sightings")
+    row = F.struct(*(name for name in batch.columns if name != "sightings"))
+    keys = batch.groupBy(key).agg(
+        F.first(F.when(arrived, row), ignorenulls=True).alias("row"),
+        (F.count_if(arrived) == F.max("sightings")).alias("is_new"),
     )
-    return sightings.where("_is_first").drop("_is_first")
+    return keys.where("is_new").select("row.*")
