@@ -73,7 +73,7 @@ def suspect_marker_review(
     spark: SparkSession,
     source: Source,
     policy: Policy = STANDARD_POLICY,
-    doubt_below: float = 0.25,
+    doubt_below: float = 0.12,
 ) -> DataFrame:
     """Rank the marked agreements whose text does not support a marker, by the aid at stake.
 
@@ -81,6 +81,9 @@ def suspect_marker_review(
     two halves and each is scored by models that learned from the other, so a wrong marker cannot
     vouch for itself. `at_stake_mnok` is the part of the agreement's `climate_aid_mnok` that would
     no longer count without the doubted markers; missing amounts count as 0.
+
+    The default is where precision and recall balanced best on a register with known markers
+    flipped. Above it, the added agreements are mostly rightly marked ones with a vague text.
     """
     agreements = materialise(_with_features(read_table(spark, source, "agreements")))
     scored = materialise(_cross_validated_scores(agreements).where(is_marked()).drop("features"))

@@ -1,12 +1,13 @@
 """The text models, by held-out accuracy and on planted mistakes."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from climatally import plans
-from climatally.sources.tables import read_table
+from climatally.sources.tables import read_table, with_tables
 from tests.building import entry, source
 from tests.comparing import assert_same_rows
 
@@ -110,3 +111,22 @@ def test_planted_mistakes_are_ranked_by_the_aid_that_they_put_at_stake(spark):
         (2, "all wrong", "adaptation", 10.0, 10.0),
         (3, "never paid", "adaptation,mitigation", 0.0, 0.0),
     ]
+
+
+def test_markers_flipped_in_a_real_register_are_found(spark, sample):
+    # 2% of the markers are flipped for the test. About as many are wrong already, and those count
+    # as false alarms here, so the precision cannot be much above a half.
+    folder, names = str(Path(sample).with_name("sf0.1")), ("adaptation", "mitigation")
+    register, planted = read_table(spark, folder, "agreements"), set()
+    for name in names:
+        marker = F.col(f"{name}_marker")
+        is_flipped = F.hash("agreement_number", F.lit(name)) % 50 == 0
+        unfounded = register.where(is_flipped & (marker == 0)).collect()
+        planted |= {(row.agreement_number, name) for row in unfounded}
+        flipped = F.when(is_flipped, (marker == 0).cast("int")).otherwise(marker)
+        register = register.withColumn(f"{name}_marker", flipped)
+
+    review = plans.suspect_marker_review(spark, with_tables(folder, agreements=register)).collect()
+    doubted = {(row.agreement_number, n) for row in review for n in row.doubted_markers.split(",")}
+    assert len(planted & doubted) / len(planted) > 0.6
+    assert len(planted & doubted) / len(doubted) > 0.35
