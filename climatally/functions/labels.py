@@ -27,6 +27,11 @@ def rank_of(label: Column, order: Iterable[str]) -> Column:
     return relabel(label, places).otherwise(len(places) + 1)
 
 
+def level_order(label: Column, levels: Iterable[str]) -> list[Column]:
+    """Sort keys: the given levels in their order, then other labels by code point, then null."""
+    return [rank_of(label, levels), label.asc_nulls_last()]
+
+
 def _cases(branches: Iterable[tuple[Column, str | int]]) -> Column:
     first, *others = branches
     chain = F.when(*first)

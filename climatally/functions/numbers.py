@@ -1,5 +1,7 @@
 """Numbers as they are published: halves to even, with a decimal comma."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +19,26 @@ def to_tenths(number: Column | str) -> Column:
     return F.bround(number, 1)
 
 
+@dataclass(frozen=True)
+class Rounding:
+    """Rounding for print. With `from_decimals`, a number is first rounded to so many decimals.
+
+    Sums of few payments often lie exactly on a half. That first step keeps the order in which they
+    were added from deciding which way they go.
+    """
+
+    from_decimals: int | None = None
+
+    def whole(self, number: Column | str) -> Column:
+        return to_whole(self._start(number))
+
+    def tenths(self, number: Column | str) -> Column:
+        return to_tenths(self._start(number))
+
+    def _start(self, number: Column | str) -> Column | str:
+        return number if self.from_decimals is None else F.bround(number, self.from_decimals)
+
+
 def percent(part: Column | str, whole: Column | str) -> Column:
     """`part` as a percentage of `whole`; null if either is missing or `whole` is 0."""
     return F.try_divide(part, whole) * 100

@@ -9,15 +9,21 @@ from pyspark.sql import functions as F
 from climatally.functions.sums import lenient_sum
 
 
+def only_value(value: str) -> Column:
+    """Aggregate for a pivot: the value of a cell's one row. A second row stops the job."""
+    repeated = F.raise_error(f"more than one row gives the {value} of the same cell")
+    return F.when(F.count(F.lit(1)) > 1, repeated).otherwise(F.max(value))
+
+
 def years_to_columns(
     cells: DataFrame, ids: Sequence[str], value: str, years: Iterable[int], prefix: str = ""
 ) -> DataFrame:
     """One row per `ids` and a column for each of `years`, from at most one cell per id and year.
 
-    Absent cells are null.
+    Absent cells are null. A cell that comes twice stops the job, rather than one value being lost.
     """
     years = list(years)
-    wide = cells.groupBy(*ids).pivot("year", years).agg(F.max(value))
+    wide = cells.groupBy(*ids).pivot("year", years).agg(only_value(value))
     return wide.toDF(*ids, *(f"{prefix}{year}" for year in years))
 
 

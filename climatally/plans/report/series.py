@@ -4,7 +4,7 @@ The report prints whole millions, and its percentages are taken from what it pri
 rounding and dividing below is therefore part of each definition.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from climatally.functions import scopes
 from climatally.functions.labels import rank_of, relabel
 from climatally.functions.markers import net_mnok
-from climatally.functions.numbers import decimal_comma, percent, to_tenths, to_whole
-from climatally.functions.sums import strict_sum
-from climatally.operators.reshape import years_to_columns
+from climatally.functions.numbers import Rounding, decimal_comma, percent
+from climatally.functions.sums import divisor_sum
+from climatally.operators.joins import join_null_safe
+from climatally.operators.reshape import only_value, years_to_columns
 from climatally.operators.series import latest_year
 from climatally.plans.tables import sheets
 from climatally.policy import ADAPTATION, MITIGATION, PUBLISHED_LABELS, Policy
@@ -31,15 +32,24 @@ REPORT_SHEETS = (
 
 
 class Report:
-    """The series of the report. `cells` needs only the tables behind the series that are used."""
-
-    def __init__(self, cells: Mapping[sheets.Sheet, DataFrame], policy: Policy) -> None:
-        self._policy = policy
+    """The series of the report. `cells` needs only the tables behind the series that are used.
+
+    With `by`, the cells and the second ledger have those columns too, and every series leads with
+    them. Each entity then gets the report that its own rows would give.
+    """
+
+    def __init__(
+        self,
+        cells: Mapping[sheets.Sheet, DataFrame],
+        policy: Policy,
+        by: Sequence[str] = (),
+        rounding: Rounding = Rounding(),
+    ) -> None:
+        self._policy, self._by, self._rounding = policy, list(by), rounding
+        self._year = [*by, "year"]
         self._in_report = F.col("year") >= policy.report_years.start
-        # A table has four cells a year at most. In one partition it is reshaped without a shuffle.
-        self._cells = {
-            sheet: rows.where(self._in_report).coalesce(1) for sheet, rows in cells.items()
-        }
+        # An undivided table has four cells a year at most. In one partition it needs no shuffle.
+        self._tables = {sheet: rows if by else rows.coalesce(1) for sheet, rows in cells.items()}
 
     def aid_totals(self) -> DataFrame:
         """Earmarked, multilateral and total climate aid by year, in whole millions."""
@@ -51,57 +61,58 @@ class Report:
 
     def aid_by_kind(self) -> DataFrame:
         """Earmarked and multilateral climate aid in long form."""
-        return _lengthen(self.aid_totals(), KINDS)
+        return self._lengthen(self.aid_totals(), KINDS)
 
     def transposed_aid_totals(self) -> DataFrame:
         """The three climate aid series as rows, with a column for every report year."""
-        points = _lengthen(self.aid_totals(), KINDS_AND_TOTAL)
+        points = self._lengthen(self.aid_totals(), KINDS_AND_TOTAL)
         # A series keeps its row even if the delivery has no year to show.
-        labels = points.sparkSession.range(1).select(
-            F.explode(F.lit(list(KINDS_AND_TOTAL))).alias("label")
-        )
+        entities = self._tables[sheets.AID_CHANNELS].groupBy(*self._by).count()
+        labels = entities.select(*self._by, F.explode(F.lit([*KINDS_AND_TOTAL])).alias("label"))
         cells = points.unionByName(labels, allowMissingColumns=True).withColumn(
             "row_order", rank_of(F.col("label"), KINDS_AND_TOTAL)
         )
-        years = self._policy.report_years
-        wide = years_to_columns(cells.coalesce(1), ["label", "row_order"], "value", years, "y")
-        return wide.orderBy("row_order")
+        ids, years = [*self._by, "label", "row_order"], self._policy.report_years
+        wide = years_to_columns(cells if self._by else cells.coalesce(1), ids, "value", years, "y")
+        return wide.orderBy(*self._by, "row_order")
 
     def share_of_all_aid(self, report_ledger: DataFrame) -> DataFrame:
         """Climate aid as a percentage of all official aid, which the second ledger gives."""
         all_aid = (
             report_ledger.where(self._in_report & scopes.official_aid(self._policy))
-            .groupBy("year")
-            .agg(strict_sum(net_mnok()).alias("total_oda_mnok"))
+            .groupBy(*self._year)
+            .agg(divisor_sum(net_mnok()).alias("total_oda_mnok"))
         )
         climate_aid = (
-            self._cells[sheets.AID_CHANNELS]
+            self._cells(sheets.AID_CHANNELS)
             .where(F.col("label") == sheets.AID_CHANNELS.total)
-            .select("year", F.col("value").alias("climate_aid_mnok"))
+            .select(*self._year, F.col("value").alias("climate_aid_mnok"))
         )
-        aid_pct = to_tenths(percent("climate_aid_mnok", "total_oda_mnok"))
-        return all_aid.join(climate_aid, "year", "left").withColumn("aid_pct", aid_pct)
+        paired = join_null_safe(all_aid, climate_aid, self._year, "left")
+        aid_pct = self._rounding.tenths(percent("climate_aid_mnok", "total_oda_mnok"))
+        return paired.withColumn("aid_pct", aid_pct)
 
     def type_amounts(self) -> DataFrame:
         """Adaptation and mitigation aid by year, in whole millions."""
-        return self._by_objective(sheets.AID_OBJECTIVES, to_whole("value"))
+        return self._by_objective(sheets.AID_OBJECTIVES, self._rounding.whole("value"))
 
     def type_pct_of_climate(self) -> DataFrame:
         """Adaptation and mitigation as percentages of earmarked climate aid."""
-        share = to_tenths(percent("value", "earmarked_mnok"))
-        paired = self.type_amounts().join(self.aid_totals(), "year", "left")
-        return paired.select("label", "year", share.alias("value"))
+        share = self._rounding.tenths(percent("value", "earmarked_mnok"))
+        paired = join_null_safe(self.type_amounts(), self.aid_totals(), self._year, "left")
+        return paired.select(*self._by, "label", "year", share.alias("value"))
 
     def type_pct_of_earmarked(self) -> DataFrame:
         """Adaptation and mitigation as percentages of all earmarked aid."""
-        return self._by_objective(sheets.AID_OBJECTIVE_SHARES, to_tenths(F.col("value") * 100))
+        share = self._rounding.tenths(F.col("value") * 100)
+        return self._by_objective(sheets.AID_OBJECTIVE_SHARES, share)
 
     def aid_points(self, report_ledger: DataFrame) -> DataFrame:
         """Every point of the charts on climate aid, as series, label, year and value."""
         share = self.share_of_all_aid(report_ledger)
-        return _stack(
-            climate_aid=_lengthen(self.aid_totals(), KINDS_AND_TOTAL),
-            share_of_all_aid=share.select(F.lit("total"), "year", "aid_pct"),
+        return self._stack(
+            climate_aid=self._lengthen(self.aid_totals(), KINDS_AND_TOTAL),
+            share_of_all_aid=share.select(*self._by, F.lit("total"), "year", "aid_pct"),
             type_amounts=self.type_amounts(),
             type_pct_of_climate=self.type_pct_of_climate(),
             type_pct_of_earmarked=self.type_pct_of_earmarked(),
@@ -109,29 +120,48 @@ class Report:
 
     def chart_points(self, report_ledger: DataFrame) -> DataFrame:
         """Every point of every chart: `aid_points` and the chart on climate finance."""
-        finance = _stack(climate_finance=_lengthen(self.finance_totals(), KINDS_AND_TOTAL))
-        return self.aid_points(report_ledger).union(finance)
+        finance = self._lengthen(self.finance_totals(), KINDS_AND_TOTAL)
+        return self.aid_points(report_ledger).union(self._stack(climate_finance=finance))
+
+    def _cells(self, sheet: sheets.Sheet) -> DataFrame:
+        return self._tables[sheet].where(self._in_report)
 
     def _totals(self, sheet: sheets.Sheet) -> DataFrame:
         """The report counts the fund's channel as earmarked, and prints the total as delivered."""
-        by_channel = self._cells[sheet].groupBy("year").pivot("label", sheet.labels).max("value")
-        channels = by_channel.toDF("year", "direct", "fund", "multilateral", "total")
-        return channels.select(
-            "year",
-            to_whole(F.col("direct") + F.col("fund")).alias("earmarked_mnok"),
-            to_whole("multilateral").alias("multilateral_mnok"),
-            to_whole("total").alias("total_mnok"),
+        by_year, whole = self._cells(sheet).groupBy(*self._year), self._rounding.whole
+        channels = by_year.pivot("label", sheet.labels).agg(only_value("value"))
+        return channels.toDF(*self._year, "direct", "fund", "multilateral", "total").select(
+            *self._year,
+            whole(F.col("direct") + F.col("fund")).alias("earmarked_mnok"),
+            whole("multilateral").alias("multilateral_mnok"),
+            whole("total").alias("total_mnok"),
         )
 
     def _by_objective(self, sheet: sheets.Sheet, value: Column) -> DataFrame:
-        label = relabel(F.col("label"), PUBLISHED_LABELS)
-        return self._cells[sheet].select(label.alias("label"), "year", value.alias("value"))
+        label = relabel(F.col("label"), PUBLISHED_LABELS).alias("label")
+        return self._cells(sheet).select(*self._by, label, "year", value.alias("value"))
+
+    def _lengthen(self, totals: DataFrame, labels: tuple[str, ...]) -> DataFrame:
+        columns = [F.col(f"{label}_mnok").alias(label) for label in labels]
+        points = totals.unpivot(self._year, columns, "label", "value")
+        return points.select(*self._by, "label", "year", "value")
+
+    def _stack(self, **charts: DataFrame) -> DataFrame:
+        """Charts of label, year and value in one table, each under its name as `series`."""
+        point = ["label", "year", "value"]
+        named = (
+            points.toDF(*self._by, *point).select(*self._by, F.lit(name).alias("series"), *point)
+            for name, points in charts.items()
+        )
+        return reduce(DataFrame.union, named)
 
 
-def key_figures(points: DataFrame) -> DataFrame:
+def key_figures(
+    points: DataFrame, by: Sequence[str] = (), rounding: Rounding = Rounding()
+) -> DataFrame:
     """The figures that the report's text quotes, each for the latest year of its own chart."""
     value = F.col("value")
-    billions, whole = to_tenths(value / 1000), to_whole(value)
+    billions, whole = rounding.tenths(value / 1000), rounding.whole(value)
     figures = {
         "latest_year": ("climate_aid", "total", F.col("year").cast("double")),
         **{f"{kind}_bn": ("climate_aid", kind, billions) for kind in KINDS_AND_TOTAL},
@@ -152,16 +182,6 @@ def key_figures(points: DataFrame) -> DataFrame:
             for metric, (series, label, figure) in figures.items()
         )
     )
-    latest = latest_year(points, ["series"]).select("year", F.inline(F.array_compact(quoted)))
-    return latest.select("metric", "year", "value", decimal_comma(value).alias("value_text"))
-
-
-def _lengthen(totals: DataFrame, labels: tuple[str, ...]) -> DataFrame:
-    columns = [F.col(f"{label}_mnok").alias(label) for label in labels]
-    return totals.unpivot("year", columns, "label", "value").select("label", "year", "value")
-
-
-def _stack(**charts: DataFrame) -> DataFrame:
-    """Charts of label, year and value in one table, each under its name as `series`."""
-    named = (points.select(F.lit(name), "*") for name, points in charts.items())
-    return reduce(DataFrame.union, named).toDF("series", "label", "year", "value")
+    latest = latest_year(points, [*by, "series"])
+    named = latest.select(*by, "year", F.inline(F.array_compact(quoted)))
+    return named.select(*by, "metric", "year", "value", decimal_comma(value).alias("value_text"))

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from climatally.functions.labels import rank_of
@@ -105,29 +105,28 @@ def accounts_behind(sheets: Iterable[Sheet]) -> set[str]:
     return {name for sheet in sheets for name in (*sheet.terms, sheet.divisor) if name}
 
 
-def wide_table(accounts: DataFrame, sheet: Sheet) -> DataFrame:
-    """Lay stored yearly accounts out as a table, with the labels and years that occur in it."""
-    # The accounts have one row per year. In one partition they are reshaped without any shuffle.
-    cells = filled_cells(accounts.coalesce(1), sheet)
+def wide_table(accounts: DataFrame, sheet: Sheet, by: Sequence[str] = ()) -> DataFrame:
+    """Lay stored yearly accounts out as a table, with the labels and years that occur in it.
+
+    Accounts that are kept `by` some columns give one block of rows for each of their values.
+    """
+    # Undivided accounts have one row per year. In one partition they need no shuffle.
+    cells = filled_cells(accounts if by else accounts.coalesce(1), sheet, by)
     years = sorted(cells.select(F.collect_set("year")).first()[0])
-    wide = years_to_columns(cells, ["row_order", "label"], "value", years)
-    return wide.orderBy("row_order").drop("row_order")
+    wide = years_to_columns(cells, [*by, "row_order", "label"], "value", years)
+    return wide.orderBy(*map(F.asc_nulls_last, by), "row_order").drop("row_order")
 
 
 def filled_cells(accounts: DataFrame, sheet: Sheet, by: Sequence[str] = ()) -> DataFrame:
     """The cells that have rows behind them, blank ones and totals included."""
-    tallies = [add_tallies(*map(F.col, terms)) for terms in sheet.lines.values()]
-    if sheet.divisor:
-        tallies = [divide_tally(line, sheet.divisor) for line in tallies]
-    if sheet.total:
-        tallies.append(F.when(F.coalesce(*tallies).isNotNull(), lenient_add(*map(settle, tallies))))
-    column = F.posexplode(F.map_from_arrays(F.lit(sheet.labels), F.array(tallies)))
-    return (
-        accounts.select(*by, "year", column.alias("index", "label", "tally"))
-        .where(F.isnotnull("tally"))
-        .select(*by, "label", F.col("index") + 1, "year", settle("tally"))
-        .toDF(*by, "label", "row_order", "year", "value")
-    )
+    return _cells(accounts, sheet, by).where("is_filled").drop("is_filled")
+
+
+def own_cells(accounts: DataFrame, sheet: Sheet, by: Sequence[str]) -> DataFrame:
+    """Each entity's table as if it were delivered alone: all its labels in all its years."""
+    label_occurs = F.bool_or("is_filled").over(Window.partitionBy(*by, "label"))
+    cells = _cells(accounts, sheet, by).withColumn("is_filled", label_occurs)
+    return cells.where("is_filled").drop("is_filled")
 
 
 def table_cells(wide: DataFrame, sheet: Sheet) -> DataFrame:
@@ -143,3 +142,19 @@ def stack_tables(cells: Mapping[Sheet, DataFrame]) -> DataFrame:
         for sheet, rows in cells.items()
     )
     return reduce(DataFrame.union, named)
+
+
+def _cells(accounts: DataFrame, sheet: Sheet, by: Sequence[str]) -> DataFrame:
+    """Every label in the years that have any rows, and whether that cell `is_filled` by some."""
+    tallies = [add_tallies(*map(F.col, terms)) for terms in sheet.lines.values()]
+    if sheet.divisor:
+        tallies = [divide_tally(line, sheet.divisor) for line in tallies]
+    if sheet.total:
+        tallies.append(lenient_add(*map(settle, tallies)))
+    column = F.posexplode(F.map_from_arrays(F.lit(sheet.labels), F.array(tallies)))
+    return (
+        accounts.where(F.coalesce(*sheet.terms).isNotNull())
+        .select(*by, "year", column.alias("index", "label", "tally"))
+        .select(*by, "label", F.col("index") + 1, "year", settle("tally"), F.isnotnull("tally"))
+        .toDF(*by, "label", "row_order", "year", "value", "is_filled")
+    )
