@@ -5,7 +5,7 @@ names to DataFrames. It returns a DataFrame. A job that stores something also ta
 without one writes to a new folder under `spark.checkpoint.dir`.
 """
 
-from climatally.plans.analysis.agencies import agency_finance_tables
+from climatally.plans.analysis.agencies import agency_finance_tables, agency_report_data
 from climatally.plans.analysis.agreements import (
     agreement_year_matrix,
     agreement_year_panel,
@@ -78,8 +78,13 @@ from climatally.plans.report.jobs import (
     report_type_pct_of_earmarked,
 )
 from climatally.plans.revisions.corrections import merge_ledger_corrections
+from climatally.plans.revisions.editions import annual_update
 from climatally.plans.revisions.impact import pending_revision_impact
-from climatally.plans.revisions.share_releases import restate_imputed_aid, upsert_share_releases
+from climatally.plans.revisions.share_releases import (
+    restate_imputed_aid,
+    share_review_sheet,
+    upsert_share_releases,
+)
 from climatally.plans.revisions.yearly_totals import climate_aid_vintages, refresh_changed_years
 from climatally.plans.tables.build import build_all_tables, resume_build
 from climatally.plans.tables.intermediates import (
@@ -99,11 +104,13 @@ from climatally.plans.tables.single_tables import (
 
 __all__ = [
     "agency_finance_tables",
+    "agency_report_data",
     "agreement_lineage",
     "agreement_list_audit",
     "agreement_year_matrix",
     "agreement_year_panel",
     "aid_to_finance_bridge",
+    "annual_update",
     "approx_agreement_counts",
     "approx_payment_quantiles",
     "build_all_tables",
@@ -173,6 +180,7 @@ __all__ = [
     "score_agreements",
     "sector_marker_overlap",
     "share_coverage_gaps",
+    "share_review_sheet",
     "suspect_marker_review",
     "top_climate_agreements",
     "upsert_share_releases",

@@ -1,14 +1,29 @@
 """The accounts by paying agency."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from climatally.functions.numbers import Rounding
+from climatally.functions.sums import as_tally, or_zero
+from climatally.plans.report.series import REPORT_SHEETS, Report, key_figures
 from climatally.plans.tables import sheets
-from climatally.plans.tables.accounts import yearly_accounts
+from climatally.plans.tables.accounts import (
+    CLIMATE_CAPITAL,
+    FUND_SHARE,
+    series_behind,
+    with_climate_capital,
+    yearly_accounts,
+)
 from climatally.policy import STANDARD_POLICY, Policy
-from climatally.sources.tables import Source
-from climatally.workspace import materialise
+from climatally.sources.tables import Source, read_table, store_table, write_table
+from climatally.workspace import concurrently, materialise, output_folder
 
+_AGENCY = ["extending_agency"]
 _FINANCE_SHEETS = (sheets.FINANCE_CHANNELS, sheets.FINANCE_OBJECTIVES, sheets.FINANCE_TYPES)
+_CHANNEL_SHEETS = (sheets.AID_CHANNELS, sheets.FINANCE_CHANNELS)
+_ROUNDING = Rounding(from_decimals=8)
 
 
 def agency_finance_tables(
@@ -16,11 +31,64 @@ def agency_finance_tables(
 ) -> DataFrame:
     """Give every paying agency its own three tables of climate finance, cell by cell.
 
-    A missing amount blanks only its own agency's cell, and cells without rows are left out. Climate
-    aid cannot be split this way: one agency pays the fund's capital, another decides its share.
+    A missing amount blanks only its own agency's cell, and cells without rows are left out.
     """
-    by, wanted = ["extending_agency"], sheets.accounts_behind(_FINANCE_SHEETS)
-    accounts = materialise(yearly_accounts(spark, source, wanted, policy, by))
+    wanted = sheets.accounts_behind(_FINANCE_SHEETS)
+    accounts = materialise(yearly_accounts(spark, source, wanted, policy, _AGENCY))
     return sheets.stack_tables(
-        {sheet: sheets.filled_cells(accounts, sheet, by) for sheet in _FINANCE_SHEETS}
+        {sheet: sheets.filled_cells(accounts, sheet, _AGENCY) for sheet in _FINANCE_SHEETS}
+    )
+
+
+def agency_report_data(
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    policy: Policy = STANDARD_POLICY,
+) -> DataFrame:
+    """Write every paying agency's own wide tables, chart series and key figures.
+
+    An agency's rows serve as both of its ledgers, and its years are its own. The capital that it
+    pays into the fund counts by the share of the whole fund. A channel that it does not use shows
+    as 0, so that its other channels still add up. Returns the chart points, and the key figures as
+    the series 'key_figures'. A rerun replaces the earlier output.
+    """
+    series = series_behind(sheets.accounts_behind(REPORT_SHEETS))
+    sums = materialise(yearly_accounts(spark, source, series, policy, _AGENCY))
+    accounts = materialise(_with_common_fund_share(sums))
+    shown = {sheet: _as_shown_in(sheet, accounts) for sheet in REPORT_SHEETS}
+    folder = f"{output_folder(spark, out_dir)}/agencies"
+
+    def write_sheet(sheet: sheets.Sheet) -> None:
+        wide = sheets.wide_table(shown[sheet], sheet, _AGENCY)
+        write_table(wide, f"{folder}/tables/{sheet.name}")
+
+    def write_report() -> DataFrame:
+        cells = {sheet: sheets.own_cells(shown[sheet], sheet, _AGENCY) for sheet in shown}
+        report = Report(cells, policy, _AGENCY, _ROUNDING)
+        points = report.chart_points(read_table(spark, source, "aid_ledger"))
+        points = store_table(points, f"{folder}/report/chart_series")
+        figures = key_figures(points, _AGENCY, _ROUNDING)
+        figures = store_table(figures, f"{folder}/report/key_figures")
+        quoted = figures.withColumn("series", F.lit("key_figures"))
+        quoted = quoted.withColumnRenamed("metric", "label")
+        return points.unionByName(quoted, allowMissingColumns=True)
+
+    return concurrently(spark, [write_report, *(partial(write_sheet, one) for one in shown)])[0]
+
+
+def _with_common_fund_share(sums: DataFrame) -> DataFrame:
+    """Add the climate part of the capital that each agency paid, in the years in which it did."""
+    fund_sums = (F.sum(name).alias(name) for name in series_behind([FUND_SHARE]))
+    shares = with_climate_capital(sums.groupBy("year").agg(*fund_sums)).select("year", FUND_SHARE)
+    # One row per year, which bounds the broadcast.
+    return sums.join(F.broadcast(shares), "year", "left").withColumn(
+        CLIMATE_CAPITAL, as_tally(FUND_SHARE) * F.col("fund_capitalisation")
     )
+
+
+def _as_shown_in(sheet: sheets.Sheet, accounts: DataFrame) -> DataFrame:
+    if sheet not in _CHANNEL_SHEETS:
+        return accounts
+    in_use = accounts.where(F.coalesce(*sheet.terms).isNotNull())
+    return in_use.withColumns({channel: or_zero(channel) for channel in sheet.terms})

@@ -1,17 +1,19 @@
 """Newly published multilateral shares, and the figures that they restate."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from climatally.functions.labels import level_order
 from climatally.functions.sums import or_zero
 from climatally.operators.joins import join_null_safe
 from climatally.operators.ranking import best_per_key
+from climatally.operators.reshape import years_to_columns
 from climatally.plans.analysis.multilateral import core_support
 from climatally.policy import STANDARD_POLICY, Policy
 from climatally.sources.schemas import SHARE_KEY
-from climatally.sources.tables import Source, read_table
+from climatally.sources.tables import Source, read_table, write_table
 from climatally.sources.versions import VersionedTable
-from climatally.workspace import concurrently, output_folder
+from climatally.workspace import concurrently, materialise, output_folder
 
 OFFICIAL = "official"
 PROVISIONAL = "provisional"
@@ -90,6 +92,51 @@ def restate_imputed_aid(
     )
 
 
+def share_review_sheet(
+    spark: SparkSession, source: Source, out_dir: str | None = None
+) -> DataFrame:
+    """Lay stored and newly published shares side by side, a column per year, ahead of a merge.
+
+    Each body has a line per origin: 'stored', or the status of a release, valid or not. A cell
+    shows its share only if all its entries agree. Those that compete are written beside the sheet,
+    for a person to settle. Returns every cell, with the number of distinct shares in it.
+    """
+    line, cell = ["agreement_partner", "origin"], [*SHARE_KEY, "origin"]
+    stored = read_table(spark, source, "imputed_shares").select(*SHARE_KEY, "share")
+    released = read_table(spark, source, "share_releases").withColumnRenamed("status", "origin")
+    entries = released.unionByName(
+        stored.withColumn("origin", F.lit(STORED)), allowMissingColumns=True
+    ).dropna(subset=["year", "share"])
+
+    values = F.count_distinct("share")
+    origins = level_order(F.col("origin"), (STORED, OFFICIAL, PROVISIONAL))
+    row_order = F.dense_rank().over(Window.partitionBy("agreement_partner").orderBy(*origins))
+    cells = materialise(
+        entries.groupBy(*cell)
+        .agg(values.alias("value_count"), F.when(values == 1, F.max("share")).alias("share"))
+        .withColumn("row_order", row_order)
+    )
+    years = sorted(cells.select(F.collect_set("year")).first()[0])
+
+    wide = years_to_columns(cells, [*line, "row_order"], "share", years)
+    sheet = wide.orderBy(F.asc_nulls_last("agreement_partner"), "row_order").drop("row_order")
+    contested = cells.where("value_count > 1").select(*cell)
+    competing = join_null_safe(entries.distinct(), contested, cell, "left_semi")
+    folder = f"{output_folder(spark, out_dir)}/share_review"
+    concurrently(
+        spark,
+        [
+            lambda: write_table(sheet, f"{folder}/sheet"),
+            lambda: write_table(competing, f"{folder}/competing_entries"),
+        ],
+    )
+
+    every_year = F.explode(F.lit(years).cast("array<int>"))
+    grid = cells.select(*line, "row_order").distinct().withColumn("year", every_year)
+    filled = join_null_safe(grid, cells.drop("row_order"), cell, "left")
+    return filled.withColumn("value_count", or_zero("value_count"))
+
+
 def _is_valid() -> Column:
     """A release names a body and a year, gives a fraction and is no draft. Never null."""
     complete = F.isnotnull("agreement_partner") & F.isnotnull("year")
