@@ -6,10 +6,11 @@ from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from climatally.session import get_session, temporary_settings
 from tests.awkward import write_awkward_tables
+from tests.building import capital, core, entry, investment, source
 
 
 @pytest.fixture(scope="session")
@@ -44,6 +45,39 @@ def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("empty"), size=0, seed=3)
 
 
+@pytest.fixture(scope="session")
+def worked(spark: SparkSession) -> dict[str, DataFrame]:
+    """Three years with a gap, of which the last has investments but no capital."""
+    ledger = [
+        entry(50.0, (2, 0), year=2014),
+        entry(100.0, (1, 1), year=2015),
+        entry(30.0, (0, 2), year=2015),
+        entry(-10.0, (2, 0), year=2017),
+        entry(999.0, (2, 2), year=2015, type_of_agreement="Rammeavtale"),
+        entry(999.0, (2, 2), year=2013),
+        investment(100.0, (0, 1), year=2014),
+        investment(60.0, (0, 2), year=2015),
+        investment(240.0, year=2015),
+        investment(20.0, (0, 2), year=2017),
+        investment(80.0, year=2017),
+        investment(-70.0, (0, 2), year=2017),
+        capital(500.0, year=2014),
+        capital(800.0, year=2015),
+        core(11.0, year=2014),
+        core(9.0, year=2015),
+        core(5.0, year=2015, disbursed_nok=None),
+        core(12.0, year=2017),
+    ]
+    shares = [{"agreement_partner": "Bank", "year": y, "share": 0.5} for y in range(2014, 2018)]
+    return source(
+        spark,
+        aid_ledger=ledger,
+        report_ledger=[entry(1000.0, year=2015), entry(160.0, year=2017)],
+        capital_agreements=[{"agreement_number": "CAP-1"}],
+        imputed_shares=shares,
+    )
+
+
 @pytest.fixture
 def out(tmp_path: Path) -> str:
     """An output folder that does not exist yet."""

@@ -203,6 +203,18 @@ def test_amounts_use_the_decimal_mark_of_their_separator(spark):
     assert parsed(";") == [None, -1.5, 2.0, *[None] * 6]
 
 
+def test_an_amount_is_refused_only_if_no_double_holds_it(spark):
+    texts = ["1" + "0" * 308, "-2" + "0" * 308, "0" * 400 + "7"]
+    parsed = evaluate(spark, "string", texts, lambda x: records.parse_amount(x, F.lit(",")))
+    assert parsed == [1e308, None, 7.0]
+
+
+def test_other_labels_follow_the_levels_by_code_point_and_null_comes_last(spark):
+    rows = frame(spark, "label string", zip([None, "b", "Second", "Z", "First", "a"]))
+    ordered = rows.orderBy(labels.level_order(F.col("label"), ["Second", "First"]))
+    assert [row.label for row in ordered.collect()] == ["Second", "First", "Z", "a", "b", None]
+
+
 def test_the_separator_is_read_from_outside_the_quotes(spark):
     headings = ["a;b", "a,b", '"a,b,c";d', '"a;b;c",d', "a, net;b;c", "single"]
     assert evaluate(spark, "string", headings, records.separator_of) == list(";,;,;,")

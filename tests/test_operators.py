@@ -182,3 +182,16 @@ def test_descendant_sums_match_a_walk(spark, shape):
         hierarchy.sum_descendants(nodes, ["members", "amount"]).drop("parent"),
         [(node, len(members), sum(members) / 4) for node, members in below.items()],
     )
+
+
+def test_a_pivot_refuses_a_cell_that_comes_twice(spark):
+    cells = frame(spark, "label string, year int, value double", [("a", 1, 1.0), ("a", 1, None)])
+    with pytest.raises(Exception, match="same cell"):
+        reshape.years_to_columns(cells, ["label"], "value", [1]).collect()
+
+
+def test_a_footprint_counts_binary_and_nested_values(spark):
+    rows = frame(
+        spark, "raw binary, inner struct<text: string>", [(bytes(500), {"text": "x" * 700})]
+    )
+    assert 1200 < rows.select(joins.footprint(rows)).first()[0] < 1400

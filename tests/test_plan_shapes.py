@@ -5,9 +5,13 @@ import re
 import pytest
 
 from climatally import plans
+from climatally.operators import joins
 from climatally.plans.intake.exports import sort_lines
+from climatally.plans.revisions.corrections import StoredLedger
+from climatally.plans.statements import statement
 from climatally.plans.tables.accounts import yearly_accounts
 from climatally.sources.tables import read_table
+from tests.comparing import assert_matches_sql
 
 SINGLE_PASS_JOBS = [
     yearly_accounts,
@@ -78,3 +82,68 @@ def test_export_lines_are_parsed_without_a_shuffle_in_compiled_code(spark, sampl
         assert "Exchange" not in explain(lines)
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", explain(lines, "codegen"))
         assert max(map(int, sizes)) < LARGEST_COMPILED_METHOD
+
+
+@pytest.fixture
+def written_plans(spark, setting, monkeypatch):
+    """The physical plans of all the tables that are written from now on."""
+    setting("spark.sql.adaptive.enabled", "false")
+    plans_seen, write = [], type(spark.range(0)).write
+
+    def spy(rows):
+        plans_seen.append(rows._jdf.queryExecution().executedPlan())
+        return write.fget(rows)
+
+    monkeypatch.setattr(type(spark.range(0)), "write", property(spy))
+    return plans_seen
+
+
+def nodes_of(plan, kind):
+    children = plan.children()
+    below = [node for n in range(children.size()) for node in nodes_of(children.apply(n), kind)]
+    return [plan, *below] if plan.nodeName().startswith(kind) else below
+
+
+def files_of(plan):
+    scans = nodes_of(plan, "Scan parquet")
+    return [scan.relation().location().rootPaths().mkString(" ") for scan in scans]
+
+
+@pytest.mark.usefixtures("nothing_fits")
+def test_the_quality_report_shuffles_whole_rows_once(spark, sample, written_plans, monkeypatch):
+    sketched, frequent_values = [], joins.frequent_values
+
+    def spy(rows, value):
+        sketched.append(rows.select(value)._jdf.queryExecution().executedPlan().toString())
+        return frequent_values(rows, value)
+
+    monkeypatch.setattr(joins, "frequent_values", spy)
+    plans.ledger_quality_report(spark, sample)
+    (plan,) = written_plans
+    shuffles = [node.schema().fieldNames() for node in nodes_of(plan, "Exchange")]
+    assert sum("sector" in columns for columns in shuffles) == 1
+    assert len(sketched) == 3 and not any("Join" in one or "sector" in one for one in sketched)
+
+
+@pytest.mark.usefixtures("nothing_fits")
+def test_a_fold_moves_no_stored_row_and_reads_only_the_new_log(
+    spark, sample, out, written_plans, monkeypatch
+):
+    monkeypatch.setattr("climatally.plans.revisions.corrections.ROWS_PER_BUCKET", 7000)
+    stored, corrections = StoredLedger(spark, out), read_table(spark, sample, "ledger_corrections")
+    stored.create_if_absent(read_table(spark, sample, "aid_ledger"))
+    for half in (0, 1):
+        stored.record(corrections.where(f"correction_id % 2 = {half}"))
+        written_plans.clear()
+        stored.fold()
+
+    read = [name for plan in written_plans for name in files_of(plan)]
+    assert any("/ledger/" in name for name in read)
+    assert set(re.findall(r"/correction_log/_versions/version=(\d+)", " ".join(read))) == {"2"}
+    shuffles = [node for plan in written_plans for node in nodes_of(plan, "Exchange")]
+    # All that leaves a bucket is the years of those entries that were found to be corrected.
+    (from_ledger,) = [node for node in shuffles if "/ledger/" in " ".join(files_of(node))]
+    assert from_ledger.schema().simpleString() == "struct<entry_id:bigint,ordinary:array<int>>"
+    assert "LeftSemi" in from_ledger.toString()
+    assert stored.entries.buckets.count == 3 and not spark.catalog.listTables()
+    assert_matches_sql(stored.read(), statement("merge_ledger_corrections"), sample)

@@ -74,6 +74,43 @@ def test_the_ledger_is_readable_whenever_a_merge_stops(spark, out, monkeypatch):
     assert_same_rows(amounts(StoredLedger(spark, out).read()), [(1, 2.0, 7)])
 
 
+def test_a_fold_that_stops_between_its_two_steps_is_finished_by_the_next(spark, out, monkeypatch):
+    def stop(*_, **__):
+        raise InterruptedError
+
+    def record(*changes):
+        StoredLedger(spark, out).record(table(spark, "ledger_corrections", changes))
+
+    ledger = table(spark, "aid_ledger", [entry(entry_id=n, year=None) for n in range(1, 201)])
+    StoredLedger(spark, out).create_if_absent(ledger)
+    record(
+        correction(1, 1, "delete", {"entry_id": 1}), correction(2, 1, "upsert", entry(entry_id=0))
+    )
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(VersionedTable, "replace_years", stop)
+        StoredLedger(spark, out).fold()
+    record(*(correction(3 + n, 2, "upsert", entry(5.0, entry_id=n)) for n in (0, 2)))
+
+    stored = StoredLedger(spark, out)
+    for _ in ("before the fold", "after it"):
+        effects = stored.effects().select("entry_id", "effect")
+        assert_same_rows(effects, [(0, "inserted"), (1, "deleted"), (2, "updated")])
+        merged = amounts(stored.read().where("entry_id < 4"))
+        assert_same_rows(merged, [(0, 5.0, 3), (2, 5.0, 5), (3, 1.0, None)])
+        stored.fold()
+
+
+def test_the_copies_of_a_hot_entry_stay_spread_over_tasks(spark, out, monkeypatch):
+    monkeypatch.setattr("climatally.plans.revisions.corrections.ROWS_PER_BUCKET", 300)
+    ledger = [entry(entry_id=n if n % 3 else 0) for n in range(900)]
+    inputs = source(
+        spark, aid_ledger=ledger, ledger_corrections=[correction(1, 1, "delete", {"entry_id": 1})]
+    )
+    copies = plans.merge_ledger_corrections(spark, inputs, out).where("entry_id = 0")
+    per_file = [row["count"] for row in copies.groupBy(F.input_file_name()).count().collect()]
+    assert sum(per_file) == 300 and max(per_file) < 300
+
+
 def test_totals_drop_an_emptied_year_and_keep_untouched_files(spark, out):
     ledger = [entry(markers=(2, 0), entry_id=year, year=year) for year in (2019, 2020, 2021)]
     corrections = [

@@ -11,8 +11,9 @@ from climatally import plans
 from climatally.sources import database
 from climatally.sources.delimited import read_csv, read_csv_by_headings, write_csv
 from climatally.sources.schemas import SCHEMAS
-from climatally.sources.tables import read_table, with_tables
-from climatally.sources.text_files import read_export_files
+from climatally.sources.scratch import scratch_tables, stored
+from climatally.sources.tables import read_table, store_table, with_tables
+from climatally.sources.text_files import export_file_lines
 from climatally.sources.versions import VersionedTable
 from tests.building import frame
 from tests.comparing import assert_same_rows
@@ -61,7 +62,8 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(line_end.join(lines).encode())
 
-    read = read_export_files(spark, str(tmp_path / "exports"), out)
+    with export_file_lines(spark, str(tmp_path / "exports")) as numbered:
+        read = store_table(numbered, out)
     name = F.substring_index("file_name", "/exports/", -1)
     assert read.select("line_id").distinct().count() == read.count()
     assert_same_rows(
@@ -88,6 +90,33 @@ def test_a_table_can_be_read_as_of_every_change(spark, out):
     assert reopened.includes_batch(0) and not reopened.includes_batch(1)
 
 
+def test_a_plain_reader_cannot_mix_versions_and_old_ones_are_listed(spark, out):
+    table = VersionedTable(spark, out, by_year=True)
+    table.replace(frame(spark, YEARLY, [(1, 1), (2, 1)]))
+    table.replace_years(frame(spark, YEARLY, [(2, 2)]), [2])
+    assert spark.read.schema(YEARLY).parquet(out).isEmpty()
+    with pytest.raises(PySparkException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(out)
+    (superseded,) = table.superseded_folders()
+    assert Path(superseded).match("version=1/*/year=2") and Path(superseded).is_dir()
+
+
+def test_a_journal_record_does_not_grow_with_the_appends(spark, out):
+    table = VersionedTable(spark, out)
+    for batch_id in range(4):
+        table.append(frame(spark, YEARLY, [(batch_id, 0)]), batch_id=batch_id)
+    assert len({record.stat().st_size for record in Path(out, "_journal").glob("*.json")}) == 1
+    assert_same_rows(table.read_with_versions(after=2), [(2, 0, 3), (3, 0, 4)])
+
+
+def test_scratch_tables_go_when_their_block_ends_and_others_stay(spark):
+    with scratch_tables(spark) as store:
+        working = store(spark.range(3))
+        result = stored(working)
+    assert not any(Path(name.removeprefix("file:")).exists() for name in working.inputFiles())
+    assert result.count() == 3
+
+
 def test_replacing_years_leaves_the_other_years_files_alone(spark, out):
     stored = VersionedTable(spark, out, by_year=True)
     stored.replace(frame(spark, YEARLY, [(1, 1), (11, 1), (2, 1), (None, 1)]))

@@ -11,43 +11,10 @@ from climatally.plans.tables import sheets
 from climatally.plans.tables.accounts import ALL_ACCOUNTS, yearly_accounts
 from climatally.plans.tables.delivery import Delivery, IncompleteOutput
 from climatally.sources.tables import read_table, with_tables
-from tests.building import capital, core, entry, frame, investment, source
+from tests.building import entry, frame, investment, source
 from tests.comparing import assert_same_rows
 
 
-@pytest.fixture(scope="module")
-def worked(spark):
-    """Three years with a gap, of which the last has investments but no capital."""
-    ledger = [
-        entry(50.0, (2, 0), year=2014),
-        entry(100.0, (1, 1), year=2015),
-        entry(30.0, (0, 2), year=2015),
-        entry(-10.0, (2, 0), year=2017),
-        entry(999.0, (2, 2), year=2015, type_of_agreement="Rammeavtale"),
-        entry(999.0, (2, 2), year=2013),
-        investment(100.0, (0, 1), year=2014),
-        investment(60.0, (0, 2), year=2015),
-        investment(240.0, year=2015),
-        investment(20.0, (0, 2), year=2017),
-        investment(80.0, year=2017),
-        investment(-70.0, (0, 2), year=2017),
-        capital(500.0, year=2014),
-        capital(800.0, year=2015),
-        core(11.0, year=2014),
-        core(9.0, year=2015),
-        core(5.0, year=2015, disbursed_nok=None),
-        core(12.0, year=2017),
-    ]
-    shares = [{"agreement_partner": "Bank", "year": y, "share": 0.5} for y in range(2014, 2018)]
-    return source(
-        spark,
-        aid_ledger=ledger,
-        report_ledger=[entry(1000.0, year=2015), entry(160.0, year=2017)],
-        capital_agreements=[{"agreement_number": "CAP-1"}],
-        imputed_shares=shares,
-    )
-
-
 @pytest.fixture(scope="module")
 def delivered(spark, worked, tmp_path_factory):
     folder = tmp_path_factory.mktemp("delivery") / "new" / "folder"
@@ -92,6 +59,40 @@ def test_finance_counts_investments_and_ignores_repayments(delivered):
     ]
 
 
+@pytest.mark.parametrize(
+    "name, lines",
+    {
+        "oda_climate_type_2levs": [("Adaptation", 50, 40, -10), ("Mitigation", 0, 270, None)],
+        "oda_climate_type_2levs_pst": [
+            ("Adaptation", 50 / 550, 40 / 930, 1),
+            ("Mitigation", 0, 270 / 930, None),
+        ],
+        "oda_climate_type_3levs_pst": [
+            ("Adaptation", 50 / 550, None, 1),
+            ("Mitigation", 0, 230 / 930, None),
+            ("Cross-cutting", None, 40 / 930, None),
+        ],
+        "climate_finance_type_2levs": [("Adaptation", 50, 40, 0), ("Mitigation", 40, 130, 20)],
+        "climate_finance_type_3levs": [
+            ("Adaptation", 50, None, 0),
+            ("Mitigation", 40, 90, 20),
+            ("Cross-cutting", None, 40, None),
+            ("Total earmarked climate finance", 90, 130, 20),
+        ],
+    }.items(),
+)
+def test_a_table_by_type_is_the_same_alone_and_in_a_delivery(spark, worked, delivered, name, lines):
+    assert stored_rows(delivered / "tables" / name) == lines
+    assert_same_rows(
+        getattr(plans, name)(spark, worked),
+        [
+            (label, row_order, year, value)
+            for row_order, (label, *values) in enumerate(lines, start=1)
+            for year, value in zip((2014, 2015, 2017), values)
+        ],
+    )
+
+
 def test_the_workings_are_csv_with_headings_and_na(delivered):
     (fund,) = (delivered / "intermediate" / "fund_capitalisation_share").glob("*.csv")
     assert fund.read_text().splitlines() == [
@@ -132,6 +133,29 @@ def test_checks_report_a_table_that_was_tampered_with(spark, worked, out):
     assert_same_rows(failed, [("aid_types_add_up", 2015, 1.0, 270.0, "fail")])
 
 
+def test_checks_cover_a_year_that_only_one_table_has(spark, worked, out):
+    assert plans.delivered_table_checks(spark, worked, out).count() == 4 * 3
+    assert Delivery(spark, out).is_complete
+    stray = frame(spark, "label string, `2030` double", [("Adaptation", 1.0)])
+    Delivery(spark, out).write_table(sheets.AID_OBJECTIVES, stray)
+    outcomes = plans.check_delivery(spark, out).where("year = 2030").select("outcome")
+    assert_same_rows(outcomes, [("unknown",)] * 4)
+
+
+@pytest.mark.parametrize("fault", ["missing", "corrupt"])
+def test_a_rerun_on_a_bad_input_leaves_the_delivery_alone(
+    spark, worked, delivered, tmp_path, fault
+):
+    # This file is made unreadable for the test.
+    (tmp_path / "corrupt").write_text("not Parquet")
+    before = modification_times(delivered)
+    with pytest.raises(Exception, match=fault):
+        bad_input = with_tables(worked, aid_ledger=str(tmp_path / fault))
+        plans.build_all_tables(spark, bad_input, str(delivered))
+    assert Delivery(spark, str(delivered)).is_complete
+    assert modification_times(delivered) == before
+
+
 def test_a_rerun_replaces_the_delivery(spark, worked, sparse, out):
     plans.build_all_tables(spark, sparse, out)
     rerun = plans.build_all_tables(spark, worked, out)
