@@ -31,77 +31,77 @@ from climatally.sources.scratch import stored
 STANDARD_RECIPE = Recipe(cycling_weights([5, 2, 1]), budget=1.5, most_repeats=2)
 
 
-def rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """The counts behind the quality rules, and whether each document passes them."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    judged = judge_quality(read_corpus_table(spark, sf_dir, "documents"))
+    judged = judge_quality(read_corpus_table(spark, folder, "documents"))
     return judged.select(
         "doc_id", *counts, "base_failed", "kept", F.array_join("outlying", ",").alias("outlying")
     )
 
 
-def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the standard recipe takes of each document, repeats counted."""
-    planned = plan_mix(read_corpus_table(spark, sf_dir, "documents"), STANDARD_RECIPE)
+    planned = plan_mix(read_corpus_table(spark, folder, "documents"), STANDARD_RECIPE)
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return planned.select("doc_id", "size", "source_size", "target", taken, "copies", "rate")
 
 
-def near_copy_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+def near_copy_components(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near copies: those that share 85% of their four-word shingles."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs = read_corpus_table(spark, folder, "documents")
     linked = link_documents(docs, Similarity(width=4, percent=85))
     return linked.select("doc_id", "n_shingles", "component_id")
 
 
-def exact_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of identical texts, and the member that stays."""
-    verdicts = Deduplicator(spark, f"{sf_dir}/documents.parquet").ingest().verdicts()
+    verdicts = Deduplicator(spark, f"{folder}/documents.parquet").ingest().verdicts()
     digest = F.lower(F.hex("digest")).alias("text_sha256")
     return verdicts.select("doc_id", "keep_id", "group_size", "kept", digest)
 
 
-def token_shard_index(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+def token_shard_index(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the documents as token shards, and list each one's place and checksum as read back."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs = read_corpus_table(spark, folder, "documents")
     read_back = write_token_shards(docs, Encoding.default(), out_dir).documents()
     return read_back.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
-def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The classifier's score for each document, and whether it was held out of training."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    scored = score_quality(docs, learn_quality(docs, read_corpus_table(spark, sf_dir, "labels")))
+    docs = read_corpus_table(spark, folder, "documents")
+    scored = score_quality(docs, learn_quality(docs, read_corpus_table(spark, folder, "labels")))
     predicted = (F.col("score") >= KEEP_FROM).cast("int").alias("predicted")
     return scored.select("doc_id", held_out().alias("held_out"), "score", predicted)
 
 
-def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its checksum."""
-    pieces = cut_into_pieces(read_corpus_table(spark, sf_dir, "documents"), Encoding.default())
+    pieces = cut_into_pieces(read_corpus_table(spark, folder, "documents"), Encoding.default())
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
-def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language as its text suggests, and whether it was held out of training."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs = read_corpus_table(spark, folder, "documents")
     predicted = identify_languages(docs, fit_language_model(docs.where(~held_out())))
     return predicted.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
-def archived_pages(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+def archived_pages(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the pages as WARC archives, and describe each one's record as read back."""
     records = read_archives(
-        spark, write_archives(read_corpus_table(spark, sf_dir, "pages"), out_dir)
+        spark, write_archives(read_corpus_table(spark, folder, "pages"), out_dir)
     )
     return records.select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "status"
     )
 
 
-def page_main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of each page as plain text."""
-    pages = read_corpus_table(spark, sf_dir, "pages")
+    pages = read_corpus_table(spark, folder, "pages")
     texts = extract_main_text(pages, fit_block_labeller(pages))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
