@@ -27,9 +27,16 @@ def stored(rows: DataFrame) -> DataFrame:
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """Give a function like `stored`, whose tables are removed when the block ends."""
+    with scratch_folder(spark) as folder:
+        yield lambda rows: _store(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """Give a new folder inside the shared folder, and remove it when the block ends."""
     folder = output_folder(spark, None)
     try:
-        yield lambda rows: _store(rows, f"{folder}/{uuid.uuid4().hex}")
+        yield folder
     finally:
         path = spark._jvm.org.apache.hadoop.fs.Path(folder)
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
