@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from climatally.llm.arrays import binary_rows, bounds_of, owners, spans
 from climatally.llm.corpus import id_of, text_of, wrapped
-from climatally.llm.tasks import Batches, map_batches, slices, supply_library
+from climatally.llm.tasks import Batches, map_batches, prepare_workers, slices
 from climatally.llm.tokenizer import Encoding
 from climatally.sources.scratch import stored
 
@@ -56,7 +56,7 @@ def pack_pieces(
     )
     is_full = F.col("length").eqNullSafe(capacity)
     pools = math.ceil(keyed.where(~is_full).count() / pool_pieces) or 1
-    supply_library(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     pooled = keyed.where(~is_full).groupBy(F.pmod(F.xxhash64("sequence_id"), F.lit(pools)))
     packed = pooled.applyInArrow(lambda pool: _pack_pool(pool, capacity), keyed.schema)
     return keyed.where(is_full).union(packed).select("row.*", "sequence_id", "offset")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from climatally.llm.arrays import bytes_of, owners
 from climatally.llm.corpus import id_of, text_of, thinned, uniform_draw
 from climatally.llm.positive_unlabelled import LinearScorer, estimate_prior, fit_non_negative
-from climatally.llm.tasks import Batches, map_batches, slices, supply_library
+from climatally.llm.tasks import Batches, map_batches, prepare_workers, slices
 from climatally.llm.words import Words
 
 SAMPLE_SIZE = 20_000
@@ -123,7 +123,7 @@ def _score(docs: DataFrame, model: QualityModel) -> Column:
         parts = slices([pa.record_batch({"text": texts})], "text")
         return pa.array(np.concatenate([[], *(model.scores(part["text"]) for part in parts)]))
 
-    supply_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     return score(text_of())
 
 

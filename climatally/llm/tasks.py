@@ -20,14 +20,24 @@ Batches = Iterable[pa.RecordBatch]
 # The working arrays of a slice take some tens of times its text.
 SLICE_BYTES = 1 << 20
 
+# Spark's default is 64 MB, of which the JVM and each Python worker then hold several copies.
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 * SLICE_BYTES
+
 _PACKAGE = Path(__file__).resolve().parents[1]
 _SUPPLIED_CONTEXTS = weakref.WeakSet()
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow` for a function that uses this library."""
-    supply_library(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+
+    def task(batches: Batches) -> Batches:
+        yield from work(batches)
+        # The worker lives on, perhaps through stages in which only the JVM needs memory.
+        pa.default_memory_pool().release_unused()
+
+    prepare_workers(rows.sparkSession)
+    return rows.mapInArrow(task, schema)
 
 
 def slices(batches: Batches, column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -38,8 +48,13 @@ def slices(batches: Batches, column: str, size: int = SLICE_BYTES) -> Iterator[p
             yield batch.slice(start, end - start)
 
 
-def supply_library(spark: SparkSession) -> None:
-    """Send the library's modules to the executors, once, so that they need not install it."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the library to the executors, once, so that they need not install it.
+
+    The session also gets small Arrow batches, unless it has chosen a size itself.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     context = spark.sparkContext
     if context in _SUPPLIED_CONTEXTS or not _PACKAGE.is_dir():
         return
