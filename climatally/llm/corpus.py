@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from climatally.operators.joins import lookup
+from climatally.sources.scratch import stored
+
 _FOLDS = 5
 _DRAW_BITS = 53
 
@@ -50,3 +53,18 @@ def wrapped(rows: DataFrame, *working: Column | str) -> DataFrame:
 def unwrapped(rows: DataFrame) -> DataFrame:
     """The original columns of `wrapped` rows."""
     return rows.select("row.*")
+
+
+def without_copies(keyed: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Drop `wrapped` rows by `verdicts`, which have the same working columns and the flag `kept`.
+
+    One row stays of a key with a kept verdict, and none of a key with only others. Rows without a
+    verdict all stay.
+    """
+    key = keyed.drop("row").columns
+    counted = verdicts.groupBy(*key).agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n"))
+    surplus = stored(counted.where("not kept or n > 1").drop("n"))
+    remaining, repeated = lookup(keyed, surplus, key, "anti"), surplus.where("kept")
+    if not repeated.isEmpty():
+        remaining = remaining.union(lookup(keyed, repeated, key, "semi").dropDuplicates(key))
+    return unwrapped(remaining)

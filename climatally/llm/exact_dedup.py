@@ -17,12 +17,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climatally.llm.corpus import id_of, unwrapped
+from climatally.llm.corpus import id_of, without_copies, wrapped
 from climatally.operators.joins import join_null_safe, lookup
 from climatally.session import temporary_settings
 from climatally.sources.files import Folder
-from climatally.sources.scratch import Store, scratch_tables, stored
-from climatally.sources.tables import store_table, write_table
+from climatally.sources.scratch import Store, scratch_folder, scratch_tables, stored
+from climatally.sources.tables import write_table
 from climatally.workspace import output_folder
 
 _STATE = "spark.sql.streaming.stateStore"
@@ -35,6 +35,8 @@ _DISK_BACKED_STATE = {
     f"{_STATE}.rocksdb.boundedMemoryUsage": "true",
     f"{_STATE}.rocksdb.maxMemoryUsageMB": "256",
     f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
+    # The stream stops once it has caught up, and must not leave open stores on the executors.
+    f"{_STATE}.unloadOnCommit": "true",
 }
 
 _LOCATOR = "struct<file: long, row: long>"
@@ -152,19 +154,15 @@ class Deduplicator:
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """One row of `docs` for each distinct text. The rows are landed as files for the stream."""
-    spark = docs.sparkSession
-    others = [f"`{name.replace('`', '``')}`" for name in docs.columns if name != "text"]
-    inbox = output_folder(spark, None)
-    landed = store_table(docs.select(id_of(), "text", F.struct(*others).alias("others")), inbox)
-    dropped = stored(
-        Deduplicator(spark, inbox).ingest().verdicts().where("not kept").select("locator")
-    )
-    columns = (F.col(name) if name == "text" else F.col("others")[name] for name in docs.columns)
-    row = F.struct(*(column.alias(name) for column, name in zip(columns, docs.columns)))
-    return unwrapped(
-        lookup(landed.select(row.alias("row"), _locator()), dropped, ["locator"], "anti")
-    )
+    """One row of `docs` for each distinct text.
+
+    The stream needs files, so the texts are landed in a working folder for as long as it runs.
+    """
+    with scratch_folder(docs.sparkSession) as folder:
+        write_table(docs.select(id_of(), "text"), f"{folder}/inbox")
+        verdicts = Deduplicator(docs.sparkSession, f"{folder}/inbox", folder).ingest().verdicts()
+        keyed = wrapped(docs, id_of(), sha256(_content()).alias("digest"))
+        return without_copies(keyed, verdicts.where("group_size > 1"))
 
 
 def _separate_collisions(judged: DataFrame, collisions: DataFrame) -> DataFrame:

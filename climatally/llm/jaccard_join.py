@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from climatally.llm.corpus import id_of, text_key, text_of, unwrapped, wrapped
+from climatally.llm.corpus import id_of, text_key, text_of, without_copies, wrapped
 from climatally.llm.set_meetings import SetJoin
 from climatally.llm.shingles import Similarity, shingle_sets
 from climatally.llm.tasks import Batches, map_batches, slices
@@ -65,14 +65,8 @@ def link_documents(
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows of `docs` that remain when each component keeps one row, with its smallest id."""
     linked = link_documents(docs, similarity).where("n_shingles > 0")
-    counted = linked.groupBy(*_ROW_KEY, "is_first").count()
-    surplus = stored(counted.where("not is_first or count > 1"))
-    keyed = wrapped(docs, id_of(), text_key())
-    remaining, repeated = lookup(keyed, surplus, _ROW_KEY, "anti"), surplus.where("is_first")
-    if not repeated.isEmpty():
-        repeats = lookup(keyed, repeated, _ROW_KEY, "semi")
-        remaining = remaining.union(repeats.dropDuplicates(_ROW_KEY))
-    return unwrapped(remaining)
+    verdicts = linked.withColumnRenamed("is_first", "kept")
+    return without_copies(wrapped(docs, id_of(), text_key()), verdicts)
 
 
 def _shingled(texts: DataFrame, width: int, share: Fraction) -> DataFrame:
