@@ -38,6 +38,7 @@ _DISK_BACKED_STATE = {
     # The stream stops once it has caught up, and must not leave open stores on the executors.
     f"{_STATE}.unloadOnCommit": "true",
 }
+_SUBFOLDERS = {"recursiveFileLookup": True}
 
 _LOCATOR = "struct<file: long, row: long>"
 _KEEPER = f"struct<doc_id: long, locator: {_LOCATOR}>"
@@ -75,13 +76,13 @@ class Deduplicator:
         self._work_dir = output_folder(spark, work_dir)
         self._options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
         self._digest = digest
-        self._schema = spark.read.parquet(inbox).select("doc_id", "text").schema
+        self._schema = spark.read.parquet(inbox, **_SUBFOLDERS).select("doc_id", "text").schema
         self._finished = Folder(spark, f"{self._work_dir}/finished")
 
     def ingest(self) -> "Deduplicator":
         """Run the stream until it has taken in every file that is there now."""
         files = self._spark.readStream.schema(self._schema).options(**self._options)
-        arrivals = files.parquet(_as_pattern(self._inbox)).select(
+        arrivals = files.parquet(_as_pattern(self._inbox), **_SUBFOLDERS).select(
             self._digest(_content()).alias("digest"), id_of(), _locator()
         )
         entries = arrivals.groupBy("digest").agg(F.first("locator").alias("witness"), *_election())
@@ -134,6 +135,8 @@ class Deduplicator:
             hits.withColumn("is_witness", F.lit(False)).union(witnesses.select("*", F.lit(True)))
         )
         texts = store(self._fetch(wanted))
+        if texts.count() != wanted.count():
+            raise FileNotFoundError(f"a file that the state points to has left {self._inbox}")
         originals = texts.where("is_witness").select("digest", F.col("content").alias("original"))
         compared = lookup(texts.where(~F.col("is_witness")), originals, ["digest"], "inner")
         differing = compared.where(F.col("content") != F.col("original"))
@@ -143,7 +146,7 @@ class Deduplicator:
         """Add the `content` at each locator. Only the files that are pointed to are read."""
         # One number per file, which is less than Spark's own listing of the inbox holds.
         files = [file for (file,) in wanted.select("locator.file").distinct().collect()]
-        rows = self._spark.read.schema(self._schema).parquet(self._inbox)
+        rows = self._spark.read.schema(self._schema).parquet(self._inbox, **_SUBFOLDERS)
         texts = rows.where(_file_key().isin(files)).select(_locator(), _content().alias("content"))
         return lookup(texts, wanted, ["locator"], "inner")
 
