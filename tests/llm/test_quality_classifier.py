@@ -56,9 +56,10 @@ def test_every_text_is_scored_whole(spark, model):
     assert scores[len(texts) - 2] > 0.5 and scores[len(texts) - 1] < 0.3
 
 
-def test_without_trusted_text_the_model_is_undecided(spark):
+@pytest.mark.parametrize("n_trusted", [0, 2])
+def test_with_too_little_trusted_text_the_model_is_undecided(spark, n_trusted):
     docs, nothing = documents(spark, [(1, "some words"), (2, None)]), documents(spark, [])
-    model = fit_quality_model(nothing, docs)
+    model = fit_quality_model(docs.limit(n_trusted), docs)
     assert_same_rows(score_quality(docs, model), [(1, 0.5), (2, 0.0)])
     assert score_quality(nothing, model).collect() == []
 
