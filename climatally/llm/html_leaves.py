@@ -67,6 +67,7 @@ _OTHER_NAMES = 8
 
 STEP_BITS = {step: 1 << number for number, step in enumerate([*TAG_STEPS, *NAME_STEPS])}
 PATH_WIDTH = len(STEP_BITS) + _OTHER_NAMES
+ARTICLE_BITS = sum(STEP_BITS[step] for step in ("article", "main", ".article", ".main"))
 
 _TAG_BITS = {tag: STEP_BITS[step] for step, tags in TAG_STEPS.items() for tag in tags.split()}
 _NAME_BITS = {name: STEP_BITS[step] for step, names in NAME_STEPS.items() for name in names.split()}
@@ -140,7 +141,7 @@ class _LeafReader(HTMLParser):
             return
         parent, (steps, unseen) = self._open[-1], _describe(tag, tuple(attrs) if tag != "a" else ())
         # Some sites wrap the whole page in a form.
-        above = parent.path & ~STEP_BITS["form"] if tag in ("article", "main") else parent.path
+        above = parent.path & ~STEP_BITS["form"] if steps & ARTICLE_BITS else parent.path
         block, depth = (tag, parent.depth + 1) if tag in _BLOCKS else (parent.block, parent.depth)
         self._open.append(_Element(tag, above | steps, parent.unseen or unseen, block, depth))
         self._open_tags[tag] += 1

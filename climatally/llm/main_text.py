@@ -27,7 +27,15 @@ from pyspark.sql import functions as F
 from climatally.llm.arrays import bounds_of, owners, row_sums
 from climatally.llm.bilstm import BiLSTM
 from climatally.llm.corpus import id_of, text_of, thinned, uniform_draw
-from climatally.llm.html_leaves import NAME_STEPS, PATH_WIDTH, STEP_BITS, Leaf, blocks_of, leaves_of
+from climatally.llm.html_leaves import (
+    ARTICLE_BITS,
+    NAME_STEPS,
+    PATH_WIDTH,
+    STEP_BITS,
+    Leaf,
+    blocks_of,
+    leaves_of,
+)
 from climatally.llm.learning import Adam
 from climatally.llm.page_layouts import PageComposer
 from climatally.llm.tasks import Batches, map_batches, slices
@@ -42,14 +50,13 @@ def _bits(*steps: str) -> int:
     return sum(STEP_BITS[step] for step in steps)
 
 
-_ARTICLE = _bits("article", "main", ".article", ".main")
 _HEADER = _bits("header", ".header")
 _HEADLINE = _bits("title", "heading")
 _NAMES = _bits(*NAME_STEPS)
 _LANDMARKS = _bits("article", "main", "nav", "header", "footer", "aside", "dialog")
-_FURNITURE = (_NAMES | _LANDMARKS | _bits("form", "control")) & ~(_ARTICLE | _HEADER)
+_FURNITURE = (_NAMES | _LANDMARKS | _bits("form", "control")) & ~(ARTICLE_BITS | _HEADER)
 # What a page may lack in training, and how often.
-_DISGUISES = {0: 0.55, _ARTICLE: 0.1, _LANDMARKS: 0.05, _NAMES: 0.05, _NAMES | _LANDMARKS: 0.25}
+_DISGUISES = {0: 0.55, ARTICLE_BITS: 0.1, _LANDMARKS: 0.05, _NAMES: 0.05, _NAMES | _LANDMARKS: 0.25}
 
 
 @dataclass(frozen=True)
@@ -108,7 +115,7 @@ def train_labeller(htmls: list[str], training: Training = Training()) -> BiLSTM:
     real = [leaves_of(html) for html in htmls]
     words = [word for page in real for leaf in page for word in leaf.text.split()]
     composer = PageComposer(words, Random(training.seed))
-    pages = [page for page in real if (_paths(page) & _ARTICLE).any()]
+    pages = [page for page in real if (_paths(page) & ARTICLE_BITS).any()]
     pages += filter(None, (leaves_of(composer.page()) for _ in range(training.composed_pages)))
     # Pages of like length share a batch, which keeps the number of LSTM steps low.
     pages.sort(key=len)
@@ -127,7 +134,7 @@ def train_labeller(htmls: list[str], training: Training = Training()) -> BiLSTM:
 
 def marked_as_article(paths: np.ndarray) -> np.ndarray:
     """Which of a page's leaves its own markup calls article. Of a header, only a headline is."""
-    is_marked = (paths & _ARTICLE) != 0
+    is_marked = (paths & ARTICLE_BITS) != 0
     is_headline = is_marked & ((paths & _HEADLINE) != 0)
     is_plain = ((paths & _FURNITURE) == 0) & (((paths & _HEADER) == 0) | is_headline)
     return is_plain & is_marked if (is_plain & is_marked).any() else is_plain
