@@ -10,15 +10,14 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer, pre_tokenizers
 
-from climatally.llm.arrays import binary_rows, bounds_of, bytes_of
+from climatally.llm.arrays import bounds_of, bytes_of
+from climatally.llm.word_cache import WordCache
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 # Token ids travel between operators as binary values of this type.
 ID_TYPE = np.dtype("<u4")
 
-_MOST_CACHED_WORDS = 1_200_000
-_LONGEST_CACHED_WORD = 32
 _WORDS_PER_REQUEST = 64
 
 _VISIBLE_ASCII = list(range(0x21, 0x7F))
@@ -64,7 +63,7 @@ class _TextEncoder:
 
 
 class _WordEncoder:
-    """Gives a byte-level tokenizer's own ids, but asks it about each distinct word only once.
+    """Gives a byte-level tokenizer's own ids, but asks it only about words not seen lately.
 
     Such a tokenizer never merges a letter with the punctuation after it, a visible character with
     the white space after it, or anything with a space that leads a word. Texts are cut there.
@@ -85,7 +84,7 @@ class _WordEncoder:
         tokenizer.add_tokens([_SEPARATOR])
         self._separator_id = tokenizer.token_to_id(_SEPARATOR)
         self._requests = _TextEncoder(tokenizer)
-        self._known: dict[bytes, bytes] = {}
+        self._cache = WordCache(max(tokenizer.get_vocab().values()), self._ask)
 
     @staticmethod
     def suits(tokenizer: Tokenizer) -> bool:
@@ -104,11 +103,8 @@ class _WordEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         content, text_bounds = bytes_of(texts)
         word_bounds = self._word_bounds(content, text_bounds)
-        words = binary_rows(content, word_bounds).dictionary_encode()
-        distinct = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, id_bounds = bytes_of(pa.array(distinct, pa.large_binary()).take(words.indices))
-        first_words = np.searchsorted(word_bounds, text_bounds)
-        return ids.view(ID_TYPE), id_bounds[first_words] // ID_TYPE.itemsize
+        ids, id_bounds = self._cache.ids_of(content, word_bounds)
+        return ids.astype(ID_TYPE), id_bounds[np.searchsorted(word_bounds, text_bounds)]
 
     def _word_bounds(self, content: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
         is_bound = np.zeros(len(content) + 1, bool)
@@ -118,18 +114,7 @@ class _WordEncoder:
         is_bound[1:-1] |= self._cuts_between.take(content[:-1].astype(np.uint16) << 8 | content[1:])
         return np.flatnonzero(is_bound)
 
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        if len(self._known) > _MOST_CACHED_WORDS:
-            self._known.clear()
-        for place, ids in zip(missing, self._ask([words[place] for place in missing])):
-            found[place] = ids
-            if len(words[place]) <= _LONGEST_CACHED_WORD:
-                self._known[words[place]] = ids
-        return found
-
-    def _ask(self, words: list[bytes]) -> list[bytes]:
+    def _ask(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Encode many words in each request, kept apart by a token of their own."""
         requests = [
             _SEPARATOR.encode().join([*words[start : start + _WORDS_PER_REQUEST], b""])
@@ -137,8 +122,7 @@ class _WordEncoder:
         ]
         ids, _ = self._requests.encode(pa.array(requests, pa.large_string()))
         ends = np.flatnonzero(ids == self._separator_id)
-        bounds = np.append(0, ends - np.arange(len(ends)))
-        return binary_rows(np.delete(ids, ends), bounds).to_numpy(zero_copy_only=False).tolist()
+        return np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))
 
 
 @lru_cache(maxsize=1)

@@ -7,6 +7,7 @@ See Claude and Navarro, "The Wavelet Matrix" (2012).
 """
 
 from bisect import bisect_right
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +15,8 @@ import numpy as np
 _BLOCK_BYTES = 64
 _BLOCK_BITS = 8 * _BLOCK_BYTES
 _COUNT_TYPE = np.dtype("<u4")
+# So many positions at a time stay in the processor's cache.
+_STRETCH = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -29,7 +32,8 @@ class BitPlane:
         bits += bytes(-len(bits) % _BLOCK_BYTES)
         ones = np.cumsum(np.bitwise_count(np.frombuffer(bits, np.uint64)), dtype=np.int64)
         per_block = _BLOCK_BYTES // 8
-        return cls(bits, np.append(0, ones[per_block - 1 :: per_block]).astype(_COUNT_TYPE).tobytes())
+        ranks = np.append(0, ones[per_block - 1 :: per_block])
+        return cls(bits, ranks.astype(_COUNT_TYPE).tobytes())
 
     def bit(self, position: int) -> int:
         return self.bits[position >> 3] >> (position & 7) & 1
@@ -37,7 +41,9 @@ class BitPlane:
     def rank(self, bit: int, position: int) -> int:
         """How often `bit` occurs before `position`."""
         block, inside = divmod(position, _BLOCK_BITS)
-        word = int.from_bytes(self.bits[block * _BLOCK_BYTES : (block + 1) * _BLOCK_BYTES], "little")
+        word = int.from_bytes(
+            self.bits[block * _BLOCK_BYTES : (block + 1) * _BLOCK_BYTES], "little"
+        )
         ones = int(np.frombuffer(self.ranks, _COUNT_TYPE)[block])
         ones += (word & ((1 << inside) - 1)).bit_count()
         return ones if bit else position - ones
@@ -67,7 +73,10 @@ class WaveletMatrix:
         for shift in reversed(range(largest.bit_length())):
             ones = (values & (1 << shift)) != 0
             planes.append(BitPlane.of(ones))
-            values = np.concatenate([values.compress(~ones), values.compress(ones)])
+            below = np.empty_like(values)
+            for stretch, positions, run in _moves(ones):
+                values[stretch].take(positions, out=below[run], mode="clip")
+            values = below
         return cls(len(values), planes)
 
     def access(self, position: int) -> int:
@@ -101,7 +110,8 @@ class WaveletMatrix:
         positions = np.arange(found.start, found.stop)
         for shift, (plane, zeros) in enumerate(zip(self.planes[::-1], self._zeros[::-1])):
             bit = value >> shift & 1
-            positions = np.flatnonzero(plane.flags(self.length) == bool(bit))[positions - bit * zeros]
+            alike = np.flatnonzero(plane.flags(self.length) == bool(bit))
+            positions = alike[positions - bit * zeros]
         return positions
 
     def values(self) -> np.ndarray:
@@ -109,8 +119,9 @@ class WaveletMatrix:
         values = np.zeros(self.length, np.min_scalar_type((1 << len(self.planes)) - 1))
         for shift, (plane, zeros) in enumerate(zip(self.planes[::-1], self._zeros[::-1])):
             ones, above = plane.flags(self.length), np.empty_like(values)
-            above[np.flatnonzero(~ones)] = values[:zeros]
-            above[np.flatnonzero(ones)] = values[zeros:] | (1 << shift)
+            values[zeros:] |= 1 << shift
+            for stretch, positions, run in _moves(ones):
+                above[stretch][positions] = values[run]
             values = above
         return values
 
@@ -123,3 +134,14 @@ class WaveletMatrix:
             bit = value >> (len(self.planes) - level) & 1
             start, end = (bit * zeros + plane.rank(bit, position) for position in (start, end))
         return range(start, end)
+
+
+def _moves(ones: np.ndarray) -> Iterator[tuple[slice, np.ndarray, slice]]:
+    """A plane's reordering in parts: a stretch, positions inside it, and the run they go to."""
+    filled = 0
+    for flags in (~ones, ones):
+        for start in range(0, len(flags), _STRETCH):
+            stretch = slice(start, start + _STRETCH)
+            (positions,) = flags[stretch].nonzero()
+            yield stretch, positions, slice(filled, filled + len(positions))
+            filled += len(positions)
