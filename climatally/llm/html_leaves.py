@@ -75,6 +75,8 @@ _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Names such as `has-sidebar` or `tag-social` do not say what the element itself is.
 _MODIFIERS = ("has-", "with-", "no-", "tag-", "category-")
+# Python refuses to read a number of thousands of digits. Nine are past every character already.
+_ENDLESS_NUMBER = re.compile(r"&#(?=[0-9]{100})0*([0-9]{0,9})[0-9]*")
 
 
 class Leaf(NamedTuple):
@@ -94,8 +96,10 @@ class Leaf(NamedTuple):
 def leaves_of(html: str) -> list[Leaf]:
     """The leaves in page order, with character references decoded. Any text can be parsed."""
     reader = _LeafReader()
-    reader.feed(html)
-    reader.close()
+    reader.feed(_ENDLESS_NUMBER.sub(r"&#0\1", html))
+    # A last tag flushes the text before it. Closing the parser would turn markup that never ends
+    # into text, and take quadratic time over it.
+    reader.feed("<wbr>")
     return reader.leaves
 
 
