@@ -32,7 +32,7 @@ from climatally.llm.tasks import SLICE_BYTES, Batches, map_batches, slices
 from climatally.operators.joins import lookup
 from climatally.sources.files import Folder
 from climatally.sources.scratch import Store, scratch_tables, stored
-from climatally.workspace import output_folder
+from climatally.workspace import concurrently, output_folder
 
 _NO_URL = "about:blank"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -90,9 +90,8 @@ def write_archives(
         writer = members.select(F.col("member").cast("string")).write
         writer.options(lineSep="\0", maxRecordsPerFile=layout.records_per_file).text(folder, "none")
     files = Folder(spark, folder)
-    for name in files.names():
-        if name.endswith(".txt"):
-            files.rename(name, f"{name.removesuffix('.txt')}.warc.gz")
+    stems = (name.removesuffix(".txt") for name in files.names() if name.endswith(".txt"))
+    concurrently(spark, (partial(files.rename, f"{one}.txt", f"{one}.warc.gz") for one in stems))
     return folder
 
 
@@ -213,7 +212,11 @@ def _parse(archive: str, content: bytes) -> Iterator[dict]:
 
 
 def _number(headers: dict[str, str], name: str) -> int | None:
-    return int(headers[name]) if name in headers else None
+    if name not in headers:
+        return None
+    if not -(2**63) <= (number := int(headers[name])) < 2**63:
+        raise ValueError(f"{name} does not fit 64 bits")
+    return number
 
 
 def _declared_digest(headers: dict[str, str]) -> str | None:
