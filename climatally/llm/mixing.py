@@ -118,7 +118,7 @@ def _with_copies(rows: DataFrame, rates: DataFrame, recipe: Recipe) -> DataFrame
 def _size_per_weight(sources: DataFrame, limit: Column, budget: float) -> float:
     """What one unit of weight is worth, once the excess of every full source is shared out.
 
-    Each round fills at least one more source, and brings a single row to the driver.
+    Each pass fills at least one more source, and collects a single row.
     """
     level = 0.0
     while True:

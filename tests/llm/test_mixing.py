@@ -18,7 +18,7 @@ def rates_of(spark, sizes, recipe=STANDARD_RECIPE):
 
 
 def test_the_excess_of_full_sources_is_shared_out_again(spark):
-    # Of 1500, the first round fills Z and é. Their excess fills b, and the other two share 880.
+    # Of 1500, the first pass fills Z and é. Their excess fills b, and the other two share 880.
     sizes = [(None, 400), ("é", 100), ("b", 100), ("a", 290), ("Z", 10), ("Z", 100)]
     assert_same_rows(
         rates_of(spark, sizes),
