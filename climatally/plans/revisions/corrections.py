@@ -72,8 +72,8 @@ class StoredLedger:
     def create_if_absent(self, ledger: DataFrame) -> None:
         """Start from a copy of `ledger`, unless one is stored already.
 
-        This is the one time that its rows are shuffled. An entry with very many copies is noted as
-        hot, and its rows are always handled where they lie rather than by their bucket's task.
+        Only here may its rows be shuffled. An entry with very many copies is noted as hot, and
+        its rows are always handled where they lie rather than by their bucket's task.
         """
         if self.entries.version:
             return

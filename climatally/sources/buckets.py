@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 
 from climatally.sources.files import Folder
 
+_MOST_BUCKETS_IN_PLACE = 32
+
 
 @dataclass(frozen=True)
 class Buckets:
@@ -23,8 +25,13 @@ class Buckets:
     count: int
 
     def deal(self, rows: DataFrame) -> DataFrame:
-        """Shuffle rows into one task per bucket, each of which then writes one file per year."""
-        return rows.repartition(self.count, self.key) if self.count > 1 else rows
+        """Arrange rows for `write`, where a task makes a file for each bucket and year that it has.
+
+        With few buckets the rows stay where they are. Otherwise each bucket gets a task.
+        """
+        if self.count <= _MOST_BUCKETS_IN_PLACE:
+            return rows
+        return rows.repartition(self.count, self.key)
 
     def join(self, bucketed: DataFrame, rows: DataFrame, how: str) -> DataFrame:
         """A semi or anti join of a table from `read` with the keys of `rows`, which alone move."""

@@ -102,6 +102,7 @@ def test_a_fold_that_stops_between_its_two_steps_is_finished_by_the_next(spark,
 
 def test_the_copies_of_a_hot_entry_stay_spread_over_tasks(spark, out, monkeypatch):
     monkeypatch.setattr("climatally.plans.revisions.corrections.ROWS_PER_BUCKET", 300)
+    monkeypatch.setattr("climatally.sources.buckets._MOST_BUCKETS_IN_PLACE", 0)
     ledger = [entry(entry_id=n if n % 3 else 0) for n in range(900)]
     inputs = source(
         spark, aid_ledger=ledger, ledger_corrections=[correction(1, 1, "delete", {"entry_id": 1})]
