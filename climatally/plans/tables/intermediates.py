@@ -12,7 +12,7 @@ from climatally.policy import STANDARD_POLICY, Policy
 from climatally.sources.delimited import read_csv, write_csv
 from climatally.sources.schemas import SHARE_KEY
 from climatally.sources.tables import Source, read_table
-from climatally.workspace import output_folder
+from climatally.workspace import materialise, output_folder
 
 FUND_TABLE = "fund_capitalisation_share"
 IMPUTED_DETAIL = "imputed_multilateral_detail"
@@ -56,7 +56,9 @@ def imputed_multilateral_detail(
     climate. One row per payment with a share row, and one for each share row without payments,
     written as CSV.
     """
-    detail = imputed_detail(spark, source, policy)
+    # These rows are both written and returned, so here they are worth keeping.
+    paid = materialise(_imputed_payments(spark, source, policy))
+    detail = _with_unpaid_shares(paid, read_table(spark, source, "imputed_shares"))
     write_csv(detail, f"{output_folder(spark, out_dir)}/{IMPUTED_DETAIL}")
     return detail
 
@@ -75,11 +77,16 @@ def imputed_detail(spark: SparkSession, source: Source, policy: Policy) -> DataF
     payments look their share up where they lie, and a scan of the key columns alone finds the
     unpaid shares.
     """
+    shares = read_table(spark, source, "imputed_shares")
+    return _with_unpaid_shares(_imputed_payments(spark, source, policy), shares)
+
+
+def _imputed_payments(spark: SparkSession, source: Source, policy: Policy) -> DataFrame:
     shares = read_table(spark, source, "imputed_shares").select(*SHARE_KEY, "share")
     payments = read_table(spark, source, "aid_ledger").where(scopes.core_payment(policy))
 
     gross_nok = gross_thousands() * 1000
-    paid = lookup(payments, shares, SHARE_KEY, "inner").select(
+    return lookup(payments, shares, SHARE_KEY, "inner").select(
         *SHARE_KEY,
         "share",
         "disbursed_nok",
@@ -87,5 +94,8 @@ def imputed_detail(spark: SparkSession, source: Source, policy: Policy) -> DataF
         (F.col("disbursed_nok") * F.col("share") / NOK_PER_MNOK).alias("climate_aid_mnok"),
         (gross_nok * F.col("share") / NOK_PER_MNOK).alias("climate_finance_mnok"),
     )
-    unpaid = join_null_safe(shares, payments.select(*SHARE_KEY).distinct(), SHARE_KEY, "left_anti")
-    return paid.unionByName(unpaid, allowMissingColumns=True)
+
+
+def _with_unpaid_shares(paid: DataFrame, shares: DataFrame) -> DataFrame:
+    unpaid = join_null_safe(shares, paid.select(*SHARE_KEY).distinct(), SHARE_KEY, "left_anti")
+    return paid.unionByName(unpaid.select(*SHARE_KEY, "share"), allowMissingColumns=True)
