@@ -32,8 +32,10 @@ def export_file_lines(spark: SparkSession, export_dir: str) -> Iterator[DataFram
             F.monotonically_increasing_id().alias("line_id"),
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("split_start"),
-            F.rtrim("value", F.lit("\r")).alias("line_text"),
+            "value",
         )
+        line = F.col("value")
+        line_text = F.when(line.endswith("\r"), F.rtrim(line, F.lit("\r"))).otherwise(line)
         ordinal = F.col("line_id") - F.col("first_id")
         line_no = F.when(ordinal.between(0, F.col("length") - 1), ordinal + F.col("first_no"))
         line_no = line_no.otherwise(F.raise_error("the export files changed between two scans"))
@@ -42,7 +44,7 @@ def export_file_lines(spark: SparkSession, export_dir: str) -> Iterator[DataFram
             "file_name",
             line_no.cast("int").alias("line_no"),
             "field_separator",
-            "line_text",
+            line_text.alias("line_text"),
         )
 
 
@@ -52,7 +54,7 @@ def _splits(lines: DataFrame) -> DataFrame:
     splits = lines.groupBy(*_SPLIT).agg(
         F.count("*").alias("length"),
         F.min("line_id").alias("first_id"),
-        F.first(separator_of(F.col("line_text")) == SEMICOLON).alias("semicolons"),
+        F.first(separator_of(F.col("value")) == SEMICOLON).alias("semicolons"),
     )
     so_far = Window.partitionBy("file_name").orderBy("split_start")
     return splits.withColumns(
