@@ -60,7 +60,8 @@ class Deduplicator:
 
     `inbox` is a Parquet file or a folder of them, with `doc_id` and `text`. Files must stay where
     they are, since locators point into them. `work_dir` holds the state and the log; a later job
-    with the same folder carries on where this one stopped, and reads only the new files.
+    with the same folder carries on where this one stopped, and reads only the new files. The state
+    keeps for good as many partitions as the session shuffles into at the first start.
     """
 
     def __init__(

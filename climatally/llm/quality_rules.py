@@ -104,7 +104,8 @@ def thresholds(sketches: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """One row per language and source, with the struct `<signal>_fence (low, high)` per signal."""
     own = _fences(sketches, [*_GROUP, "signal"], rules, rules.least_group, "own")
     language = _fences(sketches, ["lang", "signal"], rules, rules.least_group, "language")
-    corpus = _fences(sketches, ["signal"], rules, 1, "corpus")
+    # One row per signal, which bounds the broadcast.
+    corpus = F.broadcast(_fences(sketches, ["signal"], rules, 1, "corpus"))
     levels = join_null_safe(own, language, ["lang", "signal"], "inner").join(corpus, "signal")
     fence = F.coalesce("own", "language", "corpus")
 
