@@ -38,9 +38,7 @@ class BiLSTM:
             "recurrent": (2, width, 4 * width),
             "output": (2, width, 1),
         }
-        weights = {
-            name: random.normal(0, shape[-2] ** -0.5, shape) for name, shape in shapes.items()
-        }
+        weights = {name: random.normal(0, size[-2] ** -0.5, size) for name, size in shapes.items()}
         weights |= {"embed_bias": np.zeros(width), "output_bias": np.zeros(1)}
         # The gates are: input, forget, output, candidate. The cell starts out remembering.
         weights["gate_bias"] = np.tile(np.repeat([0, 1, 0, 0], width), (2, 1, 1))

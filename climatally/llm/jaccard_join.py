@@ -85,9 +85,8 @@ def _shingled(texts: DataFrame, width: int, share: Fraction) -> DataFrame:
             yield pa.record_batch({name: batch[name] for name in _ROW_KEY} | described)
 
     schema = "doc_id long, text_key long, size long, digest binary, shingles array<long>"
-    return map_batches(texts, describe, schema).withColumn(
-        "row_no", F.monotonically_increasing_id()
-    )
+    rows = map_batches(texts, describe, schema)
+    return rows.withColumn("row_no", F.monotonically_increasing_id())
 
 
 def _distinct_sets(rows: DataFrame) -> DataFrame:

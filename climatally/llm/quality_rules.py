@@ -31,9 +31,10 @@ SYMBOLS = r"[#*$%&|<>]"
 REPEAT_WINDOW = 3
 
 _GROUP = ["lang", "source"]
-_COUNTS = [
-    "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals"
-]
+_MEASURED = (
+    "doc_id long, text_key long, lang string, source string, n_words long, word_chars long, "
+    "n_symbols long, n_dup_lines long, n_repeat_words long, n_lines long, n_capitals long"
+)
 
 
 @dataclass(frozen=True)
@@ -88,9 +89,7 @@ def measure(docs: DataFrame) -> DataFrame:
     n_capitals       upper-case letters
     """
     groups = (F.col(name).cast("string").alias(name) for name in _GROUP)
-    schema = "doc_id long, text_key long, lang string, source string, "
-    schema += ", ".join(f"{name} long" for name in _COUNTS)
-    return map_batches(docs.select(id_of(), text_key(), *groups, text_of()), _count, schema)
+    return map_batches(docs.select(id_of(), text_key(), *groups, text_of()), _count, _MEASURED)
 
 
 def sketch_signals(measured: DataFrame, rules: Rules = Rules()) -> DataFrame:

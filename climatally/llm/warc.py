@@ -122,21 +122,17 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 def _captures(pages: DataFrame, layout: Layout, store: Store) -> DataFrame:
     """Each distinct row with its `name`, its `repeats` and the name of its shared `response`."""
-    rows = pages.select(
-        id_of("page_id"), F.col("url").cast("string"), text_of("html").cast("binary").alias(
-            "payload"
-        )
-    )
+    payload = text_of("html").cast("binary").alias("payload")
+    rows = pages.select(id_of("page_id"), F.col("url").cast("string"), payload)
     rows = rows.withColumn("content", F.sha2("payload", 256))
     rows = rows.withColumn("name", F.md5(F.to_json(F.struct("page_id", "url", "content"))))
     can_revisit = (F.length("payload") >= layout.revisit_from_bytes).alias("can_revisit")
     census = store(rows.groupBy("content", "page_id", "name", can_revisit).count())
+    response = F.max(F.struct("page_id", "name"))["name"]
     shared = (
         census.where("can_revisit")
         .groupBy("content")
-        .agg(
-            F.max(F.struct("page_id", "name"))["name"].alias("response"), F.sum("count").alias("n")
-        )
+        .agg(response.alias("response"), F.sum("count").alias("n"))
         .where("n > 1")
     )
     repeated = census.where("count > 1").select("name", F.col("count").alias("repeats"))
@@ -175,9 +171,8 @@ def _records_of(capture: dict, layout: Layout, date: str) -> Iterator[bytes]:
             "Page-ID": capture["page_id"],
             "Content-Type": "application/http;msgtype=response",
         }
-        block = warc_format.http_response(
-            None if revisits else capture["payload"], layout.chunk_bytes
-        )
+        payload = None if revisits else capture["payload"]
+        block = warc_format.http_response(payload, layout.chunk_bytes)
         yield from warc_format.segments(headers, block, layout.segment_bytes)
 
 
