@@ -18,7 +18,7 @@ from climatally.workspace import output_folder
 Batches = Iterable[pa.RecordBatch]
 
 # The working arrays of a slice take some tens of times its text.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 # Spark's default is 64 MB, of which the JVM and each Python worker then hold several copies.
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
