@@ -78,10 +78,9 @@ class StoredLedger:
         if self.entries.version:
             return
         rows = uncorrected(ledger)
-        size, hot_ids = concurrently(
-            self._spark, [rows.count, lambda: frequent_values(rows, F.col("entry_id"))]
-        )
-        buckets = Buckets("entry_id", min(math.ceil(size / ROWS_PER_BUCKET) or 1, _MOST_BUCKETS))
+        needed = math.ceil(rows.count() / ROWS_PER_BUCKET) or 1
+        buckets = Buckets("entry_id", min(needed, _MOST_BUCKETS))
+        hot_ids = frequent_values(rows, F.col("entry_id")) if buckets.count > 1 else []
         is_hot = F.col("entry_id").isin(hot_ids)
         dealt = buckets.deal(rows.where(~is_hot)).union(rows.where(is_hot))
         self.entries.replace(dealt, buckets, hot_ids=hot_ids, log_version=0)

@@ -111,6 +111,12 @@ def test_the_copies_of_a_hot_entry_stay_spread_over_tasks(spark, out, monkeypatc
     per_file = [row["count"] for row in copies.groupBy(F.input_file_name()).count().collect()]
     assert sum(per_file) == 300 and max(per_file) < 300
 
+    moved = correction(2, 1, "upsert", entry(7.0, entry_id=0, year=2021))
+    merged = plans.merge_ledger_corrections(spark, source(spark, ledger_corrections=[moved]), out)
+    assert_same_rows(amounts(merged.where("entry_id < 3")), [(0, 7.0, 2), (2, 1.0, None)])
+    effects = StoredLedger(spark, out).effects().select("entry_id", "effect")
+    assert_same_rows(effects, [(0, "updated"), (1, "deleted")])
+
 
 def test_totals_drop_an_emptied_year_and_keep_untouched_files(spark, out):
     ledger = [entry(markers=(2, 0), entry_id=year, year=year) for year in (2019, 2020, 2021)]
