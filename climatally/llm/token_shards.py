@@ -2,7 +2,7 @@
 
     shards/     one zstd-compressed Parquet file per shard, with a single record: the bit-planes,
                 their rank directories, and the id and length of each document
-    manifest/   where each shard starts in the corpus; written last
+    manifest/   each shard's file and its stretch of the corpus; written last
 
 Documents lie in ascending doc_id order, and none is split between shards. Spark's own writer
 commits the files, so a retried task leaves no duplicate, on any file system.
@@ -37,7 +37,7 @@ _SHARD = (
     "part long, shard long, n_tokens long, doc_ids array<long>, doc_lengths array<long>, "
     "planes array<struct<bits: binary, ranks: binary>>"
 )
-_MANIFEST = "part long, shard long, start long"
+_MANIFEST = "part long, shard long, file string, start long, end long"
 
 
 def write_token_shards(
@@ -79,10 +79,8 @@ class TokenShards:
     """Reads and searches the corpus that `write_token_shards` left in `folder`."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.folder = folder
-        manifest = spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
-        shards = spark.read.schema(_SHARD).parquet(f"{folder}/shards")
-        self._shards = lookup(shards, manifest, _SHARD_KEY, "inner")
+        self._spark, self.folder = spark, folder
+        self._manifest = spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
 
     def documents(self) -> DataFrame:
         """doc_id, start, n_tokens, and the `ids` as little-endian unsigned 32-bit integers."""
@@ -95,7 +93,7 @@ class TokenShards:
                 "ids": binary_rows(shard.matrix.values().astype(ID_TYPE), shard.bounds),
             }
 
-        return _ask(self._shards, decode, "doc_id long, start long, n_tokens long, ids binary")
+        return _ask(self._shards(), decode, "doc_id long, start long, n_tokens long, ids binary")
 
     def counts(self, tokens: Sequence[int]) -> DataFrame:
         """token, count: how often each of the tokens occurs in the corpus."""
@@ -105,7 +103,7 @@ class TokenShards:
             counts = [shard.matrix.rank(token, shard.matrix.length) for token in wanted.tolist()]
             yield {"token": wanted, "count": np.array(counts, np.int64)}
 
-        by_shard = _ask(self._shards, count, "token long, count long")
+        by_shard = _ask(self._shards(), count, "token long, count long")
         return by_shard.groupBy("token").agg(F.sum("count").alias("count"))
 
     def occurrences(self, token: int) -> DataFrame:
@@ -114,19 +112,30 @@ class TokenShards:
         def find(shard: _Shard) -> Iterator[dict]:
             yield shard.located(shard.matrix.occurrences(token))
 
-        return _ask(self._shards, find, "position long, doc_id long, offset long")
+        return _ask(self._shards(), find, "position long, doc_id long, offset long")
 
     def tokens_between(self, start: int, end: int) -> DataFrame:
-        """position, doc_id, offset, token: the corpus from `start` up to, but not with, `end`."""
+        """position, doc_id, offset, token: the corpus from `start` up to, but not with, `end`.
+
+        Only the files that hold a part of this stretch are opened.
+        """
 
         def fetch(shard: _Shard) -> Iterator[dict]:
-            inside = range(max(start - shard.start, 0), min(end - shard.start, shard.matrix.length))
-            tokens = np.array([shard.matrix.access(position) for position in inside], np.int64)
-            yield {**shard.located(np.array(inside, np.int64)), "token": tokens}
+            first = max(start - shard.start, 0)
+            tokens = shard.matrix.between(first, end - shard.start)
+            yield {**shard.located(first + np.arange(len(tokens))), "token": tokens}
 
-        overlaps = (F.col("start") < end) & (F.col("start") + F.col("n_tokens") > start)
+        overlapping = self._manifest.where((F.col("start") < end) & (F.col("end") > start))
+        # One name per file, which Spark would have to list in order to read it anyway.
+        files = [f"shards/{file}" for (file,) in overlapping.select("file").collect()]
         schema = "position long, doc_id long, offset long, token long"
-        return _ask(self._shards.where(overlaps), fetch, schema)
+        return _ask(self._shards(files), fetch, schema)
+
+    def _shards(self, paths: Sequence[str] = ("shards",)) -> DataFrame:
+        """The shards under `paths`, each with its `start` in the corpus."""
+        reader = self._spark.read.schema(_SHARD)
+        shards = reader.parquet(*(f"{self.folder}/{path}" for path in paths))
+        return lookup(shards, self._manifest.select(*_SHARD_KEY, "start"), _SHARD_KEY, "inner")
 
 
 def _ask(shards: DataFrame, question: Callable[[_Shard], Iterator[dict]], schema: str) -> DataFrame:
@@ -182,5 +191,6 @@ def _manifest(shards: DataFrame) -> DataFrame:
     parts = shards.groupBy("part").agg(F.sum(size).alias("n_tokens"))
     parts = parts.select("part", (F.sum(size).over(Window.orderBy("part")) - size).alias("before"))
     inside = F.sum(size).over(Window.partitionBy("part").orderBy("shard")) - size
-    placed = shards.join(F.broadcast(parts), "part")
-    return placed.select(*_SHARD_KEY, (F.col("before") + inside).alias("start"))
+    placed = shards.withColumn("file", F.col("_metadata.file_name"))
+    placed = placed.join(F.broadcast(parts), "part").withColumn("start", F.col("before") + inside)
+    return placed.select(*_SHARD_KEY, "file", "start", (F.col("start") + size).alias("end"))

@@ -90,6 +90,13 @@ class WaveletMatrix:
             value = value << 1 | bit
         return value
 
+    def between(self, start: int, end: int) -> np.ndarray:
+        """The values from `start` up to `end`. A long stretch is decoded a plane at a time."""
+        wanted = range(self.length)[max(start, 0) : max(end, 0)]
+        if len(wanted) * _BLOCK_BITS <= self.length:
+            return np.array([self.access(position) for position in wanted], np.int64)
+        return self.values()[wanted.start : wanted.stop].astype(np.int64)
+
     def rank(self, value: int, end: int) -> int:
         """How often `value` occurs before the position `end`."""
         return len(self._bottom_range(value, min(max(end, 0), self.length)))

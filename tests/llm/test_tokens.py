@@ -62,6 +62,8 @@ def test_the_wavelet_matrix_answers_like_a_list(length, alphabet):
         assert matrix.rank(value, position) == places.index(position)
         assert matrix.select(value, places.index(position)) == position
         assert matrix.occurrences(value).tolist() == places
+    for start, end in [(0, 1), (3, 40), (-5, length + 5), (length, length + 1), (9, 2), (-9, -2)]:
+        assert matrix.between(start, end).tolist() == values[max(start, 0) : max(end, 0)].tolist()
     assert matrix.rank(alphabet, length) == matrix.rank(-1, length) == 0
     with pytest.raises(IndexError):
         matrix.access(length)
@@ -89,6 +91,17 @@ def test_shards_hold_the_corpus_in_order_and_can_be_searched(spark, out):
     assert_same_rows(shards.counts([70_000, 60_000]), [(70_000, len(rows)), (60_000, 0)])
 
 
+def test_a_stretch_is_read_from_its_own_files_only(spark, out):
+    texts = [prose(40, n) for n in range(12)]
+    shards = write_token_shards(documents(spark, [*enumerate(texts)]), Encoding.default(), out, 1)
+    ids = plain_ids(texts, Encoding.default())
+    border = sum(map(len, ids[:5]))
+    stretch = shards.tokens_between(border - 1, border + 1)
+    assert sum("/shards/" in file for file in stretch.inputFiles()) == 2
+    assert_same_rows(stretch, [(border - 1, 4, len(ids[4]) - 1, 2), (border, 5, 0, ids[5][0])])
+    assert shards.tokens_between(10**9, 10**10).collect() == []
+
+
 def test_an_empty_table_gives_a_corpus_without_documents(spark):
     assert write_token_shards(documents(spark, []), Encoding.default()).documents().collect() == []
 
