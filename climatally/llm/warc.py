@@ -4,7 +4,8 @@ The writer stores each distinct payload once and lets the other pages revisit it
 chunked transfer framing, and a long one is cut into continuation records, which may land in
 different files. The reader parses files in parallel, groups the segments by their origin id, orders
 them by number, verifies the total length and the digest, and removes the framing. Only segments are
-shuffled. A record that fails a check is reported with a `status`, never dropped.
+shuffled, and a large file is streamed, so a task's memory does not grow with it. A record that
+fails a check is reported with a `status`, never dropped.
 
 Odd input: a null html is the empty payload, and a null url is written as `about:blank`. White space
 and control characters in a url are percent-encoded. Of equal payloads the largest page_id is the
@@ -19,6 +20,8 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import partial
+from itertools import chain, groupby, islice
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -30,15 +33,23 @@ from climatally.llm import warc_format
 from climatally.llm.corpus import id_of, text_of
 from climatally.llm.tasks import SLICE_BYTES, Batches, map_batches, slices
 from climatally.operators.joins import lookup
+from climatally.session import temporary_settings
 from climatally.sources.files import Folder
 from climatally.sources.scratch import Store, scratch_tables, stored
 from climatally.workspace import concurrently, output_folder
 
+WHOLE_FILE_BYTES = 64 * 1024 * 1024
+
 _NO_URL = "about:blank"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _UNSAFE_IN_HEADER = re.compile(r"[\x00-\x20\x7f]")
 _LONGEST_RECORD = 1 << 24
 _RECORDS_PER_BATCH = 2000
+# A streamed file is cut at the four bytes that close a record, less the last. That byte comes with
+# the next piece, so a file that breaks off between two records still lacks a proper end.
+_CUT = "\r\n\r"
+_END_OF_ARCHIVE = "end_of_archive"
+_SPLIT_SETTINGS = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
 
 _RECORD = pa.schema(
     {
@@ -95,8 +106,10 @@ def write_archives(
     return folder
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """One row per response or revisit in the WARC files under `path`, each of which is read whole.
+def read_archives(
+    spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """One row per response or revisit in the WARC files under `path`.
 
     archive, page_id, url, record_type
     refers_to                  for a revisit, the page_id of its response
@@ -104,10 +117,11 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                                of the reassembled payload; for a revisit, of its response's
     status                     ok, missing_segment, wrong_length, broken_framing, wrong_digest,
                                missing_response, or damaged_archive for the rest of a broken file
+
+    A file over `whole_file_bytes` is streamed, and must be named `.gz` if it is gzipped. There a
+    read error of the storage cannot be told from damage, and is reported as such too.
     """
-    schema = from_arrow_schema(_RECORD)
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    parsed = stored(map_batches(files, _parse_archives, schema))
+    parsed = _read_files(spark, path, whole_file_bytes)
     gathered = (
         parsed.where(F.isnull("status"))
         .groupBy("record_id")
@@ -116,7 +130,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
             F.sort_array(F.collect_list("segment")).alias("segments"),
         )
     )
-    reassembled = stored(map_batches(gathered, _reassemble, schema))
+    reassembled = stored(map_batches(gathered, _reassemble, from_arrow_schema(_RECORD)))
     return _resolve_revisits(parsed.where(F.isnotnull("status")).union(reassembled))
 
 
@@ -176,15 +190,43 @@ def _records_of(capture: dict, layout: Layout, date: str) -> Iterator[bytes]:
         yield from warc_format.segments(headers, block, layout.segment_bytes)
 
 
+def _read_files(spark: SparkSession, path: str, whole_file_bytes: int) -> DataFrame:
+    """The records and segments of all files, and a row for each file that has no proper end."""
+    archive = F.col("_metadata.file_path").alias("archive")
+    is_small = F.col("_metadata.file_size") <= whole_file_bytes
+
+    def parse(pieces: DataFrame, column: str) -> DataFrame:
+        named = pieces.select(archive, F.col(column).cast("binary").alias("piece"))
+        return stored(map_batches(named, _parse_archives, from_arrow_schema(_RECORD)))
+
+    files = spark.read.format("binaryFile").load(path)
+    parsed = parse(files.where(is_small), "content")
+    longest = files.select(F.max("length")).first()[0] or 0
+    if longest > whole_file_bytes:
+        pieces = spark.read.option("ignoreCorruptFiles", True).text(path, lineSep=_CUT)
+        # A payload may look like the start of a record, so no file is split between tasks.
+        with temporary_settings(spark, dict.fromkeys(_SPLIT_SETTINGS, str(longest))):
+            parsed = parsed.union(parse(pieces.where(~is_small), "value"))
+    is_end = F.col("status").eqNullSafe(_END_OF_ARCHIVE)
+    damaged = files.select(archive).join(parsed.where(is_end), "archive", "anti")
+    damaged = damaged.withColumn("status", F.lit("damaged_archive"))
+    return parsed.where(~is_end).unionByName(stored(damaged), allowMissingColumns=True)
+
+
 def _parse_archives(batches: Batches) -> Batches:
-    files = (file for batch in batches for file in zip(batch["path"], batch["content"]))
-    return _batched(row for path, content in files for row in _parse(path.as_py(), content.as_py()))
+    """Parse rows of `archive, piece`, in which the pieces of a file follow each other."""
+
+    def uncut(pieces: Iterable[dict]) -> Iterator[bytes]:
+        return islice(chain.from_iterable((_CUT.encode(), row["piece"]) for row in pieces), 1, None)
+
+    files = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("archive"))
+    return _batched(row for archive, pieces in files for row in _parse(archive, uncut(pieces)))
 
 
-def _parse(archive: str, content: bytes) -> Iterator[dict]:
+def _parse(archive: str, pieces: Iterable[bytes]) -> Iterator[dict]:
     """Whole records are decoded on the spot. Segments wait, without a status, for their fellows."""
     try:
-        for headers, block in warc_format.read_records(content):
+        for headers, block in warc_format.read_records(pieces):
             kind = headers.get("warc-type")
             if kind not in ("response", "revisit", "continuation"):
                 continue
@@ -203,7 +245,8 @@ def _parse(archive: str, content: bytes) -> Iterator[dict]:
                 total = _number(headers, "warc-segment-total-length")
                 yield row | {"segment": {"number": number, "total": total, "block": block}}
     except (ValueError, OverflowError, EOFError, gzip.BadGzipFile, zlib.error):
-        yield {"archive": archive, "status": "damaged_archive"}
+        return
+    yield {"archive": archive, "status": _END_OF_ARCHIVE}
 
 
 def _number(headers: dict[str, str], name: str) -> int | None:

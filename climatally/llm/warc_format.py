@@ -6,7 +6,7 @@ import hashlib
 import io
 import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import BinaryIO
 
 Headers = Mapping[str, object]
@@ -18,6 +18,7 @@ _HTTP_HEAD = (
     b"Transfer-Encoding: chunked\r\n\r\n"
 )
 _GZIP_MAGIC = b"\x1f\x8b"
+_READ_BYTES = 1 << 20
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r?\n")
 _CHUNK_END = re.compile(rb"\r?\n")
 
@@ -77,22 +78,49 @@ def record(headers: Headers, block: bytes) -> bytes:
     return _LINE_END.join([b"WARC/1.1", head.encode(), block, _LINE_END])
 
 
-def read_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """The lower-cased headers and the block of each record in a plain or gzipped archive."""
-    stream = io.BytesIO(archive)
-    if archive.startswith(_GZIP_MAGIC):
-        stream = io.BufferedReader(gzip.GzipFile(fileobj=stream))
+def read_records(pieces: Iterable[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
+    """The lower-cased headers and the block of each record in a plain or gzipped archive.
+
+    The archive's bytes may be cut into `pieces` anywhere. Only one piece is held at a time.
+    """
+    stream = io.BufferedReader(_PieceReader(pieces))
+    if stream.peek().startswith(_GZIP_MAGIC):
+        stream = gzip.GzipFile(fileobj=stream)
     for line in stream:
         if not line.strip():
             continue
         if not line.startswith(b"WARC/"):
             raise ValueError("a record does not start with a version line")
         headers = _read_headers(stream)
-        length = int(headers.get("content-length", ""))
-        block = stream.read(length)
-        if len(block) != length:
-            raise ValueError("the archive ends inside a record")
-        yield headers, block
+        yield headers, _read_block(stream, int(headers.get("content-length", "")))
+        if not stream.peek(1):
+            raise ValueError("the archive ends before its last record is closed")
+
+
+class _PieceReader(io.RawIOBase):
+    def __init__(self, pieces: Iterable[bytes]) -> None:
+        self._pieces, self._current = map(io.BytesIO, pieces), io.BytesIO()
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        filled = self._current.readinto(buffer)
+        while filled < len(buffer) and (piece := next(self._pieces, None)):
+            self._current = piece
+            filled += piece.readinto(buffer[filled:])
+        return filled
+
+
+def _read_block(stream: BinaryIO, length: int) -> bytes:
+    """Read in steps, so that a damaged length cannot claim more memory than the archive fills."""
+    parts = []
+    while length > 0 and (part := stream.read(min(length, _READ_BYTES))):
+        parts.append(part)
+        length -= len(part)
+    if length:
+        raise ValueError("the archive ends inside a record")
+    return b"".join(parts)
 
 
 def _read_headers(stream: BinaryIO) -> dict[str, str]:

@@ -10,8 +10,8 @@ import pytest
 
 from climatally.llm.corpus import read_corpus_table
 from climatally.llm.jobs import archived_pages
-from climatally.llm.warc import Layout, read_archives, write_archives
-from climatally.llm.warc_format import http_payload
+from climatally.llm.warc import WHOLE_FILE_BYTES, Layout, read_archives, write_archives
+from climatally.llm.warc_format import http_payload, read_records
 from tests.building import frame
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, prose, with_clashing_columns
@@ -20,6 +20,8 @@ PAGES = "page_id long, url string, html string"
 CHUNKED = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n"
 RESPONSE = CHUNKED + b"6;note=1\r\nhello \r\nA\r\nwide world\r\n0\r\nTrailer: x\r\n\r\n"
 
+whole_and_streamed = pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 0])
+
 
 def digest_of(payload):
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
@@ -48,7 +50,50 @@ def test_broken_chunks_are_noticed(body):
         http_payload(CHUNKED + body)
 
 
-def test_segments_are_reassembled_across_files_and_faults_are_reported(spark, tmp_path):
+@pytest.mark.parametrize("packed", [bytes, gzip.compress])
+def test_an_archive_may_be_cut_into_pieces_anywhere(packed):
+    archive = packed(b"".join(in_three_segments(1)))
+    pieces = [b"", *(bytes([byte]) for byte in archive), b""]
+    assert b"".join(block for _, block in read_records(pieces)) == RESPONSE
+
+
+@whole_and_streamed
+def test_damage_is_reported_wherever_a_file_breaks(spark, tmp_path, whole_file_bytes):
+    # All files but the last two are damaged on purpose.
+    sound = gzip.compress(record("response", RESPONSE))
+    endless = gzip.compress(b"WARC/1.1\r\nContent-Length: %d\r\n\r\nx" % 10**15)
+    files = {
+        "at_once": (b"not gzip", ["damaged_archive"]),
+        "between": (sound + sound[:12], ["ok", "damaged_archive"]),
+        "inside": (sound + sound[:-30], ["ok", "damaged_archive"]),
+        "length": (sound + endless + sound, ["ok", "damaged_archive"]),
+        "sound": (sound + sound, ["ok", "ok"]),
+        "unrelated": (gzip.compress(record("warcinfo", b"software: none\r\n")), []),
+    }
+    for name, (content, _) in files.items():
+        (tmp_path / f"{name}.warc.gz").write_bytes(content)
+    rows = read_archives(spark, str(tmp_path), whole_file_bytes).collect()
+    assert sorted((Path(row.archive).name, row.status) for row in rows) == sorted(
+        (f"{name}.warc.gz", status) for name, (_, statuses) in files.items() for status in statuses
+    )
+
+
+def test_a_large_plain_file_is_not_split_at_records_inside_its_payloads(spark, tmp_path, setting):
+    nested = record("response", b"inner", Page_ID=-1) * 3
+    records = [record("response", nested, Page_ID=page_id) for page_id in range(40)]
+    (tmp_path / "small.warc").write_bytes(records[0])
+    (tmp_path / "large one.warc").write_bytes(b"".join(records[1:]))
+    setting("spark.sql.files.maxPartitionBytes", "500")
+    assert_same_rows(
+        read_archives(spark, str(tmp_path), 1000).select("page_id", "payload", "status"),
+        [(page_id, nested, "ok") for page_id in range(40)],
+    )
+
+
+@whole_and_streamed
+def test_segments_are_reassembled_across_files_and_faults_are_reported(
+    spark, tmp_path, whole_file_bytes
+):
     # The faulty records are damaged on purpose.
     sound, gapped = in_three_segments(1), in_three_segments(2)
     records = [sound[2], sound[2], gapped[0], gapped[2], *in_three_segments(3, total=5)]
@@ -62,8 +107,9 @@ def test_segments_are_reassembled_across_files_and_faults_are_reported(spark, tm
     ]
     (tmp_path / "a.warc").write_bytes(b"".join(records))
     (tmp_path / "b.warc.gz").write_bytes(gzip.compress(sound[1] + sound[0] + gapped[1][:-9]))
+    read = read_archives(spark, str(tmp_path), whole_file_bytes)
     assert_same_rows(
-        read_archives(spark, str(tmp_path)).select("page_id", "refers_to", "payload", "status"),
+        read.select("page_id", "refers_to", "payload", "status"),
         [
             (1, None, b"hello wide world", "ok"),
             (2, None, None, "missing_segment"),
@@ -78,8 +124,9 @@ def test_segments_are_reassembled_across_files_and_faults_are_reported(spark, tm
     )
 
 
+@whole_and_streamed
 @pytest.mark.usefixtures("nothing_fits")
-def test_odd_pages_survive_a_round_trip_in_tiny_segments(spark, out):
+def test_odd_pages_survive_a_round_trip_in_tiny_segments(spark, out, whole_file_bytes):
     lookalike = "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n0\r\n\r\n"
     responses = [(n, f"http://example.org/{n}", html) for n, html in enumerate(ODD_TEXTS[1:], 1)]
     responses += [(20, "http://example.org/é", lookalike), (21, "x", prose(20_000, "long"))]
@@ -92,7 +139,7 @@ def test_odd_pages_survive_a_round_trip_in_tiny_segments(spark, out):
         return *page[:2], kind, refers_to, len(payload), digest_of(payload), payload, "ok"
 
     assert_same_rows(
-        read_archives(spark, out).drop("archive"),
+        read_archives(spark, out, whole_file_bytes).drop("archive"),
         [expected(page, "response", None) for page in responses]
         + [expected(page, "revisit", response) for page, response in revisits.items()],
     )
