@@ -72,6 +72,7 @@ ARTICLE_BITS = sum(STEP_BITS[step] for step in ("article", "main", ".article", "
 _TAG_BITS = {tag: STEP_BITS[step] for step, tags in TAG_STEPS.items() for tag in tags.split()}
 _NAME_BITS = {name: STEP_BITS[step] for step, names in NAME_STEPS.items() for name in names.split()}
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
+_TELLING_ATTRIBUTES = {*_NAMING_ATTRIBUTES, "hidden", "style"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Names such as `has-sidebar` or `tag-social` do not say what the element itself is.
 _MODIFIERS = ("has-", "with-", "no-", "tag-", "category-")
@@ -137,20 +138,29 @@ class _LeafReader(HTMLParser):
             self._new_block = True
             while self._open[-1].block == "p" or self._open[-1].block in _IMPLIED_ENDS.get(tag, ()):
                 self.handle_endtag(self._open[-1].block)
-        if tag == "br":
+        if tag == "br" and not self._open[-1].unseen:
             # One line break is white space, and two in a row end the block.
             self._new_block |= self._after_break
             self._space, self._after_break = " ", True
         if tag in _VOID or tag in ("html", "head", "body"):
             return
-        parent, (steps, unseen) = self._open[-1], _describe(tag, tuple(attrs) if tag != "a" else ())
+        telling = tuple(pair for pair in attrs if pair[0] in _TELLING_ATTRIBUTES)
+        parent, (steps, unseen) = self._open[-1], _describe(tag, telling)
         # Some sites wrap the whole page in a form.
         above = parent.path & ~STEP_BITS["form"] if steps & ARTICLE_BITS else parent.path
         block, depth = (tag, parent.depth + 1) if tag in _BLOCKS else (parent.block, parent.depth)
         self._open.append(_Element(tag, above | steps, parent.unseen or unseen, block, depth))
         self._open_tags[tag] += 1
 
+    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self.handle_starttag(tag, attrs)
+        if tag not in _VOID:
+            self.handle_endtag(tag)
+
     def handle_endtag(self, tag: str) -> None:
+        # Of the end tags that nothing has opened, browsers give these two an element.
+        if tag in ("br", "p") and not self._open_tags[tag]:
+            self.handle_starttag(tag, [])
         while self._open_tags[tag]:
             closed = self._open.pop()
             self._open_tags[closed.tag] -= 1
