@@ -10,7 +10,8 @@ fails a check is reported with a `status`, never dropped.
 Odd input: a null html is the empty payload, and a null url is written as `about:blank`. White space
 and control characters in a url are percent-encoded. Of equal payloads the largest page_id is the
 response, and a null id loses to any other. A row that is repeated whole gets a record each time,
-with only the first as a response. An empty table gives no records. Other columns are ignored.
+with only the first as a response. A segment without an id is reported on its own, never joined with
+others. An empty table gives no records. Other columns are ignored.
 """
 
 import gzip
@@ -127,7 +128,7 @@ def read_archives(
         .groupBy("record_id")
         .agg(
             *(F.min(name).alias(name) for name in _HEADER_COLUMNS),
-            F.sort_array(F.collect_list("segment")).alias("segments"),
+            F.sort_array(F.collect_set("segment")).alias("segments"),
         )
     )
     reassembled = stored(map_batches(gathered, _reassemble, from_arrow_schema(_RECORD)))
@@ -241,6 +242,8 @@ def _parse(archive: str, pieces: Iterable[bytes]) -> Iterator[dict]:
             }
             if (number := _number(headers, "warc-segment-number")) is None:
                 yield _decoded(row, block)
+            elif not row["record_id"]:
+                yield row | {"status": "missing_segment"}
             else:
                 total = _number(headers, "warc-segment-total-length")
                 yield row | {"segment": {"number": number, "total": total, "block": block}}

@@ -104,6 +104,8 @@ def test_segments_are_reassembled_across_files_and_faults_are_reported(
         record("response", CHUNKED + b"9\r\nshort", Page_ID=6),
         record("revisit", b"", Page_ID=7, WARC_Refers_To="<1>"),
         record("revisit", b"", Page_ID=8, WARC_Refers_To="<lost>"),
+        record("response", b"no id", Page_ID=9, WARC_Segment_Number=1),
+        record("response", b"no id either", Page_ID=10, WARC_Segment_Number=1),
     ]
     (tmp_path / "a.warc").write_bytes(b"".join(records))
     (tmp_path / "b.warc.gz").write_bytes(gzip.compress(sound[1] + sound[0] + gapped[1][:-9]))
@@ -119,6 +121,8 @@ def test_segments_are_reassembled_across_files_and_faults_are_reported(
             (6, None, None, "broken_framing"),
             (7, 1, b"hello wide world", "ok"),
             (8, None, None, "missing_response"),
+            (9, None, None, "missing_segment"),
+            (10, None, None, "missing_segment"),
             (None, None, None, "damaged_archive"),
         ],
     )
