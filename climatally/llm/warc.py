@@ -207,11 +207,13 @@ def _read_files(spark: SparkSession, path: str, whole_file_bytes: int) -> DataFr
         pieces = spark.read.option("ignoreCorruptFiles", True).text(path, lineSep=_CUT)
         # A payload may look like the start of a record, so no file is split between tasks.
         with temporary_settings(spark, dict.fromkeys(_SPLIT_SETTINGS, str(longest))):
-            parsed = parsed.union(parse(pieces.where(~is_small), "value"))
-    is_end = F.col("status").eqNullSafe(_END_OF_ARCHIVE)
-    damaged = files.select(archive).join(parsed.where(is_end), "archive", "anti")
-    damaged = damaged.withColumn("status", F.lit("damaged_archive"))
-    return parsed.where(~is_end).unionByName(stored(damaged), allowMissingColumns=True)
+            streamed = parse(pieces.where(~is_small), "value")
+        # A stream that breaks before its first piece never reaches the parser.
+        reached = streamed.select("archive").distinct()
+        unread = files.where(~is_small).select(archive).subtract(reached)
+        unread = stored(unread.withColumn("status", F.lit("damaged_archive")))
+        parsed = parsed.union(streamed).unionByName(unread, allowMissingColumns=True)
+    return parsed.where(~F.col("status").eqNullSafe(_END_OF_ARCHIVE))
 
 
 def _parse_archives(batches: Batches) -> Batches:
@@ -248,8 +250,9 @@ def _parse(archive: str, pieces: Iterable[bytes]) -> Iterator[dict]:
                 total = _number(headers, "warc-segment-total-length")
                 yield row | {"segment": {"number": number, "total": total, "block": block}}
     except (ValueError, OverflowError, EOFError, gzip.BadGzipFile, zlib.error):
-        return
-    yield {"archive": archive, "status": _END_OF_ARCHIVE}
+        yield {"archive": archive, "status": "damaged_archive"}
+    else:
+        yield {"archive": archive, "status": _END_OF_ARCHIVE}
 
 
 def _number(headers: dict[str, str], name: str) -> int | None:
