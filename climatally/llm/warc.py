@@ -249,7 +249,7 @@ def _parse(archive: str, pieces: Iterable[bytes]) -> Iterator[dict]:
             else:
                 total = _number(headers, "warc-segment-total-length")
                 yield row | {"segment": {"number": number, "total": total, "block": block}}
-    except (ValueError, OverflowError, EOFError, gzip.BadGzipFile, zlib.error):
+    except (ValueError, OverflowError, zlib.error):
         yield {"archive": archive, "status": "damaged_archive"}
     else:
         yield {"archive": archive, "status": _END_OF_ARCHIVE}

@@ -1,11 +1,11 @@
 """The bytes of WARC 1.1 records (ISO 28500), and of the HTTP responses inside them."""
 
 import base64
-import gzip
 import hashlib
 import io
 import re
 import uuid
+import zlib
 from collections.abc import Iterable, Iterator, Mapping
 from typing import BinaryIO
 
@@ -17,7 +17,10 @@ _HTTP_HEAD = (
     b"Content-Type: text/html; charset=utf-8\r\n"
     b"Transfer-Encoding: chunked\r\n\r\n"
 )
-_GZIP_MAGIC = b"\x1f\x8b"
+_GZIP_LEAD = b"\x1f"
+_GZIP_FRAMING = 16 + zlib.MAX_WBITS
+# What was read beyond the end of a member is copied for the next one, so these reads are small.
+_INFLATE_BYTES = 1 << 13
 _READ_BYTES = 1 << 20
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r?\n")
 _CHUNK_END = re.compile(rb"\r?\n")
@@ -84,8 +87,8 @@ def read_records(pieces: Iterable[bytes]) -> Iterator[tuple[dict[str, str], byte
     The archive's bytes may be cut into `pieces` anywhere. Only one piece is held at a time.
     """
     stream = io.BufferedReader(_PieceReader(pieces))
-    if stream.peek().startswith(_GZIP_MAGIC):
-        stream = gzip.GzipFile(fileobj=stream)
+    if stream.peek(1).startswith(_GZIP_LEAD):
+        stream = io.BufferedReader(_PieceReader(_inflated(stream)))
     for line in stream:
         if not line.strip():
             continue
@@ -106,12 +109,26 @@ class _PieceReader(io.RawIOBase):
 
     def readinto(self, buffer: memoryview) -> int:
         filled = self._current.readinto(buffer)
-        while filled < len(buffer) and (piece := next(self._pieces, None)):
-            self._current = piece
-            filled += piece.readinto(buffer[filled:])
+        while not filled and (piece := next(self._pieces, None)):
+            self._current, filled = piece, piece.readinto(buffer)
         return filled
 
 
+def _inflated(stream: BinaryIO) -> Iterator[bytes]:
+    """The content of one gzip member after another. Zeros between members are padding."""
+    waiting = b""
+    while waiting := waiting or stream.read(_INFLATE_BYTES):
+        if not (waiting := waiting.lstrip(b"\0")):
+            continue
+        member = zlib.decompressobj(_GZIP_FRAMING)
+        yield member.decompress(waiting)
+        while not member.eof:
+            if not (more := stream.read(_INFLATE_BYTES)):
+                raise ValueError("the archive ends inside a gzip member")
+            yield member.decompress(more)
+        waiting = member.unused_data
+
+
 def _read_block(stream: BinaryIO, length: int) -> bytes:
     """Read in steps, so that a damaged length cannot claim more memory than the archive fills."""
     parts = []

@@ -50,7 +50,7 @@ def test_broken_chunks_are_noticed(body):
         http_payload(CHUNKED + body)
 
 
-@pytest.mark.parametrize("packed", [bytes, gzip.compress])
+@pytest.mark.parametrize("packed", [bytes, gzip.compress, lambda raw: gzip.compress(raw) + b"\0"])
 def test_an_archive_may_be_cut_into_pieces_anywhere(packed):
     archive = packed(b"".join(in_three_segments(1)))
     pieces = [b"", *(bytes([byte]) for byte in archive), b""]
