@@ -68,8 +68,7 @@ def split_join(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: s
     broadcast, and only the other facts are shuffled. Unlike a salt, this works for exact copies of
     one row too, and routes every row the same way when a task is retried.
     """
-    types = facts.schema.toNullable()
-    key_hash = F.xxhash64(*(F.col(key).cast(types[key].dataType) for key in on))
+    key_hash = hash_of_key(facts, on)
     hot_hashes = frequent_values(facts, key_hash)
     if not hot_hashes:
         return join_null_safe(facts, dimension, on, how)
@@ -78,6 +77,12 @@ def split_join(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: s
     return in_place.union(join_null_safe(facts.where(~is_hot), dimension, on, how))
 
 
+def hash_of_key(facts: DataFrame, on: Sequence[str]) -> Column:
+    """A hash of the columns `on`, which is the same for `facts` and for the rows that they match."""
+    types = facts.schema.toNullable()
+    return F.xxhash64(*(F.col(key).try_cast(types[key].dataType) for key in on))
+
+
 def frequent_values(rows: DataFrame, value: Column) -> list[int]:
     """The values that hold a hot key's share of the rows, from a sketch of bounded size."""
     leaders = F.call_function("approx_top_k", value, F.lit(_MOST_HOT_KEYS), F.lit(_SKETCH_SIZE))

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climatally.functions.labels import first_that_applies
-from climatally.operators.joins import frequent_values, lookup
+from climatally.operators.joins import frequent_values
+from climatally.operators.membership import drop_listed, keep_listed
 from climatally.operators.ranking import best_per_key
 from climatally.sources.buckets import Buckets
 from climatally.sources.schemas import LEDGER_COLUMNS
@@ -81,7 +82,7 @@ class StoredLedger:
         needed = math.ceil(rows.count() / ROWS_PER_BUCKET) or 1
         buckets = Buckets("entry_id", min(needed, _MOST_BUCKETS))
         hot_ids = frequent_values(rows, F.col("entry_id")) if buckets.count > 1 else []
-        is_hot = F.col("entry_id").isin(hot_ids)
+        is_hot = _among("entry_id", hot_ids)
         dealt = buckets.deal(rows.where(~is_hot)).union(rows.where(is_hot))
         self.entries.replace(dealt, buckets, hot_ids=hot_ids, log_version=0)
 
@@ -162,7 +163,7 @@ class StoredLedger:
         return F.col("log_version") > self.entries.notes["log_version"]
 
     def _is_hot(self) -> Column:
-        return F.col("entry_id").isin(self.entries.notes["hot_ids"])
+        return _among("entry_id", self.entries.notes["hot_ids"])
 
     @contextmanager
     def _stored_rows(self) -> Iterator[tuple[DataFrame, DataFrame]]:
@@ -187,8 +188,8 @@ class StoredLedger:
 
 
 def is_usable() -> Column:
-    """Whether a correction is an upsert or a delete. Never null."""
-    return F.isnotnull("change_type") & F.col("change_type").isin(UPSERT, DELETE)
+    """Whether a correction is an upsert or a delete that names its entry. Never null."""
+    return F.isnotnull("entry_id") & _among("change_type", [UPSERT, DELETE])
 
 
 def winning_corrections(corrections: DataFrame) -> DataFrame:
@@ -202,29 +203,36 @@ def uncorrected(ledger: DataFrame) -> DataFrame:
 
 
 def apply_corrections(ledger: DataFrame, winners: DataFrame) -> DataFrame:
-    """Drop all rows of the corrected entries, and add one row for each winning upsert."""
-    untouched = lookup(ledger, winners.select(*_ENTRY), _ENTRY, "left_anti")
+    """Drop all rows of the corrected entries, and add one row for each winning upsert.
+
+    The bulk of the ledger, which no correction touches, is not shuffled.
+    """
+    untouched = drop_listed(ledger, winners, _ENTRY)
     return untouched.union(winners.where(F.col("change_type") == UPSERT).select(*ledger.columns))
 
 
 def years_touched(ledger: DataFrame, winners: DataFrame) -> list[int | None]:
     """The years that corrected entries leave or enter. These name partitions, so they are few."""
-    left = lookup(ledger, winners.select(*_ENTRY), _ENTRY, "left_semi").select("year")
+    left = keep_listed(ledger.select(*_ENTRY, "year"), winners, _ENTRY).select("year")
     entered = winners.where(F.col("change_type") == UPSERT).select("year")
     return [row.year for row in left.union(entered).distinct().collect()]
 
 
 def year_among(years: Collection[int | None]) -> Column:
     """Whether a row's year is one of `years`, where None stands for a missing year."""
-    known = F.col("year").isin([year for year in years if year is not None])
-    return known | F.isnull("year") if None in years else known
+    return _among("year", years)
+
+
+def _among(name: str, values: Collection[int | str | None]) -> Column:
+    """Whether a column holds one of `values`. Never null, so that it and its opposite cover all."""
+    known = F.col(name).isin([value for value in values if value is not None])
+    return known | F.isnull(name) if None in values else known & F.isnotnull(name)
 
 
 def _not_yet_in(table: VersionedTable, corrections: DataFrame) -> DataFrame:
     if not table.version:
         return corrections
-    known = materialise(table.read().select("correction_id").distinct())
-    return lookup(corrections, known, ["correction_id"], "left_anti")
+    return drop_listed(corrections, table.read(), ["correction_id"])
 
 
 def _located(
