@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 _EXACT_BELOW = 1e15
 _NO_EXPONENT_BELOW = 1e7
+# From here on doubles lie more than a tenth apart, and each is the nearest to its own tenth.
+_FINER_THAN_TENTHS_BELOW = 2.0**49
 
 
 def to_whole(number: Column | str) -> Column:
@@ -19,21 +21,37 @@ def to_tenths(number: Column | str) -> Column:
     return F.bround(number, 1)
 
 
+def to_nearer_tenth(number: Column | str) -> Column:
+    """One decimal, judged on the number as stored: 0.15 lies a little below its name and gives 0.1.
+
+    The two neighbouring tenths and the distances to them are doubles too. If the distances are
+    equal, as for 0.25 and 0.45, the even digit wins.
+    """
+    size = F.least(F.abs(number), F.lit(_FINER_THAN_TENTHS_BELOW))
+    one = F.floor(size * 10)
+    other = F.when(one / 10 > size, one - 1).otherwise(one + 1)
+    lead = F.abs(other / 10 - size) - F.abs(one / 10 - size)
+    nearer = F.when((lead > 0) | (lead == 0) & (one % 2 == 0), one).otherwise(other)
+    rounded = F.when(size < _FINER_THAN_TENTHS_BELOW, F.signum(number) * (nearer / 10) + 0.0)
+    return F.coalesce(rounded, number)
+
+
 @dataclass(frozen=True)
 class Rounding:
     """Rounding for print. With `from_decimals`, a number is first rounded to so many decimals.
 
-    Sums of few payments often lie exactly on a half. That first step keeps the order in which they
-    were added from deciding which way they go.
+    Sums of few payments often lie exactly on a half. That first step keeps their last bits from
+    deciding which way they go. With `as_stored`, tenths are those of `to_nearer_tenth`.
     """
 
     from_decimals: int | None = None
+    as_stored: bool = False
 
     def whole(self, number: Column | str) -> Column:
         return to_whole(self._start(number))
 
     def tenths(self, number: Column | str) -> Column:
-        return to_tenths(self._start(number))
+        return (to_nearer_tenth if self.as_stored else to_tenths)(self._start(number))
 
     def _start(self, number: Column | str) -> Column | str:
         return number if self.from_decimals is None else F.bround(number, self.from_decimals)

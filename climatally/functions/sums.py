@@ -6,9 +6,11 @@ are *strict*: one missing amount blanks the sum. Total rows are *lenient*: they
 A *tally* is a strict sum that still tells "blank" from "no rows". It is null without rows and NaN
 when an amount is missing. NaN survives every addition, so a tally needs one aggregation buffer,
 and tallies from different partitions, sources or stream batches merge with a plain `sum`.
+
+The last bits of a plain sum depend on the order of the rows. Delivered cells and divisors must not,
+and are added by `climatally.operators.exact_sums`.
 """
 
-import sys
 from functools import reduce
 from operator import add
 
@@ -16,15 +18,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def as_tally(amount: Column | str) -> Column:
-    """The tally of a single amount: blank if the amount is missing."""
-    return F.coalesce(amount, F.lit(float("nan")))
+def as_tally(amount: Column | str, where: Column | None = None) -> Column:
+    """The tally of a single amount: blank if it is missing, and without rows unless `where`."""
+    term = F.coalesce(amount, F.lit(float("nan")))
+    return term if where is None else F.when(where, term)
 
 
 def tally(amount: Column | str, where: Column | None = None) -> Column:
     """Aggregate: the tally of `amount` over the rows that satisfy `where`."""
-    term = as_tally(amount)
-    return F.sum(term if where is None else F.when(where, term))
+    return F.sum(as_tally(amount, where))
 
 
 def add_tallies(*tallies: Column) -> Column:
@@ -47,26 +49,6 @@ def strict_sum(amount: Column | str, where: Column | None = None) -> Column:
     return settle(tally(amount, where))
 
 
-def rounding_error(amount: Column | str, where: Column | None = None) -> Column:
-    """Aggregate: how far the order of addition can plausibly move the sum of these amounts."""
-    size = F.abs(amount) if where is None else F.when(where, F.abs(amount))
-    return 2 * sys.float_info.epsilon * F.sqrt(F.count(size)) * F.sum(size)
-
-
-def without_residue(total: Column, error: Column) -> Column:
-    """The total, or 0 if it is no larger than its own rounding error."""
-    return F.when(F.abs(total) <= error, 0.0).otherwise(total)
-
-
-def divisor_sum(amount: Column | str, where: Column | None = None) -> Column:
-    """Aggregate: a `strict_sum` that is exactly 0 when repayments cancel the payments.
-
-    A plain sum can leave a residue such as 3e-17, depending on the order of the rows, and dividing
-    by that gives nonsense. The test is relative, so a small real amount stays what it is.
-    """
-    return without_residue(strict_sum(amount, where), rounding_error(amount, where))
-
-
 def lenient_sum(amount: Column | str, where: Column | None = None) -> Column:
     """Aggregate: the sum of the amounts that are there; 0 if there are none."""
     return or_zero(F.sum(amount if where is None else F.when(where, or_zero(amount))))

@@ -5,8 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climatally.functions.numbers import Rounding
 from climatally.functions.sums import as_tally, or_zero
+from climatally.operators.exact_sums import exact_sums
 from climatally.plans.report.series import REPORT_SHEETS, Report, key_figures
 from climatally.plans.tables import sheets
 from climatally.plans.tables.accounts import (
@@ -23,7 +23,7 @@ from climatally.workspace import concurrently, materialise, output_folder
 _AGENCY = ["extending_agency"]
 _FINANCE_SHEETS = (sheets.FINANCE_CHANNELS, sheets.FINANCE_OBJECTIVES, sheets.FINANCE_TYPES)
 _CHANNEL_SHEETS = (sheets.AID_CHANNELS, sheets.FINANCE_CHANNELS)
-_ROUNDING = Rounding(from_decimals=8)
+_TRUSTED_DECIMALS = 8
 
 
 def agency_finance_tables(
@@ -65,10 +65,10 @@ def agency_report_data(
 
     def write_report() -> DataFrame:
         cells = {sheet: sheets.own_cells(shown[sheet], sheet, _AGENCY) for sheet in shown}
-        report = Report(cells, policy, _AGENCY, _ROUNDING)
+        report = Report(cells, policy, _AGENCY, _TRUSTED_DECIMALS)
         points = report.chart_points(read_table(spark, source, "aid_ledger"))
         points = store_table(points, f"{folder}/report/chart_series")
-        figures = key_figures(points, _AGENCY, _ROUNDING)
+        figures = key_figures(points, _AGENCY, report.rounding)
         figures = store_table(figures, f"{folder}/report/key_figures")
         quoted = figures.withColumn("series", F.lit("key_figures"))
         quoted = quoted.withColumnRenamed("metric", "label")
@@ -79,8 +79,8 @@ def agency_report_data(
 
 def _with_common_fund_share(sums: DataFrame) -> DataFrame:
     """Add the climate part of the capital that each agency paid, in the years in which it did."""
-    fund_sums = (F.sum(name).alias(name) for name in series_behind([FUND_SHARE]))
-    shares = with_climate_capital(sums.groupBy("year").agg(*fund_sums)).select("year", FUND_SHARE)
+    whole_fund = exact_sums(sums, ["year"], {one: F.col(one) for one in series_behind([FUND_SHARE])})
+    shares = with_climate_capital(whole_fund).select("year", FUND_SHARE)
     # One row per year, which bounds the broadcast.
     return sums.join(F.broadcast(shares), "year", "left").withColumn(
         CLIMATE_CAPITAL, as_tally(FUND_SHARE) * F.col("fund_capitalisation")

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from climatally.functions import scopes
 from climatally.functions.markers import NOK_PER_MNOK, Weights, climate_finance_mnok, net_mnok
-from climatally.functions.sums import divisor_sum, lenient_add, settle, strict_sum, tally
+from climatally.functions.sums import as_tally, lenient_add, settle, tally
+from climatally.operators.exact_sums import exact_sums
 from climatally.operators.joins import join_null_safe
 from climatally.policy import STANDARD_POLICY, Policy
 from climatally.sources.schemas import SHARE_KEY
@@ -44,19 +45,16 @@ def partner_climate_share(
 ) -> DataFrame:
     """Adaptation and mitigation aid as fractions of earmarked aid, by partner and year."""
     net, weights = net_mnok(), Weights(policy.secondary_weight)
-    return (
-        read_table(spark, source, "aid_ledger")
-        .where(scopes.aid(policy))
-        .groupBy("agreement_partner", "year")
-        .agg(
-            strict_sum(net * weights.adaptation).alias("adaptation_mnok"),
-            strict_sum(net * weights.mitigation).alias("mitigation_mnok"),
-            divisor_sum(net, scopes.earmarked_aid(policy)).alias("earmarked_mnok"),
-        )
-        .withColumns(
-            {
-                "adaptation_share": F.try_divide("adaptation_mnok", "earmarked_mnok"),
-                "mitigation_share": F.try_divide("mitigation_mnok", "earmarked_mnok"),
-            }
-        )
+    amounts = {
+        "adaptation_mnok": as_tally(net * weights.adaptation),
+        "mitigation_mnok": as_tally(net * weights.mitigation),
+        "earmarked_mnok": as_tally(net, scopes.earmarked_aid(policy)),
+    }
+    aid = read_table(spark, source, "aid_ledger").where(scopes.aid(policy))
+    sums = exact_sums(aid, SHARE_KEY, amounts, divisors=["earmarked_mnok"])
+    return sums.withColumns({name: settle(name) for name in amounts}).withColumns(
+        {
+            "adaptation_share": F.try_divide("adaptation_mnok", "earmarked_mnok"),
+            "mitigation_share": F.try_divide("mitigation_mnok", "earmarked_mnok"),
+        }
     )

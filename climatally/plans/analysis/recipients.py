@@ -4,6 +4,8 @@ Every job sums the ledger by country first. The list of recipients is joined to
 country that holds much of the ledger, such as 'Global unspecified', never makes a hot join key.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +21,8 @@ from climatally.functions.markers import (
 )
 from climatally.functions.names import folder_name
 from climatally.functions.numbers import percent
-from climatally.functions.sums import divisor_sum, or_zero, settle, strict_sum, tally
+from climatally.functions.sums import as_tally, or_zero, settle, strict_sum, tally
+from climatally.operators.exact_sums import exact_sums
 from climatally.operators.reshape import with_total_rows
 from climatally.operators.series import latest_year
 from climatally.policy import CLIMATE_TYPES, STANDARD_POLICY, Policy
@@ -27,6 +30,7 @@ from climatally.sources.tables import Source, read_table, write_table
 from climatally.workspace import materialise, output_folder
 
 _FEWEST_TREND_POINTS = 3
+_AID_SUMS = ("total_mnok", "climate_mnok", "adaptation_mnok", "mitigation_mnok")
 
 
 def recipient_key_figures(
@@ -51,7 +55,7 @@ def recipient_trend_forecast(
     Years that a missing amount blanks are left out, and a country needs three years to be fitted.
     """
     lines = (
-        _aid_by_country(spark, source, policy)
+        _aid_by_country(spark, source, policy, ["climate_mnok"])
         .where(F.isnotnull("climate_mnok"))
         .groupBy("recipient_country")
         .agg(
@@ -75,19 +79,21 @@ def region_climate_rollup(
 
     A missing amount blanks its country, which then counts as 0 in the region and the world.
     """
-    countries = _aid_by_country(spark, source, policy).join(
+    countries = _aid_by_country(spark, source, policy, ["climate_mnok"]).join(
         read_table(spark, source, "recipients"), "recipient_country", "left"
     )
     keys = ["year", "recipient_region", "recipient_country"]
-    is_country = F.grouping("recipient_country") == 0
-    level = first_that_applies(
-        {"country": is_country, "region": F.grouping("recipient_region") == 0}
-    ).otherwise("world")
-    subtotal = divisor_sum(or_zero("climate_mnok"))
-    amount = F.when(is_country, F.sum("climate_mnok")).otherwise(subtotal)
-    levels = countries.groupingSets([keys, keys[:2], keys[:1]], *keys).agg(
-        level.alias("geo_level"), amount.alias("climate_mnok")
+    level, aid = F.col("geo_level"), F.col("climate_mnok")
+    on_each_level = countries.withColumn(
+        "geo_level", F.explode(F.lit(["country", "region", "world"]))
+    ).withColumns(
+        {
+            "recipient_region": F.when(level != "world", F.col("recipient_region")),
+            "recipient_country": F.when(level == "country", F.col("recipient_country")),
+        }
     )
+    amounts = {"climate_mnok": F.when(level == "country", aid).otherwise(or_zero(aid))}
+    levels = exact_sums(on_each_level, ["geo_level", *keys], amounts, divisors=amounts)
     world = F.max(F.when(F.col("geo_level") == "world", F.col("climate_mnok")))
     world_share = F.try_divide("climate_mnok", world.over(Window.partitionBy("year")))
     return levels.select("geo_level", *keys, "climate_mnok", world_share.alias("world_share"))
@@ -166,20 +172,19 @@ def recipient_type_totals(
     return tables
 
 
-def _aid_by_country(spark: SparkSession, source: Source, policy: Policy) -> DataFrame:
+def _aid_by_country(
+    spark: SparkSession, source: Source, policy: Policy, wanted: Sequence[str] = _AID_SUMS
+) -> DataFrame:
     """All aid and its climate, adaptation and mitigation parts, by country and year."""
     net, weights = net_mnok(), Weights(policy.secondary_weight)
-    return (
-        read_table(spark, source, "aid_ledger")
-        .where(scopes.aid(policy))
-        .groupBy("recipient_country", "year")
-        .agg(
-            divisor_sum(net).alias("total_mnok"),
-            divisor_sum(net * weights.climate).alias("climate_mnok"),
-            strict_sum(net * weights.adaptation).alias("adaptation_mnok"),
-            strict_sum(net * weights.mitigation).alias("mitigation_mnok"),
-        )
+    weight_of = dict(zip(_AID_SUMS, (1, weights.climate, weights.adaptation, weights.mitigation)))
+    sums = exact_sums(
+        read_table(spark, source, "aid_ledger").where(scopes.aid(policy)),
+        ["recipient_country", "year"],
+        {name: as_tally(net * weight_of[name]) for name in wanted},
+        divisors=["total_mnok", "climate_mnok"],
     )
+    return sums.withColumns({name: settle(name) for name in wanted})
 
 
 def _finance_by_country(spark: SparkSession, source: Source, policy: Policy) -> DataFrame:

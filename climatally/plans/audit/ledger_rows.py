@@ -1,7 +1,6 @@
 """Which ledger rows are faulty, which are left out, and which blank a sum."""
 
-from collections.abc import Mapping
-from functools import partial, reduce
+from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,8 +18,9 @@ from climatally.functions.markers import (
     net_mnok,
 )
 from climatally.functions.numbers import percent
-from climatally.functions.sums import divisor_sum, lenient_sum, or_zero
-from climatally.operators.joins import fits_broadcast, lookup
+from climatally.functions.sums import lenient_sum, or_zero
+from climatally.operators.exact_sums import exact_sums
+from climatally.operators.membership import flag_listed
 from climatally.policy import KNOWN_FLOWS, MAIN_OBJECTIVE, NO_OBJECTIVE, STANDARD_POLICY, Policy
 from climatally.sources.tables import Source, read_table, store_table
 from climatally.workspace import concurrently, materialise, output_folder
@@ -34,8 +34,8 @@ def ledger_quality_report(
     """Test every ledger row against ten rules, store the rows that fail and count them by year.
 
     The stored rows name their rules in `broken_rules`. Three rules need other rows or tables. For
-    those, the offending keys are found first from the key columns alone. Whole ledger rows are
-    shuffled once at most, and only if some offending keys outgrow a broadcast.
+    those, the offending keys are found first from the key columns alone. A whole ledger row is
+    shuffled only if some offending keys outgrow a broadcast, and it is likely to have one of them.
     """
     ledger = read_table(spark, source, "aid_ledger")
     agreements = read_table(spark, source, "agreements")
@@ -45,7 +45,7 @@ def ledger_quality_report(
         "unknown_recipient": lambda: _keys_not_in(ledger, recipients, "recipient_country"),
         "repeated_entry": lambda: _repeated_ids(ledger),
     }
-    flagged = _flag_rows(ledger, dict(zip(searches, concurrently(spark, searches.values()))))
+    flagged = flag_listed(ledger, dict(zip(searches, concurrently(spark, searches.values()))))
 
     rules = {**_single_row_rules(), **{rule: F.col(rule) for rule in searches}}
     failing = store_table(
@@ -131,19 +131,19 @@ def repeated_entry_impact(
     count as 0.
     """
     copies, aid = F.col("count"), F.col("aid_mnok")
-    return (
+    entries = (
         read_table(spark, source, "aid_ledger")
         .where(scopes.aid(policy) & is_marked())
         .groupBy("entry_id", "year", or_zero(climate_aid_mnok(policy)).alias("aid_mnok"))
         .count()
-        .groupBy("year")
-        .agg(
-            F.sum(copies).alias("row_count"),
-            F.sum(copies - 1).alias("extra_rows"),
-            divisor_sum(aid * copies).alias("climate_mnok"),
-            F.sum(aid * (copies - 1)).alias("overcounted_mnok"),
-        )
-        .withColumn("overcounted_pct", percent("overcounted_mnok", "climate_mnok"))
+    )
+    counts = {"row_count": copies, "extra_rows": copies - 1}
+    amounts = {"climate_mnok": aid * copies, "overcounted_mnok": aid * (copies - 1)}
+    return exact_sums(entries, ["year"], counts | amounts, divisors=["climate_mnok"]).select(
+        "year",
+        *(F.col(name).cast("long") for name in counts),
+        *amounts,
+        percent("overcounted_mnok", "climate_mnok").alias("overcounted_pct"),
     )
 
 
@@ -162,42 +162,11 @@ def _single_row_rules() -> dict[str, Column]:
     }
 
 
-def _flag_rows(ledger: DataFrame, offending_keys: Mapping[str, DataFrame]) -> DataFrame:
-    """Add a column for each rule, which is true on the rows with one of its keys and else null.
-
-    Keys that fit a broadcast meet the rows where they lie. The others are first traced to their
-    entries on the key columns alone, so that all of them reach the whole rows in a single join.
-    """
-    measures = (partial(fits_broadcast, keys) for keys in offending_keys.values())
-    fitting = dict(zip(offending_keys, concurrently(ledger.sparkSession, measures)))
-    large = {rule: keys for rule, keys in offending_keys.items() if not fitting[rule]}
-    flagged = ledger
-    if large:
-        flagged = lookup(ledger, _flag_entries(ledger, large), ["entry_id"], "left")
-    for rule, keys in offending_keys.items():
-        if fitting[rule]:
-            flags = F.broadcast(keys.withColumn(rule, F.lit(True)))
-            flagged = flagged.join(flags, keys.columns, "left")
-    return flagged
-
-
-def _flag_entries(ledger: DataFrame, offending_keys: Mapping[str, DataFrame]) -> DataFrame:
-    """One row for each entry that breaks any of the rules, with a flag for each of them."""
-
-    def entries(rule: str, keys: DataFrame) -> DataFrame:
-        if keys.columns != ["entry_id"]:
-            keys = lookup(ledger.select("entry_id", *keys.columns), keys, keys.columns, "left_semi")
-        return keys.select("entry_id", F.lit(rule).alias("rule"))
-
-    broken = reduce(DataFrame.union, (entries(*search) for search in offending_keys.items()))
-    flags = (F.max(F.when(F.col("rule") == rule, True)).alias(rule) for rule in offending_keys)
-    return materialise(broken.groupBy("entry_id").agg(*flags))
-
-
 def _keys_not_in(ledger: DataFrame, register: DataFrame, key: str) -> DataFrame:
     used = ledger.select(key).dropna().distinct()
     return materialise(used.join(register, key, "left_anti"))
 
 
 def _repeated_ids(ledger: DataFrame) -> DataFrame:
-    return materialise(ledger.groupBy("entry_id").count().where("count > 1").select("entry_id"))
+    counted = ledger.select("entry_id").dropna().groupBy("entry_id").count()
+    return materialise(counted.where("count > 1").select("entry_id"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from climatally.functions import scopes
 from climatally.functions.labels import relabel
 from climatally.functions.markers import climate_type, net_mnok
-from climatally.functions.numbers import decimal_comma, to_tenths, to_whole
+from climatally.functions.numbers import Rounding, decimal_comma, to_whole
 from climatally.functions.records import SEMICOLON
 from climatally.operators.reshape import map_amounts
 from climatally.policy import PUBLISHED_LABELS, STANDARD_POLICY, Policy
@@ -27,6 +27,7 @@ def publish_rounded_extract(
     spreadsheet set to decimal commas opens them as numbers.
     """
     aid = read_table(spark, source, "aid_ledger").where(scopes.aid(policy))
+    tenths = Rounding(as_stored=policy.tenths_as_stored).tenths(net_mnok())
     exact = aid.select(
         "entry_id",
         "year",
@@ -34,7 +35,7 @@ def publish_rounded_extract(
         F.col("disbursed_nok").alias("net_nok"),
         net_mnok().alias("net_mnok"),
         F.col("amounts_extended_1000_nok").alias("gross_1000_nok"),
-        decimal_comma(to_tenths(net_mnok())).alias("net_mnok_text"),
+        decimal_comma(tenths).alias("net_mnok_text"),
     )
     extract = map_amounts(exact, to_whole)
     path = f"{output_folder(spark, out_dir)}/open_data"

@@ -30,7 +30,8 @@ def report_from_delivery(
     report = Report(Delivery(spark, out_dir).cells_by_sheet(REPORT_SHEETS), policy)
     points = report.chart_points(read_table(spark, source, "report_ledger"))
     stored = store_table(points.coalesce(1), f"{out_dir}/report/chart_series")
-    store_table(key_figures(stored.coalesce(1)), f"{out_dir}/report/key_figures")
+    figures = key_figures(stored.coalesce(1), rounding=report.rounding)
+    store_table(figures, f"{out_dir}/report/key_figures")
     return stored
 
 
@@ -139,7 +140,8 @@ def report_key_figures(
     """The eleven figures of the latest year that the report quotes, as numbers and as text."""
     sheets = [AID_CHANNELS, AID_OBJECTIVES, AID_OBJECTIVE_SHARES]
     report = _report(spark, source, sheets, out_dir, policy)
-    return key_figures(report.aid_points(read_table(spark, source, "report_ledger")))
+    points = report.aid_points(read_table(spark, source, "report_ledger"))
+    return key_figures(points, rounding=report.rounding)
 
 
 def _report(

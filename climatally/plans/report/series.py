@@ -14,7 +14,8 @@ from climatally.functions import scopes
 from climatally.functions.labels import rank_of, relabel
 from climatally.functions.markers import net_mnok
 from climatally.functions.numbers import Rounding, decimal_comma, percent
-from climatally.functions.sums import divisor_sum
+from climatally.functions.sums import as_tally, settle
+from climatally.operators.exact_sums import exact_sums
 from climatally.operators.joins import join_null_safe
 from climatally.operators.reshape import only_value, years_to_columns
 from climatally.operators.series import latest_year
@@ -35,7 +36,8 @@ class Report:
     """The series of the report. `cells` needs only the tables behind the series that are used.
 
     With `by`, the cells and the second ledger have those columns too, and every series leads with
-    them. Each entity then gets the report that its own rows would give.
+    them. Each entity then gets the report that its own rows would give. For `from_decimals`, see
+    `Rounding`.
     """
 
     def __init__(
@@ -43,9 +45,10 @@ class Report:
         cells: Mapping[sheets.Sheet, DataFrame],
         policy: Policy,
         by: Sequence[str] = (),
-        rounding: Rounding = Rounding(),
+        from_decimals: int | None = None,
     ) -> None:
-        self._policy, self._by, self._rounding = policy, list(by), rounding
+        self._policy, self._by = policy, list(by)
+        self.rounding = Rounding(from_decimals, policy.tenths_as_stored)
         self._year = [*by, "year"]
         self._in_report = F.col("year") >= policy.report_years.start
         # An undivided table has four cells a year at most. In one partition it needs no shuffle.
@@ -78,33 +81,31 @@ class Report:
 
     def share_of_all_aid(self, report_ledger: DataFrame) -> DataFrame:
         """Climate aid as a percentage of all official aid, which the second ledger gives."""
-        all_aid = (
-            report_ledger.where(self._in_report & scopes.official_aid(self._policy))
-            .groupBy(*self._year)
-            .agg(divisor_sum(net_mnok()).alias("total_oda_mnok"))
-        )
+        official = report_ledger.where(self._in_report & scopes.official_aid(self._policy))
+        sums = exact_sums(official, self._year, {"net": as_tally(net_mnok())}, divisors=["net"])
+        all_aid = sums.select(*self._year, settle("net").alias("total_oda_mnok"))
         climate_aid = (
             self._cells(sheets.AID_CHANNELS)
             .where(F.col("label") == sheets.AID_CHANNELS.total)
             .select(*self._year, F.col("value").alias("climate_aid_mnok"))
         )
         paired = join_null_safe(all_aid, climate_aid, self._year, "left")
-        aid_pct = self._rounding.tenths(percent("climate_aid_mnok", "total_oda_mnok"))
+        aid_pct = self.rounding.tenths(percent("climate_aid_mnok", "total_oda_mnok"))
         return paired.withColumn("aid_pct", aid_pct)
 
     def type_amounts(self) -> DataFrame:
         """Adaptation and mitigation aid by year, in whole millions."""
-        return self._by_objective(sheets.AID_OBJECTIVES, self._rounding.whole("value"))
+        return self._by_objective(sheets.AID_OBJECTIVES, self.rounding.whole("value"))
 
     def type_pct_of_climate(self) -> DataFrame:
         """Adaptation and mitigation as percentages of earmarked climate aid."""
-        share = self._rounding.tenths(percent("value", "earmarked_mnok"))
+        share = self.rounding.tenths(percent("value", "earmarked_mnok"))
         paired = join_null_safe(self.type_amounts(), self.aid_totals(), self._year, "left")
         return paired.select(*self._by, "label", "year", share.alias("value"))
 
     def type_pct_of_earmarked(self) -> DataFrame:
         """Adaptation and mitigation as percentages of all earmarked aid."""
-        share = self._rounding.tenths(F.col("value") * 100)
+        share = self.rounding.tenths(F.col("value") * 100)
         return self._by_objective(sheets.AID_OBJECTIVE_SHARES, share)
 
     def aid_points(self, report_ledger: DataFrame) -> DataFrame:
@@ -128,7 +129,7 @@ class Report:
 
     def _totals(self, sheet: sheets.Sheet) -> DataFrame:
         """The report counts the fund's channel as earmarked, and prints the total as delivered."""
-        by_year, whole = self._cells(sheet).groupBy(*self._year), self._rounding.whole
+        by_year, whole = self._cells(sheet).groupBy(*self._year), self.rounding.whole
         channels = by_year.pivot("label", sheet.labels).agg(only_value("value"))
         return channels.toDF(*self._year, "direct", "fund", "multilateral", "total").select(
             *self._year,

@@ -6,10 +6,11 @@ Lists, shares and weights are then applied to the condensed rows, so no ledger r
 joined, and an agreement that holds a third of the ledger costs no more than any other.
 
 The accounts have one row per year and one column per series. Each column is a tally (see
-`climatally.functions.sums`): null in a year without rows, NaN where an amount is missing.
+`climatally.functions.sums`): null in a year without rows, NaN where an amount is missing. Both steps
+add whole numbers, so no order or partitioning of the ledger changes a single bit of the accounts.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,7 +26,8 @@ from climatally.functions.markers import (
     marker_level,
     net_mnok,
 )
-from climatally.functions.sums import as_tally, rounding_error, settle, tally, without_residue
+from climatally.functions.sums import as_tally, settle
+from climatally.operators.exact_sums import exact_sums, subtotals
 from climatally.operators.joins import flag_members, join_null_safe
 from climatally.operators.series import two_year_share
 from climatally.policy import ADAPTATION, CROSS_CUTTING, MITIGATION, STANDARD_POLICY, Policy
@@ -39,11 +41,12 @@ class Series:
 
     Attributes:
         scope: The ledger rows that it covers.
-        amount: The column of the condensed ledger that it adds up. A missing `net` or `gross`
-            amount blanks the year; a payment that cannot be imputed just drops out.
+        amount: Which of `AMOUNTS` it adds up. A missing one blanks the year.
         weight: Whose weight the amount is multiplied by: adaptation, mitigation or climate.
         climate_type: The one climate type that it is limited to, if any.
         listed_as: The flag from the hand-kept lists that it is limited to, if any.
+        is_imputed: Whether the amount is multiplied by the paid body's climate share. A payment
+            that lacks its amount or a share then just drops out.
         is_divisor: Whether net amounts that cancel must give exactly 0.
     """
 
@@ -52,9 +55,17 @@ class Series:
     weight: str | None = None
     climate_type: str | None = None
     listed_as: str | None = None
+    is_imputed: bool = False
     is_divisor: bool = False
 
 
+# A row's amounts in millions. Imputation starts from the net amount as it was booked in NOK.
+AMOUNTS: dict[str, Callable[[], Column]] = {
+    "net": net_mnok,
+    "gross": gross_mnok,
+    "booked": lambda: F.col("disbursed_nok") / NOK_PER_MNOK,
+}
+
 SERIES = {
     "climate_aid": Series(scopes.aid, "net", "climate"),
     "adaptation_aid": Series(scopes.aid, "net", "adaptation"),
@@ -63,8 +74,8 @@ SERIES = {
     "mitigation_only_aid": Series(scopes.aid, "net", "climate", MITIGATION),
     "cross_cutting_aid": Series(scopes.aid, "net", "climate", CROSS_CUTTING),
     "all_earmarked_aid": Series(scopes.earmarked_aid, "net", is_divisor=True),
-    "imputed_aid": Series(scopes.core_aid, "imputed_net"),
-    "imputed_finance": Series(scopes.core_aid, "imputed_gross"),
+    "imputed_aid": Series(scopes.core_aid, "booked", is_imputed=True),
+    "imputed_finance": Series(scopes.core_aid, "gross", is_imputed=True),
     "earmarked_finance": Series(scopes.aid_finance, "gross", "climate"),
     "fund_climate_finance": Series(scopes.fund_finance, "gross", "climate"),
     "adaptation_finance": Series(scopes.finance, "gross", "adaptation"),
@@ -130,12 +141,13 @@ def condensed_ledger(
     traits = dict.fromkeys(trait for one in chosen for trait in one.scope.traits)
     shared = scopes.Scope(*(t for t in traits if all(t in one.scope.traits for one in chosen)))
     needs_lists = any(one.listed_as for one in chosen)
-    needs_shares = scopes.core_assistance in traits
+    needs_shares = any(one.is_imputed for one in chosen)
 
-    keys = {trait.__name__: F.coalesce(trait(policy), F.lit(False)) for trait in traits}
+    keys = {"year": F.col("year")}
+    keys |= {trait.__name__: F.coalesce(trait(policy), F.lit(False)) for trait in traits}
     keys |= {marker: marker_level(marker) for marker in MARKERS.values()}
     if needs_lists:
-        moved = scopes.fund_flow(policy) & _portfolio_years(policy)
+        moved = scopes.fund_flow(policy) & portfolio_years(policy)
         may_be_listed = moved | scopes.fund_is_partner(policy)
         keys["agreement_number"] = F.when(may_be_listed, F.col("agreement_number"))
     if needs_shares:
@@ -143,22 +155,15 @@ def condensed_ledger(
         keys["agreement_partner"] = F.when(is_core, F.col("agreement_partner"))
     keys |= {name: F.col(name) for name in by}
 
-    condensed = (
-        read_table(spark, source, "aid_ledger")
-        .where(shared(policy))
-        .groupBy("year", *(key.alias(name) for name, key in keys.items()))
-        .agg(
-            tally(net_mnok()).alias("net"),
-            rounding_error(net_mnok()).alias("net_error"),
-            tally(gross_mnok()).alias("gross"),
-            F.sum("disbursed_nok").alias("known_net_nok"),
-            F.sum(gross_mnok()).alias("known_gross"),
-        )
-    )
+    added_up = {one.amount for one in chosen}
+    amounts = {name: as_tally(amount()) for name, amount in AMOUNTS.items() if name in added_up}
+    ledger = read_table(spark, source, "aid_ledger")
+    condensed = subtotals(ledger.where(shared(policy)), keys, amounts)
     if needs_lists:
         condensed = _apply_lists(spark, source, condensed, policy)
     if needs_shares:
-        condensed = _apply_shares(condensed, read_table(spark, source, "imputed_shares"))
+        shares = read_table(spark, source, "imputed_shares")
+        condensed = join_null_safe(condensed, shares, SHARE_KEY, "left")
     return condensed
 
 
@@ -174,8 +179,9 @@ def yearly_sums(
             "climate_weight": weights.climate,
         }
     )
-    sums = (_sum_of(SERIES[name]).alias(name) for name in series)
-    return weighted.groupBy(*by, "year").agg(*sums)
+    terms = {name: _term_of(SERIES[name]) for name in series}
+    divisors = [name for name in series if SERIES[name].is_divisor]
+    return exact_sums(weighted, [*by, "year"], terms, divisors)
 
 
 def with_climate_capital(sums: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -198,10 +204,11 @@ def with_portfolio(investments: DataFrame, climate_list: DataFrame, policy: Poli
     """
     flag = "in_climate_portfolio"
     listed = flag_members(investments, climate_list, ["agreement_number"], flag)
-    return listed.withColumn(flag, F.col(flag) & _portfolio_years(policy))
+    return listed.withColumn(flag, F.col(flag) & portfolio_years(policy))
 
 
-def _portfolio_years(policy: Policy) -> Column:
+def portfolio_years(policy: Policy) -> Column:
+    """Whether a row's year is one in which the climate portfolio exists."""
     return F.col("year") >= policy.climate_portfolio_from
 
 
@@ -219,27 +226,14 @@ def _apply_lists(
     return flag_members(split, capital_list, ["agreement_number"], "ordinary_capital")
 
 
-def _apply_shares(condensed: DataFrame, shares: DataFrame) -> DataFrame:
-    """Add the climate part of core contributions, net and gross; null where there is no share."""
-    share = F.col("share")
-    return join_null_safe(condensed, shares, SHARE_KEY, "left").withColumns(
-        {
-            "imputed_net": F.col("known_net_nok") * share / NOK_PER_MNOK,
-            "imputed_gross": F.col("known_gross") * share,
-        }
-    )
-
-
-def _sum_of(series: Series) -> Column:
-    """The aggregate for a series, over the columns of a weighted condensed ledger."""
+def _term_of(series: Series) -> Column:
+    """What a row of a weighted condensed ledger adds to a series; null if it is no part of it."""
     tests = [trait.__name__ for trait in series.scope.traits]
     if series.listed_as:
         tests.append(series.listed_as)
     if series.climate_type:
         tests.append(f"climate_aid_type = '{series.climate_type}'")
-    term = f"{series.amount} * {series.weight}_weight" if series.weight else series.amount
-    in_scope = f"FILTER (WHERE {' AND '.join(tests)})"
-    total = F.expr(f"sum({term}) {in_scope}")
-    if series.is_divisor:
-        return without_residue(total, F.expr(f"sum(net_error) {in_scope}"))
-    return total
+    term = f"nanvl({series.amount}, NULL) * share" if series.is_imputed else series.amount
+    if series.weight:
+        term += f" * {series.weight}_weight"
+    return F.expr(f"if({' AND '.join(tests)}, {term}, NULL)")

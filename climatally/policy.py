@@ -46,6 +46,8 @@ class Policy:
             two-year share has nothing to look back on in the first year.
         last_year: Last year column of the tables that have a fixed set of columns.
         climate_portfolio_from: Year from which the listed investments form the climate portfolio.
+        tenths_as_stored: Whether the report and the open data round to one decimal by a number's
+            binary value, as statistical software does, rather than by its printed digits.
     """
 
     fund: str = "Fund"
@@ -55,6 +57,7 @@ class Policy:
     first_year: int = 2014
     last_year: int = 2025
     climate_portfolio_from: int = 2022
+    tenths_as_stored: bool = False
 
     def __post_init__(self) -> None:
         if not 0 <= self.secondary_weight <= 1:

@@ -5,13 +5,16 @@ import re
 import pytest
 
 from climatally import plans
-from climatally.operators import joins
+from climatally.operators import membership
+from climatally.plans.audit import ledger_rows
 from climatally.plans.intake.exports import sort_lines
+from climatally.plans.revisions import editions
 from climatally.plans.revisions.corrections import StoredLedger
 from climatally.plans.statements import statement
 from climatally.plans.tables.accounts import yearly_accounts
 from climatally.sources.tables import read_table
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.measuring import nodes_of, rows_shuffled
 
 SINGLE_PASS_JOBS = [
     yearly_accounts,
@@ -98,10 +101,9 @@ def written_plans(spark, setting, monkeypatch):
     return plans_seen
 
 
-def nodes_of(plan, kind):
-    children = plan.children()
-    below = [node for n in range(children.size()) for node in nodes_of(children.apply(n), kind)]
-    return [plan, *below] if plan.nodeName().startswith(kind) else below
+def counting_whole_rows(store, moved):
+    """`store`, which first notes in `moved` how many whole ledger rows its table shuffles."""
+    return lambda rows, *more: moved.append(rows_shuffled(rows, "sector")) or store(rows, *more)
 
 
 def files_of(plan):
@@ -110,19 +112,25 @@ def files_of(plan):
 
 
 @pytest.mark.usefixtures("nothing_fits")
-def test_the_quality_report_shuffles_whole_rows_once(spark, sample, written_plans, monkeypatch):
-    sketched, frequent_values = [], joins.frequent_values
+def test_the_quality_report_shuffles_only_suspect_rows_whole(spark, sample, setting, monkeypatch):
+    setting("spark.sql.adaptive.enabled", "false")
+    moved = []
+    for module, name in ((membership, "materialise"), (ledger_rows, "store_table")):
+        monkeypatch.setattr(module, name, counting_whole_rows(getattr(module, name), moved))
+    plans.ledger_quality_report(spark, sample)
+    assert 0 < sum(moved) < read_table(spark, sample, "aid_ledger").count() / 8
 
-    def spy(rows, value):
-        sketched.append(rows.select(value)._jdf.queryExecution().executedPlan().toString())
-        return frequent_values(rows, value)
 
-    monkeypatch.setattr(joins, "frequent_values", spy)
-    plans.ledger_quality_report(spark, sample)
-    (plan,) = written_plans
-    shuffles = [node.schema().fieldNames() for node in nodes_of(plan, "Exchange")]
-    assert sum("sector" in columns for columns in shuffles) == 1
-    assert len(sketched) == 3 and not any("Join" in one or "sector" in one for one in sketched)
+@pytest.mark.usefixtures("nothing_fits")
+def test_the_yearly_update_leaves_untouched_rows_in_place(spark, sample, out, setting, monkeypatch):
+    setting("spark.sql.adaptive.enabled", "false")
+    moved = []
+    monkeypatch.setattr(editions, "write_table", counting_whole_rows(editions.write_table, moved))
+    first = plans.annual_update(spark, sample, out).collect()
+    ledger, corrections = (read_table(spark, sample, t) for t in ("aid_ledger", "ledger_corrections"))
+    corrected = ledger.join(corrections, "entry_id", "semi").count()
+    assert corrected / 2 < sum(moved) < corrected + ledger.count() / 100
+    assert_same_rows(plans.annual_update(spark, sample, out), first)
 
 
 @pytest.mark.usefixtures("nothing_fits")

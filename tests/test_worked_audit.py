@@ -4,6 +4,7 @@ from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from climatally import plans
@@ -214,3 +215,16 @@ def test_vintages_grow_as_late_bookings_come_in(spark):
         plans.climate_aid_vintages(spark, source(spark, aid_ledger=ledger)),
         [(2020, *so_far, 1111.0) for so_far in known],
     )
+
+
+@pytest.mark.parametrize("keys_fit", [True, False])
+def test_rows_that_share_or_lack_an_id_are_judged_each_on_its_own(spark, request, keys_fit):
+    if not keys_fit:
+        request.getfixturevalue("nothing_fits")
+    ledger = [entry(entry_id=one, agreement_number=n) for one in (1, None) for n in ("A-1", "A-2")]
+    inputs = source(spark, aid_ledger=ledger, agreements=[{"agreement_number": "A-1"}])
+    report = plans.ledger_quality_report(spark, inputs).where("failed_count > 0")
+    assert_same_rows(
+        report.select("rule_name", "failed_count"),
+        [("unregistered_agreement", 2), ("unknown_recipient", 4), ("repeated_entry", 2)],
+    )
