@@ -5,6 +5,9 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+CODE_POINTS = "UTF8_BINARY"
+NORWEGIAN = "nb"
+
 
 def first_that_applies(conditions: Mapping[str, Column]) -> Column:
     """The first name whose condition holds. Null if none does, unless `.otherwise` follows."""
@@ -27,9 +30,18 @@ def rank_of(label: Column, order: Iterable[str]) -> Column:
     return relabel(label, places).otherwise(len(places) + 1)
 
 
-def level_order(label: Column, levels: Iterable[str]) -> list[Column]:
-    """Sort keys: the given levels in their order, then other labels by code point, then null."""
-    return [rank_of(label, levels), label.asc_nulls_last()]
+def level_order(label: Column, levels: Iterable[str], alphabet: str = CODE_POINTS) -> list[Column]:
+    """Sort keys: the given levels in their order, then other labels alphabetically, then null."""
+    return [rank_of(label, levels), *alphabetical(label, alphabet)]
+
+
+def alphabetical(label: Column, alphabet: str = CODE_POINTS) -> list[Column]:
+    """Sort keys for the alphabet of a locale, such as 'nb' or 'sv', or any other Spark collation.
+
+    Null comes last. Labels that the alphabet cannot tell apart go by code point, so there are no
+    ties, and the labels themselves still compare exactly.
+    """
+    return [F.collate(label, alphabet).asc_nulls_last(), label.asc()]
 
 
 def _cases(branches: Iterable[tuple[Column, str | int]]) -> Column:

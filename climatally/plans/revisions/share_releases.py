@@ -3,15 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from climatally.functions.labels import level_order
+from climatally.functions import scopes
+from climatally.functions.labels import CODE_POINTS, alphabetical, level_order
+from climatally.functions.markers import NOK_PER_MNOK
 from climatally.functions.sums import or_zero
+from climatally.operators.grid_join import many_to_many_join
 from climatally.operators.joins import join_null_safe
 from climatally.operators.ranking import best_per_key
 from climatally.operators.reshape import years_to_columns
 from climatally.plans.analysis.multilateral import core_support
 from climatally.policy import STANDARD_POLICY, Policy
 from climatally.sources.schemas import SHARE_KEY
-from climatally.sources.tables import Source, read_table, write_table
+from climatally.sources.tables import Source, read_table, store_table, write_table
 from climatally.sources.versions import VersionedTable
 from climatally.workspace import concurrently, materialise, output_folder
 
@@ -92,14 +95,67 @@ def restate_imputed_aid(
     )
 
 
+def share_revaluation_journal(
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    policy: Policy = STANDARD_POLICY,
+) -> DataFrame:
+    """Book what each share release does to the imputed climate aid of every core contribution.
+
+    The valid releases are replayed in order of publication. The journal has a row for each of them
+    and each payment to its body in its year, also where the share stays the same, and replaces any
+    earlier one. A body's rows for a year add up to its change in `restate_imputed_aid`. A missing
+    amount or share counts as 0.
+    """
+    steps = replay_releases(
+        read_table(spark, source, "imputed_shares"), read_table(spark, source, "share_releases")
+    )
+    payments = read_table(spark, source, "aid_ledger").where(scopes.core_aid(policy))
+    payments = payments.select("entry_id", *SHARE_KEY, "disbursed_nok")
+    change = or_zero("disbursed_nok") * (or_zero("share_after") - or_zero("share_before"))
+    journal = many_to_many_join(payments, materialise(steps), SHARE_KEY).select(
+        "release_id",
+        "entry_id",
+        *SHARE_KEY,
+        "share_before",
+        "share_after",
+        (change / NOK_PER_MNOK).alias("change_mnok"),
+    )
+    return store_table(journal, f"{output_folder(spark, out_dir)}/share_revaluation_journal")
+
+
+def replay_releases(shares: DataFrame, releases: DataFrame) -> DataFrame:
+    """Each valid release, with the share that `merge_releases` gives just before and after it."""
+    valid = releases.where(_is_valid()).distinct()
+    stored = shares.select(*SHARE_KEY, F.col("share").alias("stored_share"))
+    in_order = Window.partitionBy(*SHARE_KEY).orderBy("published_at", "release_id")
+
+    def in_force(up_to: int) -> Column:
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, up_to)
+        official, provisional = (
+            F.last(F.when(F.col("status") == status, F.col("share")), ignorenulls=True).over(so_far)
+            for status in (OFFICIAL, PROVISIONAL)
+        )
+        return F.coalesce(official, "stored_share", provisional)
+
+    return valid.join(stored, list(SHARE_KEY), "left").select(
+        "release_id",
+        *SHARE_KEY,
+        in_force(up_to=-1).alias("share_before"),
+        in_force(up_to=Window.currentRow).alias("share_after"),
+    )
+
+
 def share_review_sheet(
-    spark: SparkSession, source: Source, out_dir: str | None = None
+    spark: SparkSession, source: Source, out_dir: str | None = None, alphabet: str = CODE_POINTS
 ) -> DataFrame:
     """Lay stored and newly published shares side by side, a column per year, ahead of a merge.
 
     Each body has a line per origin: 'stored', or the status of a release, valid or not. A cell
     shows its share only if all its entries agree. Those that compete are written beside the sheet,
-    for a person to settle. Returns every cell, with the number of distinct shares in it.
+    for a person to settle. Returns every cell, with the number of distinct shares in it. Bodies and
+    unusual origins are sorted by code point, or by the `alphabet` of a locale such as 'nb'.
     """
     line, cell = ["agreement_partner", "origin"], [*SHARE_KEY, "origin"]
     stored = read_table(spark, source, "imputed_shares").select(*SHARE_KEY, "share")
@@ -109,7 +165,7 @@ def share_review_sheet(
     ).dropna(subset=["year", "share"])
 
     values = F.count_distinct("share")
-    origins = level_order(F.col("origin"), (STORED, OFFICIAL, PROVISIONAL))
+    origins = level_order(F.col("origin"), (STORED, OFFICIAL, PROVISIONAL), alphabet)
     row_order = F.dense_rank().over(Window.partitionBy("agreement_partner").orderBy(*origins))
     cells = materialise(
         entries.groupBy(*cell)
@@ -119,7 +175,8 @@ def share_review_sheet(
     years = sorted(cells.select(F.collect_set("year")).first()[0])
 
     wide = years_to_columns(cells, [*line, "row_order"], "share", years)
-    sheet = wide.orderBy(F.asc_nulls_last("agreement_partner"), "row_order").drop("row_order")
+    bodies = alphabetical(F.col("agreement_partner"), alphabet)
+    sheet = wide.orderBy(*bodies, "row_order").drop("row_order")
     contested = cells.where("value_count > 1").select(*cell)
     competing = join_null_safe(entries.distinct(), contested, cell, "left_semi")
     folder = f"{output_folder(spark, out_dir)}/share_review"

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from climatally.functions import scopes
 from climatally.functions.markers import NOK_PER_MNOK, gross_thousands
 from climatally.functions.sums import settle
-from climatally.operators.joins import join_null_safe, lookup
+from climatally.operators.grid_join import many_to_many_join
+from climatally.operators.joins import join_null_safe
 from climatally.plans.tables.accounts import CLIMATE_CAPITAL, FUND_SHARE, yearly_accounts
 from climatally.policy import STANDARD_POLICY, Policy
 from climatally.sources.delimited import read_csv, write_csv
@@ -75,7 +76,7 @@ def imputed_detail(spark: SparkSession, source: Source, policy: Policy) -> DataF
 
     An outer join that keeps the small side would shuffle every payment to its body's task. So the
     payments look their share up where they lie, and a scan of the key columns alone finds the
-    unpaid shares.
+    unpaid shares. A body with several share rows for a year gets each of its payments for each.
     """
     shares = read_table(spark, source, "imputed_shares")
     return _with_unpaid_shares(_imputed_payments(spark, source, policy), shares)
@@ -86,7 +87,7 @@ def _imputed_payments(spark: SparkSession, source: Source, policy: Policy) -> Da
     payments = read_table(spark, source, "aid_ledger").where(scopes.core_payment(policy))
 
     gross_nok = gross_thousands() * 1000
-    return lookup(payments, shares, SHARE_KEY, "inner").select(
+    return many_to_many_join(payments, shares, SHARE_KEY).select(
         *SHARE_KEY,
         "share",
         "disbursed_nok",
