@@ -11,9 +11,14 @@ from pyspark.sql.types import DataType
 COMMA = ","
 SEMICOLON = ";"
 MISSING = "NA"
+TRUE_WORDS = ("T", "TRUE", "True", "true")
+FALSE_WORDS = ("F", "FALSE", "False", "false")
 
 # Possessive quantifiers never backtrack, so a field of any length takes linear time and no stack.
-_QUOTED = '"[^"]*+(?:""[^"]*+)*+"'
+IN_QUOTES = '[^"]*+(?:""[^"]*+)*+'
+_QUOTED = f'"{IN_QUOTES}"'
+_ISO_DATE = "(?:[0-9]{4}|[+-][0-9]{4,7})-[0-9]{2}-[0-9]{2}"
+_ISO_TIME = r"[0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,6})?)?"
 
 
 def split_record(line: Column, separator: Column) -> Column:
@@ -50,6 +55,22 @@ def parse_amount(text: Column, separator: Column) -> Column:
     return F.when(F.abs(amount) < float("inf"), amount)
 
 
+def parse_flag(text: Column) -> Column:
+    """True or false for their usual spellings; null for other text."""
+    return F.when(text.isin(*TRUE_WORDS), True).when(text.isin(*FALSE_WORDS), False)
+
+
+def parse_date(text: Column) -> Column:
+    """A whole ISO date, such as 2024-02-29; null for other text."""
+    return F.when(text.rlike(rf"\A{_ISO_DATE}\z"), text.try_cast("date"))
+
+
+def parse_time(text: Column) -> Column:
+    """An ISO date with or without a time of day, and without a zone; null for other text."""
+    is_time = text.rlike(rf"\A{_ISO_DATE}(?:[T ]{_ISO_TIME})?\z")
+    return F.when(is_time, text.try_cast("timestamp_ntz"))
+
+
 def separator_of(heading: Column) -> Column:
     """The separator that a heading line uses most outside its quoted fields."""
     bare = F.regexp_replace(heading, _QUOTED, "")

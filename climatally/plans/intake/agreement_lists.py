@@ -1,15 +1,12 @@
 """The two hand-kept agreement lists, landed from the files that their keepers edit."""
 
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climatally.functions.records import COMMA, SEMICOLON, text_or_null
-from climatally.sources.delimited import read_csv
-from climatally.sources.schemas import SCHEMAS
+from climatally.sources.quoted_csv import csv_records, trimmed
 from climatally.sources.tables import store_table
-from climatally.workspace import concurrently, output_folder
+from climatally.workspace import output_folder
 
 
 def land_agreement_lists(
@@ -22,19 +19,14 @@ def land_agreement_lists(
     each landed list has each number.
     """
     folder = output_folder(spark, out_dir)
-    number = text_or_null(F.btrim("agreement_number", F.lit(" \t"))).alias("agreement_number")
+    number = text_or_null(trimmed(F.get("fields", 0))).alias("agreement_number")
 
     def land(name: str, path: str, separator: str) -> DataFrame:
-        entries = read_csv(spark, path, SCHEMAS[name], separator, multi_line=True)
-        landed = store_table(entries.select(number), f"{folder}/{name}.parquet")
+        with csv_records(spark, path, separator) as records:
+            entries = records.where("NOT is_heading").select(number)
+            landed = store_table(entries, f"{folder}/{name}.parquet")
         return landed.withColumn("list_name", F.lit(name))
 
-    lists = concurrently(
-        spark,
-        [
-            partial(land, "climate_fund_agreements", climate_file, SEMICOLON),
-            partial(land, "capital_agreements", capital_file, COMMA),
-        ],
-    )
-    both = reduce(DataFrame.union, lists)
+    climate_list = land("climate_fund_agreements", climate_file, SEMICOLON)
+    both = climate_list.union(land("capital_agreements", capital_file, COMMA))
     return both.groupBy("list_name", "agreement_number").agg(F.count("*").alias("times_listed"))

@@ -1,9 +1,9 @@
-"""A folder of raw export files as a table of numbered lines."""
+"""Text files as tables of numbered lines."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from climatally.functions.records import COMMA, SEMICOLON, separator_of
@@ -11,7 +11,8 @@ from climatally.operators.joins import lookup
 from climatally.session import temporary_settings
 from climatally.workspace import materialise
 
-_SPLIT = ("file_name", "split_start")
+SPLIT = ("file_name", "split_start")
+
 _FEWEST_SPLITS = "spark.sql.files.minPartitionNum"
 
 
@@ -22,36 +23,49 @@ def export_file_lines(spark: SparkSession, export_dir: str) -> Iterator[DataFram
     A file is named by its address, and its separator is the one that its first line uses.
 
     A large file is read by many tasks and is neither shuffled nor copied: a first scan counts the
-    lines of each split, and the splits' lengths are added up. Spark sizes splits by the cores that
-    it has at the moment, so that number is fixed until the block ends. Use the lines inside it.
+    lines of each split, and the splits' lengths are added up. Use the lines inside the block.
+    """
+    with split_lines(spark, export_dir) as lines:
+        line = F.col("value")
+        line_text = F.when(line.endswith("\r"), F.rtrim(line, F.lit("\r"))).otherwise(line)
+        yield lookup(lines, materialise(_splits(lines)), SPLIT, "left").select(
+            "line_id",
+            "file_name",
+            line_number().cast("int").alias("line_no"),
+            "field_separator",
+            line_text.alias("line_text"),
+        )
+
+
+@contextmanager
+def split_lines(spark: SparkSession, path: str) -> Iterator[DataFrame]:
+    """line_id, file_name, split_start and value of every line. Ids run on within a split.
+
+    Spark sizes splits by the cores that it has at the moment, so that number is fixed until the
+    block ends. Inside it, every scan gives the same splits and ids.
     """
     splits = spark.conf.get(_FEWEST_SPLITS, None) or spark.sparkContext.defaultParallelism
     with temporary_settings(spark, {_FEWEST_SPLITS: str(splits)}):
         reader = spark.read.schema("value string")
-        lines = reader.text(export_dir, lineSep="\n", recursiveFileLookup=True).select(
+        yield reader.text(path, lineSep="\n", recursiveFileLookup=True).select(
             F.monotonically_increasing_id().alias("line_id"),
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("split_start"),
             "value",
         )
-        line = F.col("value")
-        line_text = F.when(line.endswith("\r"), F.rtrim(line, F.lit("\r"))).otherwise(line)
-        ordinal = F.col("line_id") - F.col("first_id")
-        line_no = F.when(ordinal.between(0, F.col("length") - 1), ordinal + F.col("first_no"))
-        line_no = line_no.otherwise(F.raise_error("the export files changed between two scans"))
-        yield lookup(lines, materialise(_splits(lines)), _SPLIT, "left").select(
-            "line_id",
-            "file_name",
-            line_no.cast("int").alias("line_no"),
-            "field_separator",
-            line_text.alias("line_text"),
-        )
+
+
+def line_number() -> Column:
+    """A line's number in its file, from the `length`, `first_id` and `first_no` of its split."""
+    ordinal = F.col("line_id") - F.col("first_id")
+    line_no = F.when(ordinal.between(0, F.col("length") - 1), ordinal + F.col("first_no"))
+    return line_no.otherwise(F.raise_error("the files changed between two scans"))
 
 
 def _splits(lines: DataFrame) -> DataFrame:
     """Each split's length, its first line's id and number, and its file's separator."""
     # One task reads a whole split in order, so `first` is its first line and looks at no other.
-    splits = lines.groupBy(*_SPLIT).agg(
+    splits = lines.groupBy(*SPLIT).agg(
         F.count("*").alias("length"),
         F.min("line_id").alias("first_id"),
         F.first(separator_of(F.col("value")) == SEMICOLON).alias("semicolons"),
