@@ -1,8 +1,8 @@
-"""The multilateral climate shares, landed from the database in which they are kept."""
+"""The multilateral climate shares, and other tables, landed from the database that keeps them."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from climatally.sources.database import read_shares
+from climatally.sources.database import CONNECTIONS, read_input_table
 from climatally.sources.tables import store_table
 from climatally.workspace import output_folder
 
@@ -15,5 +15,20 @@ def land_shares(
     Address, user and password come from the environment: see `climatally.sources.database`.
     Landing the shares first means that all steps of a build see the same ones.
     """
-    path = f"{output_folder(spark, out_dir)}/imputed_shares.parquet"
-    return store_table(read_shares(spark, schema, table), path)
+    return land_from_database(spark, schema, table, "imputed_shares", out_dir)
+
+
+def land_from_database(
+    spark: SparkSession,
+    schema: str,
+    table: str,
+    name: str,
+    out_dir: str | None = None,
+    connections: int = CONNECTIONS,
+) -> DataFrame:
+    """Replace the input table `name`, such as aid_ledger, in `out_dir` with a database table.
+
+    It is read in ranges of about equal size, over so many `connections`.
+    """
+    rows = read_input_table(spark, schema, table, name, connections)
+    return store_table(rows, f"{output_folder(spark, out_dir)}/{name}.parquet")
