@@ -56,8 +56,8 @@ def quarantine_export_lines(
 ) -> DataFrame:
     """Store the export lines that cannot be landed, with the reason, for the data owner to mend."""
     lines = read_table(spark, source, "ledger_export_lines")
-    refused = sort_lines(lines.where(~_is_heading())).where(F.col("kind") == QUARANTINE)
-    explained = _with_reasons(refused, lines.where(_is_heading()))
+    refused = sort_lines(lines.where(~is_heading())).where(F.col("kind") == QUARANTINE)
+    explained = _with_reasons(refused, lines.where(is_heading()))
     return store_table(explained, f"{output_folder(spark, out_dir)}/refused_lines")
 
 
@@ -70,7 +70,7 @@ def clean_export_headings(spark: SparkSession, source: Source) -> DataFrame:
     names = F.posexplode(column_names(F.col("headings"))).alias("index", "clean_name")
     return (
         read_table(spark, source, "ledger_export_lines")
-        .where(_is_heading())
+        .where(is_heading())
         .withColumn("headings", split_record(line, F.col("field_separator")))
         .select("line_id", "file_name", names)
         .select("line_id", "file_name", (F.col("index") + 1).alias("field_no"), "clean_name")
@@ -125,7 +125,7 @@ def sort_lines(lines: DataFrame) -> DataFrame:
     A line is judged on its own, so this needs no shuffle and works on a stream too.
     """
     separator = F.col("field_separator")
-    split = lines.withColumn("fields", _once(split_record(F.col("line_text"), separator)))
+    split = lines.withColumn("fields", once(split_record(F.col("line_text"), separator)))
     field = {name: F.get("fields", index) for index, name in enumerate(EXPORTED_FIELDS)}
     typed = split.withColumns(
         {name: _typed(field[name], kind, separator) for name, kind in EXPORTED_FIELDS.items()}
@@ -142,10 +142,10 @@ def sort_lines(lines: DataFrame) -> DataFrame:
             "bad_number": bad_column.isNotNull(),
         }
     )
-    kind = first_that_applies({HEADINGS: _is_heading(), QUARANTINE: F.isnotnull("fault")})
+    kind = first_that_applies({HEADINGS: is_heading(), QUARANTINE: F.isnotnull("fault")})
     accepted = F.col("kind") == ENTRIES
     return (
-        typed.withColumn("fault", _once(fault))
+        typed.withColumn("fault", once(fault))
         .withColumn("kind", kind.otherwise(ENTRIES))
         .select(
             *_POSITION,
@@ -159,7 +159,7 @@ def sort_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _once(value: Column) -> Column:
+def once(value: Column) -> Column:
     """The same value, from a generator: Spark would copy a plain expression into later filters."""
     return F.explode(F.array(value))
 
@@ -172,7 +172,8 @@ def _typed(text: Column, data_type: DataType, separator: Column) -> Column:
     return parse_whole(text, data_type)
 
 
-def _is_heading() -> Column:
+def is_heading() -> Column:
+    """Whether a line is the first of its file."""
     return F.col("line_no") == 1
 
 

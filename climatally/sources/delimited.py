@@ -1,11 +1,21 @@
 """CSV files with a heading line, RFC 4180 quoting and NA for missing values."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from climatally.functions.names import column_names
 from climatally.functions.records import COMMA, MISSING, SEMICOLON, text_or_null
+from climatally.operators.type_guessing import (
+    ALL_TYPES,
+    narrowest_type,
+    profile_fields,
+    typed_fields,
+)
+from climatally.sources.quoted_csv import csv_records, trimmed
+from climatally.sources.scratch import Store, stored
 
 _DIALECT = {
     "header": True,
@@ -33,7 +43,8 @@ def read_csv(
 ) -> DataFrame:
     """Read CSV files whose columns come in the order of `schema`.
 
-    `multi_line` allows line breaks inside quoted fields, at the price of one task per file.
+    `multi_line` allows line breaks inside quoted fields, at the price of one task per file. For
+    large files with such breaks there is `climatally.sources.quoted_csv`.
     """
     reader = spark.read.schema(schema).options(**_DIALECT, sep=separator, multiLine=multi_line)
     return reader.csv(path)
@@ -61,6 +72,35 @@ def read_csv_by_headings(
     return text.select(*columns)
 
 
+def read_csv_guessing(
+    spark: SparkSession,
+    path: str,
+    separator: str = COMMA,
+    among: Sequence[str] = ALL_TYPES,
+    store: Store = stored,
+) -> DataFrame:
+    """Read CSV files without a schema, giving each column the narrowest type that all its values fit.
+
+    The files must share one heading, which gives the snake-case names, and every record must be as
+    wide. Fields lose the spaces and tabs around them, and may hold quoted line breaks. Semicolon
+    files have decimal commas. The records are parsed once, into a table that `store` keeps.
+    """
+    with csv_records(spark, path, separator) as parsed:
+        records = store(parsed.withColumn("fields", F.transform("fields", trimmed)))
+    names = records.where("is_heading").select(column_names(F.col("fields"))).distinct().take(2)
+    if len(names) != 1:
+        raise ValueError(f"the files at {path} must have one and the same heading")
+    ((names,),) = names
+    rows = records.where("NOT is_heading").withColumn("field_separator", F.lit(separator))
+    if odd := rows.where(F.size("fields") != len(names)).first():
+        raise ValueError(f"line {odd.line_no} of {odd.file_name} has not {len(names)} fields")
+    # The heading's stand-in is a record of missing values, so files without rows get columns too.
+    blank = spark.range(1).select(F.lit([MISSING] * len(names)), F.lit(separator))
+    profiles = profile_fields(rows.select("fields", "field_separator").union(blank), [], among)
+    types = [name for (name,) in profiles.orderBy("field_no").select(narrowest_type()).collect()]
+    return rows.select(typed_fields(list(zip(names, types))))
+
+
 def with_clean_names(table: DataFrame) -> DataFrame:
     """Rename every column to a unique ASCII snake-case name."""
     cleaned = table.sparkSession.range(1).select(column_names(F.lit(table.columns)))
