@@ -47,6 +47,7 @@ from climatally.plans.audit.reconciliation import (
     delivered_table_checks,
     reconcile_ledgers,
 )
+from climatally.plans.audit.trail import delivered_cell_trail, fund_share_trail
 from climatally.plans.intake.agreement_lists import land_agreement_lists
 from climatally.plans.intake.export_files import build_from_exports
 from climatally.plans.intake.exports import (
@@ -54,7 +55,9 @@ from climatally.plans.intake.exports import (
     ingest_ledger_export,
     quarantine_export_lines,
 )
-from climatally.plans.intake.shares import land_shares
+from climatally.plans.intake.guessed_types import guess_export_types, land_csv, read_guessed_export
+from climatally.plans.intake.register import land_agreement_register
+from climatally.plans.intake.shares import land_from_database, land_shares
 from climatally.plans.ledger.open_data import publish_rounded_extract
 from climatally.plans.ledger.summary import reusable_ledger_summary
 from climatally.plans.ledger.weighting import eligible_ledger_views, weighted_ledger
@@ -64,6 +67,7 @@ from climatally.plans.register.marker_model import (
     score_agreements,
     suspect_marker_review,
 )
+from climatally.plans.report.annex import partner_annex
 from climatally.plans.report.jobs import (
     build_report_data,
     report_finance_series,
@@ -82,6 +86,7 @@ from climatally.plans.revisions.editions import annual_update
 from climatally.plans.revisions.impact import pending_revision_impact
 from climatally.plans.revisions.share_releases import (
     restate_imputed_aid,
+    share_revaluation_journal,
     share_review_sheet,
     upsert_share_releases,
 )
@@ -124,18 +129,24 @@ __all__ = [
     "climate_finance_type_2levs",
     "climate_finance_type_3levs",
     "convention_climate_finance",
+    "delivered_cell_trail",
     "delivered_table_checks",
     "eligible_ledger_views",
     "framework_climate_rollup",
     "fund_capitalisation_share",
     "fund_portfolio_split",
     "fund_share_by_investee",
+    "fund_share_trail",
     "gross_imputed_climate_finance",
+    "guess_export_types",
     "imputed_by_body",
     "imputed_multilateral_detail",
     "income_group_allocation",
     "ingest_ledger_export",
     "land_agreement_lists",
+    "land_agreement_register",
+    "land_csv",
+    "land_from_database",
     "land_shares",
     "ledger_quality_report",
     "marker_audit_sample",
@@ -148,6 +159,7 @@ __all__ = [
     "oda_climate_type_2levs_pst",
     "oda_climate_type_3levs",
     "oda_climate_type_3levs_pst",
+    "partner_annex",
     "partner_climate_share",
     "partner_finance_by_channel",
     "pending_revision_impact",
@@ -155,6 +167,7 @@ __all__ = [
     "provisional_imputed_aid",
     "publish_rounded_extract",
     "quarantine_export_lines",
+    "read_guessed_export",
     "recipient_key_figures",
     "recipient_trend_forecast",
     "recipient_type_totals",
@@ -180,6 +193,7 @@ __all__ = [
     "score_agreements",
     "sector_marker_overlap",
     "share_coverage_gaps",
+    "share_revaluation_journal",
     "share_review_sheet",
     "suspect_marker_review",
     "top_climate_agreements",

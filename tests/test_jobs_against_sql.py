@@ -13,12 +13,16 @@ JOBS = sorted(set(plans.__all__) & set(statement_files()))
 JOBS_WITH_LOOKUPS = [
     "agreement_lineage",
     "build_all_tables",
+    "delivered_cell_trail",
     "framework_climate_rollup",
+    "fund_share_trail",
+    "guess_export_types",
     "imputed_multilateral_detail",
     "ledger_quality_report",
     "merge_ledger_corrections",
     "quarantine_export_lines",
     "refresh_changed_years",
+    "share_revaluation_journal",
 ]
 
 

@@ -10,7 +10,7 @@ from climatally import plans
 from climatally.plans.revisions.corrections import StoredLedger
 from climatally.sources.tables import read_table, with_tables
 from climatally.sources.versions import Journal, VersionedTable
-from tests.building import correction, entry, source, table
+from tests.building import core, correction, entry, source, table
 from tests.comparing import assert_same_rows
 
 
@@ -177,3 +177,46 @@ def test_the_impact_is_the_difference_between_two_builds(spark, request, data):
             expected.append((*cell, old, new, new - old, effect))
     assert any(row[-1] == "revised" for row in expected)
     assert_same_rows(plans.pending_revision_impact(spark, folder), expected)
+
+
+@pytest.mark.parametrize("without_id", [1, 300])
+def test_rows_without_an_id_survive_a_merge_beside_a_hot_entry(spark, monkeypatch, without_id):
+    monkeypatch.setattr("climatally.plans.revisions.corrections.ROWS_PER_BUCKET", 200)
+    ids = [7] * 300 + [None] * without_id + [1, 2]
+    corrections = [correction(n, 1, "delete", {"entry_id": one}) for n, one in enumerate([1, None])]
+    inputs = source(
+        spark, aid_ledger=[entry(entry_id=one) for one in ids], ledger_corrections=corrections
+    )
+    merged = plans.merge_ledger_corrections(spark, inputs).select("entry_id")
+    assert_same_rows(merged, [(one,) for one in ids if one != 1])
+
+
+def test_the_journal_books_every_release_on_every_payment(spark, out):
+    def release(release_id, day, status, share, body="Bank"):
+        published = {"published_at": datetime(2024, 1, day), "release_id": release_id}
+        return published | {"agreement_partner": body, "year": 2020, "share": share, "status": status}
+
+    inputs = source(
+        spark,
+        aid_ledger=[core(10.0, entry_id=1)] * 2 + [core(None, entry_id=2, agreement_partner="New")],
+        imputed_shares=[{"agreement_partner": "Bank", "year": 2020, "share": 0.2}],
+        share_releases=[
+            release(9, 1, "provisional", 0.9),
+            *[release(3, 2, "official", 0.5)] * 2,
+            release(4, 2, "official", 0.4),
+            release(5, 3, "draft", 0.1),
+            release(6, 1, "provisional", 0.3, "New"),
+            release(7, 1, "official", 0.3, "Never paid"),
+        ],
+    )
+    booked = [(9, 1, 0.2, 0.2, 0.0), (3, 1, 0.2, 0.5, 3.0), (4, 1, 0.5, 0.4, -1.0)] * 2
+    for _ in range(2):
+        journal = plans.share_revaluation_journal(spark, inputs, out)
+        assert_same_rows(journal.drop("agreement_partner", "year"), [*booked, (6, 2, None, 0.3, 0.0)])
+
+
+def test_the_journal_adds_up_to_the_restatement(spark, sample):
+    key = ["agreement_partner", "year"]
+    booked = plans.share_revaluation_journal(spark, sample).groupBy(key).sum("change_mnok")
+    paired = booked.join(plans.restate_imputed_aid(spark, sample), key, "full").fillna(0.0)
+    assert_same_rows(paired.select(*key, "sum(change_mnok)"), paired.select(*key, "change_mnok"))
