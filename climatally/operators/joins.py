@@ -78,7 +78,7 @@ def split_join(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: s
 
 
 def hash_of_key(facts: DataFrame, on: Sequence[str]) -> Column:
-    """A hash of the columns `on`, which is the same for `facts` and for the rows that they match."""
+    """A hash of the columns `on`, which is the same for `facts` and the rows that they match."""
     types = facts.schema.toNullable()
     return F.xxhash64(*(F.col(key).try_cast(types[key].dataType) for key in on))
 

@@ -1,8 +1,8 @@
 """Testing raw rows against lists of keys, of any length, on which most rows are not.
 
-A short list is broadcast. For a longer one, a Bloom filter of bounded size first sets aside the rows
-that cannot be listed. Those stay where they are, and only the candidates are shuffled to meet the
-list itself, so every result is exact. Null matches null, and repeats in a list do not matter.
+A short list is broadcast. For a longer one, a Bloom filter of bounded size first sets aside the
+rows that cannot be listed. Those stay where they are, and only the candidates are shuffled to meet
+the list itself, so every result is exact. Null matches null, and repeats in a list do not matter.
 
 At its size limit the filter lets through about 0.4% of the unlisted rows for 67 million keys, 3%
 for twice and 16% for four times as many. Past one key per bit it would stop too few to pay for
@@ -31,7 +31,12 @@ from climatally.workspace import concurrently, materialise
 
 def keep_listed(rows: DataFrame, members: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key `on` occurs in `members`."""
-    return _KeyList.of(rows, members.select(*on)).join(rows, "left_semi")
+    return _KeyList.of(rows, members.select(*on), on).join(rows, "left_semi")
+
+
+def look_up_listed(rows: DataFrame, dimension: DataFrame, on: Sequence[str]) -> DataFrame:
+    """`keep_listed` for a dimension with one row per key, whose other columns are added."""
+    return _KeyList.of(rows, dimension, on).join(rows, "inner")
 
 
 def drop_listed(
@@ -42,7 +47,7 @@ def drop_listed(
     With `where`, the list applies only to the rows that satisfy it. All others stay, unshuffled.
     """
     if where is None:
-        return _KeyList.of(rows, members.select(*on)).join(rows, "left_anti")
+        return _KeyList.of(rows, members.select(*on), on).join(rows, "left_anti")
     # The condition becomes a part of the key, which every member has as true.
     tested = rows.withColumn("_applies", F.coalesce(where, F.lit(False)))
     members = members.withColumn("_applies", F.lit(True))
@@ -54,7 +59,7 @@ def flag_listed(rows: DataFrame, lists: Mapping[str, DataFrame]) -> DataFrame:
 
     The lists may have different keys. A row is shuffled only if it is a candidate for a long one.
     """
-    measures = (partial(_KeyList.of, rows, keys) for keys in lists.values())
+    measures = (partial(_KeyList.of, rows, keys, keys.columns) for keys in lists.values())
     key_lists = dict(zip(lists, concurrently(rows.sparkSession, measures)))
     long = {name: one for name, one in key_lists.items() if not one.is_short}
     flagged = _flag_by_shuffle(rows, long) if long else rows
@@ -69,22 +74,19 @@ class _KeyList:
     """A measured list. A long one has a `screen`, unless it is too long even for that."""
 
     keys: DataFrame
+    on: Sequence[str]
     key_hash: Column
     is_short: bool
     screen: BloomFilter | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: DataFrame) -> "_KeyList":
+    def of(cls, rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> "_KeyList":
         n_keys, n_bytes = keys.select(F.count("*"), footprint(keys)).first()
-        key_hash, is_short = hash_of_key(rows, keys.columns), fits_broadcast(keys, n_bytes)
+        key_hash, is_short = hash_of_key(rows, on), fits_broadcast(keys, n_bytes)
         if is_short or n_keys > 8 * bloom.FILTER_LIMIT_BYTES:
-            return cls(keys, key_hash, is_short, None)
+            return cls(keys, on, key_hash, is_short, None)
         shape = FilterShape.holding(n_keys, bloom.FILTER_LIMIT_BYTES)
-        return cls(keys, key_hash, is_short, BloomFilter.of(keys, key_hash, shape))
-
-    @property
-    def on(self) -> list[str]:
-        return self.keys.columns
+        return cls(keys, on, key_hash, is_short, BloomFilter.of(keys, key_hash, shape))
 
     def flags(self, name: str) -> DataFrame:
         return self.keys.distinct().withColumn(name, F.lit(True))

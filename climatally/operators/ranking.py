@@ -1,5 +1,6 @@
 """Ranking rows without gathering a group, or the table, in one task."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,6 +30,20 @@ def top_per_group(
     return rows.withColumn("place", place).where(F.col("place") <= size)
 
 
+def long_top_per_group(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], size: int
+) -> DataFrame:
+    """`top_per_group` of a stored table without repeated rows, for any `size`.
+
+    Spark applies a limit inside the tasks only up to 1,000. So each group is first dealt into
+    heats, as many as make a heat about as large as the final between their winners.
+    """
+    n_heats = math.ceil(math.sqrt(rows.count() / size)) or 1
+    dealt = rows.withColumn("_heat", F.pmod(F.xxhash64(*rows.columns), F.lit(n_heats)))
+    finalists = top_per_group(dealt, [*by, "_heat"], order, size).drop("_heat", "place")
+    return top_per_group(finalists, by, order, size)
+
+
 def with_place(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """All rows, sorted by `order` and numbered from 1 in a leading column `place`.
 

@@ -58,8 +58,9 @@ def profile_fields(
     if "double" in read:
         read["double"] = F.col("number")
     bits = (F.when(value.isNotNull(), _BITS[name]).otherwise(0) for name, value in read.items())
+    fits = reduce(add, bits, F.lit(_BITS["string"]))
     return fields.groupBy(*by, (F.col("index") + 1).alias("field_no")).agg(
-        F.bit_and(F.when(text.isNotNull(), reduce(add, bits, F.lit(_BITS["string"])))).alias("fits"),
+        F.bit_and(F.when(text.isNotNull(), fits)).alias("fits"),
         F.count(text).alias("value_count"),
         F.count_if(text.isNull()).alias("missing_count"),
         F.min("number").alias("min_value"),

@@ -79,7 +79,7 @@ def agency_report_data(
 
 def _with_common_fund_share(sums: DataFrame) -> DataFrame:
     """Add the climate part of the capital that each agency paid, in the years in which it did."""
-    whole_fund = exact_sums(sums, ["year"], {one: F.col(one) for one in series_behind([FUND_SHARE])})
+    whole_fund = exact_sums(sums, ["year"], {name: name for name in series_behind([FUND_SHARE])})
     shares = with_climate_capital(whole_fund).select("year", FUND_SHARE)
     # One row per year, which bounds the broadcast.
     return sums.join(F.broadcast(shares), "year", "left").withColumn(

@@ -102,9 +102,9 @@ def fund_share_trail(
     """Trace the fund's two-year mitigation share back to the investments behind it.
 
     An entry of the ordinary portfolio counts for the share of its own year and of the next one with
-    investments. `share_part` is what it adds to that share, with all its copies, and `weight` is its
-    part of the pooled investments. Over a share_year they add up to the share and to 1, unless a
-    missing amount blanks them. The first year's share is 0 by rule, and has no rows.
+    investments. `share_part` is what it adds to that share, with all its copies, and `weight` is
+    its part of the pooled investments. Over a share_year they add up to the share and to 1, unless
+    a missing amount blanks them. The first year's share is 0 by rule, and has no rows.
     """
     investments = read_table(spark, source, "aid_ledger").where(scopes.fund_investment(policy))
     listed = read_table(spark, source, "climate_fund_agreements")
@@ -112,9 +112,10 @@ def fund_share_trail(
     mitigation_weight = Weights(policy.secondary_weight).mitigation.alias("mitigation_weight")
     entries = materialise(
         drop_listed(investments, listed, ["agreement_number"], where=applies)
-        .groupBy("year", "entry_id", "agreement_number", gross_mnok().alias("one"), mitigation_weight)
+        .withColumn("gross_mnok", gross_mnok())
+        .groupBy("year", "entry_id", "agreement_number", "gross_mnok", mitigation_weight)
         .agg(F.count("*").alias("copies"))
-        .withColumn("gross_mnok", F.col("one") * F.col("copies"))
+        .withColumn("gross_mnok", F.col("gross_mnok") * F.col("copies"))
     )
 
     yearly = exact_sums(entries, ["year"], {"total": as_tally("gross_mnok")})

@@ -6,8 +6,9 @@ Lists, shares and weights are then applied to the condensed rows, so no ledger r
 joined, and an agreement that holds a third of the ledger costs no more than any other.
 
 The accounts have one row per year and one column per series. Each column is a tally (see
-`climatally.functions.sums`): null in a year without rows, NaN where an amount is missing. Both steps
-add whole numbers, so no order or partitioning of the ledger changes a single bit of the accounts.
+`climatally.functions.sums`): null in a year without rows, NaN where an amount is missing. Both
+steps add whole numbers, so no order or partitioning of the ledger changes a single bit of the
+accounts.
 """
 
 from collections.abc import Callable, Collection, Sequence

@@ -79,7 +79,7 @@ def read_csv_guessing(
     among: Sequence[str] = ALL_TYPES,
     store: Store = stored,
 ) -> DataFrame:
-    """Read CSV files without a schema, giving each column the narrowest type that all its values fit.
+    """Read CSV files without a schema. A column gets the narrowest type that all its values fit.
 
     The files must share one heading, which gives the snake-case names, and every record must be as
     wide. Fields lose the spaces and tabs around them, and may hold quoted line breaks. Semicolon

@@ -130,6 +130,7 @@ def _chained(summaries: DataFrame) -> DataFrame:
     in_file = Window.partitionBy("file_name")
     so_far = in_file.orderBy("split_start")
     begins_open, first_no = F.col("begins_open"), F.col("first_no")
+    first_filled_no = F.col("filled_id") - F.col("first_id") + first_no
     has_boundary = ~begins_open | F.isnotnull("closing_id")
     return (
         _with_states(summaries, so_far)
@@ -139,7 +140,7 @@ def _chained(summaries: DataFrame) -> DataFrame:
             "length",
             "first_id",
             first_no,
-            F.min(F.col("filled_id") - F.col("first_id") + first_no).over(in_file).alias("heading_no"),
+            F.min(first_filled_no).over(in_file).alias("heading_no"),
             F.count_if(has_boundary).over(so_far).alias("chunk"),
             F.when(begins_open, F.col("closing_id")).alias("closing_id"),
             (~begins_open & ~F.col("may_open")).alias("is_plain"),
@@ -187,4 +188,5 @@ def _fields(record: Column, separator: str, pattern: str) -> Column:
     record = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
     field = F.lit(f'((?:"{IN_QUOTES}")?+[^{pattern}]*+){pattern}')
     raw = F.regexp_extract_all(F.concat(record, F.lit(separator)), field)
-    return F.when(record.contains('"'), F.transform(raw, unquoted)).otherwise(F.split(record, pattern))
+    with_quotes = F.when(record.contains('"'), F.transform(raw, unquoted))
+    return with_quotes.otherwise(F.split(record, pattern))

@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,15 +16,32 @@ Store = Callable[[DataFrame], DataFrame]
 # Once a table is written, nothing reads the shuffle files that led to it.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_ENCLOSING_STORE: ContextVar[Store | None] = ContextVar("enclosing_store", default=None)
+
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write `rows` to a new Parquet table in the shared folder, and return them as stored.
 
     Unlike a checkpoint, the table is compressed and its readers load only the columns they need.
     """
+    if store := _ENCLOSING_STORE.get():
+        return store(rows)
     return _store(rows, output_folder(rows.sparkSession, None))
 
 
+def stored_alone(
+    spark: SparkSession, work: Callable[[], DataFrame], store: Store = stored
+) -> DataFrame:
+    """Store the result of `work`, and remove all the tables that it `stored` on the way there."""
+    with scratch_tables(spark) as passing:
+        earlier = _ENCLOSING_STORE.set(passing)
+        try:
+            result = work()
+        finally:
+            _ENCLOSING_STORE.reset(earlier)
+        return store(result)
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """Give a function like `stored`, whose tables are removed when the block ends."""

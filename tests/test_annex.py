@@ -40,7 +40,8 @@ def plain_annex(folder):
     for *key, amount in payments:
         groups[tuple(key)].append(amount)
     sums = {key: None if None in amounts else math.fsum(amounts) for key, amounts in groups.items()}
-    return sorted(((*key, one, nearer_tenth(one)) for key, one in sums.items()), key=lambda r: r[1:3])
+    rows = [(*key, total, nearer_tenth(total)) for key, total in sums.items()]
+    return sorted(rows, key=lambda row: row[1:3])
 
 
 def test_apparent_ties_go_to_the_tenth_that_is_nearer_as_stored(spark):
@@ -48,7 +49,7 @@ def test_apparent_ties_go_to_the_tenth_that_is_nearer_as_stored(spark):
     assert {number: nearer_tenth(number) for number in known} == known
     chance = random.Random(1)
     numbers = [n / 20 for n in range(-3000, 3000)]
-    numbers += [math.nextafter(number, side) for number in numbers for side in (-math.inf, math.inf)]
+    numbers += [math.nextafter(number, side) for number in numbers for side in (-1000, 1000)]
     numbers += [chance.randrange(10**digits) / 20 for digits in range(5, 19) for _ in range(200)]
     numbers += [None, 1e300, -1e19, 2.0**49 + 0.25, 2.0**49 - 0.25]
     rows = frame(spark, "number double", zip(numbers))

@@ -119,7 +119,7 @@ def test_no_order_or_partitioning_of_the_ledger_changes_a_bit_of_the_delivery(sp
     weighted = plans.weighted_ledger(spark, {"aid_ledger": ledger.where(counted)})
     for year, amount in weighted.select("year", "climate_aid_nok_mill").collect():
         exact[year] += Fraction(amount)
-    cells = {c.year: c.value for c in deliveries[0] if c.label == "Earmarked climate aid (ex. Fund)"}
+    cells = {c.year: c.value for c in deliveries[0] if (c.sheet, c.row_order) == (1, 1)}
     assert exact and all(abs(cells[y] - exact[y]) <= 2 * math.ulp(cells[y]) for y in exact)
 
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from climatally.operators.bloom import BloomFilter, FilterShape
-from climatally.operators.membership import drop_listed, flag_listed, keep_listed
+from climatally.operators.membership import drop_listed, flag_listed, keep_listed, look_up_listed
 from tests.building import frame
 from tests.comparing import assert_same_rows
 from tests.measuring import rows_shuffled
@@ -37,6 +37,10 @@ def test_rows_are_kept_and_dropped_as_by_a_plain_set(spark):
     ledger = frame(spark, "number string, year int", rows).repartition(3)
     members = frame(spark, "number string, year string", [(number, "remark") for number in listed])
     assert_same_rows(keep_listed(ledger, members, ["number"]), [r for r in rows if r[0] in listed])
+    assert_same_rows(
+        look_up_listed(ledger, members.distinct().toDF("number", "note"), ["number"]),
+        [(*row, "remark") for row in rows if row[0] in listed],
+    )
     assert_same_rows(
         drop_listed(ledger, members, ["number"], where=F.col("year") >= 2022),
         [row for row in rows if row[0] not in listed or row[1] != 2022],

@@ -195,3 +195,17 @@ def test_a_footprint_counts_binary_and_nested_values(spark):
         spark, "raw binary, inner struct<text: string>", [(bytes(500), {"text": "x" * 700})]
     )
     assert 1200 < rows.select(joins.footprint(rows)).first()[0] < 1400
+
+
+def test_a_long_top_list_is_that_of_a_plain_sort(spark):
+    rows = spark.range(30_000).select((F.col("id") % 100 == 0).alias("rare"), "id")
+    assert_same_rows(
+        ranking.long_top_per_group(rows, ["rare"], [F.desc("id")], 1200),
+        [
+            (rare, number, place)
+            for rare in (False, True)
+            for place, number in zip(
+                range(1, 1201), (n for n in reversed(range(30_000)) if (n % 100 == 0) == rare)
+            )
+        ],
+    )

@@ -127,9 +127,9 @@ def test_the_yearly_update_leaves_untouched_rows_in_place(spark, sample, out, se
     moved = []
     monkeypatch.setattr(editions, "write_table", counting_whole_rows(editions.write_table, moved))
     first = plans.annual_update(spark, sample, out).collect()
-    ledger, corrections = (read_table(spark, sample, t) for t in ("aid_ledger", "ledger_corrections"))
-    corrected = ledger.join(corrections, "entry_id", "semi").count()
-    assert corrected / 2 < sum(moved) < corrected + ledger.count() / 100
+    ledger = read_table(spark, sample, "aid_ledger")
+    corrected = ledger.join(read_table(spark, sample, "ledger_corrections"), "entry_id", "semi")
+    assert corrected.count() / 2 < sum(moved) < corrected.count() + ledger.count() / 100
     assert_same_rows(plans.annual_update(spark, sample, out), first)
 
 

@@ -57,7 +57,8 @@ def assert_read_as_by_python(spark, folder, files, separator):
 @pytest.mark.parametrize("separator", [";", "|"])
 def test_one_large_file_is_read_by_many_tasks_as_python_reads_it(spark, tmp_path, separator):
     chance = random.Random(separator)
-    pieces = ["a", "é😀", " ", separator, '"', '""', "\n", "\r\n", "\n\n", "\\", f'\n1{separator}"x"\n']
+    pieces = ["a", "é😀", " ", separator, '"', '""', "\n", "\r\n", "\n\n", "\\"]
+    pieces.append(f'\nlike{separator}"a record"\n')
     rows = [
         ["".join(chance.choices(pieces, k=chance.randrange(6))) for _ in range(3)]
         for _ in range(900)

@@ -193,8 +193,8 @@ def test_rows_without_an_id_survive_a_merge_beside_a_hot_entry(spark, monkeypatc
 
 def test_the_journal_books_every_release_on_every_payment(spark, out):
     def release(release_id, day, status, share, body="Bank"):
-        published = {"published_at": datetime(2024, 1, day), "release_id": release_id}
-        return published | {"agreement_partner": body, "year": 2020, "share": share, "status": status}
+        offer = {"agreement_partner": body, "year": 2020, "share": share, "status": status}
+        return offer | {"published_at": datetime(2024, 1, day), "release_id": release_id}
 
     inputs = source(
         spark,
@@ -210,9 +210,10 @@ def test_the_journal_books_every_release_on_every_payment(spark, out):
         ],
     )
     booked = [(9, 1, 0.2, 0.2, 0.0), (3, 1, 0.2, 0.5, 3.0), (4, 1, 0.5, 0.4, -1.0)] * 2
+    booked.append((6, 2, None, 0.3, 0.0))
     for _ in range(2):
         journal = plans.share_revaluation_journal(spark, inputs, out)
-        assert_same_rows(journal.drop("agreement_partner", "year"), [*booked, (6, 2, None, 0.3, 0.0)])
+        assert_same_rows(journal.drop("agreement_partner", "year"), booked)
 
 
 def test_the_journal_adds_up_to_the_restatement(spark, sample):

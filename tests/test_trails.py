@@ -14,9 +14,9 @@ def mismatches(spark, out):
 
 def test_a_delivery_is_explained_until_the_ledger_moves_on(spark, worked, out, caplog):
     plans.build_all_tables(spark, worked, out)
-    trail = plans.delivered_cell_trail(spark, worked, out)
+    trail = plans.delivered_cell_trail(spark, worked, out).where("table_name = 'oda_climate'")
     assert_same_rows(
-        trail.where("table_name = 'oda_climate' AND year = 2015").select("route", "contribution_mnok"),
+        trail.where("year = 2015").select("route", "contribution_mnok"),
         [("marker", 40.0), ("marker", 30.0), ("capital", 200.0), ("imputed", 4.5)],
     )
     assert mismatches(spark, out).isEmpty() and "add up" not in caplog.text
