@@ -9,6 +9,13 @@ import pyarrow as pa
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
+def mixed(hashes: np.ndarray, more: np.ndarray) -> np.ndarray:
+    """The 64-bit hashes of sequences that are one element longer, given those of the elements."""
+    longer = (hashes + more) * MIXER
+    longer ^= longer >> np.uint64(32)
+    return longer
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where each row starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

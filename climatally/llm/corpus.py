@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from climatally.operators.joins import lookup
 from climatally.sources.scratch import stored
 
-_FOLDS = 5
 _DRAW_BITS = 53
 
 
@@ -30,9 +29,9 @@ def text_key() -> Column:
     return F.xxhash64(text_of()).alias("text_key")
 
 
-def held_out() -> Column:
-    """Whether a document is in the fifth that no model learns from. One without an id is."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % _FOLDS == 0, F.lit(True))
+def held_out(folds: int = 5, fold: int = 0) -> Column:
+    """Whether a document is in the fold that a model does not learn from. One without an id is."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(True))
 
 
 def uniform_draw(seed: int, *keys: Column | str) -> Column:

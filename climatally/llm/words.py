@@ -10,6 +10,12 @@ import xxhash
 from climatally.llm.arrays import bounds_of, owners, row_sums, spans
 
 
+def hashes_of(texts: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each text."""
+    raw = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, raw), np.uint64, len(raw))
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of text `i` are `vocabulary[codes[bounds[i]:bounds[i + 1]]]`."""
@@ -40,9 +46,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word, which is the same in every batch."""
-        distinct = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        hashed = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-        return hashed[self.codes]
+        return hashes_of(self.vocabulary)[self.codes]
 
     def repeated(self, width: int) -> np.ndarray:
         """For each text, how many words lie in a window of `width` that it holds more than once."""
