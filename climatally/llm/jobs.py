@@ -1,12 +1,14 @@
 """Each corpus operator as a job over a folder of tables, with a report row for every input.
 
-The folder holds `documents (doc_id, text, lang, source)`, `labels (doc_id, quality)` and
-`pages (page_id, url, html)`, each as `<table>.parquet`. A job reads only the tables that it needs.
+The folder holds `documents (doc_id, text, lang, source)`, `labels (doc_id, quality, toxic)`,
+`pages (page_id, url, html)` and `embeddings (vec_id, embedding)`, each as `<table>.parquet`. A job
+reads only the tables that it needs.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from climatally.llm.collocations import mine_collocations
 from climatally.llm.corpus import held_out, id_of, read_corpus_table
 from climatally.llm.exact_dedup import Deduplicator
 from climatally.llm.jaccard_join import link_documents
@@ -24,8 +26,11 @@ from climatally.llm.quality_rules import judge_quality
 from climatally.llm.shingles import Similarity
 from climatally.llm.token_shards import write_token_shards
 from climatally.llm.tokenizer import Encoding
+from climatally.llm.toxicity import TOXIC_FROM, fit_toxicity_model, score_toxicity
 from climatally.llm.warc import read_archives, write_archives
+from climatally.llm.whitening import fit_whitening, identity_error, on_grid, whiten
 from climatally.operators.joins import lookup
+from climatally.operators.membership import look_up_listed
 from climatally.sources.scratch import stored
 
 STANDARD_RECIPE = Recipe(cycling_weights([5, 2, 1]), budget=1.5, most_repeats=2)
@@ -106,6 +111,45 @@ def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, and whether it is in the quarter that was held out of training."""
+    docs, is_held_out = read_corpus_table(spark, folder, "documents"), held_out(folds=4, fold=2)
+    known = read_corpus_table(spark, folder, "labels").where(F.col("toxic").isin(0, 1))
+    labels = stored(known.where(~is_held_out).groupBy(id_of()).agg(F.max("toxic").alias("toxic")))
+    model = fit_toxicity_model(look_up_listed(docs.select(id_of(), "text"), labels, ["doc_id"]))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", is_held_out.alias("held_out"), "score", predicted)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's eight leading whitened components, from its entries in steps of 1/1024.
+
+    Beside them stand the number `n` of vectors, the vector's exact `deviation` from their mean, the
+    share of the variance that the component `explained`, and the `identity_error` of the whole.
+    """
+    vectors = read_corpus_table(spark, folder, "embeddings").select(
+        id_of("vec_id"), on_grid("embedding", steps=1024, offset=100_000).alias("embedding")
+    )
+    model = fit_whitening(vectors, n_components=8)
+    deviation = model.exact_deviation("embedding").alias("deviation")
+    white = stored(whiten(vectors, model).select("vec_id", deviation, "whitened"))
+    return white.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(F.lit(model.explained), "pos").alias("explained"),
+        F.lit(identity_error(white)).alias("identity_error"),
+    )
+
+
+def top_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words are most firmly tied to each other."""
+    return mine_collocations(read_corpus_table(spark, folder, "documents"), top=2000)
+
+
 def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Fit the classifier outside the held-out fifth. It trusts quality 1, and no other label."""
     learning = docs.select(id_of(), "text").where(~held_out())
