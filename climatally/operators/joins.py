@@ -70,11 +70,13 @@ def split_join(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: s
     """
     key_hash = hash_of_key(facts, on)
     hot_hashes = frequent_values(facts, key_hash)
+    # Spark would judge a stored dimension by its compressed size, and might broadcast it after all.
+    shuffled = dimension.hint("merge")
     if not hot_hashes:
-        return join_null_safe(facts, dimension, on, how)
+        return join_null_safe(facts, shuffled, on, how)
     is_hot = key_hash.isin(hot_hashes)
     in_place = join_null_safe(facts.where(is_hot), F.broadcast(dimension.where(is_hot)), on, how)
-    return in_place.union(join_null_safe(facts.where(~is_hot), dimension, on, how))
+    return in_place.union(join_null_safe(facts.where(~is_hot), shuffled, on, how))
 
 
 def hash_of_key(facts: DataFrame, on: Sequence[str]) -> Column:
