@@ -29,9 +29,8 @@ from climatally.llm.tokenizer import Encoding
 from climatally.llm.toxicity import TOXIC_FROM, fit_toxicity_model, score_toxicity
 from climatally.llm.warc import read_archives, write_archives
 from climatally.llm.whitening import fit_whitening, identity_error, on_grid, whiten
-from climatally.operators.joins import lookup
-from climatally.operators.membership import look_up_listed
-from climatally.sources.scratch import stored
+from climatally.operators.membership import keep_listed, look_up_listed
+from climatally.sources.scratch import stored, stored_alone
 
 STANDARD_RECIPE = Recipe(cycling_weights([5, 2, 1]), budget=1.5, most_repeats=2)
 
@@ -96,12 +95,9 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the pages as WARC archives, and describe each one's record as read back."""
-    records = read_archives(
-        spark, write_archives(read_corpus_table(spark, folder, "pages"), out_dir)
-    )
-    return records.select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "status"
-    )
+    archives = write_archives(read_corpus_table(spark, folder, "pages"), out_dir)
+    shown = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "status"]
+    return stored_alone(spark, lambda: read_archives(spark, archives).select(shown))
 
 
 def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,7 +149,5 @@ def top_collocations(spark: SparkSession, folder: str) -> DataFrame:
 def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Fit the classifier outside the held-out fifth. It trusts quality 1, and no other label."""
     learning = docs.select(id_of(), "text").where(~held_out())
-    trusted_ids = stored(
-        labels.where((F.col("quality") == 1) & ~held_out()).select(id_of()).distinct()
-    )
-    return fit_quality_model(lookup(learning, trusted_ids, ["doc_id"], "semi"), learning)
+    trusted_ids = labels.where((F.col("quality") == 1) & ~held_out()).select(id_of())
+    return fit_quality_model(keep_listed(learning, trusted_ids, ["doc_id"]), learning)

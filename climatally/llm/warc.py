@@ -4,53 +4,48 @@ The writer stores each distinct payload once and lets the other pages revisit it
 chunked transfer framing, and a long one is cut into continuation records, which may land in
 different files. The reader parses files in parallel, groups the segments by their origin id, orders
 them by number, verifies the total length and the digest, and removes the framing. Only segments are
-shuffled, and a large file is streamed, so a task's memory does not grow with it. A record that
+shuffled, and every file is streamed, so a task's memory does not grow with it. A record that
 fails a check is reported with a `status`, never dropped.
 
 Odd input: a null html is the empty payload, and a null url is written as `about:blank`. White space
 and control characters in a url are percent-encoded. Of equal payloads the largest page_id is the
 response, and a null id loses to any other. A row that is repeated whole gets a record each time,
-with only the first as a response. A segment without an id is reported on its own, never joined with
-others. An empty table gives no records. Other columns are ignored.
+with only the first as a response, and very many repeats are shared out between tasks. A very long
+page is written whole. A segment without an id is reported on its own, never joined with others. An
+empty table gives no records. Other columns are ignored.
 """
 
 import gzip
+import math
 import re
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import partial
-from itertools import chain, groupby, islice
-from operator import itemgetter
+from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from climatally.llm import warc_format
 from climatally.llm.corpus import id_of, text_of
+from climatally.llm.raw_files import file_pieces, files_in, write_file
 from climatally.llm.tasks import SLICE_BYTES, Batches, map_batches, slices
 from climatally.operators.joins import lookup
-from climatally.session import temporary_settings
 from climatally.sources.files import Folder
 from climatally.sources.scratch import Store, scratch_tables, stored
-from climatally.workspace import concurrently, output_folder
-
-WHOLE_FILE_BYTES = 64 * 1024 * 1024
+from climatally.workspace import output_folder
 
 _NO_URL = "about:blank"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _UNSAFE_IN_HEADER = re.compile(r"[\x00-\x20\x7f]")
-_LONGEST_RECORD = 1 << 24
 _RECORDS_PER_BATCH = 2000
-# A streamed file is cut at the four bytes that close a record, less the last. That byte comes with
-# the next piece, so a file that breaks off between two records still lacks a proper end.
-_CUT = "\r\n\r"
-_END_OF_ARCHIVE = "end_of_archive"
-_SPLIT_SETTINGS = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+_MOST_TASKS = 100_000
 
 _RECORD = pa.schema(
     {
@@ -73,14 +68,16 @@ _PAYLOAD_COLUMNS = ["payload_bytes", "payload_digest", "payload", "status"]
 
 @dataclass(frozen=True)
 class Layout:
-    """How archives are cut. A file holds at most `segment_bytes * records_per_file` of blocks.
+    """How archives are cut. A file closes once it has `file_bytes`, or when its task ends.
 
-    Payloads shorter than `revisit_from_bytes` are stored again rather than revisited.
+    Payloads shorter than `revisit_from_bytes` are stored again rather than revisited. One task
+    writes at most `repeats_per_run` records of a repeated row in one go.
     """
 
     segment_bytes: int = 16 * 1024
     chunk_bytes: int = 4096
-    records_per_file: int = 4096
+    file_bytes: int = 1 << 30
+    repeats_per_run: int = 10_000
     revisit_from_bytes: int = 0
     compression_level: int = 1
 
@@ -91,25 +88,26 @@ def write_archives(
     layout: Layout = Layout(),
     captured_at: datetime | None = None,
 ) -> str:
-    """Write `pages (page_id, url, html)` as `.warc.gz` files in a new folder, and return it."""
+    """Write `pages (page_id, url, html)` as `.warc.gz` files in a new folder, and return it.
+
+    The tasks give the files their final names, so they must be able to open the folder with Arrow:
+    it may be on a shared mount, HDFS, S3, GCS or Azure. A retried task writes the very same bytes.
+    The table `_manifest (file, bytes)` is committed last, and shows that the folder is complete.
+    """
     spark, folder = pages.sparkSession, output_folder(pages.sparkSession, out_dir)
+    target = Folder(spark, folder)
+    if target.names():
+        raise FileExistsError(f"{folder} is not a new folder")
     date = f"{(captured_at or datetime.now()).astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
     with scratch_tables(spark) as store:
         captures = _captures(pages, layout, store)
-        members = map_batches(captures, partial(_gzip_members, layout, date), "member binary")
-        # Spark's text writer passes bytes through and commits its files safely on any file system.
-        # It ends each row with a separator, so it supplies the zero that ends each gzip member.
-        writer = members.select(F.col("member").cast("string")).write
-        writer.options(lineSep="\0", maxRecordsPerFile=layout.records_per_file).text(folder, "none")
-    files = Folder(spark, folder)
-    stems = (name.removesuffix(".txt") for name in files.names() if name.endswith(".txt"))
-    concurrently(spark, (partial(files.rename, f"{one}.txt", f"{one}.warc.gz") for one in stems))
+        captures = captures.sortWithinPartitions("page_id", "name", "first_repeat")
+        write = partial(_write_files, target.address, layout, date)
+        map_batches(captures, write, "file string, bytes long").write.parquet(f"{folder}/_manifest")
     return folder
 
 
-def read_archives(
-    spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
+def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """One row per response or revisit in the WARC files under `path`.
 
     archive, page_id, url, record_type
@@ -119,10 +117,10 @@ def read_archives(
     status                     ok, missing_segment, wrong_length, broken_framing, wrong_digest,
                                missing_response, or damaged_archive for the rest of a broken file
 
-    A file over `whole_file_bytes` is streamed, and must be named `.gz` if it is gzipped. There a
-    read error of the storage cannot be told from damage, and is reported as such too.
+    A file may be plain or gzipped, whatever its name, and of any size.
     """
-    parsed = _read_files(spark, path, whole_file_bytes)
+    with file_pieces(spark, path) as pieces:
+        parsed = stored(map_batches(pieces, _parse_archives, from_arrow_schema(_RECORD)))
     gathered = (
         parsed.where(F.isnull("status"))
         .groupBy("record_id")
@@ -136,7 +134,7 @@ def read_archives(
 
 
 def _captures(pages: DataFrame, layout: Layout, store: Store) -> DataFrame:
-    """Each distinct row with its `name`, its `repeats` and the name of its shared `response`."""
+    """Each distinct row, once per run of repeats, with its `name` and that of its `response`."""
     payload = text_of("html").cast("binary").alias("payload")
     rows = pages.select(id_of("page_id"), F.col("url").cast("string"), payload)
     rows = rows.withColumn("content", F.sha2("payload", 256))
@@ -151,28 +149,46 @@ def _captures(pages: DataFrame, layout: Layout, store: Store) -> DataFrame:
         .where("n > 1")
     )
     repeated = census.where("count > 1").select("name", F.col("count").alias("repeats"))
-    once = rows.withColumn("repeats", F.lit(1))
-    if not repeated.isEmpty():
-        folded = lookup(rows, repeated, ["name"], "inner").dropDuplicates(["name"])
-        once = lookup(once, repeated, ["name"], "anti").unionByName(folded)
-    return lookup(once, store(shared.drop("n")), ["content"], "left").drop("content")
+    responses = store(shared.drop("n"))
+
+    def with_response(some: DataFrame) -> DataFrame:
+        return lookup(some, responses, ["content"], "left").drop("content")
+
+    single = rows.withColumns({"repeats": F.lit(1), "first_repeat": F.lit(0)})
+    n_repeats = repeated.select(F.sum("repeats")).first()[0]
+    if not n_repeats:
+        return with_response(single)
+    folded = store(lookup(rows, repeated, ["name"], "inner").dropDuplicates(["name"]))
+    starts = F.sequence(F.lit(0), F.col("repeats") - 1, F.lit(layout.repeats_per_run))
+    runs = with_response(folded).withColumn("first_repeat", F.explode(starts))
+    n_tasks = min(math.ceil(n_repeats / layout.repeats_per_run), _MOST_TASKS)
+    others = with_response(lookup(single, repeated, ["name"], "anti"))
+    return others.unionByName(runs.repartition(n_tasks, "name", "first_repeat"))
+
+
+def _write_files(folder: str, layout: Layout, date: str, batches: Batches) -> Batches:
+    """Write every record as a gzip member of its own, and report each file."""
 
+    def one_file(members: Iterator[bytes]) -> Iterator[bytes]:
+        size = 0
+        while size < layout.file_bytes and (member := next(members, None)):
+            size += len(member)
+            yield member
 
-def _gzip_members(layout: Layout, date: str, batches: Batches) -> Batches:
-    """Every record as a gzip member of its own, less the last byte: the top byte of its length."""
-    for batch in slices(batches, "payload"):
-        records = [record for row in batch.to_pylist() for record in _records_of(row, layout, date)]
-        if max(map(len, records)) >= _LONGEST_RECORD:
-            raise ValueError("a record must be shorter than 16 MiB; lower segment_bytes")
-        members = [gzip.compress(record, layout.compression_level, mtime=0) for record in records]
-        yield pa.record_batch({"member": [member[:-1] for member in members]})
+    captures = (row for batch in slices(batches, "payload") for row in batch.to_pylist())
+    records = (record for capture in captures for record in _records_of(capture, layout, date))
+    members = (gzip.compress(record, layout.compression_level, mtime=0) for record in records)
+    for number, first in enumerate(members):
+        name = f"part-{TaskContext.get().partitionId():06d}-{number:04d}.warc.gz"
+        size = write_file(folder, name, one_file(chain([first], members)))
+        yield pa.record_batch({"file": [name], "bytes": [size]})
 
 
 def _records_of(capture: dict, layout: Layout, date: str) -> Iterator[bytes]:
     url = _UNSAFE_IN_HEADER.sub(lambda found: quote(found[0]), capture["url"] or _NO_URL)
     digest = warc_format.payload_digest(capture["payload"])
     response_id = capture["response"] and warc_format.record_id(f"{capture['response']}/0")
-    for repeat in range(capture["repeats"]):
+    for repeat in range(capture["first_repeat"], capture["repeats"])[: layout.repeats_per_run]:
         own_id = warc_format.record_id(f"{capture['name']}/{repeat}")
         revisits = response_id not in (None, own_id)
         headers = {
@@ -191,39 +207,8 @@ def _records_of(capture: dict, layout: Layout, date: str) -> Iterator[bytes]:
         yield from warc_format.segments(headers, block, layout.segment_bytes)
 
 
-def _read_files(spark: SparkSession, path: str, whole_file_bytes: int) -> DataFrame:
-    """The records and segments of all files, and a row for each file that has no proper end."""
-    archive = F.col("_metadata.file_path").alias("archive")
-    is_small = F.col("_metadata.file_size") <= whole_file_bytes
-
-    def parse(pieces: DataFrame, column: str) -> DataFrame:
-        named = pieces.select(archive, F.col(column).cast("binary").alias("piece"))
-        return stored(map_batches(named, _parse_archives, from_arrow_schema(_RECORD)))
-
-    files = spark.read.format("binaryFile").load(path)
-    parsed = parse(files.where(is_small), "content")
-    longest = files.select(F.max("length")).first()[0] or 0
-    if longest > whole_file_bytes:
-        pieces = spark.read.option("ignoreCorruptFiles", True).text(path, lineSep=_CUT)
-        # A payload may look like the start of a record, so no file is split between tasks.
-        with temporary_settings(spark, dict.fromkeys(_SPLIT_SETTINGS, str(longest))):
-            streamed = parse(pieces.where(~is_small), "value")
-        # A stream that breaks before its first piece never reaches the parser.
-        reached = streamed.select("archive").distinct()
-        unread = files.where(~is_small).select(archive).subtract(reached)
-        unread = stored(unread.withColumn("status", F.lit("damaged_archive")))
-        parsed = parsed.union(streamed).unionByName(unread, allowMissingColumns=True)
-    return parsed.where(~F.col("status").eqNullSafe(_END_OF_ARCHIVE))
-
-
 def _parse_archives(batches: Batches) -> Batches:
-    """Parse rows of `archive, piece`, in which the pieces of a file follow each other."""
-
-    def uncut(pieces: Iterable[dict]) -> Iterator[bytes]:
-        return islice(chain.from_iterable((_CUT.encode(), row["piece"]) for row in pieces), 1, None)
-
-    files = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("archive"))
-    return _batched(row for archive, pieces in files for row in _parse(archive, uncut(pieces)))
+    return _batched(row for archive, pieces in files_in(batches) for row in _parse(archive, pieces))
 
 
 def _parse(archive: str, pieces: Iterable[bytes]) -> Iterator[dict]:
@@ -251,8 +236,6 @@ def _parse(archive: str, pieces: Iterable[bytes]) -> Iterator[dict]:
                 yield row | {"segment": {"number": number, "total": total, "block": block}}
     except (ValueError, OverflowError, zlib.error):
         yield {"archive": archive, "status": "damaged_archive"}
-    else:
-        yield {"archive": archive, "status": _END_OF_ARCHIVE}
 
 
 def _number(headers: dict[str, str], name: str) -> int | None:

@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import random
 import zlib
 from pathlib import Path
 
@@ -10,7 +11,8 @@ import pytest
 
 from climatally.llm.corpus import read_corpus_table
 from climatally.llm.jobs import archived_pages
-from climatally.llm.warc import WHOLE_FILE_BYTES, Layout, read_archives, write_archives
+from climatally.llm.raw_files import file_pieces, files_in, write_file
+from climatally.llm.warc import Layout, read_archives, write_archives
 from climatally.llm.warc_format import http_payload, read_records
 from tests.building import frame
 from tests.comparing import assert_same_rows
@@ -20,8 +22,6 @@ PAGES = "page_id long, url string, html string"
 CHUNKED = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n"
 RESPONSE = CHUNKED + b"6;note=1\r\nhello \r\nA\r\nwide world\r\n0\r\nTrailer: x\r\n\r\n"
 
-whole_and_streamed = pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 0])
-
 
 def digest_of(payload):
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
@@ -57,8 +57,7 @@ def test_an_archive_may_be_cut_into_pieces_anywhere(packed):
     assert b"".join(block for _, block in read_records(pieces)) == RESPONSE
 
 
-@whole_and_streamed
-def test_damage_is_reported_wherever_a_file_breaks(spark, tmp_path, whole_file_bytes):
+def test_damage_is_reported_wherever_a_file_breaks(spark, tmp_path):
     # All files but the last two are damaged on purpose.
     sound = gzip.compress(record("response", RESPONSE))
     endless = gzip.compress(b"WARC/1.1\r\nContent-Length: %d\r\n\r\nx" % 10**15)
@@ -72,12 +71,45 @@ def test_damage_is_reported_wherever_a_file_breaks(spark, tmp_path, whole_file_b
     }
     for name, (content, _) in files.items():
         (tmp_path / f"{name}.warc.gz").write_bytes(content)
-    rows = read_archives(spark, str(tmp_path), whole_file_bytes).collect()
+    rows = read_archives(spark, str(tmp_path)).collect()
     assert sorted((Path(row.archive).name, row.status) for row in rows) == sorted(
         (f"{name}.warc.gz", status) for name, (_, statuses) in files.items() for status in statuses
     )
 
 
+def test_files_reach_the_tasks_byte_for_byte_and_a_read_error_is_no_damage(spark, tmp_path):
+    chance = random.Random(1)
+    endings = {"a.gz": b"", "b.gz": b"\r", "c.GZ": b"\r\n", "d.warc": b"\r\n\r\n"}
+    files = {
+        name: bytes(chance.choices(b"\r\r\n\xff\0", k=300_000)) + ending
+        for name, ending in endings.items()
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    with file_pieces(spark, str(tmp_path)) as pieces:
+        read = files_in(pieces.toArrow().to_batches())
+        assert {Path(address).name: b"".join(content) for address, content in read} == files
+        # A checksum file that does not match stands in for failing storage.
+        (tmp_path / ".a.gz.crc").write_bytes(b"crc\0\0\0\2\0" + bytes(4000))
+        with pytest.raises(Exception, match="FAILED_READ_FILE"):
+            pieces.collect()
+
+
+def test_padded_misnamed_and_plain_archives_give_the_same_records(spark, tmp_path):
+    payloads = [random.Random(page_id).randbytes(50_000) for page_id in range(20)]
+    records = [record("response", payload, Page_ID=n) for n, payload in enumerate(payloads)]
+    members = list(map(gzip.compress, records))
+    files = {
+        "padded.warc.gz": bytes(512).join(members),
+        "plain.warc.gz": b"".join(records),
+        "zipped.warc": b"".join(members),
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    read = read_archives(spark, str(tmp_path)).select("page_id", "payload", "status")
+    assert_same_rows(read, [(n, payload, "ok") for n, payload in enumerate(payloads)] * 3)
+
+
 def test_a_large_plain_file_is_not_split_at_records_inside_its_payloads(spark, tmp_path, setting):
     nested = record("response", b"inner", Page_ID=-1) * 3
     records = [record("response", nested, Page_ID=page_id) for page_id in range(40)]
@@ -85,15 +117,12 @@ def test_a_large_plain_file_is_not_split_at_records_inside_its_payloads(spark, t
     (tmp_path / "large one.warc").write_bytes(b"".join(records[1:]))
     setting("spark.sql.files.maxPartitionBytes", "500")
     assert_same_rows(
-        read_archives(spark, str(tmp_path), 1000).select("page_id", "payload", "status"),
+        read_archives(spark, str(tmp_path)).select("page_id", "payload", "status"),
         [(page_id, nested, "ok") for page_id in range(40)],
     )
 
 
-@whole_and_streamed
-def test_segments_are_reassembled_across_files_and_faults_are_reported(
-    spark, tmp_path, whole_file_bytes
-):
+def test_segments_are_reassembled_across_files_and_faults_are_reported(spark, tmp_path):
     # The faulty records are damaged on purpose.
     sound, gapped = in_three_segments(1), in_three_segments(2)
     records = [sound[2], sound[2], gapped[0], gapped[2], *in_three_segments(3, total=5)]
@@ -109,7 +138,7 @@ def test_segments_are_reassembled_across_files_and_faults_are_reported(
     ]
     (tmp_path / "a.warc").write_bytes(b"".join(records))
     (tmp_path / "b.warc.gz").write_bytes(gzip.compress(sound[1] + sound[0] + gapped[1][:-9]))
-    read = read_archives(spark, str(tmp_path), whole_file_bytes)
+    read = read_archives(spark, str(tmp_path))
     assert_same_rows(
         read.select("page_id", "refers_to", "payload", "status"),
         [
@@ -128,22 +157,21 @@ def test_segments_are_reassembled_across_files_and_faults_are_reported(
     )
 
 
-@whole_and_streamed
 @pytest.mark.usefixtures("nothing_fits")
-def test_odd_pages_survive_a_round_trip_in_tiny_segments(spark, out, whole_file_bytes):
+def test_odd_pages_survive_a_round_trip_in_tiny_segments(spark, out):
     lookalike = "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n0\r\n\r\n"
     responses = [(n, f"http://example.org/{n}", html) for n, html in enumerate(ODD_TEXTS[1:], 1)]
     responses += [(20, "http://example.org/é", lookalike), (21, "x", prose(20_000, "long"))]
     revisits = {(0, "x", None): 1, (None, "x", lookalike): 20, responses[-1]: 21}
     pages = with_clashing_columns(frame(spark, PAGES, [*responses, *revisits]))
-    write_archives(pages, out, Layout(segment_bytes=100, chunk_bytes=7, records_per_file=500))
+    write_archives(pages, out, Layout(segment_bytes=100, chunk_bytes=7, file_bytes=100_000))
 
     def expected(page, kind, refers_to):
         payload = (page[2] or "").encode()
         return *page[:2], kind, refers_to, len(payload), digest_of(payload), payload, "ok"
 
     assert_same_rows(
-        read_archives(spark, out, whole_file_bytes).drop("archive"),
+        read_archives(spark, out).drop("archive"),
         [expected(page, "response", None) for page in responses]
         + [expected(page, "revisit", response) for page, response in revisits.items()],
     )
@@ -162,6 +190,36 @@ def test_files_hold_one_gzip_member_per_record_and_small_payloads_are_stored_aga
     assert b"URI: about:blank\r\n" in records[0] and b"/a%20b%0D%0AX:%20y\r\n" in records[1]
 
 
+def test_the_copies_of_one_page_are_written_by_many_tasks(spark, out):
+    pages = frame(spark, PAGES, [(7, "u", "x")] * 3000).coalesce(1)
+    write_archives(pages, out, Layout(repeats_per_run=128))
+    read = read_archives(spark, out)
+    assert_same_rows(
+        read.groupBy("record_type", "status").count(),
+        [("response", "ok", 1), ("revisit", "ok", 2999)],
+    )
+    assert max(row["count"] for row in read.groupBy("archive").count().collect()) < 3000 / 4
+    assert_same_rows(
+        spark.read.parquet(f"{out}/_manifest/*.parquet"),
+        [(file.name, file.stat().st_size) for file in Path(out).iterdir() if file.is_file()],
+    )
+    with pytest.raises(FileExistsError):
+        write_archives(pages, out)
+
+
+def test_a_file_appears_whole_and_once_however_often_its_task_is_tried(tmp_path):
+    def breaking_off():
+        yield b"wh"
+        raise InterruptedError
+
+    folder = tmp_path / "a b%20é"
+    with pytest.raises(InterruptedError):
+        write_file(f"file:{folder}", "one.gz", breaking_off())
+    assert not (folder / "one.gz").exists()
+    assert [write_file(f"file:{folder}", "one.gz", [b"wh", b"ole"]) for _ in range(2)] == [5, 5]
+    assert [file.read_bytes() for file in folder.glob("[!.]*")] == [b"whole"]
+
+
 def test_an_empty_table_gives_no_records(spark):
     assert read_archives(spark, write_archives(frame(spark, PAGES, []))).collect() == []
 
