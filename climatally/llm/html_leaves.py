@@ -1,9 +1,17 @@
-"""A page as the sequence of its visible text leaves, each with the path of tags down to it."""
+"""A page as the sequence of its visible text leaves, each with the path of tags down to it.
+
+What a word in a class or id means depends on where in the path it stands. `sidebar` on a small box
+names the box, but on an element that encloses the article it only describes the layout, and on a
+heading it repeats the heading's text. So a path keeps its names apart by four levels.
+"""
 
 import re
 import zlib
 from collections import Counter
+from dataclasses import dataclass
+from enum import IntEnum
 from functools import lru_cache
+from itertools import accumulate
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -61,13 +69,30 @@ NAME_STEPS = {
     ".advert": "ad ads advert adverts advertisement advertising sponsor sponsored promo",
     ".form": "form search login signup subscribe newsletter share sharing social",
     ".comment": "comment comments reply replies respond responses discussion",
+    ".topic": "",
 }
+# An id is often made from a heading, so there these everyday words may be a topic, not a role.
+TOPIC_WORDS = (
+    "discussion responses reply side rail foot social legal search consent related"
+).split()
 # Every other word in a class, id or role is hashed into one of so many further steps.
 _OTHER_NAMES = 8
 
 STEP_BITS = {step: 1 << number for number, step in enumerate([*TAG_STEPS, *NAME_STEPS])}
 PATH_WIDTH = len(STEP_BITS) + _OTHER_NAMES
-ARTICLE_BITS = sum(STEP_BITS[step] for step in ("article", "main", ".article", ".main"))
+
+
+def step_bits(*steps: str) -> int:
+    """The path that holds just these steps."""
+    return sum(STEP_BITS[step] for step in steps)
+
+
+NAME_BITS = step_bits(*NAME_STEPS)
+ARTICLE_BITS = step_bits("article", "main", ".article", ".main")
+HEADLINE_BITS = step_bits("title", "heading")
+FURNITURE_BITS = NAME_BITS & ~ARTICLE_BITS | step_bits(
+    "nav", "header", "footer", "aside", "dialog", "form", "control"
+)
 
 _TAG_BITS = {tag: STEP_BITS[step] for step, tags in TAG_STEPS.items() for tag in tags.split()}
 _NAME_BITS = {name: STEP_BITS[step] for step, names in NAME_STEPS.items() for name in names.split()}
@@ -76,15 +101,31 @@ _TELLING_ATTRIBUTES = {*_NAMING_ATTRIBUTES, "hidden", "style"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Names such as `has-sidebar` or `tag-social` do not say what the element itself is.
 _MODIFIERS = ("has-", "with-", "no-", "tag-", "category-")
+_BODY_SHARE = 0.8
 # Python refuses to read a number of thousands of digits. Nine are past every character already.
 _ENDLESS_NUMBER = re.compile(r"&#(?=[0-9]{100})0*([0-9]{0,9})[0-9]*")
 
 
+class Level(IntEnum):
+    """How far out in a path a named element stands. The first that applies counts.
+
+    A wrapper encloses the page's lead: the headline of its article, or else the leaf most like
+    article text. A body holds nearly all the running text of the nearest article landmark around
+    it.
+    """
+
+    WRAPPER = 0
+    HEADING = 1
+    BODY = 2
+    PART = 3
+
+
 class Leaf(NamedTuple):
     """A run of text, with the white space around it.
 
-    `path` has a bit for each step on the way to it. Since the leaf before, the page has left
-    `climbed` block elements and entered `descended`.
+    `path` has a bit for each step on the way to it, and `names` has its name steps again, by
+    `Level`. Since the leaf before, the page has left `climbed` block elements and entered
+    `descended`.
     """
 
     text: str
@@ -92,6 +133,7 @@ class Leaf(NamedTuple):
     opens_block: bool
     climbed: int
     descended: int
+    names: tuple[int, ...] = (0,) * len(Level)
 
 
 def leaves_of(html: str) -> list[Leaf]:
@@ -101,7 +143,7 @@ def leaves_of(html: str) -> list[Leaf]:
     # A last tag flushes the text before it. Closing the parser would turn markup that never ends
     # into text, and take quadratic time over it.
     reader.feed("<wbr>")
-    return reader.leaves
+    return _with_levels(reader.leaves, reader.holders, reader.named)
 
 
 def blocks_of(leaves: list[Leaf]) -> list[str]:
@@ -114,21 +156,39 @@ def blocks_of(leaves: list[Leaf]) -> list[str]:
     return [" ".join("".join(parts).split()) for parts in blocks]
 
 
+@dataclass(slots=True)
+class _Named:
+    """A landmark or an element with a telling name, around the leaves from `first` to `end`."""
+
+    parent: int
+    steps: int
+    in_heading: bool
+    first: int
+    end: int | None = None
+
+
 class _Element(NamedTuple):
     tag: str
     path: int
     unseen: bool
     block: str
     depth: int
+    holder: int
 
 
 class _LeafReader(HTMLParser):
-    """Keeps the open elements, and closes those that a page leaves open as a browser would."""
+    """Keeps the open elements, and closes those that a page leaves open as a browser would.
+
+    The holder of an element or leaf is the number of the nearest `named` element, or 0 for the
+    page.
+    """
 
     def __init__(self) -> None:
         super().__init__()
         self.leaves: list[Leaf] = []
-        self._open = [_Element("", 0, False, "", 0)]
+        self.holders: list[int] = []
+        self.named = [_Named(0, 0, False, 0)]
+        self._open = [_Element("", 0, False, "", 0, 0)]
         self._open_tags = Counter()
         self._space, self._new_block, self._after_break = "", True, False
         self._last_depth = self._shallowest = 0
@@ -149,7 +209,12 @@ class _LeafReader(HTMLParser):
         # Some sites wrap the whole page in a form.
         above = parent.path & ~STEP_BITS["form"] if steps & ARTICLE_BITS else parent.path
         block, depth = (tag, parent.depth + 1) if tag in _BLOCKS else (parent.block, parent.depth)
-        self._open.append(_Element(tag, above | steps, parent.unseen or unseen, block, depth))
+        holder, unseen = parent.holder, parent.unseen or unseen
+        if steps & (NAME_BITS | ARTICLE_BITS):
+            in_heading = bool(_TAG_BITS.get(block, 0) & HEADLINE_BITS)
+            self.named.append(_Named(holder, steps, in_heading, len(self.leaves)))
+            holder = len(self.named) - 1
+        self._open.append(_Element(tag, above | steps, unseen, block, depth, holder))
         self._open_tags[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -164,6 +229,8 @@ class _LeafReader(HTMLParser):
         while self._open_tags[tag]:
             closed = self._open.pop()
             self._open_tags[closed.tag] -= 1
+            if closed.holder != self._open[-1].holder:
+                self.named[closed.holder].end = len(self.leaves)
             self._new_block |= closed.tag in _BLOCKS and not closed.unseen
             if closed.tag == tag:
                 self._shallowest = min(self._shallowest, self._open[-1].depth)
@@ -178,6 +245,7 @@ class _LeafReader(HTMLParser):
             return
         moves = self._last_depth - self._shallowest, parent.depth - self._shallowest
         self.leaves.append(Leaf(self._space + data, parent.path, self._new_block, *moves))
+        self.holders.append(parent.holder)
         self._space, self._new_block, self._after_break = "", False, False
         self._last_depth = self._shallowest = parent.depth
 
@@ -186,15 +254,50 @@ class _LeafReader(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
 
+def _with_levels(leaves: list[Leaf], holders: list[int], named: list[_Named]) -> list[Leaf]:
+    lead = _lead(leaves)
+    running = (0 if leaf.path & HEADLINE_BITS else len(leaf.text) for leaf in leaves)
+    text_before = [0, *accumulate(running)]
+    names, landmark_sizes = [(0,) * len(Level)], [text_before[-1]]
+    for element in named[1:]:
+        end = len(leaves) if element.end is None else element.end
+        size, around = text_before[end] - text_before[element.first], landmark_sizes[element.parent]
+        if element.first <= lead < end:
+            level = Level.WRAPPER
+        elif element.in_heading:
+            level = Level.HEADING
+        else:
+            level = Level.BODY if size > _BODY_SHARE * around else Level.PART
+        own = list(names[element.parent])
+        own[level] |= element.steps & NAME_BITS
+        names.append(tuple(own))
+        landmark_sizes.append(size if element.steps & ARTICLE_BITS else around)
+    return [Leaf(*leaf[:-1], names[holder]) for leaf, holder in zip(leaves, holders)]
+
+
+def _lead(leaves: list[Leaf]) -> int:
+    """The number of the page's lead; -1 if it has neither a landmark nor a title."""
+    title, link = STEP_BITS["title"], STEP_BITS["link"]
+
+    def claim(number: int) -> tuple:
+        text, path = leaves[number][:2]
+        doubts = (path & (FURNITURE_BITS | link)).bit_count()
+        return bool(path & ARTICLE_BITS), bool(path & title), -doubts, len(text)
+
+    claimants = (number for number, leaf in enumerate(leaves) if leaf.path & (ARTICLE_BITS | title))
+    return max(claimants, key=claim, default=-1)
+
+
 @lru_cache(maxsize=4096)
 def _describe(tag: str, attrs: tuple[tuple[str, str | None], ...]) -> tuple[int, bool]:
     """The steps that an element adds to the path, and whether its text is hidden from readers."""
     values = {name: value or "" for name, value in attrs}
     steps = _TAG_BITS.get(tag, 0)
-    for name in " ".join(values.get(attribute, "") for attribute in _NAMING_ATTRIBUTES).split():
-        if not name.startswith(_MODIFIERS):
-            for word in map(str.lower, _NAME_WORD.findall(name)):
-                other = len(STEP_BITS) + zlib.crc32(word.encode()) % _OTHER_NAMES
-                steps |= _NAME_BITS.get(word, 1 << other)
+    for attribute in _NAMING_ATTRIBUTES:
+        names = (one for one in values.get(attribute, "").split() if not one.startswith(_MODIFIERS))
+        for word in map(str.lower, _NAME_WORD.findall(" ".join(names))):
+            other = len(STEP_BITS) + zlib.crc32(word.encode()) % _OTHER_NAMES
+            is_topic = attribute == "id" and word in TOPIC_WORDS
+            steps |= STEP_BITS[".topic"] if is_topic else _NAME_BITS.get(word, 1 << other)
     styled_away = "display:none" in values.get("style", "").replace(" ", "").lower()
     return steps, tag in _UNSEEN or "hidden" in values or styled_away

@@ -5,17 +5,20 @@ hashed words, and a bidirectional LSTM labels all leaves in the light of the who
 et al., "Boilerplate Removal using a Neural Sequence Labeling Model", 2020). A block is kept if most
 of its text is labelled as article.
 
-No hand labels are needed. The labeller learns from a bounded sample of pages whose markup says
-where the article is, and from the same words set in other layouts. That markup is often hidden from
-it in training, so it also learns to find an article by its shape and its surroundings.
+No hand labels are needed. The labeller learns from a bounded sample of pages whose markup leaves no
+doubt where the article is, and from their words set in other layouts, where names may mislead.
+Markup is often hidden from it in training, so it also learns to find an article by its shape and
+its surroundings.
 
 Odd input: a null or empty html gives the empty text, and broken markup is read as a browser would.
-Long or deeply nested pages are read whole. Every row gets a row, repeated or with a null id or url.
-An empty table gives no rows. Other columns are ignored.
+Long or deeply nested pages are read whole. A block whose leaves tie in their vote is kept. Every
+row gets a row, repeated or with a null id or url. An empty table gives no rows. Other columns are
+ignored.
 """
 
+import json
 from dataclasses import dataclass
-from itertools import chain, compress
+from itertools import chain, compress, starmap
 from random import Random
 
 import numpy as np
@@ -29,12 +32,16 @@ from climatally.llm.bilstm import BiLSTM
 from climatally.llm.corpus import id_of, text_of, thinned, uniform_draw
 from climatally.llm.html_leaves import (
     ARTICLE_BITS,
-    NAME_STEPS,
+    FURNITURE_BITS,
+    HEADLINE_BITS,
+    NAME_BITS,
     PATH_WIDTH,
     STEP_BITS,
     Leaf,
+    Level,
     blocks_of,
     leaves_of,
+    step_bits,
 )
 from climatally.llm.learning import Adam
 from climatally.llm.page_layouts import PageComposer
@@ -45,29 +52,38 @@ _WORD_BUCKETS = 64
 _LENGTH_STEPS = np.array([2, 4, 8, 16, 32, 64])
 _MOVE_STEPS = np.array([1, 2, 3])
 
-
-def _bits(*steps: str) -> int:
-    return sum(STEP_BITS[step] for step in steps)
-
-
-_HEADER = _bits("header", ".header")
-_HEADLINE = _bits("title", "heading")
-_NAMES = _bits(*NAME_STEPS)
-_LANDMARKS = _bits("article", "main", "nav", "header", "footer", "aside", "dialog")
-_FURNITURE = (_NAMES | _LANDMARKS | _bits("form", "control")) & ~(ARTICLE_BITS | _HEADER)
+_HEADER = step_bits("header", ".header")
+_ARTICLE_KINDS = np.array([step_bits("article", ".article"), step_bits("main", ".main")])
+_LANDMARKS = step_bits("article", "main", "nav", "header", "footer", "aside", "dialog")
 # What a page may lack in training, and how often.
-_DISGUISES = {0: 0.55, ARTICLE_BITS: 0.1, _LANDMARKS: 0.05, _NAMES: 0.05, _NAMES | _LANDMARKS: 0.25}
+_DISGUISES = {
+    0: 0.6,
+    ARTICLE_BITS: 0.1,
+    _LANDMARKS: 0.05,
+    NAME_BITS: 0.05,
+    NAME_BITS | _LANDMARKS: 0.2,
+}
+
+# The leaves of a page, and whether each belongs to its article.
+LabelledPage = tuple[list[Leaf], list[bool]]
 
 
 @dataclass(frozen=True)
 class Training:
-    """The labeller sees at most `sample_pages` real pages, of up to `sample_page_bytes` each."""
+    """The labeller sees at most `sample_pages` real pages, which are drawn whatever their size.
+
+    Each is labelled whole. What is collected of it is bounded: `sample_leaves` leaves, those
+    nearest to the edges of its article and of the page, and `sample_characters` of each. A real
+    page counts `real_weight` times as much as a composed one.
+    """
 
     sample_pages: int = 200
-    sample_page_bytes: int = 100_000
-    composed_pages: int = 1500
-    width: int = 24
-    epochs: int = 8
+    sample_leaves: int = 300
+    sample_characters: int = 1500
+    real_weight: int = 2
+    composed_pages: int = 2500
+    width: int = 32
+    epochs: int = 10
     batch_pages: int = 24
     rate: float = 0.02
     seed: int = 0
@@ -75,13 +91,19 @@ class Training:
 
 def fit_block_labeller(pages: DataFrame, training: Training = Training()) -> BiLSTM:
     """Train on a bounded sample of `pages (page_id, html)`. The same pages give the same model."""
-    drawn = pages.select(
-        uniform_draw(training.seed, id_of("page_id")).alias("draw"), text_of("html")
-    )
-    is_short = F.octet_length("html") <= training.sample_page_bytes
-    sample = thinned(drawn, training.sample_pages).where(is_short)
-    rows = sample.orderBy("draw", "html").limit(training.sample_pages).collect()
-    return train_labeller([row.html for row in rows], training)
+
+    def label(batches: Batches) -> Batches:
+        for batch in slices(batches, "html"):
+            labelled = (labelled_by_markup(html, training) for html in batch["html"].to_pylist())
+            yield pa.record_batch({"draw": batch["draw"], "page": list(map(json.dumps, labelled))})
+
+    draw = uniform_draw(training.seed, id_of("page_id"))
+    drawn = pages.select(draw.alias("draw"), text_of("html"))
+    sample = map_batches(thinned(drawn, training.sample_pages), label, "draw double, page string")
+    rows = sample.orderBy("draw", "page").limit(training.sample_pages).collect()
+    parsed = (json.loads(row.page) for row in rows)
+    real = [(list(starmap(Leaf, leaves)), labels) for leaves, labels in parsed]
+    return train_labeller(real, training)
 
 
 def extract_main_text(pages: DataFrame, labeller: BiLSTM) -> DataFrame:
@@ -102,23 +124,24 @@ def main_texts(htmls: list[str], labeller: BiLSTM) -> list[str]:
     leaves = list(chain.from_iterable(pages))
     if not leaves:
         return [""] * len(pages)
-    features = np.hstack([_path_vectors(_paths(leaves)), _text_vectors(leaves)])
-    probabilities = labeller.probabilities(features, np.array([len(page) for page in pages]))
+    lengths = np.array([len(page) for page in pages])
+    features = np.hstack([_path_vectors(_paths(leaves), lengths), _text_vectors(leaves)])
+    probabilities = labeller.probabilities(features, lengths)
     votes = (probabilities - 0.5) * [len(leaf.text) for leaf in leaves]
     block_bounds = np.flatnonzero([*(leaf.opens_block for leaf in leaves), True])
     is_kept = iter(row_sums(votes, block_bounds, np.float64) >= 0)
     return ["\n".join(compress(blocks_of(page), is_kept)) for page in pages]
 
 
-def train_labeller(htmls: list[str], training: Training = Training()) -> BiLSTM:
-    """Train on those of the given pages that mark their article, and on composed pages."""
-    real = [leaves_of(html) for html in htmls]
-    words = [word for page in real for leaf in page for word in leaf.text.split()]
+def train_labeller(real: list[LabelledPage], training: Training = Training()) -> BiLSTM:
+    """Train on the given pages, and on pages that are composed of their words."""
+    words = [word for leaves, _ in real for leaf in leaves for word in leaf.text.split()]
     composer = PageComposer(words, Random(training.seed))
-    pages = [page for page in real if (_paths(page) & ARTICLE_BITS).any()]
-    pages += filter(None, (leaves_of(composer.page()) for _ in range(training.composed_pages)))
+    composed = (composer.labelled_page() for _ in range(training.composed_pages))
+    offered = chain(real * training.real_weight, composed)
+    pages = [(leaves, labels) for leaves, labels in offered if labels]
     # Pages of like length share a batch, which keeps the number of LSTM steps low.
-    pages.sort(key=len)
+    pages.sort(key=lambda page: len(page[0]))
     size = training.batch_pages
     batches = [_Lesson(pages[start : start + size]) for start in range(0, len(pages), size)]
     random = np.random.default_rng(training.seed)
@@ -132,43 +155,66 @@ def train_labeller(htmls: list[str], training: Training = Training()) -> BiLSTM:
     return labeller
 
 
-def marked_as_article(paths: np.ndarray) -> np.ndarray:
-    """Which of a page's leaves its own markup calls article. Of a header, only a headline is."""
-    is_marked = (paths & ARTICLE_BITS) != 0
-    is_headline = is_marked & ((paths & _HEADLINE) != 0)
-    is_plain = ((paths & _FURNITURE) == 0) & (((paths & _HEADER) == 0) | is_headline)
-    return is_plain & is_marked if (is_plain & is_marked).any() else is_plain
+def labelled_by_markup(html: str, training: Training = Training()) -> LabelledPage:
+    """A page's leaves, bounded for training, with the labels that its own markup gives them.
+
+    Names on wrappers and headings are ignored, and of a header only the headline is article. The
+    page gets no labels if that leaves no article, or if a name inside the article may mislead.
+    """
+    leaves = leaves_of(html)
+    tags, *names = _paths(leaves).T
+    steps = tags | names[Level.BODY] | names[Level.PART] | names[Level.WRAPPER] & ARTICLE_BITS
+    is_marked = (steps & ARTICLE_BITS) != 0
+    furniture = np.where(steps & HEADLINE_BITS, FURNITURE_BITS & ~_HEADER, FURNITURE_BITS)
+    labels = is_marked & ((steps & furniture) == 0)
+    doubts = names[Level.BODY] & FURNITURE_BITS | steps & STEP_BITS[".topic"]
+    is_clear = labels.any() and not doubts[is_marked].any()
+
+    edges = np.flatnonzero(np.diff(labels.astype(int), prepend=-1, append=-1))
+    runs, places = owners(np.diff(edges)), np.arange(len(leaves))
+    from_edge = np.minimum(places - edges[runs], edges[runs + 1] - places)
+    chosen = np.sort(np.argsort(from_edge, kind="stable")[: training.sample_leaves])
+    ends = [leaves[n]._replace(text=leaves[n].text[-training.sample_characters :]) for n in chosen]
+    return ends, labels[chosen].tolist() if is_clear else []
 
 
 class _Lesson:
     """A batch of training pages with their labels."""
 
-    def __init__(self, pages: list[list[Leaf]]) -> None:
-        leaves = list(chain.from_iterable(pages))
-        self.lengths = np.array([len(page) for page in pages])
+    def __init__(self, pages: list[LabelledPage]) -> None:
+        leaves = [leaf for page, _ in pages for leaf in page]
+        self.lengths = np.array([len(page) for page, _ in pages])
+        self.labels = np.concatenate([labels for _, labels in pages])
         self._paths, self._texts = _paths(leaves), _text_vectors(leaves)
-        by_page = np.split(self._paths, bounds_of(self.lengths)[1:-1])
-        self.labels = np.concatenate([marked_as_article(paths) for paths in by_page])
 
     def features(self, random: np.random.Generator) -> np.ndarray:
         """The leaf vectors, with the telling markup of some pages turned into plain boxes."""
         disguises = random.choice(list(_DISGUISES), len(self.lengths), p=list(_DISGUISES.values()))
-        hidden = self._paths & np.repeat(disguises, self.lengths)
+        hidden = self._paths & np.repeat(disguises, self.lengths)[:, None]
         paths = self._paths & ~hidden | np.where(hidden & _LANDMARKS, STEP_BITS["box"], 0)
-        return np.hstack([_path_vectors(paths), self._texts])
+        return np.hstack([_path_vectors(paths, self.lengths), self._texts])
 
 
 def _paths(leaves: list[Leaf]) -> np.ndarray:
-    return np.array([leaf.path for leaf in leaves], np.int64)
+    """A row for each leaf: the steps of its path that are no names, and its names by level."""
+    rows = [(leaf.path & ~NAME_BITS, *leaf.names) for leaf in leaves]
+    return np.array(rows, np.int64).reshape(len(leaves), 1 + len(Level))
 
 
-def _path_vectors(paths: np.ndarray) -> np.ndarray:
-    return (paths[:, None] >> np.arange(PATH_WIDTH) & 1).astype(np.float32)
+def _path_vectors(paths: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Each leaf's steps, and which kinds of article landmark its page has only elsewhere."""
+    steps = np.arange(PATH_WIDTH)
+    is_name = (NAME_BITS >> steps & 1).astype(bool)
+    tags, names = paths[:, :1] >> steps[~is_name], paths[:, 1:, None] >> steps[is_name]
+    is_inside = ((paths[:, 0] | paths[:, 1 + Level.WRAPPER])[:, None] & _ARTICLE_KINDS) != 0
+    on_page = np.repeat(row_sums(is_inside, bounds_of(lengths)) > 0, lengths, axis=0)
+    columns = [tags, names.reshape(len(paths), -1), on_page & ~is_inside]
+    return (np.hstack(columns) & 1).astype(np.float32)
 
 
 def _text_vectors(leaves: list[Leaf]) -> np.ndarray:
     """Each leaf's hashed words as shares, its length and ending, and the way from the last leaf."""
-    texts, _, opens_block, climbed, descended = zip(*leaves)
+    texts, _, opens_block, climbed, descended, _ = zip(*leaves)
     lowered = pc.ascii_lower(pa.array(texts, pa.large_string()))
     words = Words.of(lowered)
     cells = owners(words.counts) * _WORD_BUCKETS + (words.hashes() % _WORD_BUCKETS).astype(np.int64)

@@ -1,43 +1,62 @@
 """Training pages that set a corpus's own words in many layouts.
 
 A crawl sample may show few site templates, and a labeller that has seen only those fails on the
-next one. These pages mark every part with its tag or class, so their labels can be read off.
+next one. The composer knows which text is the article, so its labels do not come from the markup,
+and its class names can mislead as those of real sites do.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from random import Random
 
+from climatally.llm.html_leaves import NAME_STEPS, TOPIC_WORDS, Leaf, leaves_of
+
 # Wrappers that name no part of a page.
 _NEUTRAL_CLASSES = "wrap page container row col inner grid text body lead note block".split()
+_PARTS = [names.split() for step, names in NAME_STEPS.items() if names and step != ".comment"]
+_COMMENT_WORDS = NAME_STEPS[".comment"].split()
+# This character leads every run of text, until the run is made a part of the furniture.
+_ARTICLE_MARK = "\x01"
 
 
 class PageComposer:
     """Composes random pages from a list of running words."""
 
     def __init__(self, words: Sequence[str], random: Random) -> None:
-        self._words = [word for word in words if "<" not in word] or ["text"]
-        self._random = random
+        self._words = [word for word in words if not {"<", _ARTICLE_MARK} & set(word)] or ["text"]
+        self._random, self._trickery = random, 0.0
+
+    def labelled_page(self) -> tuple[list[Leaf], list[bool]]:
+        """The leaves of a new page, and whether each belongs to its article."""
+        leaves = leaves_of(self._page())
+        plain = [leaf._replace(text=leaf.text.replace(_ARTICLE_MARK, "")) for leaf in leaves]
+        return plain, [_ARTICLE_MARK in leaf.text for leaf in leaves]
 
-    def page(self) -> str:
+    def _page(self) -> str:
         """An article between none, some or all of the usual other parts."""
         clutter = self._random.choice([0, 0.3, 0.6, 0.9])
+        self._trickery = self._random.choice([0, 0.15, 0.4])
 
         def some(*parts: Callable[[], str]) -> str:
-            return "".join(part() for part in parts if self._chance(clutter))
+            chosen = (part() for part in parts if self._chance(clutter))
+            return "".join(chosen).replace(_ARTICLE_MARK, "")
 
         def few(*parts: Callable[[], str]) -> str:
             return some(*self._random.sample(parts, 1))
 
         article = self._article(few, is_marked=clutter > 0 or self._chance(0.5))
-        middle = few(self._menu, self._advert, str) + (article if self._chance(0.97) else "")
-        middle += few(self._advert, self._sidebar, self._form) + some(self._comments)
-        middle = self._one_of(middle, "", "", "main", "div", "div.content")
+        if self._chance(0.03):
+            article, self._trickery = "", 0
+        middle = few(self._menu, self._advert, str) + self._wrapped(article, "")
+        middle += few(self._advert, self._sidebar, self._form)
+        middle += few(self._comments, self._comments, partial(self._comments, on_a_topic=True))
+        middle = self._wrapped(middle, "", "", "main", "div", "div.content")
         columns = [middle, some(self._sidebar)][:: self._random.choice([1, 1, -1])]
         if self._chance(0.05):
             columns = [f"<table><tr><td>{columns[0]}<td>{columns[1]}</table>"]
         top = few(self._notice, str) + some(self._masthead, self._menu, self._advert)
         bottom = few(self._form, self._advert) + some(self._footer) + few(self._notice, str)
-        return self._one_of(top + self._one_of("".join(columns), "", "div") + bottom, "", "div")
+        return self._wrapped(top + self._wrapped("".join(columns), "", "div") + bottom, "", "div")
 
     def _article(self, few: Callable[..., str], is_marked: bool) -> str:
         tag = self._random.choice(["p"] * 6 + ["div"])
@@ -49,15 +68,20 @@ class PageComposer:
                 parts.append(self._inset())
             if self._chance(0.08):
                 parts.append(few(self._advert, self._sidebar, self._form, self._notice))
+        if self._chance(0.3):
+            parts.append(self._random.choice([self._inset, self._inset, self._section])())
         title = self._one_of(self._text(2, 12), "h1", "h1", "h1", "h2") * self._chance(0.85)
         if is_marked and self._chance(0.15):
             title = self._one_of(title + self._one_of(self._text(2, 6), "p", "div"), "header")
-        body = title + self._one_of("".join(parts), "", "", "div", "section")
+        if not is_marked and not title:
+            self._trickery = 0
+        body = title + self._wrapped("".join(parts), "", "", "div", "section", words=_PARTS)
+        body = self._wrapped(body, "", words=_PARTS)
         if self._chance(0.3):
             body += few(self._footer, self._comments, self._menu)
         if not is_marked:
             return body if self._chance(0.8) else self._prose()
-        return self._one_of(
+        return self._wrapped(
             body, "article", "article", "article.post", "div.post", "main", "div.content"
         )
 
@@ -65,12 +89,30 @@ class PageComposer:
         """A part of an article that is not a plain paragraph."""
         if self._chance(0.25):
             return self._one_of(self._several(lambda: f"<li>{self._text(1, 25)}", 5), "ul")
-        if self._chance(0.15):
-            return f"<table><tr>{self._several(lambda: f'<td>{self._text(1, 6)}', 6)}</table>"
+        if self._chance(0.25):
+            return self._table()
+        if self._chance(0.4):
+            return self._section()
         if self._chance(0.6):
-            return self._one_of(self._text(1, 9), "h2")
+            return self._subheading()
         return self._one_of(self._one_of(self._text(3, 40), "", "p"), "blockquote", "figure")
 
+    def _section(self) -> str:
+        paragraphs = self._several(lambda: f"<p>{self._prose()}</p>", 3)
+        return self._on_a_topic(self._subheading() * self._chance(0.8) + paragraphs)
+
+    def _table(self) -> str:
+        width, longest = self._random.randint(1, 4), self._random.choice([1, 3, 12])
+        cells = ["th"] * self._chance(0.5) + ["td"] * self._random.randint(1, 3)
+        rows = ("".join(f"<{tag}>{self._text(1, longest)}" for _ in range(width)) for tag in cells)
+        return f"<table><tr>{'<tr>'.join(rows)}</table>"
+
+    def _subheading(self) -> str:
+        """Its id may hold any word at all."""
+        slug = self._random.choice(self._random.choice([*_PARTS, _COMMENT_WORDS, TOPIC_WORDS]))
+        text = self._text(1, self._random.choice([2, 9]))
+        return f'<h2 id="{slug * self._chance(0.4)}">{text}</h2>'
+
     def _prose(self) -> str:
         """The inside of a paragraph: sometimes very short, sometimes with inline markup."""
         text = self._text(*self._random.choice([(1, 8), (8, 40), (20, 80), (40, 200)]))
@@ -112,10 +154,12 @@ class PageComposer:
             )
 
         inside = self._several(self._random.choice([self._links, self._remark, teaser]), 2)
+        if "<a>" in inside and self._chance(0.1):
+            return self._on_a_topic(self._heading() + inside)
         return self._one_of(self._heading() + inside, "aside", "div.sidebar")
 
-    def _comments(self) -> str:
-        box = self._random.choice(["div.comment", "div", "li", "article"])
+    def _comments(self, on_a_topic: bool = False) -> str:
+        box = self._random.choice(["div.comment", "div", "li", "article", "article.comment", ""])
         byline = self._random.choice(["b", "span", "a", "div", "h4", None])
 
         def comment() -> str:
@@ -124,7 +168,10 @@ class PageComposer:
                 author + self._one_of(self._text(4, 90), "p", "p", "div.content"), box
             )
 
-        return self._one_of(self._heading() + self._several(comment, 5), "section.comments")
+        inside = self._heading() + self._several(comment, 5)
+        if on_a_topic or box and byline and self._chance(0.2):
+            return self._on_a_topic(inside)
+        return self._one_of(inside, "section.comments")
 
     def _heading(self) -> str:
         return self._one_of(self._text(1, 3), "h3") * self._chance(0.7)
@@ -145,7 +192,7 @@ class PageComposer:
         start = self._random.randrange(len(self._words))
         places = range(start, start + self._random.randint(fewest, most))
         text = " ".join(self._words[place % len(self._words)] for place in places)
-        return text + "." * (most > 12 and self._chance(0.7))
+        return _ARTICLE_MARK + text + "." * (most > 12 and self._chance(0.7))
 
     def _one_of(self, inside: str, *elements: str) -> str:
         """`inside` in one of the elements, each given as `tag` or `tag.class`; "" is no element."""
@@ -153,6 +200,21 @@ class PageComposer:
         neutral = self._random.choice(_NEUTRAL_CLASSES) * self._chance(0.3)
         return f'<{tag} class="{name} {neutral}">{inside}</{tag}>' if tag else inside
 
+    def _wrapped(
+        self, article: str, *elements: str, words: Sequence[list[str]] = (*_PARTS, _COMMENT_WORDS)
+    ) -> str:
+        """Like `_one_of`, but at times with a misleading class such as `sidebar-right`."""
+        if not self._chance(self._trickery):
+            return self._one_of(article, *elements)
+        tag, _, name = self._random.choice(elements).partition(".")
+        groups = self._random.sample(words, self._random.randint(1, 2))
+        misleading = "-".join(map(self._random.choice, groups))
+        return self._one_of(article, f"{tag or 'div'}.{name} {misleading}")
+
+    def _on_a_topic(self, inside: str) -> str:
+        """A section whose id leaves open what it is."""
+        return f'<section id="{self._random.choice(TOPIC_WORDS)}">{inside}</section>'
+
     def _several(self, part: Callable[[], str], most: int) -> str:
         return "".join(part() for _ in range(self._random.randint(1, most)))
 
