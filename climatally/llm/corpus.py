@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climatally.operators.joins import lookup
+from climatally.operators.membership import drop_listed, keep_listed
 from climatally.sources.scratch import stored
 
 _DRAW_BITS = 53
@@ -63,7 +63,7 @@ def without_copies(keyed: DataFrame, verdicts: DataFrame) -> DataFrame:
     key = keyed.drop("row").columns
     counted = verdicts.groupBy(*key).agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n"))
     surplus = stored(counted.where("not kept or n > 1").drop("n"))
-    remaining, repeated = lookup(keyed, surplus, key, "anti"), surplus.where("kept")
+    remaining, repeated = drop_listed(keyed, surplus, key), surplus.where("kept")
     if not repeated.isEmpty():
-        remaining = remaining.union(lookup(keyed, repeated, key, "semi").dropDuplicates(key))
+        remaining = remaining.union(keep_listed(keyed, repeated, key).dropDuplicates(key))
     return unwrapped(remaining)

@@ -28,6 +28,7 @@ from climatally.llm.set_meetings import SetJoin
 from climatally.llm.shingles import Similarity, shingle_sets
 from climatally.llm.tasks import Batches, map_batches, slices
 from climatally.operators.joins import lookup
+from climatally.operators.membership import keep_listed
 from climatally.sources.scratch import Store, scratch_tables, stored
 
 _ROW_KEY = ["doc_id", "text_key"]
@@ -117,7 +118,7 @@ def _whole_sets(
     texts: DataFrame, contenders: DataFrame, similarity: Similarity, store: Store
 ) -> DataFrame:
     """set_id, copies, size and all shingles of each contender, from a second look at its text."""
-    chosen = lookup(texts, contenders, _ROW_KEY, "semi").dropDuplicates(_ROW_KEY)
+    chosen = keep_listed(texts, contenders, _ROW_KEY).dropDuplicates(_ROW_KEY)
     whole = store(_shingled(chosen, similarity.width, Fraction(1)))
     numbered = lookup(whole, contenders, _ROW_KEY, "inner")
     return numbered.select("set_id", "copies", "size", "shingles")

@@ -1,8 +1,13 @@
 """Cutting a set-similarity self-join into meetings of bounded size.
 
-Sets that share a prefix shingle gather in clans, and a large clan is dealt into parts. A part meets
-the parts of its own clan and of every clan that the prefix and position filters allow. A meeting is
-one small task, which `set_skipping` solves. It reports a spanning forest and counts, never pairs.
+Two sets are candidates if they share a prefix shingle at which the size and position filters let
+them pass. That is decided on ids and figures alone, without forming any pair. The candidates of one
+shingle then gather at a venue that is named after the lowest of them. Near copies share most of
+their shingles and so have few venues, and no set has more venues than prefix shingles. Only now are
+whole sets fetched, and each goes only to venues at which it has a candidate.
+
+A crowded venue is dealt into parts, which meet two at a time. A meeting is one small task, which
+`set_skipping` solves. It reports a spanning forest and counts, never pairs.
 """
 
 from fractions import Fraction
@@ -10,16 +15,19 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from climatally.llm.arrays import bounds_of
+from climatally.llm.arrays import bounds_of, row_sums, spans
 from climatally.llm.components import connected_components
 from climatally.llm.set_skipping import Sets, partners
 from climatally.llm.shingles import Similarity
 from climatally.operators.joins import lookup
 from climatally.sources.scratch import Store
 
+# At a venue, sets that are known to be connected may form a camp. This one holds all the others.
+_MIXED_CAMP = -1
+
 
 class SetJoin:
     """Joins stored `sets (set_id, copies, size, shingles)`, whose shingles come rarest first.
@@ -30,95 +38,90 @@ class SetJoin:
 
     def __init__(self, sets: DataFrame, similarity: Similarity, store: Store) -> None:
         self._sets, self._similarity, self._store = sets, similarity, store
-        self._prefixes = _prefixes(sets, similarity)
 
     def every_link(self) -> DataFrame:
         """Findings whose links add up to each set's number of partners, copies included.
 
-        All parts of a clan must meet, so the work on a group of near copies grows with its square.
+        A pair counts at the lowest venue that both attend. All parts of a venue must meet, so the
+        work on a group of near copies grows with its square.
         """
-        return self._meet(self._all_seats(self._dealt(self._clans())))
+        lower = Window.partitionBy("set_id").orderBy("venue")
+        earlier = F.collect_list("venue").over(lower.rowsBetween(Window.unboundedPreceding, -1))
+        members = self._dealt(self._attendance()).withColumn("earlier", earlier)
+        return self._meet(_all_seats(members))
 
     def connecting_links(self) -> DataFrame:
         """Findings that give the same components, without meetings that could connect nothing.
 
-        The parts of a large clan first meet along a tree. Each large component that this reveals
-        becomes a clan that need not meet itself, so a huge group of near copies costs linear work.
+        Where many sets have the same lowest venue, its parts first meet along a tree. The sets of
+        a component that this reveals need not meet again, so a huge group costs linear work.
         """
-        members = self._dealt(self._clans())
-        crowded = members.where("parts > 1")
+        attendance = self._attendance()
+        lowest = attendance.groupBy("set_id", "size", "camp").agg(F.min("venue").alias("venue"))
+        crowded = self._dealt(self._store(lowest)).where("parts > 1")
         if crowded.isEmpty():
-            return self._meet(self._all_seats(members))
+            return self._meet(_all_seats(self._dealt(attendance)))
         early = self._meet(_tree_seats(crowded))
-        regrouped = self._dealt(self._with_connected_clans(members, early))
-        return early.union(self._meet(self._all_seats(regrouped)))
+        staying = self._store(self._encamped(attendance, early))
+        if staying.isEmpty():
+            return early
+        return early.union(self._meet(_all_seats(self._dealt(staying))))
 
     def roots(self, findings: DataFrame) -> DataFrame:
         """set_id, root: the lowest set of its component, for every linked set but that one."""
         forest = findings.where("set_id > root").selectExpr("set_id as node", "root as parent")
         return connected_components(forest, self._store).toDF("set_id", "root")
 
-    def _clans(self) -> DataFrame:
-        """A set joins the lowest set that it shares a prefix shingle with. Others cannot link."""
-        lists = self._prefixes.groupBy("shingle")
-        lists = lists.agg(F.min("set_id").alias("head"), F.count("*").alias("length"))
-        heads = self._store(lists.where("length > 1").drop("length"))
-        headed = lookup(self._prefixes, heads, ["shingle"], "inner").groupBy("set_id", "size")
-        return self._store(headed.agg(F.min("head").alias("clan")))
-
-    def _with_connected_clans(self, members: DataFrame, findings: DataFrame) -> DataFrame:
-        """Move each component that fills more than a part to a clan with a negative number."""
-        rooted = self._store(members.join(self.roots(findings), "set_id", "left"))
-        large = self._crowded(rooted.dropna(subset=["root"]), "root")
-        clan = F.when(F.isnotnull("parts"), -1 - F.col("root")).otherwise(F.col("clan"))
-        regrouped = lookup(rooted.drop("parts"), large, ["root"], "left")
-        return self._store(regrouped.select("set_id", "size", clan.alias("clan")))
-
-    def _crowded(self, members: DataFrame, key: str) -> DataFrame:
-        """The groups that need more than one part, with their number of `parts`."""
+    def _attendance(self) -> DataFrame:
+        """set_id, size, venue and camp, for each venue at which a set has a candidate."""
+        entries = self._store(_prefixes(self._sets, self._similarity))
+        venues = self._store(_venues(entries))
+        attending = lookup(entries, venues, ["shingle", "size", "reach"], "inner")
+        camp = F.lit(_MIXED_CAMP).cast("long").alias("camp")
+        return self._store(attending.select("set_id", "size", "venue", camp).distinct())
+
+    def _encamped(self, attendance: DataFrame, findings: DataFrame) -> DataFrame:
+        """Close the venues that hold just one component. Elsewhere a large one becomes a camp."""
+        rooted = attendance.join(self.roots(findings), "set_id", "left")
+        rooted = self._store(rooted.withColumn("root", F.coalesce("root", "set_id")).drop("camp"))
+        groups = self._store(rooted.groupBy("venue", "root").agg(self._parts_needed()))
+        open_venues = groups.groupBy("venue").count().where("count > 1").select("venue")
+        camps = groups.where("needed > 1").select("venue", "root", F.col("root").alias("camp"))
+        staying = self._store(lookup(rooted, self._store(open_venues), ["venue"], "semi"))
+        return lookup(staying, camps, ["venue", "root"], "left").fillna({"camp": _MIXED_CAMP})
+
+    def _parts_needed(self) -> Column:
         by_number = F.count("*") / self._similarity.part_sets
         by_size = F.sum("size") / self._similarity.part_shingles
-        groups = members.groupBy(key).agg(F.ceil(F.greatest(by_number, by_size)).alias("parts"))
-        return self._store(groups.where("parts > 1"))
-
-    def _dealt(self, members: DataFrame) -> DataFrame:
-        """Add the number of `parts` in each member's clan, and its own `part`."""
-        counted = lookup(members, self._crowded(members, "clan"), ["clan"], "left")
-        part = F.pmod(F.xxhash64("set_id"), F.col("parts"))
-        return self._store(counted.fillna({"parts": 1}).withColumn("part", part))
-
-    def _all_seats(self, members: DataFrame) -> DataFrame:
-        """Each member with every clan that may hold a partner for someone in its own."""
-        entries = lookup(self._prefixes, members.drop("size", "part"), ["set_id"], "inner")
-        index = self._store(
-            entries.groupBy("shingle", "clan", "parts").agg(
-                F.min("size").alias("size"), F.max("left").alias("left")
-            )
+        return F.ceil(F.greatest(by_number, by_size)).alias("needed")
+
+    def _dealt(self, attendance: DataFrame) -> DataFrame:
+        """Add each member's `part`, the venue's number of `parts`, and the stretch of its camp."""
+        venue = Window.partitionBy("venue")
+        camps = attendance.groupBy("venue", "camp").agg(self._parts_needed())
+        camps = camps.withColumns(
+            {
+                "first_part": F.sum("needed").over(venue.orderBy("camp")) - F.col("needed"),
+                "parts": F.sum("needed").over(venue),
+            }
         )
-        overlap = F.least("own.left", "other.left")
-        union = F.col("own.size") + F.col("other.size") - overlap
-        neighbours = (
-            index.alias("own")
-            .join(index.alias("other"), "shingle")
-            .where(self._similarity.could_link(overlap, union))
-            .where("own.clan >= 0 or own.clan != other.clan")
-            .selectExpr("own.clan", "other.clan as other_clan", "other.parts as other_parts")
+        divided = self._store(camps.where("parts > 1"))
+        placed = lookup(attendance, divided, ["venue", "camp"], "left")
+        part = F.col("first_part") + F.pmod(F.xxhash64("set_id"), F.col("needed"))
+        return placed.fillna({"needed": 1, "first_part": 0, "parts": 1}).withColumns(
+            {"part": part, "earlier": F.array().cast("array<long>")}
         )
-        seats = members.join(self._store(neighbours.distinct()), "clan")
-        return seats.withColumns({"first_met": F.lit(0), "last_met": F.col("other_parts") - 1})
 
     def _meet(self, seats: DataFrame) -> DataFrame:
-        """Send each seated set to the parts `first_met` to `last_met` of the other clan."""
-        met = F.explode(F.sequence("first_met", "last_met"))
-        own = F.struct("clan", "part")
-        other = F.struct(F.col("other_clan").alias("clan"), F.col("met").alias("part"))
-        sides = [F.least(own, other).alias("host"), F.greatest(own, other).alias("guest")]
+        """Send each seated set to the parts `first_met` to `last_met` of its venue."""
+        part, met = F.col("part"), F.col("met")
+        sides = [F.least(part, met).alias("host"), F.greatest(part, met).alias("guest")]
         threshold = Fraction(self._similarity.percent, 100)
         return self._store(
-            self._sets.join(seats.drop("size"), "set_id")
-            .withColumn("met", met)
-            .select(*sides, (own > other).alias("is_guest"), *self._sets.columns)
-            .groupBy("host", "guest")
+            self._sets.join(seats.drop("size").hint("merge"), "set_id")
+            .withColumn("met", F.explode(F.sequence("first_met", "last_met")))
+            .select("venue", *sides, (part > met).alias("is_guest"), "earlier", *self._sets.columns)
+            .groupBy("venue", "host", "guest")
             .applyInArrow(
                 lambda sets: _solve(sets, threshold), "set_id long, root long, links long"
             )
@@ -126,17 +129,57 @@ class SetJoin:
 
 
 def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The shingles that can be the first shared with a partner, and how many are `left` then."""
-    least_overlap = F.floor((similarity.percent * F.col("size") + 99) / 100).cast("int")
-    listed = F.size("shingles")
+    """The shingles that can be the first shared with a partner, and how large it can then be.
+
+    That `reach` falls with the shingle's position, since fewer shingles are left to be shared.
+    """
+    percent, listed = similarity.percent, F.size("shingles")
+    least_overlap = F.floor((percent * F.col("size") + 99) / 100).cast("int")
     prefix = F.slice("shingles", 1, listed - least_overlap + 1)
+    reach = f"bigint(listed - place) * {100 + percent} div {percent} - size"
     return (
         sets.select("set_id", "size", listed.alias("listed"), prefix.alias("prefix"))
         .select("set_id", "size", "listed", F.posexplode("prefix").alias("place", "shingle"))
-        .selectExpr("shingle", "set_id", "size", "listed - place as left")
+        .selectExpr("shingle", "set_id", "size", f"{reach} as reach")
+    )
+
+
+def _venues(entries: DataFrame) -> DataFrame:
+    """shingle, size, reach and venue of the entries that have a candidate.
+
+    Two are candidates if each reaches the other's size. Ordered by the lesser of their size and
+    reach, the earlier of two candidates always reaches its own size, and the later one reaches that
+    too. So a running maximum and a running minimum find them all. Equal entries are counted before
+    the shuffle, which keeps even the hottest shingle's window small.
+    """
+    size, reach = F.col("size"), F.col("reach")
+    kinds = entries.groupBy("shingle", size, reach)
+    kinds = kinds.agg(F.count("*").alias("holders"), F.min("set_id").alias("lowest"))
+    order = [F.least(size, reach), size, reach]
+    same_shingle = Window.partitionBy("shingle")
+    before, after = (
+        same_shingle.orderBy(keys).rowsBetween(Window.unboundedPreceding, -1)
+        for keys in (order, [key.desc() for key in order])
+    )
+    offer = F.when(size <= reach, reach)
+    smallest_other = F.when(F.col("holders") > 1, size).otherwise(F.min(size).over(after))
+    has_candidate = (F.max(offer).over(before) >= size) | (smallest_other <= offer)
+    return (
+        kinds.withColumn("has_candidate", has_candidate)
+        .where("has_candidate")
+        .select("shingle", size, reach, F.min("lowest").over(same_shingle).alias("venue"))
     )
 
 
+def _all_seats(members: DataFrame) -> DataFrame:
+    """Each member with all the parts of its venue, except those of its own connected camp."""
+    first_part = F.col("first_part")
+    spared = F.when(F.col("camp") == _MIXED_CAMP, 0).otherwise(F.col("needed"))
+    stretches = ((F.lit(0), first_part - 1), (first_part + spared, F.col("parts") - 1))
+    met = (F.struct(first.alias("first_met"), last.alias("last_met")) for first, last in stretches)
+    return members.select("*", F.inline(F.array(*met))).where("first_met <= last_met")
+
+
 def _tree_seats(members: DataFrame) -> DataFrame:
     """Each member with its own part, and with that part's neighbours in a binary tree."""
     part = F.col("part")
@@ -144,7 +187,7 @@ def _tree_seats(members: DataFrame) -> DataFrame:
     return (
         members.withColumn("first_met", F.explode(neighbours))
         .where("first_met between 0 and parts - 1")
-        .withColumns({"last_met": F.col("first_met"), "other_clan": F.col("clan")})
+        .withColumn("last_met", F.col("first_met"))
     )
 
 
@@ -152,14 +195,21 @@ def _solve(meeting: pa.Table, threshold: Fraction) -> pa.Table:
     """Probe the hosts with the guests, or with each other if a part meets itself."""
     members = meeting.sort_by([(name, "ascending") for name in ("is_guest", "size", "set_id")])
     set_ids, copies, sizes = (members[name].to_numpy() for name in ("set_id", "copies", "size"))
-    shingles = members["shingles"].combine_chunks()
+    shingles, earlier = (members[name].combine_chunks() for name in ("shingles", "earlier"))
     tokens = shingles.flatten().dictionary_encode().indices.to_numpy()
     bounds = bounds_of(shingles.value_lengths().to_numpy())
+    venues, n_venues = earlier.flatten().to_numpy(), earlier.value_lengths().to_numpy()
+    venue_bounds = bounds_of(n_venues)
 
     def between(start: int, end: int) -> Sets:
         own = bounds[start : end + 1]
         return Sets(tokens[own[0] : own[-1]], own - own[0], sizes[start:end])
 
+    def not_met_earlier(member: int, others: np.ndarray) -> np.ndarray:
+        own = venues[venue_bounds[member] : venue_bounds[member + 1]]
+        is_shared = np.isin(venues[spans(venue_bounds[others], n_venues[others])], own)
+        return others[row_sums(is_shared, bounds_of(n_venues[others])) == 0]
+
     n_hosts = len(members) - pc.sum(members["is_guest"]).as_py()
     first_probe = 0 if members["host"][0] == members["guest"][0] else n_hosts
     probes, hosts = between(first_probe, len(members)), between(0, n_hosts)
@@ -167,6 +217,8 @@ def _solve(meeting: pa.Table, threshold: Fraction) -> pa.Table:
     for number, found in partners(probes, hosts, threshold):
         probe = first_probe + number
         found = found[found < probe]
+        if n_venues[probe]:
+            found = not_met_earlier(probe, found)
         links[probe] += copies[found].sum()
         links[found] += copies[probe]
         joined = np.append(roots[found], roots[probe])

@@ -2,6 +2,7 @@
 
 import random
 import string
+from collections import defaultdict
 from fractions import Fraction
 
 import numpy as np
@@ -134,6 +135,32 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkey
     assert sum(sent) < 5 * 3000
 
 
+def test_texts_made_of_shared_lines_go_only_where_they_have_a_candidate(spark, monkeypatch):
+    chance, lines = random.Random(1), [prose(28 + n % 5, f"line {n}") for n in range(40)]
+    rows = [(n, "\n".join(chance.sample(lines, 5))) for n in range(700)]
+    rows += [(-n, f"{text} and more") for n, text in rows[1:30]]
+    seated, sets, meet = defaultdict(set), {}, SetJoin._meet
+
+    def watching(join, seats):
+        sets.update((row.set_id, row) for row in join._sets.collect())
+        for row in seats.collect():
+            seated[row.venue].add(row.set_id)
+        return meet(join, seats)
+
+    def are_candidates(one, other):
+        left = {shingle: len(other.shingles) - at for at, shingle in enumerate(other.shingles)}
+        shared = (min(len(one.shingles) - at, left.get(s, 0)) for at, s in enumerate(one.shingles))
+        return 185 * max(shared) >= 85 * (one["size"] + other["size"])
+
+    monkeypatch.setattr(SetJoin, "_meet", watching)
+    linked = link_documents(documents(spark, rows), Similarity(4, 85))
+    assert_same_rows(linked.drop("text_key", "is_first"), [r[:3] for r in brute_force(rows, 4, 85)])
+    assert 0 < sum(map(len, seated.values())) < 4 * len(rows)
+    for members in seated.values():
+        for one in members:
+            assert any(are_candidates(sets[one], sets[other]) for other in members - {one})
+
+
 @pytest.mark.usefixtures("nothing_fits")
 def test_one_whole_row_of_each_group_stays(spark):
     long, words = prose(200_000, "long"), [f"w{n}" for n in range(9)]
