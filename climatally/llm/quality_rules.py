@@ -1,14 +1,23 @@
 """Quality rules whose thresholds adapt to each language and source.
 
-Each text is measured once. Every signal is then sketched per language and source over all the
-documents, and a document is rejected if a signal lies far outside what is usual in its group. A
-small group is judged with its whole language, or else the whole corpus, by merging sketches. The
-fences stand on the median and the nearer quartile, so junk does not move them while it is less than
-half of a group, and a clean group loses nothing, as it would to a cut at a fixed percentile.
+Each text is measured once. Every signal, and the length that it is counted per, is then sketched
+for each language and source over all the distinct texts. A document is rejected if a signal lies
+far outside what is usual in its group. A small group is judged with its whole language, or else the
+whole corpus, by merging sketches. No cutoff is set by hand; every figure of a fence comes from a
+sketch:
+
+- Its centre is the median, and its spread the distance to the nearer decile. Junk on one side moves
+  neither much, and a clean group loses nothing, as it would to a cut at a fixed percentile.
+- If nearly all texts agree, as when they have no symbol, the spread is the smallest step that the
+  signal can take in a text of the group's median length.
+- A ratio is noisier in a short text, so below that length the fence widens as a standard error
+  does.
 
 Odd input: a null or empty text has no words, fails the base rules and is left out of the sketches.
-A null language or source is a value of its own. Repeated rows all count and get the same verdict.
-A value on a fence passes. An empty table gives no rows. Other columns may have any name.
+Very long texts are measured whole. A null language or source is a value of its own. Repeated texts
+are sketched once and get the same verdict. A value on a fence passes, as does every value of a
+signal that too few texts have for a fence. An empty table gives no rows. Other columns may have any
+name.
 """
 
 from collections.abc import Mapping, Sequence
@@ -25,6 +34,7 @@ from climatally.llm.quantile_sketch import merge, quantiles, sketch
 from climatally.llm.tasks import Batches, map_batches, slices
 from climatally.llm.words import Words
 from climatally.operators.joins import join_null_safe, lookup
+from climatally.operators.membership import drop_listed
 from climatally.sources.scratch import stored
 
 SYMBOLS = r"[#*$%&|<>]"
@@ -41,24 +51,32 @@ _MEASURED = (
 class Signal:
     """The ratio of two counts. High values are suspect, and low ones too if it is `two_sided`.
 
-    `least_spread` stands in for the spread of a group in which nearly all values are the same.
+    A `rare` signal is 0 in most good texts but not in all, so it is judged among those that have
+    it.
     """
 
     count: str
     per: str
-    least_spread: float
     two_sided: bool = False
+    rare: bool = False
 
     def value(self) -> Column:
-        return F.try_divide(self.count, self.per)
+        ratio = F.try_divide(self.count, self.per)
+        return F.nullifzero(ratio) if self.rare else ratio
+
+    def is_outside(self, fence: Column) -> Column:
+        """Whether a measured text lies beyond one of the fences that `thresholds` gives."""
+        excess = self.value() - fence["centre"]
+        widening = F.sqrt(F.greatest(F.try_divide(fence["length"], self.per), F.lit(1.0)))
+        return (F.abs(excess) if self.two_sided else excess) > fence["reach"] * widening
 
 
 SIGNALS = {
-    "word_length": Signal("word_chars", "n_words", 0.2, two_sided=True),
-    "symbols": Signal("n_symbols", "n_words", 0.015),
-    "capitals": Signal("n_capitals", "word_chars", 0.02),
-    "duplicate_lines": Signal("n_dup_lines", "n_lines", 0.06),
-    "repeated_words": Signal("n_repeat_words", "n_words", 0.05),
+    "word_length": Signal("word_chars", "n_words", two_sided=True),
+    "symbols": Signal("n_symbols", "n_words"),
+    "capitals": Signal("n_capitals", "word_chars"),
+    "duplicate_lines": Signal("n_dup_lines", "n_lines", rare=True),
+    "repeated_words": Signal("n_repeat_words", "n_words", rare=True),
 }
 
 
@@ -66,8 +84,8 @@ SIGNALS = {
 class Rules:
     """The two base rules, which hold everywhere, and how the adaptive fences are drawn.
 
-    A fence stands `reach` spreads from the median. A group needs `least_group` documents to have
-    fences of its own.
+    A fence stands `reach` spreads from its centre. A group needs `least_group` texts with a signal
+    to have its own fence for it.
     """
 
     least_words: int = 50
@@ -93,24 +111,33 @@ def measure(docs: DataFrame) -> DataFrame:
 
 
 def sketch_signals(measured: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """A sketch for each language, source and signal. A union with earlier ones is valid too."""
-    values = (signal.value().alias(name) for name, signal in rules.signals.items())
-    long = measured.select(*_GROUP, *values).unpivot(_GROUP, list(rules.signals), "signal", "value")
-    return sketch(long, [*_GROUP, "signal"], "value")
+    """The sketches of each language, source and signal: one `of` its value, one of its length.
+
+    A union with those of earlier runs is valid too.
+    """
+    figures = [
+        F.struct(F.lit(name).alias("signal"), F.lit(kind).alias("of"), figure.alias("figure"))
+        for name, signal in rules.signals.items()
+        for kind, figure in (
+            ("value", signal.value()),
+            ("length", F.when(signal.value().isNotNull(), F.col(signal.per).cast("double"))),
+        )
+    ]
+    distinct = measured.drop("doc_id").distinct().select(*_GROUP, F.inline(F.array(figures)))
+    return sketch(distinct, [*_GROUP, "signal", "of"], "figure")
 
 
 def thresholds(sketches: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """One row per language and source, with the struct `<signal>_fence (low, high)` per signal."""
-    own = _fences(sketches, [*_GROUP, "signal"], rules, rules.least_group, "own")
-    language = _fences(sketches, ["lang", "signal"], rules, rules.least_group, "language")
+    """One row per language and source, with each `<signal>_fence (centre, reach, length)`."""
+    own = _fences(sketches, [*_GROUP, "signal"], rules, "own")
+    language = _fences(sketches, ["lang", "signal"], rules, "language")
     # One row per signal, which bounds the broadcast.
-    corpus = F.broadcast(_fences(sketches, ["signal"], rules, 1, "corpus"))
+    corpus = F.broadcast(_fences(sketches, ["signal"], rules, "corpus"))
     levels = join_null_safe(own, language, ["lang", "signal"], "inner").join(corpus, "signal")
     fence = F.coalesce("own", "language", "corpus")
 
     def fence_of(name: str) -> Column:
-        sides = (F.max(F.when(F.col("signal") == name, fence[s])).alias(s) for s in ("low", "high"))
-        return F.struct(*sides).alias(f"{name}_fence")
+        return F.max(F.when(F.col("signal") == name, fence)).alias(f"{name}_fence")
 
     return levels.groupBy(*_GROUP).agg(*map(fence_of, rules.signals))
 
@@ -121,8 +148,7 @@ def judge_quality(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     fences = stored(thresholds(stored(sketch_signals(measured, rules)), rules))
 
     def if_outside(name: str) -> Column:
-        fence = F.col(f"{name}_fence")
-        return F.when(~rules.signals[name].value().between(fence["low"], fence["high"]), name)
+        return F.when(rules.signals[name].is_outside(F.col(f"{name}_fence")), name)
 
     outlying = F.array_compact(F.array(*map(if_outside, rules.signals)))
     words = F.col("n_words")
@@ -141,23 +167,22 @@ def filter_by_rules(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     key = ["doc_id", "text_key", *_GROUP]
     rejected = stored(judge_quality(docs, rules).where("not kept").select(*key).distinct())
     groups = (F.col(name).cast("string").alias(name) for name in _GROUP)
-    return unwrapped(lookup(wrapped(docs, id_of(), text_key(), *groups), rejected, key, "anti"))
-
-
-def _fences(
-    sketches: DataFrame, by: Sequence[str], rules: Rules, least: int, name: str
-) -> DataFrame:
-    def setting(attribute: str) -> Column:
-        values = [getattr(signal, attribute) for signal in rules.signals.values()]
-        return F.map_from_arrays(F.lit(list(rules.signals)), F.lit(values))[F.col("signal")]
-
-    quartiles = quantiles(merge(sketches, by), by, {"lower": 0.25, "median": 0.5, "upper": 0.75})
-    median = F.col("median")
-    spread = F.least(median - F.col("lower"), F.col("upper") - median)
-    reach = rules.reach * F.greatest(spread, setting("least_spread"))
-    low = F.when(setting("two_sided"), median - reach).otherwise(0.0)
-    fence = F.struct(low.alias("low"), (median + reach).alias("high"))
-    return quartiles.select(*by, F.when(F.col("count") >= least, fence).alias(name))
+    return unwrapped(drop_listed(wrapped(docs, id_of(), text_key(), *groups), rejected, key))
+
+
+def _fences(sketches: DataFrame, by: Sequence[str], rules: Rules, name: str) -> DataFrame:
+    kinds = [*by, "of"]
+    deciles = quantiles(merge(sketches, kinds), kinds, {"lower": 0.1, "median": 0.5, "upper": 0.9})
+
+    def figure(kind: str, column: str) -> Column:
+        return F.max(F.when(F.col("of") == kind, F.col(column)))
+
+    centre, length = figure("value", "median"), figure("length", "median")
+    nearer = F.least(centre - figure("value", "lower"), figure("value", "upper") - centre)
+    reach = rules.reach * F.when(nearer > 0, nearer).otherwise(1 / length)
+    fence = F.struct(centre.alias("centre"), reach.alias("reach"), length.alias("length"))
+    is_large = figure("value", "count") >= rules.least_group
+    return deciles.groupBy(*by).agg(F.when(is_large, fence).alias(name))
 
 
 def _count(batches: Batches) -> Batches:

@@ -1,5 +1,6 @@
 """Quality rules: their counts against brute force, and their fences on planted documents."""
 
+import math
 import random
 from collections import Counter
 
@@ -8,7 +9,7 @@ import pytest
 
 from climatally.llm.corpus import read_corpus_table
 from climatally.llm.jobs import rule_verdicts
-from climatally.llm.quality_rules import filter_by_rules, judge_quality, measure
+from climatally.llm.quality_rules import SIGNALS, Rules, filter_by_rules, judge_quality, measure
 from climatally.llm.quantile_sketch import RELATIVE_ERROR, merge, quantiles, sketch
 from climatally.llm.statements import corpus_statement
 from tests.building import frame
@@ -72,6 +73,50 @@ def test_a_text_is_judged_by_what_is_usual_in_its_group(spark):
     )
 
 
+def test_groups_with_one_median_and_different_spreads_judge_differently(spark):
+    def text(n_symbols, seed):
+        words = [f"{seed:03d}{n:03d}" for n in range(400)]
+        return " ".join(("#" if n < n_symbols else "x") + word for n, word in enumerate(words))
+
+    rows = [
+        (n, text(100 + step * (n % 21 - 10), n), "en", source)
+        for source, step in (("narrow", 1), ("wide", 8))
+        for n in range(63)
+    ]
+    rows += [(-1, text(220, 999), "en", source) for source in ("narrow", "wide")]
+    copies = [(0, text(90, 0), "en", "narrow")] * 500
+    rejected = judge_quality(documents(spark, rows + copies)).where("not kept")
+    assert_same_rows(rejected.select("doc_id", "source", "outlying"), [(-1, "narrow", ["symbols"])])
+
+
+def test_verdicts_equal_those_of_exact_quantiles_but_for_the_sketches_error(spark, sample):
+    rules = Rules(reach=1.5, least_group=20)
+    judged = judge_quality(read_corpus_table(spark, sample, "documents"), rules).toPandas()
+    assert (judged.kept == ~judged.base_failed & (judged.outlying.map(len) == 0)).all()
+    n_outlying = n_doubtful = 0
+    for name, signal in SIGNALS.items():
+        judged["value"] = judged[signal.count] / judged[signal.per]
+        counted = judged[judged.value > 0] if signal.rare else judged
+        corpus = counted.drop_duplicates(["lang", "source", "text_key"])
+        for (lang, source), group in counted.groupby(["lang", "source"]):
+            language = corpus[corpus.lang == lang]
+            levels = (language[language.source == source], language, corpus)
+            peers = next(level for level in levels if len(level) >= rules.least_group)
+            lower, centre, upper = np.quantile(peers.value, [0.1, 0.5, 0.9], method="inverted_cdf")
+            length = np.quantile(peers[signal.per], 0.5, method="inverted_cdf")
+            reach = rules.reach * (min(centre - lower, upper - centre) or 1 / length)
+            for value, own_length, outlying in zip(group.value, group[signal.per], group.outlying):
+                widening = math.sqrt(max(length / own_length, 1))
+                excess = abs(value - centre) if signal.two_sided else value - centre
+                leeway = RELATIVE_ERROR * widening * (4 * upper + 2 * reach)
+                if abs(excess - reach * widening) <= leeway:
+                    n_doubtful += 1
+                else:
+                    assert (name in outlying) == (excess > reach * widening)
+                    n_outlying += name in outlying
+    assert n_outlying > 100 and n_doubtful < 0.1 * len(SIGNALS) * len(judged)
+
+
 def test_the_base_rules_hold_on_their_edges(spark):
     words = [f"w{n:03d}" for n in range(100)]
     texts = [words[:49], words[:50], words[:75] + words[:25], words[:74] + words[:26]]
