@@ -14,6 +14,9 @@ _PENALTY = 3e-3
 _CONFIDENCE = 0.1
 # Deviations of up to so many spreads count for little, so a small sample has no noise to fit.
 _ORDINARY = 3.5
+# What is estimated from the positives is shrunk as if so many more had shown something cautious.
+_IMAGINED_POSITIVES = 10
+_CAUTIOUS_PRIOR = 0.6
 
 # The slopes of a risk with respect to the scores of a batch of positives and one of unlabelled.
 Slopes = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -42,10 +45,11 @@ def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray, seed: int = 0)
     A classifier learns to tell the two samples apart, and scores the half that it has not seen.
     Above a high enough score there are only positives, so the share of the unlabelled that gets
     there, over the share of the positives that does, is the prior. The score is chosen to make an
-    upper confidence bound on that ratio smallest.
+    upper confidence bound on that ratio smallest. From few positives the estimate is shrunk towards
+    a low one, since too high a prior would pass the negatives too.
     """
     if min(len(positives), len(unlabelled)) < 2:
-        return 1.0
+        return _CAUTIOUS_PRIOR
     known, unknown = [], []
     for half in (0, 1):
         scorer = _fit(positives[half::2], unlabelled[half::2], _telling_apart, seed)
@@ -56,7 +60,8 @@ def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray, seed: int = 0)
     unknown_above = 1 - np.searchsorted(unknown, known) / len(unknown)
     margin = sum(np.sqrt(np.log(4 / _CONFIDENCE) / (2 * len(each))) for each in (known, unknown))
     best = np.argmin((unknown_above + margin) / known_above)
-    return float(min(unknown_above[best] / known_above[best], 1.0))
+    estimate = min(unknown_above[best] / known_above[best], 1.0)
+    return float(_shrunk(estimate, _CAUTIOUS_PRIOR, len(positives)))
 
 
 def fit_non_negative(
@@ -83,10 +88,17 @@ def _telling_apart(known: np.ndarray, unknown: np.ndarray) -> tuple[np.ndarray,
     return sigmoid(known) - 1, sigmoid(unknown)
 
 
+def _shrunk(estimate: np.ndarray, cautious: np.ndarray, n_positives: int) -> np.ndarray:
+    doubt = _IMAGINED_POSITIVES / (_IMAGINED_POSITIVES + n_positives)
+    return estimate + doubt * (cautious - estimate)
+
+
 def _fit(positives: np.ndarray, unlabelled: np.ndarray, slopes: Slopes, seed: int) -> LinearScorer:
     weights = {"slopes": np.zeros(2 * positives.shape[1]), "bias": np.zeros(1)}
-    spreads = positives.std(axis=0) + 0.05 * unlabelled.std(axis=0) + 1e-3
-    scorer = LinearScorer(positives.mean(axis=0), spreads, weights)
+    # A few positives do not show how much good examples vary, so the unlabelled ones help out.
+    centres = _shrunk(positives.mean(axis=0), np.median(unlabelled, axis=0), len(positives))
+    spreads = _shrunk(positives.std(axis=0), unlabelled.std(axis=0), len(positives))
+    scorer = LinearScorer(centres, spreads + 0.05 * unlabelled.std(axis=0) + 1e-3, weights)
     samples = scorer.inputs(positives), scorer.inputs(unlabelled)
     optimiser, random = Adam(weights), np.random.default_rng(seed)
     for step in range(_STEPS):

@@ -5,11 +5,13 @@ classifier then minimises the non-negative unbiased risk of `positive_unlabelled
 the features of at most `sample_size` documents of each kind, which the executors compute, and then
 scores every whole text. The features describe the make-up of a text, not its topic or language.
 
-Odd input: a null text, or one without words, scores 0 and teaches nothing. With fewer than 20
-trusted or unlabelled texts, every other text scores 0.5. Long texts are measured whole, and equal
-texts get equal scores. An empty table gives no rows. Other columns may have any name.
+Odd input: a null text, or one without words, scores 0 and teaches nothing. One trusted text is
+enough to learn from. Without any, a warning is logged and every other text scores 0.5. Long texts
+are measured whole, and equal texts get equal scores. An empty table gives no rows. Other columns
+may have any name.
 """
 
+import logging
 import string
 from dataclasses import dataclass
 
@@ -28,8 +30,6 @@ from climatally.llm.words import Words
 SAMPLE_SIZE = 20_000
 KEEP_FROM = 0.3
 
-# Fewer texts do not show how much good ones vary, and the model would reject many of those.
-_LEAST_TEXTS = 20
 # The kinds of characters whose shares are features.
 _CHARACTER_KINDS = (
     string.ascii_uppercase,
@@ -48,6 +48,8 @@ _CHARACTER_KINDS = (
 )
 _WORD_LENGTH_STEPS = (2, 4, 8, 16, 32)
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -73,7 +75,8 @@ def fit_quality_model(
     """Learn from two tables of `doc_id, text`. The prior is estimated unless it is given."""
     positives = _sample_features(trusted, sample_size, seed)
     mixed = _sample_features(unlabelled, sample_size, seed + 1)
-    if min(len(positives), len(mixed)) < _LEAST_TEXTS:
+    if not len(positives) or not len(mixed):
+        _log.warning("there is no trusted or no unlabelled text to learn quality from")
         return QualityModel(None, 0.5)
     if prior is None:
         prior = estimate_prior(positives, mixed, seed)

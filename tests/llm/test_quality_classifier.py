@@ -1,5 +1,9 @@
 """Positive-unlabelled learning, by its estimate of the prior and by held-out accuracy."""
 
+import math
+import string
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +13,14 @@ from climatally.llm.jobs import quality_scores
 from climatally.llm.positive_unlabelled import estimate_prior, fit_non_negative
 from climatally.llm.quality_classifier import filter_by_quality, fit_quality_model, score_quality
 from tests.comparing import assert_same_rows
-from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns, write_tables
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    documents,
+    prose,
+    with_clashing_columns,
+    words_of,
+    write_tables,
+)
 
 
 def junk(seed):
@@ -56,12 +67,46 @@ def test_every_text_is_scored_whole(spark, model):
     assert scores[len(texts) - 2] > 0.5 and scores[len(texts) - 1] < 0.3
 
 
-@pytest.mark.parametrize("n_trusted", [0, 2])
-def test_with_too_little_trusted_text_the_model_is_undecided(spark, n_trusted):
+def test_without_trusted_text_the_model_is_undecided_and_says_so(spark, caplog):
     docs, nothing = documents(spark, [(1, "some words"), (2, None)]), documents(spark, [])
-    model = fit_quality_model(docs.limit(n_trusted), docs)
+    model = fit_quality_model(nothing, docs)
     assert_same_rows(score_quality(docs, model), [(1, 0.5), (2, 0.0)])
-    assert score_quality(nothing, model).collect() == []
+    assert score_quality(nothing, model).collect() == [] and "no trusted" in caplog.text
+
+
+def test_five_trusted_texts_are_enough_to_learn_from(spark):
+    trusted = documents(spark, [(n, prose(60 * n, n)) for n in range(1, 6)])
+    web = [(n, junk(n) if n % 4 == 0 else prose(20 + n, -n)) for n in range(1, 200)]
+    docs = documents(spark, web)
+    kept = filter_by_quality(docs, fit_quality_model(trusted, docs))
+    assert_same_rows(kept.select("doc_id"), [(n,) for n, _ in web if n % 4])
+
+
+def test_scores_equal_those_worked_out_text_by_text(spark, model):
+    kinds = [string.ascii_uppercase, string.digits, " \t", "\r\n", ".", ",;:", "!?", "'\"`"]
+    kinds += ["()[]{}", "-_/\\", "|", "#*$%&", "<>=+~^@"]
+
+    def score(text):
+        if not (words := words_of(text)):
+            return 0.0
+        shares = [sum(map(text.count, kind)) / len(text.encode()) for kind in kinds]
+        steps = Counter(min(len(word).bit_length() - 1, 5) for word in words)
+        features = [*shares, 1 - sum(shares), *(steps[step] / len(words) for step in range(6))]
+        for width in (1, 2, 5):
+            windows = list(zip(*(words[step:] for step in range(width))))
+            seen = Counter(windows)
+            again = [at for at, one in enumerate(windows) if seen[one] > 1]
+            features.append(len({at + n for at in again for n in range(width)}) / len(words))
+        features += [math.log1p(len("".join(words)) / len(words))]
+        features += [math.log(len(words)), len(words) ** -0.5]
+        scorer = model.scorer
+        deviations = (features - scorer.centres) / scorer.spreads
+        inputs = [math.log1p((max(one, 0) / 3.5) ** 6) / 2 for one in [*deviations, *-deviations]]
+        return 1 / (1 + math.exp(-scorer.weights["bias"][0] - scorer.weights["slopes"] @ inputs))
+
+    texts = [*ODD_TEXTS, *map(junk, range(3)), *(f"{prose(9 * n, n)} {n}!" for n in range(30))]
+    scores = score_quality(documents(spark, enumerate(texts)), model)
+    assert_same_rows(scores, enumerate(map(score, texts)))
 
 
 def test_the_job_is_accurate_on_held_out_rows_and_ignores_their_labels(spark, sample, tmp_path):
