@@ -33,6 +33,8 @@ _LETTER = r"\p{L}"
 # An odd multiplier with well-mixed bits: 2**32 divided by the golden ratio.
 _MIXER = np.uint32(0x9E3779B1)
 _CELLS_AT_ONCE = 1 << 21
+# So many characters are hashed at a time, however long a text is.
+_WINDOW = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -47,22 +49,26 @@ class Ngrams:
         return 1 << self.bits
 
     def of(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each length, the bucket of the n-gram at every character, and the texts' bounds.
+        """For each window and length, the bucket of the n-gram at every character, and the bounds.
 
         An n-gram that would run past the end of its text gets the spare bucket after the last one.
         """
         framed = [f" {text} " for text in pc.utf8_lower(texts).to_pylist()]
-        characters = np.frombuffer("".join(framed).encode("utf-32-le"), "<u4")
-        bounds = bounds_of([len(text) for text in framed])
-        hashes = np.zeros(len(characters), np.uint32)
-        for extra in range(self.longest):
-            hashes[: max(len(hashes) - extra, 0)] += characters[extra:]
-            hashes *= _MIXER
-            buckets = (hashes >> np.uint32(32 - self.bits)).astype(np.intp)
-            for back in range(1, extra + 1):
-                buckets[np.maximum(bounds[1:] - back, bounds[:-1])] = self.buckets
-            yield buckets, bounds
-            hashes ^= hashes >> np.uint32(15)
+        joined, text_bounds = "".join(framed), bounds_of([len(text) for text in framed])
+        for start in range(0, len(joined), _WINDOW):
+            window = joined[start : start + _WINDOW + self.longest].encode("utf-32-le")
+            characters, bounds = np.frombuffer(window, "<u4"), text_bounds - start
+            hashes = np.zeros(min(_WINDOW, len(characters)), np.uint32)
+            for extra in range(self.longest):
+                later = characters[extra : extra + len(hashes)]
+                hashes[: len(later)] += later
+                hashes *= _MIXER
+                buckets = (hashes >> np.uint32(32 - self.bits)).astype(np.intp)
+                for back in range(1, extra + 1):
+                    late = np.maximum(bounds[1:] - back, bounds[:-1])
+                    buckets[late[(late >= 0) & (late < len(buckets))]] = self.buckets
+                yield buckets, np.clip(bounds, 0, len(buckets))
+                hashes ^= hashes >> np.uint32(15)
 
 
 @dataclass(frozen=True)

@@ -46,7 +46,12 @@ def write_token_shards(
     out_dir: str | None = None,
     shard_tokens: int = SHARD_TOKENS,
 ) -> "TokenShards":
-    """Encode `docs (doc_id, text)` into a new corpus. A shard closes once it has `shard_tokens`."""
+    """Encode `docs (doc_id, text)` into a new corpus. A shard closes once it has `shard_tokens`.
+
+    A shard takes about 2 bytes a token as a file, and 20 in the task that builds or decodes it. The
+    default suits small executors. For trillions of tokens choose 1 << 26, which gives files of 128
+    MB and needs 1.5 GB a task, and few enough shuffle partitions that each fills several shards.
+    """
     spark, folder = docs.sparkSession, output_folder(docs.sparkSession, out_dir)
     order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
     texts = docs.select(id_of(), text_of()).repartitionByRange(*order).sortWithinPartitions(*order)

@@ -19,6 +19,7 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 
 _WORDS_PER_REQUEST = 64
+_WINDOW_BYTES = 1 << 19
 
 _VISIBLE_ASCII = list(range(0x21, 0x7F))
 # Every white-space character outside ASCII starts with one of these bytes in UTF-8.
@@ -66,7 +67,8 @@ class _WordEncoder:
     """Gives a byte-level tokenizer's own ids, but asks it only about words not seen lately.
 
     Such a tokenizer never merges a letter with the punctuation after it, a visible character with
-    the white space after it, or anything with a space that leads a word. Texts are cut there.
+    the white space after it, or anything with a space that leads a word. Texts are cut there,
+    and a long one is worked through in windows that end at such a cut.
     """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
@@ -102,17 +104,28 @@ class _WordEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         content, text_bounds = bytes_of(texts)
-        word_bounds = self._word_bounds(content, text_bounds)
-        ids, id_bounds = self._cache.ids_of(content, word_bounds)
-        return ids.astype(ID_TYPE), id_bounds[np.searchsorted(word_bounds, text_bounds)]
+        is_bound = self._word_bounds(content, text_bounds)
+        ids, id_bounds, start = [np.zeros(0, ID_TYPE)], np.zeros_like(text_bounds), 0
+        while start < len(content):
+            end = min(start + _WINDOW_BYTES, len(content))
+            end += is_bound[end:].argmax()
+            word_bounds = np.flatnonzero(is_bound[start : end + 1])
+            found, bounds = self._cache.ids_of(content[start:end], word_bounds)
+            id_bounds += bounds[np.searchsorted(word_bounds[:-1], text_bounds - start)]
+            ids.append(found)
+            start = end
+        return np.concatenate(ids), id_bounds
 
     def _word_bounds(self, content: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
         is_bound = np.zeros(len(content) + 1, bool)
         is_bound[text_bounds] = True
-        spaces = np.flatnonzero((content == ord(" ")) & ~is_bound[1:])
-        is_bound[spaces] |= self._starts_word[content[spaces + 1]]
-        is_bound[1:-1] |= self._cuts_between.take(content[:-1].astype(np.uint16) << 8 | content[1:])
-        return np.flatnonzero(is_bound)
+        for start in range(0, len(content), _WINDOW_BYTES):
+            window = content[start : start + _WINDOW_BYTES + 1]
+            flags, this, following = is_bound[start:][: len(window)], window[:-1], window[1:]
+            spaces = np.flatnonzero((this == ord(" ")) & ~flags[1:])
+            flags[spaces] |= self._starts_word[following[spaces]]
+            flags[1:] |= self._cuts_between.take(this.astype(np.uint16) << 8 | following)
+        return is_bound
 
     def _ask(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Encode many words in each request, kept apart by a token of their own."""
