@@ -8,7 +8,8 @@ Only DataFrame functions are used.
 
 Odd input: a null text equals the empty text, and nothing else is normalised. Of equal texts the
 largest doc_id stays, and a null id loses to any other. Rows that tie on id and text all count, and
-exactly one of them stays. An empty table gives no rows. Other columns may have any name.
+exactly one of them stays. Very long texts are hashed and compared whole. An empty table gives no
+rows. Other columns may have any name.
 """
 
 import re

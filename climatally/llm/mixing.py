@@ -7,6 +7,8 @@ large to broadcast.
 
 Odd input: a null source is a source of its own. A null or empty text has size 0, and a source of
 size 0 has target and rate 0. Rows with the same id, null included, all count and share one draw.
+A very long text is counted whole, and is taken whole or not at all. Sources that tie in size or
+weight need no order, and a draw that equals the fraction gives no further copy.
 An empty table gives an empty mix. Other columns may have any name.
 """
 

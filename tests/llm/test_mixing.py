@@ -1,10 +1,16 @@
 """Mixing: targets worked by hand, and the repetition rule on many documents."""
 
+import math
+import struct
 from collections import Counter
+from fractions import Fraction
+from itertools import cycle
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
+from climatally.llm.corpus import read_corpus_table
 from climatally.llm.jobs import STANDARD_RECIPE, source_mix
 from climatally.llm.mixing import Recipe, mix_sources, named_weights, plan_mix, source_rates
 from tests.building import frame
@@ -83,3 +89,32 @@ def test_the_job_spends_its_budget_without_python(spark, sample, capsys):
     assert mix.taken.sum() == pytest.approx(1.5 * mix["size"].sum(), rel=0.05)
     result.explain()
     assert "Python" not in capsys.readouterr().out
+
+
+def test_the_job_equals_brute_force_and_every_source_comes_near_its_target(spark, sample):
+    docs, sizes = read_corpus_table(spark, sample, "documents").collect(), Counter()
+    for doc in docs:
+        sizes[doc.source] += len(words_of(doc.text))
+    weights, targets = dict(zip(sorted(sizes), cycle([5, 2, 1]))), {}
+    while True:
+        left = Fraction(3, 2) * sizes.total() - sum(targets.values())
+        shares = {name: left * weight / sum(weights.values()) for name, weight in weights.items()}
+        full = {name: 2 * sizes[name] for name in shares if shares[name] > 2 * sizes[name]}
+        targets |= full or shares
+        weights = {name: weight for name, weight in weights.items() if name not in full}
+        if not full:
+            break
+
+    expected, taken, variances = [], Counter(), Counter()
+    for doc in docs:
+        size, target = len(words_of(doc.text)), targets[doc.source]
+        whole, fraction = divmod(Fraction(target, sizes[doc.source]), 1)
+        seed = xxhash.xxh64_intdigest(struct.pack("<i", STANDARD_RECIPE.seed), 42)
+        draw = xxhash.xxh64_intdigest(struct.pack("<q", doc.doc_id), seed) / 2**64
+        words = size * (whole + (draw < fraction))
+        expected.append((doc.doc_id, size, sizes[doc.source], float(target), words))
+        taken[doc.source] += words
+        variances[doc.source] += size**2 * fraction * (1 - fraction)
+    assert_same_rows(source_mix(spark, sample).drop("copies", "rate"), expected)
+    for name, target in targets.items():
+        assert abs(taken[name] - target) <= 3.5 * math.sqrt(variances[name])
