@@ -5,9 +5,13 @@ is written as Parquet to the shared folder and read again, so a lost executor ne
 back past a finished stage. All stages but the last return rows of `docs` unchanged.
 
 Odd input is handled as each operator describes: texts without words leave at the first stage,
-repeated rows at the second, and an empty table passes through as an empty result.
+repeated rows at the second, and an empty table passes through as an empty result. Every stage reads
+very long texts whole. A null id, language or source is a value like any other. Further columns may
+have any name, and travel unchanged up to the packing, which leaves them behind.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +24,7 @@ from climatally.llm.packing import cut_into_pieces, pack_pieces
 from climatally.llm.quality_classifier import filter_by_quality
 from climatally.llm.shingles import Similarity
 from climatally.llm.tokenizer import Encoding
-from climatally.sources.scratch import stored
+from climatally.sources.scratch import scratch_tables, stored_alone
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,8 +63,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table `documents` in `sf_dir`."""
+    """Apply all stages to the table `documents` in `sf_dir`. Only the result is left stored."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, (_, last_stage) = STAGES
+    with scratch_tables(spark) as store:
+        for _, stage in earlier:
+            docs = stored_alone(spark, partial(stage, spark, docs, sf_dir), store)
+        return stored_alone(spark, partial(last_stage, spark, docs, sf_dir))
