@@ -1,21 +1,30 @@
 """The corpus pipeline, stage by stage on planted cases and as a whole on nothing."""
 
 from collections import Counter
+from pathlib import Path
 
 import corpus_pipeline
 from climatally.llm.corpus import read_corpus_table
 from climatally.llm.tokenizer import Encoding
 from climatally.sources.scratch import stored
+from climatally.workspace import shared_folder
 from tests.building import frame
 from tests.llm.corpora import as_bytes, documents, plain_ids, with_clashing_columns, write_tables
 
 
+def long_text(trusted):
+    """Forty times the usual length: the distinct lines of many trusted texts."""
+    lines = (line for row in trusted.orderBy("doc_id").take(40) for line in row.text.split("\n"))
+    return "\n".join(dict.fromkeys(lines))
+
+
 def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, sample):
     docs = read_corpus_table(spark, sample, "documents")
     trusted = docs.join(read_corpus_table(spark, sample, "labels").where("quality = 1"), "doc_id")
     text = trusted.where("length(text) > 5000").orderBy("doc_id").first().text
     text = " ".join(reversed(text.split(" ")))
     planted = {-1: None, -2: "$$$ buy " * 99, -3: text, -4: text, -5: f"{text} The end."}
+    planted[-6] = long_text(trusted)
     extra = documents(spark, [*planted.items(), (-3, text)])
     docs = with_clashing_columns(docs.unionByName(extra, allowMissingColumns=True))
 
@@ -27,7 +36,7 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, sample):
     good, distinct, unlike, mixed, pieces = outputs
 
     left = [sorted(row.doc_id for row in rows if row.doc_id < 0) for rows in outputs[:3]]
-    assert left == [[-5, -4, -3, -3], [-5, -3], [-5]]
+    assert left == [[-6, -5, -4, -3, -3], [-6, -5, -3], [-6, -5]]
     assert sorted(row.text for row in distinct) == sorted({row.text for row in good})
     assert set(mixed) <= set(unlike) and max(Counter(mixed).values()) == 2
 
@@ -38,7 +47,10 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, sample):
         assert piece.ids == as_bytes(by_id[piece.doc_id][piece.start : piece.start + piece.length])
 
 
-def test_an_empty_corpus_passes_through(spark, tmp_path):
+def test_an_empty_corpus_passes_through_and_only_the_result_is_left_stored(spark, tmp_path):
     labels = frame(spark, "doc_id long, quality int", [])
     folder = write_tables(tmp_path, documents=documents(spark, []), labels=labels)
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.rglob("_SUCCESS"))
     assert corpus_pipeline.run(spark, folder).collect() == []
+    assert len(set(shared.rglob("_SUCCESS")) - before) == 1
