@@ -146,11 +146,11 @@ def score_phrases(
     n          the number of words in its language
     score      the Dice coefficient 2a / (l + r) in millionths, rounded down exactly
     """
-    candidates = store(_unabsorbed(frequent.where(_n_words() > 1), mining))
+    candidates = _unabsorbed(frequent.where(_n_words() > 1), mining)
     words, cuts = F.split("phrase", " "), range(1, mining.longest)
     parts = [_part(words, *side) for cut in cuts for side in ((0, cut), (cut, mining.longest))]
     asked = candidates.select(*_PHRASE, "a", F.posexplode(F.array(parts)).alias("slot", "part"))
-    asked = asked.where(F.col("slot") < 2 * (_n_words() - 1))
+    asked = store(asked.where(F.col("slot") < 2 * (_n_words() - 1)))
     counts = frequent.withColumnRenamed("phrase", "part")
     answered = lookup(asked, counts, ["lang", "part"], "inner")
 
