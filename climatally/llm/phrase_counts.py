@@ -38,10 +38,14 @@ class PhraseFilter:
         """Whether each phrase may be among those of the filter."""
         keys = filter_keys(hashes)
         places = (keys >> np.uint64(WORD_SHIFT)).astype(np.uint32) % np.uint32(len(self.words))
-        found, bits = self.words.take(places), np.uint64(1)
-        for probe in range(self.probes):
-            bits &= found >> (keys >> np.uint64(CHOICE_BITS * probe) & np.uint64(63))
-        return bits.astype(bool)
+        found, passing = self.words.take(places), np.arange(len(keys))
+        for _ in range(self.probes):
+            passes = np.flatnonzero((found >> (keys & np.uint64(63)) & np.uint64(1)).astype(bool))
+            found, passing = found[passes], passing[passes]
+            keys = keys[passes] >> np.uint64(CHOICE_BITS)
+        is_held = np.zeros(len(hashes), bool)
+        is_held[passing] = True
+        return is_held
 
 
 EVERY_PHRASE = PhraseFilter(~np.zeros(1, np.uint64), 1)
