@@ -12,7 +12,7 @@ add tallies too (see `climatally.functions.sums`).
 """
 
 import sys
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,55 +22,69 @@ Amounts = Mapping[str, Column | str]
 _BITS = 21
 _BASE = 1 << _BITS
 _HALF = _BASE // 2
-_DIGITS = ("first", "second", "third", "fourth")
-_PARTS = (*_DIGITS, "not_finite")
+_DIGITS = ("_first", "_second", "_third", "_fourth")
+_PARTS = (*_DIGITS, "_not_finite")
+# Amounts of money lie between these edges of bands, where comparing is faster than a logarithm.
+_USUAL_EDGES = (2.0**39, 2.0**18, 2.0**-3, 2.0**-24)
 
 # An amount stands for a decimal. Storing, weighting and subtotalling it round eight times at most.
 _REPRESENTATION_ERROR = 4 * sys.float_info.epsilon
 
 
 def exact_sums(
-    rows: DataFrame, by: Sequence[str], amounts: Amounts, divisors: Collection[str] = ()
+    rows: DataFrame,
+    by: Sequence[str],
+    amounts: Amounts,
+    divisors: Collection[str] = (),
+    few_groups: bool = False,
 ) -> DataFrame:
     """One row per group, with the exact sum of each of the named `amounts`.
 
     The doubles nearest to 0.1, 0.2 and -0.3 add up to 3e-17, and dividing by that gives nonsense.
     A sum that is among the `divisors` is therefore 0 if it is no larger than the most by which its
     amounts can differ from the decimals that they stand for. A small real amount stays what it is.
+
+    With `few_groups`, such as years, one task rounds them all, which saves a second shuffle.
     """
-    return totals(accumulate(rows, by, amounts), by, amounts, divisors)
+    accumulators = accumulate(rows, by, amounts)
+    return totals(accumulators.coalesce(1) if few_groups else accumulators, by, amounts, divisors)
 
 
 def accumulate(rows: DataFrame, by: Sequence[str], amounts: Amounts) -> DataFrame:
     """Unrounded sums, as plain rows that can be stored and merged: one per group, name and band."""
-    values = F.array(*(_as_double(amount) for amount in amounts.values()))
+    values = F.array(*amounts.values()).cast("array<double>")
     terms = rows.select(*by, F.posexplode(values).alias("_index", "_term"))
     # The first amount goes on even if it is null, so that no group is lost.
-    terms = _with_bands(terms.where("_index = 0 OR _term IS NOT NULL"), ["_term"])
-    sums = (F.expr(text).alias(f"_{part}") for part, text in zip(_PARTS, _part_sums("_term")))
-    summed = terms.groupBy(*by, "_index", F.col("_term_band").alias("_band")).agg(*sums)
-    return summed.withColumn("_name", F.lit(list(amounts))[F.col("_index")]).drop("_index")
+    terms = terms.where("_index = 0 OR _term IS NOT NULL").selectExpr("*", *_split("_term"))
+    sums = (F.expr(f"{text} AS {part}") for part, text in zip(_PARTS, _part_sums("_term")))
+    name = F.expr(f"{_listed(amounts)}[_index] AS _name")
+    grouped = terms.groupBy(*by, "_index", F.col("_term_band").alias("_band"))
+    return grouped.agg(name, *sums).drop("_index")
 
 
 def merge(accumulators: DataFrame, by: Sequence[str]) -> DataFrame:
     """Merge all accumulators that agree in `by`: those of finer groups, or of several runs."""
-    sums = (F.sum(f"_{part}").alias(f"_{part}") for part in _PARTS)
-    return accumulators.groupBy(*by, "_name", "_band").agg(*sums)
+    return accumulators.groupBy(*by, "_name", "_band").agg(*(F.sum(p).alias(p) for p in _PARTS))
 
 
 def totals(
-    accumulators: DataFrame, by: Sequence[str], names: Iterable[str], divisors: Collection[str] = ()
+    accumulators: DataFrame,
+    by: Sequence[str],
+    names: Collection[str],
+    divisors: Collection[str] = (),
 ) -> DataFrame:
     """Round merged accumulators: one row per group, with a column for each of the `names`."""
-    names = list(names)
-    entry = F.struct(*(F.col(f"_{field}").alias(field) for field in ("name", "band", *_PARTS)))
-    gathered = accumulators.groupBy(*by).agg(
-        F.collect_list(entry).alias("_entries"),
-        F.lit(names).alias("_names"),
-        F.lit([name in divisors for name in names]).alias("_divides"),
-    )
-    rounded = gathered.select(*by, F.expr(_TOTALS).alias("_totals"))
-    return rounded.select(*by, *(F.get("_totals", n).alias(name) for n, name in enumerate(names)))
+    leeway = f"(_first + _second / {_BASE}) * {_REPRESENTATION_ERROR}D * abs(_band)"
+    entry = f"""named_struct(
+        'name', _name,
+        'place', int((log2(abs(_band)) + 1075) / {_BITS}),
+        'digits', array({", ".join(f"if(_band < 0, -{one}, {one})" for one in _DIGITS)}),
+        'not_finite', _not_finite,
+        'leeway', if(array_contains({_listed(divisors)}, _name), coalesce({leeway}, 0), 0))"""
+    bands = f"transform({_listed(names)}, name -> filter(_entries, entry -> entry.name = name))"
+    gathered = accumulators.groupBy(*by).agg(F.expr(f"sort_array(collect_list({entry})) _entries"))
+    rounded = gathered.select(*by, F.expr(f"transform({bands}, bands -> {_TOTAL}) AS _totals"))
+    return rounded.select(*by, *(F.expr(f"_totals[{n}] AS {name}") for n, name in enumerate(names)))
 
 
 def subtotals(rows: DataFrame, keys: Mapping[str, Column], amounts: Amounts) -> DataFrame:
@@ -79,88 +93,76 @@ def subtotals(rows: DataFrame, keys: Mapping[str, Column], amounts: Amounts) ->
     A group of `keys` gives one row for each combination of bands that its amounts show. Within a
     band nothing cancels, so each subtotal is right to its last bit or two.
     """
-    doubles = {name: _as_double(amount) for name, amount in amounts.items()}
-    chosen = rows.select(*(column.alias(name) for name, column in {**keys, **doubles}.items()))
+    named = (F.col(one) if isinstance(one, str) else one for one in amounts.values())
+    columns = {**keys, **{name: one.cast("double") for name, one in zip(amounts, named)}}
+    chosen = rows.select(*(column.alias(name) for name, column in columns.items()))
+    split = chosen.selectExpr("*", *(column for name in amounts for column in _split(name)))
     bands = [f"{name}_band" for name in amounts]
 
-    def subtotal(name: str, band: str) -> Column:
+    def subtotal(name: str) -> Column:
         first, second, third, fourth, not_finite = _part_sums(name)
         digits = f"(({fourth} / {_BASE} + {third}) / {_BASE} + {second}) / {_BASE} + {first}"
-        value = f"({digits}) * {_unit(band)} * sign({band})"
-        return F.expr(f"coalesce({not_finite}, {value})").alias(name)
-
-    grouped = _with_bands(chosen, amounts).groupBy(*keys, *bands)
-    return grouped.agg(*map(subtotal, amounts, bands)).drop(*bands)
-
+        return F.expr(f"coalesce({not_finite}, ({digits}) * {name}_band) AS {name}")
 
-def _as_double(amount: Column | str) -> Column:
-    return (F.col(amount) if isinstance(amount, str) else amount).cast("double")
+    return split.groupBy(*keys, *bands).agg(*map(subtotal, amounts)).drop(*bands)
 
 
-def _unit(band: str) -> str:
-    """What the highest digit of a band counts."""
-    return f"pow(2, {_BITS} * (abs({band}) - 1) - 1074)"
+def _listed(names: Collection[str]) -> str:
+    if not all(name.isidentifier() for name in names):
+        raise ValueError(f"sums need plain names, unlike some of {list(names)}")
+    return f"array({', '.join(map(repr, names)) or 'string(NULL)'})"
 
 
-def _with_bands(rows: DataFrame, names: Iterable[str]) -> DataFrame:
-    """Add each amount's band, which is null unless it is finite, and its size in units of that.
+def _split(name: str) -> list[str]:
+    """An amount's band, as the signed value of its highest digit, and its size in such units.
 
-    Next to a band's edge the logarithm may choose the neighbour. The digits have room for that.
+    All three columns are null unless the amount is finite. Next to a band's edge the logarithm may
+    choose the neighbour, and the digits have room for that.
     """
-    bands, sizes = {}, {}
-    for name in names:
-        place = f"int((log2(greatest(abs({name}), 4.9E-324D)) + 1074) / {_BITS}) + 1"
-        band = f"if(abs({name}) < double('inf'), if({name} < 0, -1, 1) * ({place}), NULL)"
-        bands[f"{name}_band"] = F.expr(band)
-        sizes[f"{name}_units"] = F.expr(f"abs({name}) / {_unit(f'{name}_band')}")
-    return rows.withColumns(bands).withColumns(sizes)
+    size, (highest, *edges) = f"abs({name})", _USUAL_EDGES
+    usual = " ".join(f"WHEN {size} >= {edge}D THEN {edge}D" for edge in edges[:-1])
+    unit = f"""CASE
+        WHEN {size} < {highest}D AND ({size} >= {edges[-1]}D OR {name} = 0)
+            THEN CASE {usual} ELSE {edges[-1]}D END
+        WHEN {size} < double('inf')
+            THEN pow(2, int((log2({size}) + 1074) / {_BITS}) * {_BITS} - 1074) END"""
+    return [
+        f"if({name} < 0, -1D, 1D) * {unit} AS {name}_band",
+        f"floor({name} / {name}_band) AS {name}_whole",
+        f"floor(({name} / {name}_band - {name}_whole) * {float(_BASE**3)}D) AS {name}_fraction",
+    ]
 
 
 def _part_sums(name: str) -> list[str]:
     """The aggregates for the four digits of an amount, and for its values that have none."""
-    whole = f"bigint({name}_units)"
-    fraction = f"bigint(({name}_units - {whole}) * pow(2, {3 * _BITS}))"
-    lower = (f"shiftright({fraction}, {_BITS * n}) & {_BASE - 1}" for n in (2, 1, 0))
-    return [f"sum({part})" for part in (whole, *lower, f"if({name}_band IS NULL, {name}, NULL)")]
+    lower = (f"shiftright({name}_fraction, {_BITS * n}) & {_BASE - 1}L" for n in (2, 1, 0))
+    parts = (f"{name}_whole", *lower, f"if({name}_whole IS NULL, {name}, NULL)")
+    return [f"sum({part})" for part in parts]
 
 
 # What the `bands` of one sum hold at each place, from the lowest digit to the last possible carry.
-_PLACES = f"""
+_PLACES = """
     transform(
-        sequence(
-            array_min(transform(bands, b -> abs(b.band))) - 3,
-            array_max(transform(bands, b -> abs(b.band))) + 3),
-        place -> named_struct('place', place, 'held', aggregate(bands, 0L, (held, b) ->
-            held + if(b.band < 0, -1, 1) * coalesce(
-                get(array({", ".join(f"b.{digit}" for digit in _DIGITS)}), abs(b.band) - place),
-                0))))
+        sequence(array_min(bands.place) - 3, array_max(bands.place) + 3),
+        place -> named_struct('place', place, 'held', aggregate(
+            bands, 0L, (held, band) -> held + coalesce(get(band.digits, band.place - place), 0L))))
 """
 # Digits are carried into the range from -_HALF to _HALF, so that a negative sum needs no second
-# pass. At the highest digit that is not 0, `high` and `low` are exact doubles, and adding them is
-# the one rounding. All that matters of the digits below is their sign, which breaks a tie.
-_DIGIT = f"(pmod(s.carry + p.held + {_HALF}, {_BASE}) - {_HALF})"
-_REST = "if(s.fourth = 0, s.rest, sign(s.fourth) / 4)"
-_HIGH = f"double({_DIGIT} * {_BASE} + s.second)"
-_LOW = f"(s.third * {_BASE} + s.fourth + s.rest) / {_BASE**2}"
-_ROUNDED = f"""
-    aggregate(
+# pass. At the highest digit that is not 0, _HIGH and _LOW are exact doubles, and adding them is the
+# one rounding. All that matters of the digits below is their sign, which breaks a tie.
+_DIGIT = f"(pmod(s.carry + p.held + {_HALF}L, {_BASE}L) - {_HALF}L)"
+_REST = "if(s.fourth = 0L, s.rest, sign(s.fourth) / 4D)"
+_HIGH = f"double({_DIGIT} * {_BASE}L + s.second)"
+_LOW = f"(double(s.third * {_BASE}L + s.fourth) + s.rest) / {_BASE**2}D"
+_VALUE = f"({_HIGH} + {_LOW}) / {_BASE}D * pow(2D, {_BITS} * p.place - 1074)"
+_TOTAL = f"""
+    coalesce(array_max(bands.not_finite), aggregate(
         {_PLACES},
         named_struct('carry', 0L, 'second', 0L, 'third', 0L, 'fourth', 0L, 'rest', 0D, 'total', 0D),
         (s, p) -> named_struct(
-            'carry', shiftright(s.carry + p.held + {_HALF}, {_BITS}),
+            'carry', shiftright(s.carry + p.held + {_HALF}L, {_BITS}),
             'second', {_DIGIT}, 'third', s.second, 'fourth', s.third, 'rest', {_REST},
-            'total', if({_DIGIT} = 0, s.total, ({_HIGH} + {_LOW}) / {_BASE} * {_unit("p.place")})),
-        s -> s.total)
-"""
-_LEEWAY = f"""
-    aggregate(bands, 0D, (leeway, b) -> leeway + coalesce(
-        (b.first + b.second / {_BASE}) * {_REPRESENTATION_ERROR}D * {_unit("b.band")}, 0))
-"""
-_BANDS = "transform(_names, name -> sort_array(filter(_entries, entry -> entry.name = name)))"
-_TOTALS = f"""
-    transform(
-        zip_with({_BANDS}, _divides, (bands, divides) -> named_struct(
-            'total', coalesce(array_max(bands.not_finite), {_ROUNDED}),
-            'leeway', if(divides, {_LEEWAY}, 0))),
-        sum -> if(abs(sum.total) <= sum.leeway, 0, sum.total))
+            'total', if({_DIGIT} = 0L, s.total, {_VALUE})),
+        s -> if(abs(s.total) <= aggregate(bands.leeway, 0D, (sum, more) -> sum + more), 0D, s.total)
+    ))
 """

@@ -82,7 +82,8 @@ class Report:
     def share_of_all_aid(self, report_ledger: DataFrame) -> DataFrame:
         """Climate aid as a percentage of all official aid, which the second ledger gives."""
         official = report_ledger.where(self._in_report & scopes.official_aid(self._policy))
-        sums = exact_sums(official, self._year, {"net": as_tally(net_mnok())}, divisors=["net"])
+        net = {"net": as_tally(net_mnok())}
+        sums = exact_sums(official, self._year, net, divisors=net, few_groups=not self._by)
         all_aid = sums.select(*self._year, settle("net").alias("total_oda_mnok"))
         climate_aid = (
             self._cells(sheets.AID_CHANNELS)

@@ -182,7 +182,7 @@ def yearly_sums(
     )
     terms = {name: _term_of(SERIES[name]) for name in series}
     divisors = [name for name in series if SERIES[name].is_divisor]
-    return exact_sums(weighted, [*by, "year"], terms, divisors)
+    return exact_sums(weighted, [*by, "year"], terms, divisors, few_groups=not by)
 
 
 def with_climate_capital(sums: DataFrame, by: Sequence[str] = ()) -> DataFrame:
