@@ -28,7 +28,6 @@ def shared_folder(spark: SparkSession) -> str:
         folder = tempfile.mkdtemp(prefix="climatally-")
     if not in_use:
         context.setCheckpointDir(folder)
-        return shared_folder(spark)
     return folder.rstrip("/")
 
 

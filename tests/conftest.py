@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from climatally.session import get_session, temporary_settings
+from climatally.workspace import shared_folder
 from tests.awkward import write_awkward_tables
 from tests.building import capital, core, entry, investment, source
 
@@ -84,6 +85,15 @@ def out(tmp_path: Path) -> str:
     return str(tmp_path / "out")
 
 
+@pytest.fixture
+def own_shared_folder(tmp_path: Path, monkeypatch: pytest.MonkeyPatch, spark: SparkSession) -> Path:
+    """A new folder that takes the working tables of this test alone."""
+    shared_folder(spark)
+    folder = tmp_path / "shared"
+    monkeypatch.setattr("climatally.workspace.shared_folder", lambda _: str(folder))
+    return folder
+
+
 @pytest.fixture
 def setting(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
     """A function that changes a session setting until the test ends."""

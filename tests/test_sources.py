@@ -15,7 +15,6 @@ from climatally.sources.scratch import scratch_tables, stored, stored_alone
 from climatally.sources.tables import read_table, store_table, with_tables
 from climatally.sources.text_files import export_file_lines
 from climatally.sources.versions import VersionedTable
-from climatally.workspace import shared_folder
 from tests.building import frame
 from tests.comparing import assert_same_rows
 
@@ -118,11 +117,9 @@ def test_scratch_tables_go_when_their_block_ends_and_others_stay(spark):
     assert result.count() == 3
 
 
-def test_a_result_can_be_stored_without_the_tables_that_led_to_it(spark):
-    folder = Path(shared_folder(spark).removeprefix("file:"))
-    before = set(folder.iterdir())
+def test_a_result_can_be_stored_without_the_tables_that_led_to_it(spark, own_shared_folder):
     result = stored_alone(spark, lambda: stored(stored(spark.range(3)).where("id > 0")))
-    assert result.count() == 2 and len(set(folder.iterdir()) - before) == 1
+    assert result.count() == 2 and len(list(own_shared_folder.iterdir())) == 1
 
 
 def test_replacing_years_leaves_the_other_years_files_alone(spark, out):
