@@ -71,7 +71,7 @@ NAME_STEPS = {
     ".comment": "comment comments reply replies respond responses discussion",
     ".topic": "",
 }
-# An id is often made from a heading, so there these everyday words may be a topic, not a role.
+# Inside an article an id is often made from a heading, so these everyday words may be a topic.
 TOPIC_WORDS = (
     "discussion responses reply side rail foot social legal search consent related"
 ).split()
@@ -205,7 +205,8 @@ class _LeafReader(HTMLParser):
         if tag in _VOID or tag in ("html", "head", "body"):
             return
         telling = tuple(pair for pair in attrs if pair[0] in _TELLING_ATTRIBUTES)
-        parent, (steps, unseen) = self._open[-1], _describe(tag, telling)
+        parent = self._open[-1]
+        steps, unseen = _describe(tag, telling, bool(parent.path & ARTICLE_BITS))
         # Some sites wrap the whole page in a form.
         above = parent.path & ~STEP_BITS["form"] if steps & ARTICLE_BITS else parent.path
         block, depth = (tag, parent.depth + 1) if tag in _BLOCKS else (parent.block, parent.depth)
@@ -289,7 +290,9 @@ def _lead(leaves: list[Leaf]) -> int:
 
 
 @lru_cache(maxsize=4096)
-def _describe(tag: str, attrs: tuple[tuple[str, str | None], ...]) -> tuple[int, bool]:
+def _describe(
+    tag: str, attrs: tuple[tuple[str, str | None], ...], in_landmark: bool
+) -> tuple[int, bool]:
     """The steps that an element adds to the path, and whether its text is hidden from readers."""
     values = {name: value or "" for name, value in attrs}
     steps = _TAG_BITS.get(tag, 0)
@@ -297,7 +300,7 @@ def _describe(tag: str, attrs: tuple[tuple[str, str | None], ...]) -> tuple[int,
         names = (one for one in values.get(attribute, "").split() if not one.startswith(_MODIFIERS))
         for word in map(str.lower, _NAME_WORD.findall(" ".join(names))):
             other = len(STEP_BITS) + zlib.crc32(word.encode()) % _OTHER_NAMES
-            is_topic = attribute == "id" and word in TOPIC_WORDS
+            is_topic = in_landmark and attribute == "id" and word in TOPIC_WORDS
             steps |= STEP_BITS[".topic"] if is_topic else _NAME_BITS.get(word, 1 << other)
     styled_away = "display:none" in values.get("style", "").replace(" ", "").lower()
     return steps, tag in _UNSEEN or "hidden" in values or styled_away

@@ -24,7 +24,7 @@ class PageComposer:
 
     def __init__(self, words: Sequence[str], random: Random) -> None:
         self._words = [word for word in words if not {"<", _ARTICLE_MARK} & set(word)] or ["text"]
-        self._random, self._trickery = random, 0.0
+        self._random, self._trickery, self._topics = random, 0.0, TOPIC_WORDS
 
     def labelled_page(self) -> tuple[list[Leaf], list[bool]]:
         """The leaves of a new page, and whether each belongs to its article."""
@@ -59,6 +59,7 @@ class PageComposer:
         return self._wrapped(top + self._wrapped("".join(columns), "", "div") + bottom, "", "div")
 
     def _article(self, few: Callable[..., str], is_marked: bool) -> str:
+        self._topics = TOPIC_WORDS if is_marked else _NEUTRAL_CLASSES
         tag = self._random.choice(["p"] * 6 + ["div"])
         variety = self._random.choice([0, 0.2, 0.5])
         parts = []
@@ -213,7 +214,7 @@ class PageComposer:
 
     def _on_a_topic(self, inside: str) -> str:
         """A section whose id leaves open what it is."""
-        return f'<section id="{self._random.choice(TOPIC_WORDS)}">{inside}</section>'
+        return f'<section id="{self._random.choice(self._topics)}">{inside}</section>'
 
     def _several(self, part: Callable[[], str], most: int) -> str:
         return "".join(part() for _ in range(self._random.randint(1, most)))

@@ -1,13 +1,11 @@
 """The corpus pipeline, stage by stage on planted cases and as a whole on nothing."""
 
 from collections import Counter
-from pathlib import Path
 
 import corpus_pipeline
 from climatally.llm.corpus import read_corpus_table
 from climatally.llm.tokenizer import Encoding
 from climatally.sources.scratch import stored
-from climatally.workspace import shared_folder
 from tests.building import frame
 from tests.llm.corpora import as_bytes, documents, plain_ids, with_clashing_columns, write_tables
 
@@ -47,10 +45,10 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, sample):
         assert piece.ids == as_bytes(by_id[piece.doc_id][piece.start : piece.start + piece.length])
 
 
-def test_an_empty_corpus_passes_through_and_only_the_result_is_left_stored(spark, tmp_path):
+def test_an_empty_corpus_passes_through_and_only_the_result_stays(
+    spark, tmp_path, own_shared_folder
+):
     labels = frame(spark, "doc_id long, quality int", [])
     folder = write_tables(tmp_path, documents=documents(spark, []), labels=labels)
-    shared = Path(shared_folder(spark).removeprefix("file:"))
-    before = set(shared.rglob("_SUCCESS"))
     assert corpus_pipeline.run(spark, folder).collect() == []
-    assert len(set(shared.rglob("_SUCCESS")) - before) == 1
+    assert len(list(own_shared_folder.rglob("_SUCCESS"))) == 1
