@@ -28,7 +28,7 @@ from climatally.llm.token_shards import write_token_shards
 from climatally.llm.tokenizer import Encoding
 from climatally.llm.toxicity import TOXIC_FROM, fit_toxicity_model, score_toxicity
 from climatally.llm.warc import read_archives, write_archives
-from climatally.llm.whitening import fit_whitening, identity_error, on_grid, whiten
+from climatally.llm.whitening import exact_deviation, fit_whitening, identity_error, on_grid, whiten
 from climatally.operators.membership import keep_listed, look_up_listed
 from climatally.sources.scratch import scratch_tables, stored, stored_alone
 
@@ -123,6 +123,8 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
     Beside them stand the number `n` of vectors, the vector's exact `deviation` from their mean, the
     share of the variance that the component `explained`, and the `identity_error` of the whole.
+    With some millions of vectors `deviation` outgrows a long and is null. `wide_deviation` has the
+    same figure as a decimal of 38 digits.
     """
     vectors = read_corpus_table(spark, folder, "embeddings").select(
         id_of("vec_id"), on_grid("embedding", steps=1024, offset=100_000).alias("embedding")
@@ -130,16 +132,18 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     with scratch_tables(spark) as store:
         vectors = store(vectors)
         model = fit_whitening(vectors, n_components=8)
-        deviation = model.exact_deviation("embedding").alias("deviation")
-        white = stored(whiten(vectors, model).select("vec_id", deviation, "whitened"))
-    return white.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        white = whiten(vectors, model)
+        deviation = exact_deviation(white, model).alias("wide_deviation")
+        white = stored(white.select("vec_id", deviation, "whitened"))
+    return white.select("vec_id", "wide_deviation", F.posexplode("whitened")).select(
         "vec_id",
         (F.col("pos") + 1).alias("component"),
         F.lit(model.count).cast("long").alias("n"),
-        "deviation",
+        F.col("wide_deviation").try_cast("long").alias("deviation"),
         F.col("col").alias("whitened"),
         F.get(F.lit(model.explained), "pos").alias("explained"),
         F.lit(identity_error(white)).alias("identity_error"),
+        "wide_deviation",
     )
 
 

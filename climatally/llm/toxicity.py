@@ -14,9 +14,10 @@ The L1 penalty leaves few weights, and only those are broadcast for scoring, whi
 By default none is negative, so abuse cannot be hidden by adding polite text.
 
 Odd input: a null or empty text has no features and gets the lowest score. Very long texts are read
-whole. A row without a label teaches nothing, and a repeated text teaches once for each label that
-it has. Equal texts get equal scores, and a score on the threshold counts as toxic. Without a single
-toxic example every score is 0. An empty table gives no rows. Other columns may have any name.
+whole, in windows. A row without a label teaches nothing, and a repeated text teaches once for each
+label that it has. Equal texts get equal scores, and a score on the threshold counts as toxic.
+Without a single toxic example every score is 0. An empty table gives no rows. Other columns may
+have any name.
 """
 
 import copy
@@ -33,11 +34,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from climatally.llm.arrays import bounds_of, row_sums
-from climatally.llm.corpus import id_of, text_of
+from climatally.llm.corpus import id_of, text_key, text_of
 from climatally.llm.ftrl import Learner, Schedule
 from climatally.llm.learning import sigmoid
 from climatally.llm.tasks import Batches, map_batches, prepare_workers, slices
-from climatally.llm.word_grams import GramIndex, Grams
+from climatally.llm.word_grams import GramIndex, Grams, longest_uncut_text
 from climatally.sources.scratch import Store, scratch_tables
 
 TOXIC_FROM = 0.3
@@ -128,17 +129,11 @@ def _score(docs: DataFrame, model: ToxicityModel) -> Column:
 
 def _admitted(toxic: DataFrame, training: Training, store: Store) -> tuple[GramIndex, np.ndarray]:
     """The grams that most toxic texts have, and how many have each."""
-
-    def count(batches: Batches) -> Batches:
-        for batch in slices(batches, "text"):
-            for hashes, text_numbers in training.grams.of(batch["text"]):
-                found = pa.table({"gram": hashes.view(np.int64), "text": text_numbers})
-                counted = found.group_by("gram", use_threads=False)
-                counted = counted.aggregate([("text", "count_distinct")])
-                yield from counted.select(["gram", "text_count_distinct"]).to_batches()
-
-    partial_counts = map_batches(toxic, count, "gram long, text_count_distinct long")
-    counts = partial_counts.groupBy("gram").agg(F.sum("text_count_distinct").alias("texts"))
+    is_long = F.octet_length("text") > longest_uncut_text()
+    partial_counts = _counted_in_tasks(toxic.where(~is_long), training.grams).union(
+        _counted_across_windows(toxic.where(is_long), training.grams)
+    )
+    counts = partial_counts.groupBy("gram").agg(F.sum("texts").alias("texts"))
     counts = store(counts.where(F.col("texts") >= training.least_texts))
     # Different counts are few: k of them need texts with k * k / 2 grams.
     sizes = counts.groupBy("texts").count().orderBy(F.desc("texts")).toArrow()
@@ -149,6 +144,34 @@ def _admitted(toxic: DataFrame, training: Training, store: Store) -> tuple[GramI
     return GramIndex(training.grams, hashes[order]), admitted["texts"].to_numpy()[order]
 
 
+def _counted_in_tasks(texts: DataFrame, grams: Grams) -> DataFrame:
+    """gram, texts: how many texts of a window have the gram. No text may span two windows."""
+
+    def count(batches: Batches) -> Batches:
+        for batch in slices(batches, "text"):
+            for hashes, text_numbers in grams.of(batch["text"]):
+                found = pa.table({"gram": hashes.view(np.int64), "text": text_numbers})
+                counted = found.group_by("gram", use_threads=False)
+                counted = counted.aggregate([("text", "count_distinct")])
+                counted = counted.select(["gram", "text_count_distinct"])
+                yield from counted.rename_columns(["gram", "texts"]).to_batches()
+
+    return map_batches(texts, count, "gram long, texts long")
+
+
+def _counted_across_windows(texts: DataFrame, grams: Grams) -> DataFrame:
+    """The same for distinct long texts. Spark removes a text's repeats, since it can spill."""
+
+    def find(batches: Batches) -> Batches:
+        for batch in slices(batches, "text"):
+            for hashes, text_numbers in grams.of(batch["text"]):
+                keys = batch["text_key"].take(text_numbers)
+                yield pa.record_batch({"gram": hashes.view(np.int64), "text_key": keys})
+
+    found = map_batches(texts.select("text", text_key()), find, "gram long, text_key long")
+    return found.distinct().select("gram", F.lit(1).alias("texts"))
+
+
 def _dealt_examples(texts: DataFrame, index: GramIndex, n_shards: int, seed: int) -> DataFrame:
     """shard, toxic and features of each text, shard by shard and shuffled by a hash of the text."""
     shared = texts.sparkSession.sparkContext.broadcast(index)

@@ -11,6 +11,7 @@ vectors have none, and equal variances give an arbitrary but fixed basis. An emp
 rows. Other columns may have any name, and one called like the result is replaced.
 """
 
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,6 +28,8 @@ MOST_DIMENSIONS = 2048
 
 # What is smaller than this part of the figures that it was computed from may be their rounding.
 _RESOLUTION = 2.0**-40
+_MOST_DIGITS = 38
+_WIDE, _WIDE_IN_ARROW = f"decimal({_MOST_DIGITS}, 0)", pa.decimal128(_MOST_DIGITS)
 
 
 @dataclass(frozen=True)
@@ -52,22 +55,20 @@ class Whitening:
         centred = vectors - _mean(self.sums, self.count)
         return centred @ self.components.T / np.sqrt(self.variances)
 
-    def exact_deviation(self, column: str) -> Column:
-        """The sum of (count * x - sum)^2 over a vector of whole numbers; null beyond 64 bits.
+    def deviations(self, vectors: np.ndarray) -> np.ndarray:
+        """For each row of whole numbers, the sum of (count * x - sum)^2 as a Python integer.
 
-        That is its squared distance from the mean, times the square of the count.
+        Multiplied out around the whole part of the mean, the work per entry fits into 64 bits, but
+        for freak entries. Only three figures a row then need wider numbers.
         """
-        splits = np.array([divmod(total, self.count) for total in self.sums], np.int64)
-        wholes, remainders = (F.lit(part) for part in splits.reshape(-1, 2).T)
-
-        def gap(entry: Column, place: Column) -> Column:
-            scaled = F.try_multiply(F.try_subtract(entry, wholes[place]), F.lit(self.count))
-            return F.try_subtract(scaled, remainders[place])
-
-        def add_square(total: Column, one: Column) -> Column:
-            return F.try_add(total, F.try_multiply(one, one))
-
-        return F.aggregate(F.transform(column, gap), F.lit(0).cast("long"), add_square)
+        wholes, remainders = np.array([divmod(one, self.count) for one in self.sums], object).T
+        extremes = (int(vectors.min(initial=wholes[0])), int(vectors.max(initial=wholes[0])))
+        widest = max(np.abs(extreme - wholes).max() for extreme in extremes)
+        number = np.int64 if len(wholes) * widest * max(widest, self.count) < 2**63 else object
+        gaps = vectors.astype(number) - wholes.astype(number)
+        squares = (gaps * gaps).sum(axis=1).astype(object)
+        products = (gaps @ remainders.astype(number)).astype(object)
+        return self.count * (self.count * squares - 2 * products) + remainders @ remainders
 
 
 def fit_whitening(
@@ -99,6 +100,22 @@ def whiten(
     return _usable(rows, column).where(F.size(column) == length).withColumn(into, whitened(column))
 
 
+def exact_deviation(rows: DataFrame, model: Whitening, column: str = "embedding") -> Column:
+    """The squared distance from the mean, times the square of the count; null beyond 38 digits.
+
+    It is for vectors of whole numbers, in the `rows` that `whiten` has kept.
+    """
+    prepare_workers(rows.sparkSession)
+    shared, length = rows.sparkSession.sparkContext.broadcast(model), len(model.sums)
+
+    @F.arrow_udf(_WIDE)
+    def deviation(vectors: pa.Array) -> pa.Array:
+        exact = shared.value.deviations(_matrix(vectors, length, pa.int64()))
+        return pa.array(np.where(exact < 10**_MOST_DIGITS, exact, None).tolist(), _WIDE_IN_ARROW)
+
+    return deviation(column)
+
+
 def identity_error(rows: DataFrame, column: str = "whitened") -> float:
     """The largest absolute entry of the vectors' covariance less the identity, as measured."""
     count, sums = _sums(rows, column)
@@ -117,20 +134,37 @@ def on_grid(column: str, steps: int, offset: int = 0) -> Column:
 
 
 def _usable(rows: DataFrame, column: str) -> DataFrame:
-    # NaN sorts above infinity, and a null entry makes the whole test null.
-    is_finite = F.forall(column, lambda entry: F.abs(entry.cast("double")) < float("inf"))
-    return rows.where(is_finite & (F.size(column) > 0))
+    # A null entry makes these tests null. Unlike a lambda function, they run as generated code.
+    entries = F.col(column).cast("array<double>")
+    for not_finite in (np.nan, np.inf, -np.inf):
+        rows = rows.where(~F.array_contains(entries, not_finite))
+    return rows.where(F.size(column) > 0)
 
 
 def _sums(rows: DataFrame, column: str) -> tuple[int, tuple[int | float, ...]]:
     """How many vectors have the commonest length, and their sum."""
     is_whole = isinstance(rows.schema[column].dataType.elementType, IntegralType)
-    entry = F.col("col").cast("decimal(28, 0)" if is_whole else "double")
+
+    def add(batches: Batches) -> Batches:
+        counts, sums = Counter(), defaultdict(int)
+        for batch in batches:
+            lengths = batch[0].value_lengths().to_numpy()
+            for length in np.unique(lengths).tolist():
+                vectors = batch[0].filter(lengths == length)
+                counts[length] += len(vectors)
+                # Longer vectors are refused or left out, so their further sums are never needed.
+                sums[length] += _added(vectors, length, is_whole)[:MOST_DIMENSIONS]
+        for length, count in counts.items():
+            added = pa.array(sums[length].tolist(), _WIDE_IN_ARROW if is_whole else pa.float64())
+            places = np.arange(len(added))
+            kind = {"length": np.full_like(places, length), "count": np.full_like(places, count)}
+            yield pa.record_batch(kind | {"pos": places, "sum": added})
+
+    schema = f"length long, count long, pos long, sum {_WIDE if is_whole else 'double'}"
     by_place = (
-        _usable(rows, column)
-        .select(F.size(column).alias("length"), F.posexplode(column))
+        map_batches(_usable(rows, column).select(column), add, schema)
         .groupBy("length", "pos")
-        .agg(F.count("*").alias("count"), F.sum(entry).alias("sum"))
+        .agg(F.sum("count").alias("count"), F.sum("sum").alias("sum"))
     )
     in_order = F.sort_array(F.collect_list(F.struct("pos", "sum")))["sum"].alias("sums")
     by_length = by_place.groupBy("length", "count").agg(in_order)
@@ -142,6 +176,15 @@ def _sums(rows: DataFrame, column: str) -> tuple[int, tuple[int | float, ...]]:
     return commonest["count"], tuple(map(int if is_whole else float, commonest.sums))
 
 
+def _added(vectors: pa.Array, length: int, is_whole: bool) -> np.ndarray:
+    """The sum of a batch of vectors. Whole numbers are added in halves, which cannot overflow."""
+    if not is_whole:
+        return _matrix(vectors, length).sum(axis=0)
+    entries = _matrix(vectors, length, pa.int64())
+    high, low = (half.sum(axis=0).astype(object) for half in (entries >> 32, entries & 0xFFFFFFFF))
+    return (high << 32) + low
+
+
 def _mean(sums: tuple[int | float, ...], count: int) -> np.ndarray:
     return np.array([total / count for total in sums])
 
@@ -165,6 +208,6 @@ def _centred_scatter(rows: DataFrame, column: str, mean: np.ndarray) -> np.ndarr
     return upper + np.triu(upper, 1).T
 
 
-def _matrix(vectors: pa.Array, length: int) -> np.ndarray:
-    entries = vectors.flatten().cast(pa.float64(), safe=False)
+def _matrix(vectors: pa.Array, length: int, entry_type: pa.DataType = pa.float64()) -> np.ndarray:
+    entries = vectors.flatten().cast(entry_type, safe=False)
     return entries.to_numpy().reshape(len(vectors), length)

@@ -9,8 +9,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from climatally.llm.arrays import bounds_of, mixed, owners
-from climatally.llm.words import Words
+from climatally.llm.words import word_windows
 
+# So much text is taken apart at a time, however long a single text is.
+_WINDOW_BYTES = 1 << 20
 _NO_PART_OF_A_WORD = r"[^\pL\pN\pM ]+"
 _SIEVE_BITS = range(16, 25)
 
@@ -26,9 +28,19 @@ class Grams:
     most_skipped: int = 2
 
     def of(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each kind of gram, the hash of every occurrence and the number of its text."""
-        words = Words.of(pc.replace_substring_regex(pc.utf8_lower(texts), _NO_PART_OF_A_WORD, " "))
-        hashes, text_numbers = words.hashes(), owners(words.counts).astype(np.int32)
+        """Window by window and kind by kind: the hash of each occurrence, and its text's number."""
+        plain = pc.replace_substring_regex(pc.utf8_lower(texts), _NO_PART_OF_A_WORD, " ")
+        reach = max(self.longest - 1, self.most_skipped + 1)
+        earlier = (np.zeros(0, np.uint64), np.zeros(0, np.int32))
+        for window in word_windows(plain, _WINDOW_BYTES):
+            hashes, text_numbers = map(np.concatenate, zip(earlier, window))
+            yield from self._ending_from(len(earlier[0]), hashes, text_numbers)
+            earlier = (hashes[-reach:], text_numbers[-reach:])
+
+    def _ending_from(
+        self, first: int, hashes: np.ndarray, text_numbers: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The grams of each kind whose last word is the one at `first`, or a later one."""
 
         def with_word(grams: np.ndarray, offset: int) -> np.ndarray:
             later = hashes[offset:]
@@ -37,10 +49,11 @@ class Grams:
         def inside_texts(grams: np.ndarray, offset: int) -> tuple[np.ndarray, np.ndarray]:
             last = text_numbers[offset:]
             is_inside = text_numbers[: len(last)] == last
+            is_inside[: max(first - offset, 0)] = False
             return grams[is_inside], last[is_inside]
 
         runs = single = with_word(np.zeros_like(hashes), 0)
-        yield single, text_numbers
+        yield single[first:], text_numbers[first:]
         for offset in range(1, self.longest):
             runs = with_word(runs, offset)
             yield inside_texts(runs, offset)
@@ -48,6 +61,11 @@ class Grams:
             yield inside_texts(with_word(single, offset), offset)
 
 
+def longest_uncut_text() -> int:
+    """A text of up to so many bytes lies in a single window, even if lower case lengthens it."""
+    return _WINDOW_BYTES // 2
+
+
 @dataclass(frozen=True)
 class GramIndex:
     """Numbers some grams by their place among the ascending `hashes`.
@@ -65,14 +83,15 @@ class GramIndex:
     def find(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The distinct numbers of each text's indexed grams in one array, and the texts' bounds."""
         sieve, shift = self._sieve
-        cells = []
+        cells = [np.zeros(0, np.int64)]
         for hashes, text_numbers in self.grams.of(texts):
             likely = np.flatnonzero(sieve.take((hashes >> shift).view(np.int64)))
             places = np.searchsorted(self.hashes[:-1], hashes[likely])
             is_there = self.hashes[places] == hashes[likely]
             cells.append(text_numbers[likely[is_there]].astype(np.int64) << 32 | places[is_there])
-        cells = np.sort(np.concatenate(cells))
-        cells = cells[np.diff(cells, prepend=-1) != 0]
+            if sum(map(len, cells[1:])) > _WINDOW_BYTES:
+                cells = [_distinct(cells)]
+        cells = _distinct(cells)
         return cells.astype(np.int32), bounds_of(np.bincount(cells >> 32, minlength=len(texts)))
 
     @cached_property
@@ -82,3 +101,8 @@ class GramIndex:
         sieve, shift = np.zeros(1 << bits, bool), np.uint64(64 - bits)
         sieve[self.hashes >> shift] = True
         return sieve, shift
+
+
+def _distinct(cells: list[np.ndarray]) -> np.ndarray:
+    in_order = np.sort(np.concatenate(cells))
+    return in_order[np.diff(in_order, prepend=-1) != 0]

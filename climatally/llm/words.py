@@ -1,5 +1,7 @@
 """The words of a batch of texts, as arrays. A word is a run of anything but ASCII white space."""
 
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -7,7 +9,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from climatally.llm.arrays import bounds_of, owners, row_sums, spans
+from climatally.llm.arrays import binary_rows, bounds_of, bytes_of, owners, row_sums, spans
+
+_WHITE_SPACE = re.compile(rb"\s")
 
 
 def hashes_of(texts: pa.Array) -> np.ndarray:
@@ -62,3 +66,22 @@ class Words:
         for step in range(width):
             covered[starts + step] = True
         return row_sums(covered, self.bounds)
+
+
+def word_windows(texts: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The hash of every word and the number of its text, for about `size` bytes at a time.
+
+    A window ends between two words, and inside a text only if that text is longer than `size`.
+    """
+    content, bounds = bytes_of(texts)
+    begin = 0
+    while begin < len(content):
+        least_end = min(begin + size, len(content))
+        first, last = np.searchsorted(bounds, begin, "right") - 1, np.searchsorted(bounds, least_end)
+        end = bounds[last]
+        if end - bounds[last - 1] > size and (gap := _WHITE_SPACE.search(content, least_end, end)):
+            end = gap.start()
+        parts = binary_rows(content[begin:end], bounds[first : last + 1].clip(begin, end) - begin)
+        words = Words.of(parts.view(pa.string()))
+        yield words.hashes(), (owners(words.counts) + first).astype(np.int32)
+        begin = end

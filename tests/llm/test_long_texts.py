@@ -11,6 +11,7 @@ from climatally.llm.arrays import owners
 from climatally.llm.language_id import Ngrams
 from climatally.llm.tokenizer import Encoding
 from climatally.llm.wavelet import WaveletMatrix
+from climatally.llm.word_grams import GramIndex, Grams
 from tests.llm.corpora import ODD_TEXTS, plain_ids, prose
 
 TEXTS = [*ODD_TEXTS[1:], prose(300, 1), "", "".join(random.Random(1).choices("ab  .\n'é", k=900))]
@@ -45,7 +46,25 @@ def test_character_ngrams_do_not_depend_on_the_window(monkeypatch, window):
     assert ngrams() == at_once
 
 
+@pytest.mark.parametrize("window", [1, 7, 100])
+@pytest.mark.parametrize("grams", [Grams(), Grams(1, 0), Grams(5, 1)])
+def test_word_grams_do_not_depend_on_the_window(monkeypatch, window, grams):
+    texts = pa.array(["not read", *TEXTS, "Ⱥ、b、c、" * 40])[1:]
+
+    def occurrences():
+        return sorted(gram for found, numbers in grams.of(texts) for gram in zip(numbers, found))
+
+    at_once = occurrences()
+    index = GramIndex(grams, np.unique([gram for _, gram in at_once])[::2])
+    features = [part.tolist() for part in index.find(texts)]
+    monkeypatch.setattr("climatally.llm.word_grams._WINDOW_BYTES", window)
+    assert occurrences() == at_once
+    assert [part.tolist() for part in index.find(texts)] == features
+
+
 def test_twenty_million_characters_take_little_memory():
     text = pa.array([(prose(20_000, "long") * 200)[:20_000_000]])
     assert peak_megabytes(lambda: WaveletMatrix.of(Encoding.default().encode(text)[0])) < 200
     assert peak_megabytes(lambda: sum(1 for _ in Ngrams().of(text))) < 100
+    every_word = GramIndex(Grams(), np.unique(next(Grams().of(text))[0]))
+    assert peak_megabytes(lambda: every_word.find(text)) < 100

@@ -98,6 +98,14 @@ def test_the_model_does_not_depend_on_the_order_or_the_copies_of_its_examples(la
     assert again.weights.tolist() == model.weights.tolist() and again.bias == model.bias
 
 
+def test_a_text_of_several_windows_counts_once_for_each_of_its_grams(spark):
+    padding = "filler " * 200_000
+    rows = [(f"zorgle {padding} zorgle blarg", 1), ("blarg", 1), *((f"a{n}", 0) for n in range(20))]
+    model = fit_toxicity_model(frame(spark, LABELLED, rows), Training(schedule=Schedule(l1=0)))
+    in_one_text, in_two_texts, unseen = model.scores(pa.array(["zorgle filler", "blarg", "new"]))
+    assert len(model.weights) == 1 and in_one_text == unseen < in_two_texts
+
+
 def test_length_neither_hides_abuse_nor_feigns_it(spark, model):
     long = prose(300_000, "long")
     docs = documents(spark, enumerate([*ODD_TEXTS, long, f"{long} zorgle"]))

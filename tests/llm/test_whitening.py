@@ -8,7 +8,7 @@ import pytest
 from climatally.llm.corpus import read_corpus_table
 from climatally.llm.eigenpairs import eigenpairs, pivoted_cholesky
 from climatally.llm.jobs import whitened_embeddings
-from climatally.llm.whitening import fit_whitening, identity_error, whiten
+from climatally.llm.whitening import Whitening, fit_whitening, identity_error, whiten
 from tests.building import frame
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import with_clashing_columns, write_tables
@@ -68,7 +68,7 @@ def expected_rows(vectors):
         whitened = (centred @ component / math.sqrt(value)).tolist()
         for (vec_id, _), point, white in zip(vectors, points, whitened):
             deviation = sum((n * x - total) ** 2 for x, total in zip(point, sums))
-            yield vec_id, number, n, deviation, white, float(value / values.sum()), 0.0
+            yield vec_id, number, n, deviation, white, float(value / values.sum()), 0.0, deviation
 
 
 def test_the_job_equals_brute_force(spark, sample):
@@ -77,7 +77,7 @@ def test_the_job_equals_brute_force(spark, sample):
     assert_same_rows(result, expected_rows(vectors))
     assert result.schema.simpleString() == (
         "struct<vec_id:bigint,component:int,n:bigint,deviation:bigint,whitened:double,"
-        "explained:double,identity_error:double>"
+        "explained:double,identity_error:double,wide_deviation:decimal(38,0)>"
     )
 
 
@@ -95,6 +95,30 @@ def test_a_deviation_beyond_64_bits_is_null(spark, tmp_path):
     assert_same_rows(result, [(None, -(1.5**0.5)), (0, 0.0), (None, 1.5**0.5)])
 
 
+@pytest.mark.parametrize("far, wide", [(1e12, (3 * 1024 * 10**12) ** 2), (8e15, None)])
+def test_the_wide_deviation_is_exact_up_to_38_digits(spark, tmp_path, far, wide):
+    folder = write_tables(tmp_path, embeddings=embeddings(spark, [[-far], [0.0], [far]]))
+    result = whitened_embeddings(spark, folder).select("vec_id", "wide_deviation")
+    assert dict(result.collect()) == {0: wide, 1: 0, 2: wide}
+
+
+@pytest.mark.parametrize("count", [1, 7, 10**11 + 3])
+@pytest.mark.parametrize("reach", [1, 2000, 2**30, 2**31, 2**63 - 1])
+def test_deviations_equal_plain_integers_for_any_count_and_size(count, reach):
+    vectors = np.random.default_rng(3).integers(-reach, reach, size=(20, 5), endpoint=True)
+    sums = tuple(entry * count - count // 3 for entry in np.abs(vectors[0]).tolist())
+    model = Whitening(count, sums, np.eye(5), np.ones(5), 5.0)
+    plain = [sum((count * x - s) ** 2 for x, s in zip(row, sums)) for row in vectors.tolist()]
+    assert model.deviations(vectors).tolist() == plain
+
+
+def test_sums_of_whole_numbers_are_exact_beyond_64_bits(spark):
+    vectors = [[2**63 - 1 - n, -(2**63) + n * n] for n in range(50)]
+    rows = frame(spark, "vec_id long, embedding array<long>", enumerate([*vectors, [1], [1, None]]))
+    model = fit_whitening(rows.repartition(3))
+    assert (model.count, model.sums) == (50, tuple(map(sum, zip(*vectors))))
+
+
 @pytest.mark.parametrize("vectors", [[], [None], [[0.1, 0.2]] * 3])
 def test_without_variance_there_are_no_rows(spark, tmp_path, vectors):
     folder = write_tables(tmp_path, embeddings=embeddings(spark, vectors))
