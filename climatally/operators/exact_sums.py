@@ -14,7 +14,7 @@ add tallies too (see `climatally.functions.sums`).
 import sys
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 Amounts = Mapping[str, Column | str]
@@ -93,18 +93,49 @@ def subtotals(rows: DataFrame, keys: Mapping[str, Column], amounts: Amounts) ->
     A group of `keys` gives one row for each combination of bands that its amounts show. Within a
     band nothing cancels, so each subtotal is right to its last bit or two.
     """
+    rounded = (_subtotal(name, _part_sums(name)) for name in amounts)
+    return _by_bands(rows, keys, amounts).agg(*rounded).drop(*_bands(amounts))
+
+
+def open_subtotals(rows: DataFrame, keys: Mapping[str, Column], amounts: Amounts) -> DataFrame:
+    """`subtotals` before their rounding, which can be stored and merged with later ones."""
+    sums = (text for name in amounts for text in _part_sums(name))
+    named = (F.expr(f"{text} AS {part}") for text, part in zip(sums, _parts(amounts)))
+    return _by_bands(rows, keys, amounts).agg(*named)
+
+
+def merge_subtotals(opened: DataFrame, names: Collection[str]) -> DataFrame:
+    """Merge the `open_subtotals` of the amounts `names` that agree in all their other columns."""
+    parts = _parts(names)
+    return opened.groupBy(*opened.drop(*parts).columns).agg(*(F.sum(p).alias(p) for p in parts))
+
+
+def close_subtotals(opened: DataFrame, names: Collection[str]) -> DataFrame:
+    """Round merged `open_subtotals`, to just what `subtotals` gives for all their rows at once."""
+    others = opened.drop(*_parts(names), *_bands(names)).columns
+    return opened.select(*others, *(_subtotal(name, _parts([name])) for name in names))
+
+
+def _by_bands(rows: DataFrame, keys: Mapping[str, Column], amounts: Amounts) -> GroupedData:
     named = (F.col(one) if isinstance(one, str) else one for one in amounts.values())
     columns = {**keys, **{name: one.cast("double") for name, one in zip(amounts, named)}}
     chosen = rows.select(*(column.alias(name) for name, column in columns.items()))
     split = chosen.selectExpr("*", *(column for name in amounts for column in _split(name)))
-    bands = [f"{name}_band" for name in amounts]
+    return split.groupBy(*keys, *_bands(amounts))
+
+
+def _subtotal(name: str, parts: Sequence[str]) -> Column:
+    first, second, third, fourth, not_finite = parts
+    digits = f"(({fourth} / {_BASE} + {third}) / {_BASE} + {second}) / {_BASE} + {first}"
+    return F.expr(f"coalesce({not_finite}, ({digits}) * {name}_band) AS {name}")
+
+
+def _bands(names: Collection[str]) -> list[str]:
+    return [f"{name}_band" for name in names]
 
-    def subtotal(name: str) -> Column:
-        first, second, third, fourth, not_finite = _part_sums(name)
-        digits = f"(({fourth} / {_BASE} + {third}) / {_BASE} + {second}) / {_BASE} + {first}"
-        return F.expr(f"coalesce({not_finite}, ({digits}) * {name}_band) AS {name}")
 
-    return split.groupBy(*keys, *bands).agg(*map(subtotal, amounts)).drop(*bands)
+def _parts(names: Collection[str]) -> list[str]:
+    return [name + part for name in names for part in _PARTS]
 
 
 def _listed(names: Collection[str]) -> str:

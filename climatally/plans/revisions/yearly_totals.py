@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from climatally.functions import scopes
 from climatally.functions.markers import climate_aid_mnok
-from climatally.functions.sums import lenient_sum, strict_sum
+from climatally.functions.sums import as_tally, lenient_sum, settle
+from climatally.operators.exact_sums import exact_sums
 from climatally.plans.revisions.corrections import (
     apply_corrections,
     winning_corrections,
@@ -53,10 +54,15 @@ def refresh_totals(
 
 
 def yearly_totals(ledger: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
-    """The number of aid rows and their climate aid, by year."""
-    climate_mnok = strict_sum(climate_aid_mnok(policy)).alias("climate_mnok")
-    aid = ledger.where(scopes.aid(policy))
-    return aid.groupBy("year").agg(F.count("*").alias("row_count"), climate_mnok)
+    """The number of aid rows and their climate aid, by year.
+
+    The sums are exact, so a refreshed year equals a fresh build to the last bit.
+    """
+    terms = {"row_count": F.lit(1), "climate_mnok": as_tally(climate_aid_mnok(policy))}
+    sums = exact_sums(ledger.where(scopes.aid(policy)), ["year"], terms, few_groups=True)
+    return sums.withColumns(
+        {"row_count": F.col("row_count").cast("long"), "climate_mnok": settle("climate_mnok")}
+    )
 
 
 def climate_aid_vintages(

@@ -28,7 +28,7 @@ from climatally.functions.markers import (
     net_mnok,
 )
 from climatally.functions.sums import as_tally, settle
-from climatally.operators.exact_sums import exact_sums, subtotals
+from climatally.operators.exact_sums import Amounts, exact_sums, open_subtotals, subtotals
 from climatally.operators.joins import flag_members, join_null_safe
 from climatally.operators.series import two_year_share
 from climatally.policy import ADAPTATION, CROSS_CUTTING, MITIGATION, STANDARD_POLICY, Policy
@@ -126,12 +126,18 @@ def series_behind(wanted: Collection[str]) -> list[str]:
     return [name for name in SERIES if name in wanted or name in fund_series]
 
 
+def amounts_behind(series: Sequence[str]) -> list[str]:
+    """The `AMOUNTS` that the `series` add up."""
+    return [name for name in AMOUNTS if any(SERIES[one].amount == name for one in series)]
+
+
 def condensed_ledger(
     spark: SparkSession,
     source: Source,
     series: Sequence[str],
     policy: Policy,
     by: Sequence[str] = (),
+    condense: Callable[[DataFrame, dict[str, Column], Amounts], DataFrame] = subtotals,
 ) -> DataFrame:
     """The ledger reduced to what `series` can tell apart, with lists and shares applied.
 
@@ -156,10 +162,9 @@ def condensed_ledger(
         keys["agreement_partner"] = F.when(is_core, F.col("agreement_partner"))
     keys |= {name: F.col(name) for name in by}
 
-    added_up = {one.amount for one in chosen}
-    amounts = {name: as_tally(amount()) for name, amount in AMOUNTS.items() if name in added_up}
+    amounts = {name: as_tally(AMOUNTS[name]()) for name in amounts_behind(series)}
     ledger = read_table(spark, source, "aid_ledger")
-    condensed = subtotals(ledger.where(shared(policy)), keys, amounts)
+    condensed = condense(ledger.where(shared(policy)), keys, amounts)
     if needs_lists:
         condensed = _apply_lists(spark, source, condensed, policy)
     if needs_shares:
@@ -168,6 +173,18 @@ def condensed_ledger(
     return condensed
 
 
+def open_ledger(
+    spark: SparkSession, source: Source, series: Sequence[str], policy: Policy
+) -> DataFrame:
+    """A `condensed_ledger` in `open_subtotals`, to which later entries can be added without loss.
+
+    Once lists and shares are applied it forgets agreements and partners. Merged, it therefore grows
+    with the years and the shares, and not with the ledger.
+    """
+    opened = condensed_ledger(spark, source, series, policy, condense=open_subtotals)
+    return opened.drop("agreement_number", "agreement_partner")
+
+
 def yearly_sums(
     condensed: DataFrame, series: Sequence[str], weights: Weights, by: Sequence[str] = ()
 ) -> DataFrame:

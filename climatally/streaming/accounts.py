@@ -1,15 +1,19 @@
 """Yearly climate aid, kept current from a stream of ledger entries.
 
-Both jobs remember a few sums per year, so their state does not grow with the ledger.
+Both jobs remember only sums by year, so their state does not grow with the ledger. The sums are
+kept unrounded, and no order or batching of the entries changes a single bit of the results.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from climatally.functions import scopes
 from climatally.functions.markers import Weights, climate_aid_mnok, climate_type, net_mnok
-from climatally.functions.sums import strict_sum
+from climatally.functions.sums import as_tally, or_zero, settle
+from climatally.operators.exact_sums import accumulate, close_subtotals, merge_subtotals, totals
 from climatally.plans.tables import accounts
 from climatally.plans.tables.sheets import AID_CHANNELS, table_cells, wide_table
 from climatally.policy import STANDARD_POLICY, Policy
@@ -17,6 +21,11 @@ from climatally.sources.schemas import CLIMATE_AID_COLUMNS
 from climatally.sources.tables import Source, with_tables
 from climatally.sources.versions import VersionedTable
 from climatally.streaming.job import StreamJob
+from climatally.streaming.running_sums import RunningSums
+
+_TYPE_OF_YEAR = ("year", "climate_aid_type")
+_CHANNEL_SERIES = accounts.series_behind(AID_CHANNELS.terms)
+_CHANNEL_AMOUNTS = accounts.amounts_behind(_CHANNEL_SERIES)
 
 
 class ClimateTotals(StreamJob):
@@ -34,29 +43,32 @@ class ClimateTotals(StreamJob):
         return self._totals.read()
 
     def _state_settings(self) -> dict[str, str]:
-        # Tasks combine their rows before the shuffle, which leaves four groups a year to be stored.
+        # Tasks combine their rows before the shuffle, which leaves a few dozen a year to be stored.
         return {"spark.sql.shuffle.partitions": "2"}
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
-        totals = (
-            rows.where(scopes.aid(self._policy))
-            .groupBy("year", climate_type().alias("climate_aid_type"))
-            .agg(
-                F.count("*").alias("row_count"),
-                F.count_if(net_mnok().isNull()).alias("missing_count"),
-                strict_sum(climate_aid_mnok(self._policy)).alias("climate_mnok"),
-            )
-        )
-        return totals.writeStream.outputMode("complete").foreachBatch(self._store)
+        aid = rows.where(scopes.aid(self._policy)).withColumn("climate_aid_type", climate_type())
+        accumulators = accumulate(aid, _TYPE_OF_YEAR, self._terms())
+        return accumulators.writeStream.outputMode("complete").foreachBatch(self._store)
 
-    def _store(self, totals: DataFrame, batch_id: int) -> None:
-        self._totals.replace(totals, batch_id=batch_id)
+    def _terms(self) -> dict[str, Column]:
+        return {
+            "row_count": F.lit(1),
+            "missing_count": F.when(net_mnok().isNull(), 1),
+            "climate_mnok": as_tally(climate_aid_mnok(self._policy)),
+        }
+
+    def _store(self, accumulators: DataFrame, batch_id: int) -> None:
+        counts = {name: or_zero(name).cast("long") for name in ("row_count", "missing_count")}
+        rounded = totals(accumulators, _TYPE_OF_YEAR, self._terms())
+        figures = rounded.withColumns(counts | {"climate_mnok": settle("climate_mnok")})
+        self._totals.replace(figures, batch_id=batch_id)
 
 
 class ClimateAidChannels(StreamJob):
     """The headline table of climate aid by channel, against the lists and shares in `source`.
 
-    Each batch is tallied just as the whole ledger would be, and added to the stored yearly sums.
+    Each batch is condensed just as the whole ledger would be, and added to the stored subtotals.
     The fund's two-year share is then worked out afresh from those sums, so a late investment
     revises its own year and the next without any earlier entry being read again.
     """
@@ -79,7 +91,8 @@ class ClimateAidChannels(StreamJob):
         super().__init__(spark, out_dir)
         self._source = source
         self._policy = policy
-        self._sums = VersionedTable(spark, f"{out_dir}/yearly_sums")
+        merge = partial(merge_subtotals, names=_CHANNEL_AMOUNTS)
+        self._sums = RunningSums(spark, f"{out_dir}/subtotals", merge)
         self._table = VersionedTable(spark, f"{out_dir}/{AID_CHANNELS.name}")
 
     def result(self) -> DataFrame:
@@ -89,17 +102,11 @@ class ClimateAidChannels(StreamJob):
         return rows.where(scopes.in_period(self._policy)).writeStream.foreachBatch(self._store)
 
     def _store(self, entries: DataFrame, batch_id: int) -> None:
-        if not self._sums.includes_batch(batch_id):
-            self._sums.replace(self._sums_with(entries), batch_id=batch_id)
-        yearly = accounts.with_climate_capital(self._sums.read().coalesce(1))
-        self._table.replace(wide_table(yearly, AID_CHANNELS), batch_id=batch_id)
-
-    def _sums_with(self, entries: DataFrame) -> DataFrame:
-        series = accounts.series_behind(AID_CHANNELS.terms)
         source = with_tables(self._source, aid_ledger=entries)
-        condensed = accounts.condensed_ledger(entries.sparkSession, source, series, self._policy)
-        sums = accounts.yearly_sums(condensed, series, Weights(self._policy.secondary_weight))
-        if not self._sums.version:
-            return sums
-        both = sums.unionByName(self._sums.read())
-        return both.groupBy("year").agg(*(F.sum(name).alias(name) for name in series))
+        arrived = accounts.open_ledger(entries.sparkSession, source, _CHANNEL_SERIES, self._policy)
+        self._sums.add(arrived, batch_id)
+        condensed = close_subtotals(self._sums.read(), _CHANNEL_AMOUNTS)
+        weights = Weights(self._policy.secondary_weight)
+        yearly = accounts.yearly_sums(condensed, _CHANNEL_SERIES, weights)
+        table = wide_table(accounts.with_climate_capital(yearly), AID_CHANNELS)
+        self._table.replace(table, batch_id=batch_id)

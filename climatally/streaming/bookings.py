@@ -1,15 +1,19 @@
 """Climate payments and repayments by booking month, from a stream that delivers entries twice."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from climatally.functions import scopes
 from climatally.functions.markers import climate_aid_mnok, is_marked
+from climatally.operators.exact_sums import accumulate, merge, totals
 from climatally.policy import STANDARD_POLICY, Policy
 from climatally.sources.schemas import CLIMATE_AID_COLUMNS
 from climatally.sources.versions import VersionedTable
 from climatally.streaming.job import StreamJob
+from climatally.streaming.running_sums import RunningSums
 
 _GROUP = ("booking_month", "extending_agency")
 _MEASURES = ("entry_count", "paid_mnok", "repaid_mnok")
@@ -28,6 +32,7 @@ class MonthlyBookings(StreamJob):
     A copy may come at any time, so the job remembers every marked entry. That state grows with the
     ledger and is kept on disk, in RocksDB; the work for a batch depends on the batch alone. The
     state is cut into `state_partitions` parts for good, so choose them for the size to come.
+    The amounts are exact sums, rounded once, so the batching changes no bit of them.
     """
 
     table = "aid_ledger"
@@ -43,6 +48,7 @@ class MonthlyBookings(StreamJob):
         super().__init__(spark, out_dir)
         self._policy = policy
         self._state_partitions = state_partitions
+        self._sums = RunningSums(spark, f"{out_dir}/sums", partial(merge, by=_GROUP))
         self._months = VersionedTable(spark, f"{out_dir}/monthly_bookings")
 
     def result(self) -> DataFrame:
@@ -63,18 +69,15 @@ class MonthlyBookings(StreamJob):
         return writer.outputMode("update").foreachBatch(self._store)
 
     def _store(self, entries: DataFrame, batch_id: int) -> None:
-        if self._months.includes_batch(batch_id):
-            # The months have this batch, but its entries must still pass through the state.
+        if self._sums.includes_batch(batch_id):
+            # The sums have this batch, but its entries must still pass through the state.
             entries.write.format("noop").mode("overwrite").save()
-            return
-        terms = first_sightings(entries, "entry_id").select(
-            *_GROUP, F.lit(1), F.greatest("aid_mnok", F.lit(0.0)), F.least("aid_mnok", F.lit(0.0))
-        )
-        terms = terms.toDF(*_GROUP, *_MEASURES)
-        if self._months.version:
-            terms = terms.unionByName(self._months.read())
-        months = terms.groupBy(*_GROUP).agg(*(F.sum(name).alias(name) for name in _MEASURES))
-        self._months.replace(months, batch_id=batch_id)
+        terms = (F.lit(1), F.greatest("aid_mnok", F.lit(0.0)), F.least("aid_mnok", F.lit(0.0)))
+        new = first_sightings(entries, "entry_id")
+        self._sums.add(accumulate(new, _GROUP, dict(zip(_MEASURES, terms))), batch_id)
+        months = totals(self._sums.read(), _GROUP, _MEASURES)
+        counted = months.withColumn("entry_count", F.col("entry_count").cast("long"))
+        self._months.replace(counted, batch_id=batch_id)
 
 
 def with_sighting_counts(rows: DataFrame, key: str) -> DataFrame:

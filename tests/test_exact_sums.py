@@ -11,10 +11,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from climatally import plans
-from climatally.operators.exact_sums import accumulate, exact_sums, merge, subtotals, totals
+from climatally.operators.exact_sums import (
+    accumulate,
+    close_subtotals,
+    exact_sums,
+    merge,
+    merge_subtotals,
+    open_subtotals,
+    subtotals,
+    totals,
+)
 from climatally.plans.tables.accounts import yearly_accounts
 from climatally.sources.tables import read_table, store_table, with_tables
-from tests.building import entry, frame, source
+from tests.building import correction, entry, frame, source
 
 LARGEST, SMALLEST = sys.float_info.max, 5e-324
 AMOUNT = {"x": "x"}
@@ -105,6 +114,22 @@ def test_subtotals_are_right_to_their_last_bits_in_any_order(spark):
         assert abs(error) <= sum(abs(Fraction(value)) for value in group) / 2**51
 
 
+def test_stored_open_subtotals_of_separate_runs_close_as_those_of_one_run(spark, out):
+    groups = [*hard_groups(4)[::5], [None], [math.nan, 1.0], [math.inf, -math.inf, 2.0]]
+    rows, keys = as_rows(spark, groups), {"key": F.col("key")}
+    runs = open_subtotals(rows, keys | {"run": F.pmod(F.hash("x"), F.lit(3))}, AMOUNT)
+    closed = close_subtotals(merge_subtotals(store_table(runs, out).drop("run"), AMOUNT), AMOUNT)
+    at_once = subtotals(rows, keys, AMOUNT)
+    assert sorted(map(repr, closed.collect())) == sorted(map(repr, at_once.collect()))
+
+
+def test_a_refreshed_year_is_the_exact_sum_of_its_corrected_entries(spark):
+    ledger = [entry(1e16, (2, 0)), entry(0.1, (2, 0)), entry(5.0, (2, 0), entry_id=1)]
+    reversal = correction(1, 1, "upsert", entry(-1e16, (2, 0), entry_id=1))
+    inputs = source(spark, aid_ledger=ledger, ledger_corrections=[reversal])
+    assert plans.refresh_changed_years(spark, inputs).collect() == [(2020, 3, 0.1, True)]
+
+
 def test_no_order_or_partitioning_of_the_ledger_changes_a_bit_of_the_delivery(spark, sample):
     ledger = read_table(spark, sample, "aid_ledger")
     arrangements = [ledger.orderBy(F.desc("disbursed_nok")).coalesce(1), ledger.repartition(13)]
