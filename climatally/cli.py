@@ -16,7 +16,7 @@ from climatally import plans, streaming
 from climatally.functions.records import COMMA, SEMICOLON
 from climatally.policy import Policy
 from climatally.session import get_session
-from climatally.sources.delimited import read_csv_by_headings
+from climatally.sources.delimited import read_csv_by_headings, read_multi_line_csv
 from climatally.sources.schemas import SCHEMAS
 from climatally.sources.tables import Source, with_tables
 
@@ -85,6 +85,9 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable[..., Any]) -
                     metavar="TABLE=PATH",
                     help="read this table from files with official headings instead",
                 )
+            command.add_argument(
+                "--multi-line", action="store_true", help="quoted CSV fields may hold line breaks"
+            )
         elif parameter.name == "policy":
             command.add_argument(flag, type=_policy, default=default, help="a JSON file of rules")
         elif default is parameter.empty or default is None:
@@ -115,8 +118,9 @@ def _policy(path: str) -> Policy:
 
 
 def _source(spark: SparkSession, options: dict[str, Any]) -> Source:
+    read = read_multi_line_csv if options.pop("multi_line") else read_csv_by_headings
     from_csv = {
-        table: read_csv_by_headings(spark, path, SCHEMAS[table], separator)
+        table: read(spark, path, SCHEMAS[table], separator)
         for option, separator in _CSV_OPTIONS.items()
         for table, path in options.pop(option)
     }

@@ -44,7 +44,7 @@ def read_csv(
     """Read CSV files whose columns come in the order of `schema`.
 
     `multi_line` allows line breaks inside quoted fields, at the price of one task per file. For
-    large files with such breaks there is `climatally.sources.quoted_csv`.
+    large files with such breaks there is `read_multi_line_csv`.
     """
     reader = spark.read.schema(schema).options(**_DIALECT, sep=separator, multiLine=multi_line)
     return reader.csv(path)
@@ -60,16 +60,24 @@ def read_csv_by_headings(
     A value that does not fit its type stops the job; the intake jobs are for untrusted exports.
     """
     reader = spark.read.options(**_DIALECT, sep=separator, enforceSchema=False, mode="FAILFAST")
-    text = with_clean_names(reader.csv(path))
-    columns = []
-    for field in schema:
-        if field.name not in text.columns:
-            continue
-        value = text_or_null(F.trim(field.name))
-        if separator == SEMICOLON and field.dataType == DoubleType():
-            value = F.translate(value, ",", ".")
-        columns.append(value.cast(field.dataType).alias(field.name))
-    return text.select(*columns)
+    return _declared_columns(with_clean_names(reader.csv(path)), schema, separator)
+
+
+def read_multi_line_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    separator: str = COMMA,
+    store: Store = stored,
+) -> DataFrame:
+    """`read_csv_by_headings` for files whose quoted fields, or headings, hold line breaks.
+
+    A file of any size is read by many tasks. The records are parsed once, into a table that `store`
+    keeps, and one with another number of fields than the heading is refused with its line number.
+    """
+    names, rows = _records_under_heading(spark, path, separator, store)
+    text = rows.select(*(F.get("fields", place).alias(name) for place, name in enumerate(names)))
+    return _declared_columns(text, schema, separator)
 
 
 def read_csv_guessing(
@@ -85,15 +93,10 @@ def read_csv_guessing(
     wide. Fields lose the spaces and tabs around them, and may hold quoted line breaks. Semicolon
     files have decimal commas. The records are parsed once, into a table that `store` keeps.
     """
-    with csv_records(spark, path, separator) as parsed:
-        records = store(parsed.withColumn("fields", F.transform("fields", trimmed)))
-    names = records.where("is_heading").select(column_names(F.col("fields"))).distinct().take(2)
-    if len(names) != 1:
-        raise ValueError(f"the files at {path} must have one and the same heading")
-    ((names,),) = names
-    rows = records.where("NOT is_heading").withColumn("field_separator", F.lit(separator))
-    if odd := rows.where(F.size("fields") != len(names)).first():
-        raise ValueError(f"line {odd.line_no} of {odd.file_name} has not {len(names)} fields")
+    names, rows = _records_under_heading(spark, path, separator, store)
+    rows = rows.withColumns(
+        {"fields": F.transform("fields", trimmed), "field_separator": F.lit(separator)}
+    )
     # The heading's stand-in is a record of missing values, so files without rows get columns too.
     blank = spark.range(1).select(F.lit([MISSING] * len(names)), F.lit(separator))
     profiles = profile_fields(rows.select("fields", "field_separator").union(blank), [], among)
@@ -105,3 +108,32 @@ def with_clean_names(table: DataFrame) -> DataFrame:
     """Rename every column to a unique ASCII snake-case name."""
     cleaned = table.sparkSession.range(1).select(column_names(F.lit(table.columns)))
     return table.toDF(*cleaned.first()[0])
+
+
+def _records_under_heading(
+    spark: SparkSession, path: str, separator: str, store: Store
+) -> tuple[list[str], DataFrame]:
+    """The clean names in the files' common heading, and the other records, all of that width."""
+    with csv_records(spark, path, separator) as parsed:
+        records = store(parsed)
+    heading = column_names(F.transform("fields", trimmed))
+    names = records.where("is_heading").select(heading).distinct().take(2)
+    if len(names) != 1:
+        raise ValueError(f"the files at {path} must have one and the same heading")
+    ((names,),) = names
+    rows = records.where("NOT is_heading")
+    if odd := rows.where(F.size("fields") != len(names)).first():
+        raise ValueError(f"line {odd.line_no} of {odd.file_name} has not {len(names)} fields")
+    return names, rows
+
+
+def _declared_columns(text: DataFrame, schema: StructType, separator: str) -> DataFrame:
+    columns = []
+    for field in schema:
+        if field.name not in text.columns:
+            continue
+        value = text_or_null(F.trim(field.name))
+        if separator == SEMICOLON and field.dataType == DoubleType():
+            value = F.translate(value, ",", ".")
+        columns.append(value.cast(field.dataType).alias(field.name))
+    return text.select(*columns)

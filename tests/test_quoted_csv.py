@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from climatally import plans
+from climatally.cli import main
+from climatally.sources.delimited import read_multi_line_csv
 from climatally.sources.quoted_csv import UnclosedQuote, csv_records
 from climatally.sources.schemas import SCHEMAS
 from climatally.sources.tables import read_table
@@ -122,3 +124,30 @@ def test_the_register_keeps_its_texts_and_sets_bad_records_aside(spark, tmp_path
 
     path.write_text(HEADING)
     assert plans.land_agreement_register(spark, str(path), out).isEmpty()
+
+
+def test_any_table_is_read_by_its_headings_despite_line_breaks(spark, tmp_path):
+    heading = ["Agreement\npartner", "Share", "Unknown", "Year"]
+    bodies = [f'Body {n}\n"like";0,5;a record;1999' for n in range(300)]
+    records = [[body, f"{n},5", "x", " 2020"] for n, body in enumerate(bodies)]
+    path = tmp_path / "shares.csv"
+    path.write_text(written([heading, *records, ["NA", "", "", "NA"]], ";"))
+    shares = read_multi_line_csv(spark, str(path), SCHEMAS["imputed_shares"], ";")
+    assert shares.schema == SCHEMAS["imputed_shares"]
+    expected = [(body, 2020, n + 0.5) for n, body in enumerate(bodies)]
+    assert_same_rows(shares, [*expected, (None, None, None)])
+
+    path.write_text(written([heading, records[0], ["too", "short"]], ";"))
+    with pytest.raises(ValueError, match="line 5 of .*shares.csv has not 4 fields"):
+        read_multi_line_csv(spark, str(path), SCHEMAS["imputed_shares"], ";")
+
+
+def test_a_remark_that_looks_like_a_payment_is_not_counted(spark, tmp_path, out):
+    heading = "Year,Type of Flow,Type of agreement,Adaptation marker,Mitigation marker,Sector"
+    payment = "2020,ODA,Standard,2,0,Energy,10,"
+    (tmp_path / "ledger.csv").write_text(
+        f'{heading},Disbursed (mill NOK),Remark\n{payment}"replaces\n{payment}twice"\n'
+    )
+    tables = [f"--source={tmp_path}", f"--csv=aid_ledger={tmp_path}/ledger.csv", "--multi-line"]
+    main(["sector_marker_overlap", *tables, f"--save={out}"])
+    assert_same_rows(spark.read.parquet(out), [("Energy", 2020, 1, 0, 10.0, 0.0, 10.0, 0.0)])
