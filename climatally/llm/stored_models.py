@@ -2,9 +2,9 @@
 
 Toxicity scores of two crawls can be compared, and their whitened embeddings searched together, only
 if one model made them. A model is a Parquet table of its weights, with its few other figures as the
-table's notes, and it loads bit for bit. Saving replaces the earlier model all at once or not at all.
-What is loaded is no larger than the model, which its fitting bounds. A model without any weights or
-components is kept like any other.
+table's notes, and it loads bit for bit. Saving replaces the earlier model all at once or not at
+all. What is loaded is no larger than the model, which its fitting bounds. A model without any
+weights or components is kept like any other.
 """
 
 from dataclasses import asdict
